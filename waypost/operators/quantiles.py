@@ -1,0 +1,73 @@
+"""Exact quantiles of groups of any size, and sketched ones.
+
+Spark's own exact percentile holds all of a group's distinct values in one task. Here values are
+counted first, and the counts are then accumulated over a distributed sort.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from waypost.functions.columns import ColumnOrName, as_column
+from waypost.functions.numeric import weighted_mean
+from waypost.operators.groups import with_running_total
+
+
+def tally(df: DataFrame, col: ColumnOrName, by: Sequence[str] = ()) -> DataFrame:
+    """Count the rows (``n``) of each group and distinct ``value``, null included."""
+    return df.groupBy(*by, as_column(col).alias("value")).agg(F.count("*").alias("n"))
+
+
+def accumulate(tallied: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Prepare a `tally` for the `quantile` aggregate. Null values stay, but take no rank."""
+    return with_running_total(tallied, ["value"], _known_count(), by)
+
+
+def quantile(p: float) -> Column:
+    """Aggregate over `accumulate`: the value at position p*(n-1), interpolated linearly."""
+    position = (F.col("group_total") - 1) * p
+    lower, upper = (
+        F.min(F.when(F.col("running_total") > place, F.col("value")))
+        for place in (F.floor(position), F.ceil(position))
+    )
+    return lower + (upper - lower) * (F.max(position) % 1)
+
+
+def summary_measures() -> list[Column]:
+    """Aggregates over `accumulate`: count, minimum, quartiles, mean and maximum."""
+    return [
+        F.sum(_known_count()).alias("n_values"),
+        F.min("value").alias("min_value"),
+        quantile(0.25).alias("q1"),
+        quantile(0.5).alias("median_value"),
+        weighted_mean("value", "n").alias("mean_value"),
+        quantile(0.75).alias("q3"),
+        F.max("value").alias("max_value"),
+    ]
+
+
+def sketched_summary_measures(col: ColumnOrName, rank_error: float = 0.0005) -> list[Column]:
+    """Aggregates over plain rows: `summary_measures` in one pass and bounded memory.
+
+    Each quartile is a value whose rank is off by at most `rank_error` times the count.
+    """
+    sketch = F.percentile_approx(col, [0.25, 0.5, 0.75], round(1 / rank_error))
+    return [
+        F.count(col).alias("n_values"),
+        F.min(col).alias("min_value"),
+        sketch[0].alias("q1"),
+        sketch[1].alias("median_value"),
+        F.avg(col).alias("mean_value"),
+        sketch[2].alias("q3"),
+        F.max(col).alias("max_value"),
+    ]
+
+
+def count_where(condition: Column) -> Column:
+    """Aggregate over a `tally`: the number of original rows that meet a condition."""
+    return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
+
+def _known_count() -> Column:
+    return F.when(F.isnotnull("value"), F.col("n")).otherwise(0)
