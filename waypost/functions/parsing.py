@@ -1,11 +1,11 @@
 """Strict readers for values that arrive as text. Whatever is unreadable becomes null.
 
-Each reader checks the text's shape before it casts. That keeps out what Spark's casts would let
-through (``NaN``, ``1d``, ``2016-4``) and spares an exception per unreadable value, which would
-otherwise dominate the time spent on columns full of ``NA``.
+Spaces around a value don't matter. Around numbers, neither do tabs and line breaks.
 """
 
 import math
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,27 +14,28 @@ from waypost.functions.columns import ColumnOrName, as_column
 
 MISSING_MARKER = "NA"
 
-_INTEGER = r"\A *[+-]?[0-9]+ *\z"
-_NUMBER = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]+)? *\z"
+# Letters that Spark would accept in a double: type suffixes, as in "1d", and hexadecimal.
+_NON_DECIMAL_LETTERS = "dDfFxX"
 _DATE = r"\A *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} *\z"
 
 
 def finite(col: ColumnOrName) -> Column:
     """Return the value as a double, with null in place of NaN and the infinities."""
-    value = as_column(col).cast("double")
+    value = as_column(col).try_cast("double")
     return F.when(F.abs(value) < math.inf, value)
 
 
 def parse_integer(col: ColumnOrName, data_type: str = "int") -> Column:
     """Read an optional sign and digits; null for fractions and values too big for the type."""
-    text = as_column(col)
-    return F.when(text.rlike(_INTEGER), text.try_cast(data_type))
+    text = as_column(col).cast("string")
+    return F.when(_may_be_numeric(text), text.try_cast(data_type))
 
 
 def parse_number(col: ColumnOrName) -> Column:
     """Read a finite decimal number, with optional point and exponent, as a double."""
-    text = as_column(col)
-    return F.when(text.rlike(_NUMBER), finite(text))
+    text = as_column(col).cast("string")
+    has_letter = reduce(or_, (F.contains(text, F.lit(char)) for char in _NON_DECIMAL_LETTERS))
+    return F.when(_may_be_numeric(text) & ~has_letter, finite(text))
 
 
 def parse_date(col: ColumnOrName) -> Column:
@@ -52,3 +53,11 @@ def parse_as(col: ColumnOrName, data_type: str) -> Column:
     if data_type == "date":
         return parse_date(col)
     return as_column(col).try_cast(data_type)
+
+
+def _may_be_numeric(text: Column) -> Column:
+    """Rule out empty text and text that starts with a letter, by two cheap comparisons.
+
+    A failed cast costs an exception, which would dominate the time spent on a column of ``NA``.
+    """
+    return (text > "") & (text < ":")

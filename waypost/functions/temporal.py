@@ -20,8 +20,6 @@ SECONDS_PER = {"minute": 60, "hour": 3600, "day": 86400}
 
 # The first and the last millisecond of the years 1 to 9999.
 _EPOCH_MILLIS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
-# The integers from 0 to 2400 whose last two digits are below 60.
-_CLOCK = r"\A *(?:\+?0*(?:(?:(?:1?[0-9]|2[0-3])?[0-5])?[0-9]|2400)|-0+) *\z"
 _HOUR_AND_MINUTE = r"\A *(?:[01]?[0-9]|2[0-3]):[0-5][0-9] *\z"
 
 
@@ -58,8 +56,8 @@ def hhmm_to_minutes(col: ColumnOrName, mode: ClockMode = "clock") -> Column:
         return parse_integer(F.substring(col, 1, 2)) * 60 + parse_integer(F.substring(col, 2, 2))
     if mode != "clock":
         raise ValueError(f"mode must be 'clock' or 'overlap', not {mode!r}")
-    text = as_column(col)
-    return F.when(text.rlike(_CLOCK), _minutes_after_midnight(text.try_cast("int")))
+    hhmm = parse_integer(col)
+    return F.when(hhmm.between(0, 2400) & (hhmm % 100 < 60), _minutes_after_midnight(hhmm))
 
 
 def combine_date_time(date: ColumnOrName, clock: ColumnOrName) -> Column:

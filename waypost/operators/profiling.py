@@ -64,34 +64,6 @@ def text_measures() -> list[Column]:
     ]
 
 
-def distinct_measures(token: str = MISSING_MARKER) -> list[Column]:
-    """Count the values that are neither null nor `token`, and estimate how many differ."""
-    present = F.col("value") != token
-    # The sketch would skip empty text, but not its hash.
-    sketch = F.hll_sketch_agg(F.when(present, F.xxhash64("value")), _SKETCH_BITS)
-    return [
-        F.count_if(present).alias("n_present"),
-        F.hll_sketch_estimate(sketch).alias("n_distinct"),
-    ]
-
-
-def type_measures(token: str = MISSING_MARKER) -> list[Column]:
-    """Name the narrowest type that fits all non-empty values, with and without `token`."""
-    value = F.col("value")
-    width = (
-        F.when(parse_integer(value, "bigint").isNotNull(), 0)
-        .when(F.isnotnull("number"), 1)
-        .when(value != "", 2)
-    )
-
-    def type_name(widest: Column) -> Column:
-        return F.when(widest == 0, "integer").when(widest == 1, "double").otherwise("string")
-
-    without_token = type_name(F.max(F.when(value != token, width)))
-    with_token = F.when(F.bool_or(value == token), "string").otherwise(without_token)
-    return [with_token.alias("inferred_type"), without_token.alias("type_without_na")]
-
-
 def missing_counts(df: DataFrame, cols: Sequence[str], token: str = MISSING_MARKER) -> DataFrame:
     """Count rows, nulls and missing-value markers per column."""
     return summarize_columns(df, cols, *missing_measures(token))
@@ -102,6 +74,22 @@ def describe_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return summarize_columns(df, cols, *number_measures())
 
 
+def distinct_counts(df: DataFrame, cols: Sequence[str], token: str = MISSING_MARKER) -> DataFrame:
+    """Count each column's values that are neither null nor `token`, and estimate how many differ.
+
+    Sketches are slow to update per group, so the columns are summarised side by side, not melted.
+    """
+    summaries = []
+    for name in cols:
+        present = F.nullif(F.expr(f"string({quoted(name)})"), F.lit(token))
+        # The sketch would skip empty text, but not its hash.
+        sketch = F.hll_sketch_agg(F.when(F.isnotnull(present), F.xxhash64(present)), _SKETCH_BITS)
+        summaries += [F.lit(name), F.count(present), F.hll_sketch_estimate(sketch)]
+    wide = df.agg(*summaries).toDF(*(f"_{position}" for position in range(len(summaries))))
+    stacked = wide.select(F.stack(F.lit(len(cols)), *wide.columns))
+    return stacked.toDF("column_name", "n_present", "n_distinct")
+
+
 def quartile_summary(
     df: DataFrame, cols: Sequence[str], exact: bool = True, extra: Sequence[Column] = ()
 ) -> DataFrame:
@@ -143,6 +131,32 @@ def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     )
 
 
+def infer_types(df: DataFrame, cols: Sequence[str], token: str = MISSING_MARKER) -> DataFrame:
+    """Name the narrowest of ``integer``, ``double`` and ``string`` that fits each text column.
+
+    ``inferred_type`` covers all non-empty values, and ``type_without_na`` all but `token`. Each
+    distinct value is tried once.
+    """
+    value = F.col("value")
+    width = (
+        F.when(parse_number(value).isNull(), F.when(value != "", 2))
+        .when(value.rlike("[.eE]") | parse_integer(value, "bigint").isNull(), 1)
+        .otherwise(0)
+    )
+
+    def type_name(widest: Column) -> Column:
+        return F.when(widest == 0, "integer").when(widest == 1, "double").otherwise("string")
+
+    return (
+        _with_placeholders(_stack(df, cols, "string").distinct(), cols)
+        .groupBy("column_name")
+        .agg(
+            type_name(F.max(width)).alias("inferred_type"),
+            type_name(F.max(F.when(value != token, width))).alias("type_without_na"),
+        )
+    )
+
+
 def correlate_with(df: DataFrame, target: str, cols: Sequence[str]) -> DataFrame:
     """Give Pearson's r between a target and each numeric or boolean column.
 

@@ -37,7 +37,7 @@ def infer_csv_types(spark: SparkSession, path: str, *, multiline: bool = False)
     the flight jobs read text and type it themselves.
     """
     table = read_csv(spark, path, infer_types=False, multiline=multiline)
-    return profiling.summarize_columns(table, table.columns, *profiling.type_measures())
+    return profiling.infer_types(table, table.columns)
 
 
 def flight_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +55,7 @@ def flight_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flight_distinct_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of each column's distinct values, to see which columns can serve as categories."""
-    flights = read_table(spark, data_dir, "flights")
-    return profiling.summarize_columns(flights, FLIGHT_COLUMNS, *profiling.distinct_measures())
+    return profiling.distinct_counts(read_table(spark, data_dir, "flights"), FLIGHT_COLUMNS)
 
 
 def flight_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ LATIN_1 = "ISO-8859-1"
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -43,7 +44,8 @@ def read_csv(
 
 def read_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a lookup table with every column as text. Only an unquoted empty field is null."""
-    return read_csv(spark, path, infer_types=False, multiline=True, nullValue="\0")
+    # By default quoted empty text would be null too, so name a null marker that no value uses.
+    return read_csv(spark, path, infer_types=False, multiline=True, nullValue="\0null")
 
 
 def read_flight_csv(spark: SparkSession, path: str, *, multiline: bool = False) -> DataFrame:
@@ -67,7 +69,7 @@ def write_csv(
     df: DataFrame, path: str, *, encoding: str = "UTF-8", null_marker: str = MISSING_MARKER
 ) -> None:
     """Write a new folder of CSV files with a header. Text is written exactly as it is."""
-    df.write.options(**_DIALECT).csv(path, encoding=encoding, nullValue=null_marker, quoteAll=True)
+    df.write.options(**_DIALECT).csv(path, encoding=encoding, nullValue=null_marker)
 
 
 def safe_names(headers: Sequence[str]) -> list[str]:
