@@ -1,22 +1,46 @@
 """Helpers that the tests share."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from waypost.definitions import expand, sql_definition
 from waypost.sources.tables import literal_table
 
 
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """Open an in-memory DuckDB with a view for each table of a data folder."""
+def query(data_dir: str, statement: str) -> duckdb.DuckDBPyRelation:
+    """Run SQL, which may include definitions as ``${name}``, on the tables of a data folder."""
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
         connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
-    return connection
+    return connection.sql(expand(statement))
+
+
+def defined(data_dir: str, name: str) -> duckdb.DuckDBPyRelation:
+    """Run the SQL definition of that name on the tables of a data folder."""
+    return query(data_dir, sql_definition(name))
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a session setting for the length of a block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def plan_of(df: DataFrame) -> str:
+    """Return the physical plan, which is the final one once the DataFrame has been collected."""
+    return df._jdf.queryExecution().executedPlan().toString()
 
 
 def rows(df: DataFrame, *cols: str) -> list[tuple]:

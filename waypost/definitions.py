@@ -12,6 +12,11 @@ _FOLDERS = (_PACKAGE / "plans" / "sql", _PACKAGE / "streaming" / "sql")
 _INCLUDE = re.compile(r"\$\{(\w+)\}")
 
 
+def defined_names() -> set[str]:
+    """Return the names of all statements, both of reports and of the parts that they share."""
+    return {path.stem for folder in _FOLDERS for path in folder.glob("*.sql")}
+
+
 def sql_definition(name: str) -> str:
     """Return the complete statement of that name."""
     for folder in _FOLDERS:

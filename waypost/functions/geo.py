@@ -51,7 +51,7 @@ def post_footprint(point: ColumnOrName, rings: ColumnOrName) -> Column:
     around the location. Its sides are null if the post has neither.
     """
     lon, lat = coordinate(point, 0), coordinate(point, 1)
-    corners = F.filter(F.flatten(rings), _is_position)
+    corners = F.filter(F.flatten(F.array_compact(rings)), _is_position)
     lons = F.transform(corners, lambda corner: corner[0])
     lats = F.transform(corners, lambda corner: corner[1])
     around_place = _footprint(

@@ -69,7 +69,7 @@ def histogram(
 
 
 def time_histogram(df: DataFrame, ts: ColumnOrName, bins: int = 30) -> DataFrame:
-    """Count timestamps in centred bins over their span. Edges and centres are epoch milliseconds."""
+    """Count timestamps in centred bins over their span, measured in epoch milliseconds."""
     return histogram(df, F.unix_millis(ts), bins, "center")
 
 

@@ -43,9 +43,9 @@ def density_1d(
 
     values = accumulate(tally(df, finite(col), by).where(F.isnotnull("value")), by)
     curves = materialize(_describe_curves(values, bandwidth, points, by))
-    masses = attach_stats(values.select(*by, "value", "n"), curves, by)
+    masses = attach_stats(values.select(*by, "value", "n"), curves, by, stored=True)
     if binned:
-        masses = attach_stats(_pool(masses, by), curves, by)
+        masses = attach_stats(_pool(masses, by), curves, by, stored=True)
 
     x = F.col("start") + F.col("point_no") * F.col("spacing")
     distance = (x - F.col("value")) / F.col("bandwidth")

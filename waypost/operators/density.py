@@ -183,7 +183,7 @@ def _locate_on_box(df: DataFrame, x: str, y: str, box: Box, axes: Axes) -> DataF
 
 
 def _locate(points: DataFrame, axes: Axes) -> DataFrame:
-    """Add each point's cell (``ix``, ``iy``) and how far across it the point lies (``_rx``, ``_ry``)."""
+    """Add each point's cell (``ix``, ``iy``) and how far across it lies (``_rx``, ``_ry``)."""
     added = {}
     for axis in axes:
         position = F.expr(f"(_{axis.name} - {axis.name}0) / d{axis.name}")
@@ -254,7 +254,9 @@ def _kernel_matrix(cells: pa.Table, axis: Axis) -> tuple[np.ndarray, np.ndarray,
     Returns the tile's nodes, each cell's place among the weighted nodes, and the matrix of kernel
     values from every weighted node (columns) to every node of the tile (rows).
     """
-    tile, step, reach = (cells[prefix + axis.name][0].as_py() for prefix in ("tile_", "d", "reach_"))
+    tile, step, reach = (
+        cells[prefix + axis.name][0].as_py() for prefix in ("tile_", "d", "reach_")
+    )
     targets = np.arange(tile * TILE_SIZE, min((tile + 1) * TILE_SIZE, axis.nodes), dtype=np.int32)
     lower = cells[f"i{axis.name}"].to_numpy()
     sources = np.union1d(lower, lower + 1)

@@ -21,14 +21,17 @@ def join_groups(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def attach_stats(df: DataFrame, stats: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def attach_stats(
+    df: DataFrame, stats: DataFrame, by: Sequence[str] = (), *, stored: bool = False
+) -> DataFrame:
     """Add to each row the columns of `stats`, which has at most one row per group.
 
-    Without groups the row arrives as a scalar subquery. With groups, `stats` is stored first, so
-    that it is broadcast if its measured size allows and joined by a skew-aware shuffle if not.
+    Without groups the row arrives as a scalar subquery. With groups, `stats` is stored first,
+    unless it is `stored` already, so that it is broadcast if its measured size allows and joined
+    by a skew-aware shuffle if not.
     """
     if by:
-        return join_groups(df, materialize(stats), by, "left")
+        return join_groups(df, stats if stored else materialize(stats), by, "left")
     packed = stats.select(F.struct("*")).scalar()
     return df.withColumn("_stats", packed).select("*", "_stats.*").drop("_stats")
 
@@ -51,29 +54,41 @@ def with_running_total(
     ranged = materialize(
         df.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
     )
-    group = Window.partitionBy(*by)
-    # Only a range's first and last group can reach beyond it, so this has at most two rows for
-    # each shuffle partition.
-    spanning = (
+    local = Window.partitionBy("_range", *by).orderBy(*order)
+    so_far = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = local.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    summed = ranged.withColumns(
+        {"running_total": F.sum(weight).over(so_far), "group_total": F.sum(weight).over(whole)}
+    )
+    # Each range is stored in a file of its own, so with a single file there is nothing to add.
+    if len(ranged.inputFiles()) == 1:
+        return summed.drop("_range")
+    carried = {
+        "running_total": F.col("running_total") + F.zeroifnull("_before"),
+        "group_total": F.col("group_total") + F.zeroifnull("_elsewhere"),
+    }
+    return (
+        join_groups(summed, F.broadcast(_spanning(ranged, weight, by)), ["_range", *by], "left")
+        .withColumns(carried)
+        .drop("_range", "_before", "_elsewhere")
+    )
+
+
+def _spanning(ranged: DataFrame, weight: Column, by: Sequence[str]) -> DataFrame:
+    """Give, per range, the weight that a group has in earlier ranges and in all other ranges.
+
+    Only a range's first and last group can reach beyond it. The result therefore has at most two
+    rows for each shuffle partition, and is safe to broadcast.
+    """
+    group, own = Window.partitionBy(*by), F.col("_own")
+    return (
         ranged.groupBy("_range", *by)
         .agg(F.sum(weight).alias("_own"))
         .select(
             "_range",
             *by,
-            (F.sum("_own").over(group.orderBy("_range")) - F.col("_own")).alias("_before"),
-            (F.sum("_own").over(group) - F.col("_own")).alias("_elsewhere"),
+            (F.sum(own).over(group.orderBy("_range")) - own).alias("_before"),
+            (F.sum(own).over(group) - own).alias("_elsewhere"),
         )
         .where("_elsewhere != 0")
     )
-    local = Window.partitionBy("_range", *by).orderBy(*order)
-    so_far = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = local.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    totals = {
-        "running_total": F.sum(weight).over(so_far) + F.zeroifnull("_before"),
-        "group_total": F.sum(weight).over(whole) + F.zeroifnull("_elsewhere"),
-    }
-    return (
-        join_groups(ranged, F.broadcast(spanning), ["_range", *by], "left")
-        .withColumns(totals)
-        .drop("_range", "_before", "_elsewhere")
-    )

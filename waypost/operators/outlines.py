@@ -81,7 +81,7 @@ def _chain_within_tiles(pieces: DataFrame, level: Sequence[str], tile_size: int)
 def _chain_across_tiles(
     chained: DataFrame, level: Sequence[str], tile_size: int, side: int
 ) -> DataFrame:
-    """Turn a ``line`` and ``offset`` that hold within tiles into ones that hold on the whole grid."""
+    """Turn a ``line`` and ``offset`` that hold within tiles into ones for the whole grid."""
     if tile_size >= side:
         return chained
     open_pieces = (

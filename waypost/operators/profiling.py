@@ -11,29 +11,14 @@ from waypost.functions.numeric import pearson
 from waypost.functions.parsing import MISSING_MARKER, finite, parse_integer, parse_number
 from waypost.functions.text import is_blank
 from waypost.operators.quantiles import accumulate, sketched_summary_measures, summary_measures
-from waypost.sources.tables import literal_table
 
 # 2^14 registers give a distinct-count sketch a standard error of about 0.8%.
 _SKETCH_BITS = 14
 
 
-def melt(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Stack columns into rows of ``column_name``, ``value`` (text), ``number`` and ``n``.
-
-    ``n`` is 1, except in one extra row of nulls per column, where it is 0. That row keeps the
-    column in a summary even if the table is empty.
-    """
-    numeric = all(isinstance(df.schema[name].dataType, NumericType) for name in cols)
-    stacked = _stack(df, cols, "double" if numeric else "string")
-    number = finite("value") if numeric else parse_number("value")
-    return _with_placeholders(stacked, cols).withColumns(
-        {"number": number, "value": F.col("value").cast("string")}
-    )
-
-
 def summarize_columns(df: DataFrame, cols: Sequence[str], *measures: Column) -> DataFrame:
-    """Return one row per column, with any mix of the ``*_measures`` of this module."""
-    return melt(df, cols).groupBy("column_name").agg(*measures)
+    """Return one row per column, with any mix of the missing, number and text measures."""
+    return _named(_melt(df, cols).groupBy("position").agg(*measures), cols)
 
 
 def missing_measures(token: str = MISSING_MARKER) -> list[Column]:
@@ -79,15 +64,22 @@ def distinct_counts(df: DataFrame, cols: Sequence[str], token: str = MISSING_MAR
 
     Sketches are slow to update per group, so the columns are summarised side by side, not melted.
     """
-    summaries = []
+    hashes = []
     for name in cols:
-        present = F.nullif(F.expr(f"string({quoted(name)})"), F.lit(token))
+        text = F.expr(f"string({quoted(name)})")
         # The sketch would skip empty text, but not its hash.
-        sketch = F.hll_sketch_agg(F.when(F.isnotnull(present), F.xxhash64(present)), _SKETCH_BITS)
-        summaries += [F.lit(name), F.count(present), F.hll_sketch_estimate(sketch)]
-    wide = df.agg(*summaries).toDF(*(f"_{position}" for position in range(len(summaries))))
-    stacked = wide.select(F.stack(F.lit(len(cols)), *wide.columns))
-    return stacked.toDF("column_name", "n_present", "n_distinct")
+        hashes.append(F.when(text != token, F.xxhash64(text)))
+    hashed = df.select(*hashes).toDF(*(f"hash_{position}" for position in range(len(cols))))
+    summaries = ", ".join(
+        f"struct(count({name}), hll_sketch_estimate(hll_sketch_agg({name}, {_SKETCH_BITS})))"
+        for name in hashed.columns
+    )
+    counts = (
+        hashed.selectExpr(f"array({summaries}) AS summaries")
+        .select(F.posexplode("summaries"))
+        .select("pos", "col.*")
+    )
+    return _named(counts.toDF("position", "n_present", "n_distinct"), cols)
 
 
 def quartile_summary(
@@ -97,12 +89,13 @@ def quartile_summary(
 
     `extra` adds aggregates over the numbers (``value``) and how often each occurs (``n``).
     """
-    numbers = melt(df, cols).select("column_name", F.col("number").alias("value"), "n")
-    if not exact:
-        return numbers.groupBy("column_name").agg(*sketched_summary_measures("value"), *extra)
-    tallied = numbers.groupBy("column_name", "value").agg(F.sum("n").alias("n"))
-    ranked = accumulate(tallied, ["column_name"])
-    return ranked.groupBy("column_name").agg(*summary_measures(), *extra)
+    numbers = _melt(df, cols).select("position", F.col("number").alias("value"), "n")
+    if exact:
+        tallied = numbers.groupBy("position", "value").agg(F.sum("n").alias("n"))
+        numbers, measures = accumulate(tallied, ["position"]), summary_measures()
+    else:
+        measures = sketched_summary_measures("value")
+    return _named(numbers.groupBy("position").agg(*measures, *extra), cols)
 
 
 def range_measures(col: str, prefix: str) -> list[Column]:
@@ -124,11 +117,8 @@ def column_range(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
 
 def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Count the rows that hold each value of each column. Values are text, and null is one."""
-    return (
-        _stack(df, cols, "string")
-        .groupBy("column_name", F.col("value").alias("column_value"))
-        .agg(F.count("*").alias("n_rows"))
-    )
+    counts = _stack(df, cols, "string").groupBy("position", "value").count()
+    return _named(counts.toDF("position", "column_value", "n_rows"), cols)
 
 
 def infer_types(df: DataFrame, cols: Sequence[str], token: str = MISSING_MARKER) -> DataFrame:
@@ -147,14 +137,12 @@ def infer_types(df: DataFrame, cols: Sequence[str], token: str = MISSING_MARKER)
     def type_name(widest: Column) -> Column:
         return F.when(widest == 0, "integer").when(widest == 1, "double").otherwise("string")
 
-    return (
-        _with_placeholders(_stack(df, cols, "string").distinct(), cols)
-        .groupBy("column_name")
-        .agg(
-            type_name(F.max(width)).alias("inferred_type"),
-            type_name(F.max(F.when(value != token, width))).alias("type_without_na"),
-        )
+    distinct = _with_placeholders(_stack(df, cols, "string").distinct(), cols)
+    types = distinct.groupBy("position").agg(
+        type_name(F.max(width)).alias("inferred_type"),
+        type_name(F.max(F.when(value != token, width))).alias("type_without_na"),
     )
+    return _named(types, cols)
 
 
 def correlate_with(df: DataFrame, target: str, cols: Sequence[str]) -> DataFrame:
@@ -163,15 +151,13 @@ def correlate_with(df: DataFrame, target: str, cols: Sequence[str]) -> DataFrame
     Each ``feature`` uses the ``n_pairs`` rows in which both it and the target are known.
     """
     pairs = _stack(df.withColumn("_target", finite(target)), cols, "double", ["_target"])
-    value = finite("value")
-    return (
-        _with_placeholders(pairs, cols)
-        .groupBy(F.col("column_name").alias("feature"))
-        .agg(
-            F.regr_count("_target", value).alias("n_pairs"),
-            pearson("_target", value).alias("correlation"),
-        )
+    known = pairs.where(F.isnotnull("_target") & finite("value").isNotNull())
+    correlations = (
+        _with_placeholders(known, cols)
+        .groupBy("position")
+        .agg(F.count("value").alias("n_pairs"), pearson("_target", "value").alias("correlation"))
     )
+    return _named(correlations, cols, "feature")
 
 
 def row_counts(df: DataFrame, stages: Mapping[str, Column], first: str = "read") -> DataFrame:
@@ -200,17 +186,33 @@ def row_counts(df: DataFrame, stages: Mapping[str, Column], first: str = "read")
     return by_outcome.agg(F.array(*funnel).alias("funnel")).select(F.inline("funnel"))
 
 
+def _melt(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Stack columns, with placeholders, giving each cell as text (``value``) and as ``number``."""
+    first, *others = {df.schema[name].dataType for name in cols}
+    numeric = isinstance(first, NumericType) and not others
+    stacked = _stack(df, cols, first.simpleString() if numeric else "string")
+    number = finite("value") if numeric else parse_number("value")
+    cells = stacked.withColumns({"number": number, "value": F.col("value").cast("string")})
+    return _with_placeholders(cells, cols)
+
+
 def _stack(
     df: DataFrame, cols: Sequence[str], data_type: str, ids: Sequence[str] = ()
 ) -> DataFrame:
-    names = [quoted(name) for name in cols]
-    alike = df.selectExpr(*ids, *(f"CAST({name} AS {data_type}) AS {name}" for name in names))
-    return alike.unpivot(list(ids), names, "column_name", "value")
+    """Return one row per cell. Its column is known by ``position``, which is cheap to group by."""
+    cells = ", ".join(f"CAST({quoted(name)} AS {data_type})" for name in cols)
+    return df.selectExpr(*ids, f"posexplode(array({cells})) AS (position, value)")
 
 
 def _with_placeholders(stacked: DataFrame, cols: Sequence[str]) -> DataFrame:
-    rows = [(name, 0) for name in cols]
-    placeholders = literal_table(stacked.sparkSession, rows, "column_name string, n int")
-    return stacked.withColumn("n", F.lit(1)).unionByName(
-        placeholders.coalesce(1), allowMissingColumns=True
-    )
+    """Give each row the weight ``n`` = 1, and add a row of nulls of weight 0 for each column.
+
+    Those keep a column in a summary even if it has no values.
+    """
+    positions = stacked.sparkSession.range(0, len(cols), numPartitions=1)
+    placeholders = positions.selectExpr("int(id) AS position", "0 AS n")
+    return stacked.withColumn("n", F.lit(1)).unionByName(placeholders, allowMissingColumns=True)
+
+
+def _named(summary: DataFrame, cols: Sequence[str], output: str = "column_name") -> DataFrame:
+    return summary.select(F.get(F.lit(list(cols)), "position").alias(output), "*").drop("position")

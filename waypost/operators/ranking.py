@@ -40,7 +40,8 @@ def top_k(
     if k > int(counts.sparkSession.conf.get(_PARTIAL_TOP_K_SETTING)):
         ranked = rank_by_frequency(counts, key, freq, by, rank)
     elif by:
-        ranked = counts.withColumn(rank, F.row_number().over(Window.partitionBy(*by).orderBy(order)))
+        group = Window.partitionBy(*by).orderBy(*order)
+        ranked = counts.withColumn(rank, F.row_number().over(group))
     else:
         ranked = _first_rows(counts, order, k, rank)
     return ranked.where(F.col(rank) <= k).withColumn(rank, F.col(rank).cast("int"))

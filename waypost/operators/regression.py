@@ -5,20 +5,24 @@ rows that hold the plain feature columns.
 """
 
 from collections.abc import Sequence
+from itertools import islice
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waypost.functions.numeric import varies
 from waypost.operators.features import DEFAULT_SEED
+from waypost.operators.profiling import value_counts
 from waypost.sources.tables import literal_table
 from waypost.sources.versions import VersionedFolder
 
 LINEAR_SETTINGS = {"maxIter": 100, "regParam": 0.3, "elasticNetParam": 0.8, "tol": 1e-9}
 FOREST_SETTINGS = {"numTrees": 8, "maxDepth": 8, "maxBins": 28, "seed": DEFAULT_SEED}
+# A model is shipped to every task together with its categories.
+MAX_CATEGORIES = 100_000
 
 _INDEX, _VECTOR = "__index", "__vector"
 
@@ -28,7 +32,7 @@ def fit_linear(
     label: str,
     features: Sequence[str],
     categorical: Sequence[str] = (),
-    **params: float,
+    **params: float | str,
 ) -> PipelineModel:
     """Fit an elastic net on features divided by their sample deviation.
 
@@ -36,7 +40,7 @@ def fit_linear(
     feature are skipped. `params` override `LINEAR_SETTINGS`.
     """
     stages = [
-        *_indexer(categorical),
+        *_indexer(train, categorical),
         _assembler(features, categorical, _INDEX),
         StandardScaler(inputCol="features", outputCol="scaled_features"),
         LinearRegression(
@@ -54,7 +58,7 @@ def fit_forest(
     label: str,
     features: Sequence[str],
     categorical: Sequence[str] = (),
-    **params: float,
+    **params: float | str,
 ) -> PipelineModel:
     """Fit a random forest.
 
@@ -66,7 +70,7 @@ def fit_forest(
         outputCols=[name + _VECTOR for name in categorical],
     )
     stages = [
-        *_indexer(categorical),
+        *_indexer(train, categorical),
         *([encoder] if categorical else []),
         _assembler(features, categorical, _VECTOR),
         RandomForestRegressor(labelCol=label, **{**FOREST_SETTINGS, **params}),
@@ -125,11 +129,39 @@ def linear_coefficients(spark: SparkSession, model: PipelineModel) -> DataFrame:
     return literal_table(spark, rows, "feature string, weight double, deviation double")
 
 
-def _indexer(categorical: Sequence[str]) -> list[Estimator]:
+def forest_importances(spark: SparkSession, model: PipelineModel) -> DataFrame:
+    """Give each ``feature`` of a `fit_forest` model its share of the variance that splits remove.
+
+    The ``importance`` of a category is the sum over its indicators.
+    """
+    *coding, assembler, forest = model.stages
+    widths = dict.fromkeys(assembler.getInputCols(), 1)
+    if coding:
+        encoder = coding[-1]
+        widths |= {name: n - 1 for name, n in zip(encoder.getOutputCols(), encoder.categorySizes)}
+    shares = iter(forest.featureImportances.toArray())
+    rows = [(name.removesuffix(_VECTOR), sum(islice(shares, n))) for name, n in widths.items()]
+    return literal_table(spark, rows, "feature string, importance double")
+
+
+def _indexer(train: DataFrame, categorical: Sequence[str]) -> list[StringIndexerModel]:
+    """Rank the categories as ``StringIndexer`` would, but refuse more than a model can carry."""
     if not categorical:
         return []
-    outputs = [name + _INDEX for name in categorical]
-    return [StringIndexer(inputCols=list(categorical), outputCols=outputs, handleInvalid="skip")]
+    counts = value_counts(train, categorical).dropna()
+    ranked = counts.orderBy(F.desc("n_rows"), "column_value").take(MAX_CATEGORIES + 1)
+    if len(ranked) > MAX_CATEGORIES:
+        raise ValueError(
+            f"a model holds at most {MAX_CATEGORIES} categories;"
+            " number them with features.index_categories and pass the numbers instead"
+        )
+    labels = [[value for column, value, _ in ranked if column == name] for name in categorical]
+    if not all(labels):
+        raise ValueError("there are no training rows with all their categories")
+    return [
+        StringIndexerModel.from_labels(values, name, name + _INDEX, handleInvalid="skip")
+        for name, values in zip(categorical, labels)
+    ]
 
 
 def _assembler(features: Sequence[str], categorical: Sequence[str], suffix: str) -> VectorAssembler:

@@ -12,7 +12,7 @@ from waypost.functions.columns import quoted, require_distinct
 from waypost.functions.geo import Box
 from waypost.functions.parsing import MISSING_MARKER, parse_as
 from waypost.functions.temporal import DateLike, within_dates
-from waypost.sources.languages import ALL_LANGUAGES, language_code
+from waypost.sources.languages import ALL_LANGUAGES, LANGUAGE_CODES, language_code
 
 
 def project(
@@ -94,6 +94,11 @@ def filter_language(df: DataFrame, col: str, name: str = ALL_LANGUAGES) -> DataF
     return df if name == ALL_LANGUAGES else df.where(F.col(col) == language_code(name))
 
 
+def filter_offered_languages(df: DataFrame, col: str) -> DataFrame:
+    """Keep the rows that carry the code of any language that the dashboard offers."""
+    return df.where(F.col(col).isin(*LANGUAGE_CODES.values()))
+
+
 def flatten_structs(df: DataFrame, sep: str = "_") -> DataFrame:
     """Turn nested fields, at any depth, into top-level columns. Arrays and maps stay whole.
 

@@ -10,6 +10,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waypost.functions.columns import evaluated_once
+
 # A "y" that acts as a consonant is written "Y" while a word is being stemmed.
 _VOWEL, _CONSONANT = "[aeiouy]", "[^aeiouy]"
 _UP_TO_R1 = f"(?>gener|commun|arsen|.*?{_VOWEL}{_CONSONANT})"
@@ -83,8 +85,9 @@ def stem_words(df: DataFrame, col: str, output: str = "stem") -> DataFrame:
     ]
     working = df.withColumn("_stem", F.regexp_replace(word, f"(^|{_VOWEL})y", "$1Y"))
     working = working.withColumns({**regions, "_singular": _singular(stem)})
+    # Kept apart, the steps compile to small methods. As one, they would be too long for the JIT.
     for step in steps:
-        working = working.withColumn("_stem", step)
+        working = working.withColumn("_stem", evaluated_once(step))
     result = F.coalesce(
         F.when(F.length(word) <= 2, word),
         _look_up(_IRREGULAR, word),

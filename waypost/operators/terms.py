@@ -18,6 +18,7 @@ from waypost.functions.text import (
     split_terms,
     split_words,
 )
+from waypost.operators.stemming import stem_words
 from waypost.operators.word_lists import drop_listed
 
 # What is left of links once their punctuation is gone.
@@ -35,7 +36,9 @@ def extract_hashtags(
     return tagged.where(F.size(output) > 0) if drop_empty else tagged
 
 
-def tokenize_with(df: DataFrame, id_col: str, text: ColumnOrName, tokenizer: Tokenizer) -> DataFrame:
+def tokenize_with(
+    df: DataFrame, id_col: str, text: ColumnOrName, tokenizer: Tokenizer
+) -> DataFrame:
     """Return one row per ``token``, with its ``token_no`` counted from 1 within the input row.
 
     A tokenizer is any function from a text column to an array column.
@@ -69,21 +72,24 @@ def word_frequencies(
 def stem_frequencies(
     df: DataFrame,
     text: ColumnOrName,
-    stems: DataFrame,
+    stems: DataFrame | None = None,
     stopwords: DataFrame | None = None,
     min_len: int = MIN_TERM_LENGTH,
 ) -> DataFrame:
     """Count cleaned words by ``stem``, leaving out `stopwords` and stems that are too short.
 
-    `stems` maps each ``term`` to its ``stem``; a word that it lacks is its own stem. The lookup
-    runs on the vocabulary, after counting, and not on every occurrence.
+    `stems` maps each ``term`` to its ``stem``, and a word that it lacks is its own stem. Without
+    it, words are stemmed by rule. Either runs on the vocabulary, and not on every occurrence.
     """
     words = word_frequencies(df, text)
     if stopwords is not None:
         words = drop_listed(words, "term", stopwords)
+    if stems is None:
+        stemmed = stem_words(words, "term")
+    else:
+        stemmed = words.join(stems.select("term", "stem"), "term", "left")
     return (
-        words.join(stems.select("term", "stem"), "term", "left")
-        .groupBy(F.coalesce("stem", "term").alias("stem"))
+        stemmed.groupBy(F.coalesce("stem", "term").alias("stem"))
         .agg(F.sum("n_uses").alias("n_uses"))
         .where(F.length("stem") >= min_len)
     )
@@ -146,7 +152,9 @@ def frequent_items(df: DataFrame, col: str, support: float, error: float) -> Dat
         .where(F.isnotnull("item"))
         .groupBy("merger")
         .agg(F.expr(f"approx_top_k_accumulate(item, {tracked}) AS sketch"), F.count("*").alias("n"))
-        .selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(n) AS n_total")
+        # Grouping by a constant gives no row for no input, where combining no sketches would fail.
+        .groupBy(F.lit(True))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(n) n_total"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_returned}))", "n_total")
         .where(F.col("count") >= F.col("n_total") * (support - error / 2))
         .toDF(col, "n_estimate", "n_total")

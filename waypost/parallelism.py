@@ -1,27 +1,16 @@
-"""Keeping a cluster busy where a single input or a single job would leave cores idle."""
+"""Keeping a cluster busy where jobs run one after another would leave cores idle."""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
 
-def spread(table: DataFrame) -> DataFrame:
-    """Deal a freshly read table out to all cores if it is stored in too few pieces to occupy them.
-
-    A large table is returned as it is, without a shuffle.
-    """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    if table.rdd.getNumPartitions() <= cores and len(table.inputFiles()) < cores:
-        return table.repartition(cores)
-    return table
-
-
 def run_side_by_side(
     spark: SparkSession, jobs: Mapping[Key, Callable[[], Result]]
 ) -> dict[Key, Result]:

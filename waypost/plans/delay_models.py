@@ -13,6 +13,7 @@ from waypost.operators.features import DEFAULT_SEED, train_test_split
 from waypost.operators.regression import (
     fit_forest,
     fit_linear,
+    forest_importances,
     linear_coefficients,
     load_model,
     predict,
@@ -21,8 +22,8 @@ from waypost.operators.regression import (
 )
 from waypost.operators.selection import drop_nulls
 from waypost.operators.tuning import cross_validate_linear
-from waypost.parallelism import run_side_by_side, spread
-from waypost.plans.flights import AIRPORT_COLUMNS, LABEL, prepare_flights
+from waypost.parallelism import run_side_by_side
+from waypost.plans.flights import AIRPORT_COLUMNS, LABEL, flight_features, prepare_flights
 from waypost.sources.csv_files import read_flight_csv
 from waypost.sources.scratch import materialize, scratch_path
 from waypost.sources.tables import literal_table, read_table
@@ -172,18 +173,24 @@ def delay_forest_predictions(
 
 def delay_linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights and the intercept of the linear model, fitted on all flights."""
-    features = prepare_flights(spread(read_table(spark, data_dir, "flights")))
+    features = flight_features(spark, data_dir)
     model = fit_delay_model("linear", _stored_inputs(features))
     n_rows = F.lit(model.stages[-1].summary.numInstances).cast("bigint")
     return linear_coefficients(spark, model).withColumn("n_rows", n_rows)
 
 
+def delay_forest_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each feature contributes to the random forest, fitted on all flights."""
+    features = flight_features(spark, data_dir)
+    return forest_importances(spark, fit_delay_model("forest", _stored_inputs(features)))
+
+
 def delay_models_enriched(
     spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Both models' held-out errors with and without carrier, destination, places and plane age."""
     features = prepare_flights(
-        spread(read_table(spark, data_dir, "flights")),
+        read_table(spark, data_dir, "flights", spread=True),
         read_table(spark, data_dir, "airports"),
         read_table(spark, data_dir, "planes"),
     )
@@ -202,7 +209,7 @@ def delay_model_tuning(
     model_dir: str | None = None,
 ) -> DataFrame:
     """The linear model's cross-validated error per setting. The best is refitted and saved."""
-    features = prepare_flights(spread(read_table(spark, data_dir, "flights")))
+    features = flight_features(spark, data_dir)
     usable = drop_nulls(_stored_inputs(features), BASIC_FEATURES)
     numeric = [name for name in BASIC_FEATURES if name != "origin"]
     trials = cross_validate_linear(usable, LABEL, numeric, "origin", penalties, mixes, folds)
@@ -224,7 +231,7 @@ def _stored_inputs(features: DataFrame) -> DataFrame:
 def _train_and_forecast(
     kind: str, spark: SparkSession, data_dir: str, model_dir: str | None
 ) -> DataFrame:
-    flights = spread(read_table(spark, data_dir, "flights"))
+    flights = read_table(spark, data_dir, "flights", spread=True)
     model_dir = model_dir or scratch_path(spark, f"{kind}-model")
     train_forecast(kind, flights, model_dir)
     return forecast(flights, model_dir)

@@ -43,7 +43,7 @@ def presence_measures() -> list[Column]:
 
 def feed_joined_posts_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post of the feed, including those that a restart has run together into one message."""
-    feed = read_table(spark, data_dir, "post_feed")
+    feed = read_table(spark, data_dir, "post_feed", spread=True)
     objects = explode_objects(feed, "payload", post_schema("text", "lang"), "post")
     return filter_present(objects, "post.id").selectExpr(
         "seq_no", "object_no", "post.id AS post_id", "post.text AS post_text", "post.lang"
@@ -51,7 +51,7 @@ def feed_joined_posts_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def post_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row on all stored posts: how many, of what kind, their authors' reach, their time span."""
+    """One row on all stored posts: their number, kinds, time span and authors' reach."""
     posted_at = from_epoch_millis("timestamp_ms")
     return _documents(spark, data_dir).agg(
         F.count("*").alias("n_posts"),
@@ -96,6 +96,16 @@ def geotagged_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sensitivity_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, the stored posts that carry a sensitivity mark, and how often it is set."""
+    marked = filter_present(_documents(spark, data_dir), "possibly_sensitive")
+    return marked.groupBy("lang").agg(
+        F.count("*").alias("n_marked"),
+        F.count_if("possibly_sensitive").alias("n_sensitive"),
+        (F.count_if("possibly_sensitive") / F.count("*")).alias("sensitive_share"),
+    )
+
+
 def friends_histogram(spark: SparkSession, data_dir: str, *, bins: int = 30) -> DataFrame:
     """Posts by how many accounts their author follows, in centred bins."""
     counts = histogram(_documents(spark, data_dir), "author.friends_count", bins, "center")

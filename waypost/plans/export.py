@@ -32,6 +32,7 @@ log = logging.getLogger(__name__)
 # What the maps show: the Iberian peninsula and its surroundings.
 MAP_BOX = Box(west=-12, south=35, east=7, north=44)
 COORDINATES = ("latitude", "longitude")
+COUNT_COLUMNS = ("favs", "reposts", "followers", "friends", "listed")
 
 
 def located(export: DataFrame) -> DataFrame:
@@ -94,6 +95,12 @@ def post_export_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.summarize_columns(export, export.columns, *measures)
 
 
+def post_export_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact quartiles of the export's coordinates and counts, which show up stray values."""
+    export = read_table(spark, data_dir, "post_export")
+    return profiling.quartile_summary(export, [*COORDINATES, *COUNT_COLUMNS])
+
+
 def post_export_clean(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
@@ -107,7 +114,8 @@ def post_keyword_search(
     spark: SparkSession, data_dir: str, *, pattern: str = "velmi(ra|to)", regex: bool = True
 ) -> DataFrame:
     """The posts on the map whose text matches a pattern, ignoring case."""
-    matching = filter_keyword(read_table(spark, data_dir, "post_export"), "post_text", pattern, regex)
+    export = read_table(spark, data_dir, "post_export")
+    matching = filter_keyword(export, "post_text", pattern, regex)
     return on_map(located(matching)).select(
         "post_id", "post_date", "lang", "post_text", *COORDINATES
     )

@@ -14,9 +14,8 @@ from waypost.operators.features import (
     scale_features,
 )
 from waypost.operators.selection import cast_columns, rename_columns
-from waypost.parallelism import spread
 from waypost.plans.delay_models import BASIC_FEATURES, CATEGORIES, FIRST_SCORED_YEAR
-from waypost.plans.flights import LABEL, labelled, prepare_flights, with_airports
+from waypost.plans.flights import LABEL, flight_features, labelled, with_airports
 from waypost.sources.scratch import materialize
 from waypost.sources.tables import read_table
 
@@ -79,8 +78,8 @@ def flight_origin_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 def flight_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The elements of each flight's scaled feature vector."""
     shown = ["unique_carrier", "flight_num", "origin", "date_epoch", LABEL]
-    features = prepare_flights(spread(read_table(spark, data_dir, "flights")))
-    vectors = scaled_vectors(materialize(features.select(*dict.fromkeys([*shown, *BASIC_FEATURES]))))
+    needed = dict.fromkeys([*shown, *BASIC_FEATURES])
+    vectors = scaled_vectors(materialize(flight_features(spark, data_dir).select(*needed)))
     elements = [f"scaled[{place}] AS {name}_scaled" for place, name in enumerate(BASIC_FEATURES)]
     return vectors.withColumn("scaled", vector_to_array("scaled_features")).selectExpr(
         *shown, *elements

@@ -42,7 +42,7 @@ def infer_csv_types(spark: SparkSession, path: str, *, multiline: bool = False)
 
 def flight_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values and summary statistics of each column that the delay study keeps."""
-    flights = read_table(spark, data_dir, "flights")
+    flights = read_table(spark, data_dir, "flights", spread=True)
     measures = [*profiling.missing_measures(), *profiling.number_measures()]
     return profiling.summarize_columns(flights, STUDY_COLUMNS, *measures)
 
@@ -54,7 +54,7 @@ def flight_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flight_distinct_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimate of each column's distinct values, to see which columns can serve as categories."""
+    """An estimate of each column's distinct values, to see which can serve as categories."""
     return profiling.distinct_counts(read_table(spark, data_dir, "flights"), FLIGHT_COLUMNS)
 
 
@@ -76,7 +76,7 @@ def flight_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flight_delay_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson's r between the arrival delay and each candidate feature."""
-    features = derive_features(labelled(read_table(spark, data_dir, "flights")))
+    features = derive_features(labelled(read_table(spark, data_dir, "flights", spread=True)))
     return profiling.correlate_with(features, LABEL, CANDIDATE_FEATURES)
 
 

@@ -138,4 +138,10 @@ def prepare_flights(
 
 def flight_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed feature table that the delay models learn from."""
-    return prepare_flights(read_table(spark, data_dir, "flights"))
+    return prepare_flights(read_table(spark, data_dir, "flights", spread=True))
+
+
+def flight_features_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table under the older, overlapping clock reading, to reproduce earlier models."""
+    flights = read_table(spark, data_dir, "flights", spread=True)
+    return prepare_flights(flights, clock_mode="overlap")

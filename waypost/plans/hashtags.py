@@ -6,10 +6,15 @@ from pyspark.sql import functions as F
 from waypost.functions.temporal import DateLike, floor_time
 from waypost.functions.text import find_hashtags
 from waypost.operators.ranking import top_k
-from waypost.operators.selection import filter_date_range, filter_language, filter_present
+from waypost.operators.selection import (
+    filter_date_range,
+    filter_language,
+    filter_offered_languages,
+    filter_present,
+)
 from waypost.operators.terms import count_uses, hashtag_terms, tokenize_with
 from waypost.plans.export import clean_posts, on_map
-from waypost.sources.languages import ALL_LANGUAGES, LANGUAGE_CODES
+from waypost.sources.languages import ALL_LANGUAGES
 from waypost.sources.scratch import materialize
 from waypost.sources.tables import read_table
 
@@ -23,10 +28,10 @@ def hashtag_ranking(
     day: DateLike | None = None,
     k: int = DEFAULT_LIST,
 ) -> DataFrame:
-    """Rank the cleaned hashtag terms of clean posts, for one or every dashboard language and day."""
+    """Rank the hashtag terms of clean posts, for one or every dashboard language and day."""
     if not SHORTEST_LIST <= k <= LONGEST_LIST:
         raise ValueError(f"the list length must be from {SHORTEST_LIST} to {LONGEST_LIST}, not {k}")
-    offered = posts.where(F.col("lang").isin(*LANGUAGE_CODES.values()))
+    offered = filter_offered_languages(posts, "lang")
     chosen = filter_date_range(filter_language(offered, "lang", language), "post_date", day, day)
     counts = count_uses(hashtag_terms(chosen, "post_text", "lang", stop_words, ["post_date"]))
     return top_k(counts, "term", "n_uses", k, ["lang", "post_date"], "term_rank")

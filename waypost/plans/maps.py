@@ -11,9 +11,14 @@ from waypost.operators.contours import contour_levels, contour_segments, level_c
 from waypost.operators.density import density_2d, density_raster, local_density, scale_intensity
 from waypost.operators.hotspots import find_hotspots
 from waypost.operators.outlines import contour_lines
-from waypost.operators.selection import filter_date_range, filter_keyword, filter_language
+from waypost.operators.selection import (
+    filter_date_range,
+    filter_keyword,
+    filter_language,
+    filter_offered_languages,
+)
 from waypost.plans.export import COORDINATES, MAP_BOX, clean_posts, located, on_map
-from waypost.sources.languages import ALL_LANGUAGES, LANGUAGE_CODES
+from waypost.sources.languages import ALL_LANGUAGES
 from waypost.sources.scratch import materialize, scratch_path
 from waypost.sources.tables import read_table
 from waypost.sources.versions import publish_table
@@ -83,7 +88,7 @@ def post_heatmap_by_language(
     spark: SparkSession, data_dir: str, *, bandwidth: float = 0.1, grid_size: int = 100
 ) -> DataFrame:
     """A density map for each dashboard language, on a grid fitted to that language's posts."""
-    posts = select_posts(_posts(spark, data_dir)).where(F.col("lang").isin(*LANGUAGE_CODES.values()))
+    posts = filter_offered_languages(select_posts(_posts(spark, data_dir)), "lang")
     return heatmap(posts, bandwidth, grid_size, ["lang"])
 
 

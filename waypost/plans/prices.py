@@ -21,7 +21,7 @@ PRICE_COLUMNS = {
 
 
 def chart_series(quotes: DataFrame, index: DataFrame | None = None, log: bool = False) -> DataFrame:
-    """Prepare quotes for a chart: adjusted by a price index if given, with ``log_close`` if asked."""
+    """Prepare quotes for a chart, optionally adjusted by a price index and with ``log_close``."""
     if index is None:
         priced = quotes.withColumns({name: finite(name) for name in PRICE_COLUMNS})
     else:

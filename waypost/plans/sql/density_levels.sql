@@ -12,6 +12,9 @@ WITH ranges AS (
     WHERE size >= (hi - lo) / 10
     GROUP BY ALL
 )
-SELECT grp, row_number() OVER (PARTITION BY grp ORDER BY level_value)::INT AS level_rank, level_value
+SELECT
+    grp,
+    row_number() OVER (PARTITION BY grp ORDER BY level_value)::INT AS level_rank,
+    level_value
 FROM (SELECT *, (floor(lo / step) + unnest(range(12))) * step AS level_value FROM steps)
 WHERE level_value > lo AND level_value < hi

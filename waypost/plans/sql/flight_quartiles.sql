@@ -1,12 +1,5 @@
-SELECT
-    column_name,
-    count(number) AS n_values,
-    min(number) AS min_value,
-    quantile_cont(number, 0.25) AS q1,
-    quantile_cont(number, 0.5) AS median_value,
-    avg(number) AS mean_value,
-    quantile_cont(number, 0.75) AS q3,
-    max(number) AS max_value
-FROM (${flight_values})
-WHERE column_name IN ('arr_delay', 'dep_delay', 'crs_elapsed_time', 'distance', 'taxi_out')
-GROUP BY column_name
+WITH numbers AS (
+    SELECT * FROM (${flight_values})
+    WHERE column_name IN ('arr_delay', 'dep_delay', 'crs_elapsed_time', 'distance', 'taxi_out')
+)
+SELECT * FROM (${column_quartiles})

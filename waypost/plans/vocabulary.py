@@ -43,7 +43,7 @@ def content_words(posts: DataFrame, stop_words: DataFrame, language: str) -> Dat
 
 def post_text_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each exported post's text after the dashboard's cleaning steps."""
-    export = read_table(spark, data_dir, "post_export")
+    export = read_table(spark, data_dir, "post_export", spread=True)
     cleaned = with_clean_text(export, read_table(spark, data_dir, "stop_words"))
     return cleaned.select("post_id", "lang", "clean_text")
 
@@ -96,6 +96,15 @@ def stem_word_cloud(
     return min_frequency(counts, "n_uses", at_least)
 
 
+def rule_stem_word_cloud(
+    spark: SparkSession, data_dir: str, *, at_least: int = 75, language: str = MAIN_LANGUAGE
+) -> DataFrame:
+    """The stems that are frequent enough for a word cloud, by rule and without a dictionary."""
+    stop_words = filter_equals(read_table(spark, data_dir, "stop_words"), lang=language)
+    counts = terms.stem_frequencies(_documents(spark, data_dir), "post_text", stopwords=stop_words)
+    return min_frequency(counts, "n_uses", at_least)
+
+
 def vocabulary_stemming(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct cleaned word with its stem by rule: a dictionary for users who have none."""
     vocabulary = terms.word_frequencies(_documents(spark, data_dir), "post_text")
@@ -124,7 +133,7 @@ def frequent_bigrams_approx(
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "post_docs")
+    return read_table(spark, data_dir, "post_docs", spread=True)
 
 
 def _content_words(spark: SparkSession, data_dir: str, language: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on Hadoop's file systems."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -16,14 +18,11 @@ class Folder:
         """Return the full path of an entry of this folder."""
         return f"{self.path}/{name}"
 
-    def is_file(self) -> bool:
-        """Tell whether a plain file, rather than a folder, lies at this path."""
-        return self._file_system.isFile(self._to_path(self.path))
-
-    def last_match(self, pattern: str) -> str | None:
-        """Return the greatest name in this folder that matches a glob pattern, if any does."""
-        matches = self._file_system.globStatus(self._to_path(self.child(pattern)))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def matches(self, pattern: str) -> Iterator[str]:
+        """Yield the names in this folder that match a glob pattern, greatest first."""
+        statuses = self._file_system.globStatus(self._to_path(self.child(pattern))) or []
+        for position in reversed(range(len(statuses))):
+            yield statuses[position].getPath().getName()
 
     def touch(self, name: str) -> None:
         """Create an empty file in this folder; fail if the name is taken."""
@@ -36,3 +35,13 @@ class Folder:
             raise FileExistsError(self.path)
         self._file_system.mkdirs(location)
         self._file_system.deleteOnExit(location)
+
+
+def row_groups_of_file(spark: SparkSession, path: str) -> int | None:
+    """Count a Parquet file's row groups, the pieces that tasks can share; None for a folder."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    settings = spark._jsc.hadoopConfiguration()
+    if not location.getFileSystem(settings).isFile(location):
+        return None
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    return reader.readFooter(settings, location).getBlocks().size()

@@ -52,6 +52,10 @@ class MergedTable:
         rows = self._read_parts(parts)
         return rows if len(parts) == 1 else self._merge(rows)
 
+    def superseded(self) -> list[str]:
+        """List the folders of the parts that later ones absorbed, for a clean-up job to remove."""
+        return self._parts.superseded(_live_parts(self._parts.current().number))
+
     def _read_parts(self, numbers: set[int]) -> DataFrame:
         return self._spark.read.parquet(*(self._parts.numbered(n).path for n in sorted(numbers)))
 

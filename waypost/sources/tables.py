@@ -9,7 +9,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from waypost.functions.temporal import DateLike, within_dates
-from waypost.sources.filesystem import Folder
+from waypost.sources.filesystem import row_groups_of_file
+
+_TASKS_PER_ROW_GROUP = 8
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -17,9 +19,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the named table of a data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
+    """Read the named table of a data folder.
+
+    Ask to `spread` it ahead of heavy work per row. A single file with too few row groups to
+    occupy the cores is then dealt out to more tasks; any other table is read without a shuffle.
+    """
+    path = table_path(data_dir, name)
+    table = spark.read.parquet(path)
+    return _spread(table, row_groups_of_file(spark, path)) if spread else table
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -42,12 +50,12 @@ def read_parquet_stream(
     reader = spark.readStream.schema(schema)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    source = Folder(spark, path)
-    if source.is_file():
-        # A file stream accepts only a folder or a glob, so name the file by a glob of one choice.
-        parent, _, name = source.path.rpartition("/")
-        return reader.parquet(f"{parent}/{{{name}}}")
-    return reader.parquet(source.path)
+    row_groups = row_groups_of_file(spark, path)
+    if row_groups is None:
+        return reader.parquet(path)
+    # A file stream accepts only a folder or a glob, so name the file by a glob of one choice.
+    parent, slash, name = path.rpartition("/")
+    return _spread(reader.parquet(f"{parent}{slash}{{{name}}}"), row_groups)
 
 
 def read_series(
@@ -60,3 +68,10 @@ def read_series(
     """Read one symbol's quotes between two dates, both included. The filters reach the scan."""
     quotes = spark.read.parquet(path)
     return quotes.where((F.col("symbol") == symbol) & within_dates("trade_date", start, end))
+
+
+def _spread(table: DataFrame, row_groups: int | None) -> DataFrame:
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    if not row_groups or row_groups * 2 >= cores:
+        return table
+    return table.repartition(min(cores, row_groups * _TASKS_PER_ROW_GROUP))

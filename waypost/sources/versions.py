@@ -2,13 +2,13 @@
 
 Each run writes a new numbered version into the output folder and then marks it complete. Readers
 take the newest complete version, so they never see half a write, and a run that fails leaves the
-previous output in place. Nothing is deleted: old versions are left to the storage's retention
-rules. A folder takes one writer at a time.
+previous output in place. Nothing is deleted: `VersionedFolder.superseded` tells a clean-up job
+what it may remove. A folder takes one writer at a time.
 """
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,12 +56,22 @@ class VersionedFolder:
         """Tell whether a complete version was published under this label."""
         return self._find(f"*+{_checked(label)}+*") is not None
 
+    def superseded(self, in_use: Collection[int] | None = None) -> list[str]:
+        """List the data folders that the versions in use, by default the current one, replaced."""
+        in_use = in_use or [self.current().number]
+        folders = (name for name in self._folder.matches("*+*+*") if not name.endswith(_COMPLETE))
+        return [
+            self._folder.child(name)
+            for name in folders
+            if _number(name) < max(in_use) and _number(name) not in in_use
+        ]
+
     def _find(self, pattern: str) -> Version | None:
-        marker = self._folder.last_match(pattern + _COMPLETE)
+        marker = next(self._folder.matches(pattern + _COMPLETE), None)
         if marker is None:
             return None
         name = marker.removesuffix(_COMPLETE)
-        return Version(int(name.partition("+")[0]), self._folder.child(name))
+        return Version(_number(name), self._folder.child(name))
 
     def _require(self, pattern: str) -> Version:
         version = self._find(pattern)
@@ -70,10 +80,10 @@ class VersionedFolder:
         return version
 
 
-def publish_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def publish_table(df: DataFrame, path: str) -> DataFrame:
     """Store a DataFrame as the folder's current Parquet table, and return a reader of it."""
     spark = df.sparkSession
-    stored = VersionedFolder(spark, path).publish(df.write.partitionBy(*partition_by).parquet)
+    stored = VersionedFolder(spark, path).publish(df.write.parquet)
     return spark.read.schema(df.schema).parquet(stored)
 
 
@@ -82,6 +92,10 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(VersionedFolder(spark, path).current().path)
 
 
+def _number(name: str) -> int:
+    return int(name.partition("+")[0])
+
+
 def _checked(label: str) -> str:
     if not _LABEL.fullmatch(label):
         raise ValueError(f"a label takes only ASCII letters, digits, '_', '.' and '-': {label!r}")

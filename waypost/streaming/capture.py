@@ -65,7 +65,9 @@ def capture_feed(
     feed = read_post_stream(spark, source, file_format, files_per_batch)
     location = ("coordinates", "place") if region else ()
     messages = parse_messages(feed, post_schema("timestamp_ms", *location))
-    running.follow(archive_stream(geofence(messages, region) if region else messages, folder, every))
+    if region:
+        messages = geofence(messages, region)
+    running.follow(archive_stream(messages, folder, every))
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from waypost.operators.regression import regression_metrics
-from waypost.parallelism import spread
 from waypost.plans.delay_models import forecast, train_forecast
 from waypost.plans.flights import LABEL
 from waypost.sources.scratch import scratch_path
@@ -17,7 +16,7 @@ _ERROR_COLUMNS = f"flight_date date, {LABEL} double, prediction double"
 def start_scoring(
     flights: DataFrame, model_dir: str, folder: str, every: str | None = None
 ) -> StreamingQuery:
-    """Start appending a saved model's prediction for each raw flight to ``<folder>/predictions``."""
+    """Start appending a saved model's forecast of each raw flight to ``<folder>/predictions``."""
     writer = forecast(flights, model_dir).writeStream.format("parquet")
     return running.start(writer.option("path", f"{folder}/predictions"), folder, every)
 
@@ -35,8 +34,8 @@ def stream_delay_scoring(
 ) -> DataFrame:
     """The daily error of a linear model that learns from earlier flights and scores a stream."""
     folder = output_dir or scratch_path(spark, "scoring")
-    flights = read_table(spark, data_dir, "flights")
-    train_forecast("linear", spread(flights), f"{folder}/model")
+    flights = read_table(spark, data_dir, "flights", spread=True)
+    train_forecast("linear", flights, f"{folder}/model")
     stream = read_parquet_stream(spark, table_path(data_dir, "flights"), flights.schema)
     running.follow(start_scoring(stream, f"{folder}/model", folder))
     return daily_errors(spark, folder)
