@@ -152,11 +152,11 @@ def test_forest_importances_add_up(spark, request, tables):
 
 
 def test_a_category_that_decides_the_label_gets_all_the_importance(spark):
-    columns = ["id % 7 AS noise", "string(id % 4) AS kind", "id % 9 AS more", "id % 4D AS label"]
-    table, inputs = spark.range(504).selectExpr(*columns), ["noise", "kind", "more"]
-    model = regression.fit_forest(table, "label", inputs, ["kind"], featureSubsetStrategy="all")
+    columns = ["id % 7 AS noise", "string(id % 4) AS kind", "'x' AS same", "id % 4D AS label"]
+    table, inputs = spark.range(504).selectExpr(*columns), ["noise", "kind", "same"]
+    model = regression.fit_forest(table, "label", inputs, inputs[1:], featureSubsetStrategy="all")
     found = dict(rows(regression.forest_importances(spark, model)))
-    assert found == pytest.approx({"noise": 0, "kind": 1, "more": 0}, abs=1e-9)
+    assert found == pytest.approx({"noise": 0, "kind": 1, "same": 0}, abs=1e-9)
 
 
 def test_a_model_refuses_too_many_categories_or_none(spark, monkeypatch):

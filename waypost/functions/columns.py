@@ -14,7 +14,7 @@ def as_column(col: ColumnOrName) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def evaluated_once(col: Column) -> Column:
+def evaluated_once(col: ColumnOrName) -> Column:
     """Wrap a costly expression, for ``withColumn``, so that it is computed once per row.
 
     The optimizer copies a plain column's expression into every later filter on that column, but

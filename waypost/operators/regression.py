@@ -4,11 +4,17 @@ A model is an MLlib ``PipelineModel`` that includes its category coding and scal
 rows that hold the plain feature columns.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import islice
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import (
+    OneHotEncoder,
+    OneHotEncoderModel,
+    StandardScaler,
+    StringIndexerModel,
+    VectorAssembler,
+)
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,8 +46,8 @@ def fit_linear(
     feature are skipped. `params` override `LINEAR_SETTINGS`.
     """
     stages = [
-        *_indexer(train, categorical),
-        _assembler(features, categorical, _INDEX),
+        *_indexers(_ranked_categories(train, categorical)),
+        _assembler(features, categorical),
         StandardScaler(inputCol="features", outputCol="scaled_features"),
         LinearRegression(
             featuresCol="scaled_features",
@@ -65,14 +71,13 @@ def fit_forest(
     Those of the `features` that are `categorical` enter one-hot. Rows with a null feature are
     skipped. `params` override `FOREST_SETTINGS`.
     """
-    encoder = OneHotEncoder(
-        inputCols=[name + _INDEX for name in categorical],
-        outputCols=[name + _VECTOR for name in categorical],
-    )
+    labels = _ranked_categories(train, categorical)
+    # A category with a single value has no indicators, and enters as its constant index.
+    varied = [name for name in categorical if len(labels[name]) > 1]
     stages = [
-        *_indexer(train, categorical),
-        *([encoder] if categorical else []),
-        _assembler(features, categorical, _VECTOR),
+        *_indexers(labels),
+        *(OneHotEncoder(inputCol=name + _INDEX, outputCol=name + _VECTOR) for name in varied),
+        _assembler(features, categorical, varied),
         RandomForestRegressor(labelCol=label, **{**FOREST_SETTINGS, **params}),
     ]
     return Pipeline(stages=stages).fit(train.select(label, *features))
@@ -123,7 +128,7 @@ def linear_coefficients(spark: SparkSession, model: PipelineModel) -> DataFrame:
     ``weight`` is in scaled units, and ``deviation`` is what the feature was divided by.
     """
     assembler, scaler, regression = model.stages[-3:]
-    names = [name.removesuffix(_INDEX) for name in assembler.getInputCols()]
+    names = map(_plain_name, assembler.getInputCols())
     rows = list(zip(names, regression.coefficients.toArray(), scaler.std.toArray()))
     rows.append(("intercept", regression.intercept, None))
     return literal_table(spark, rows, "feature string, weight double, deviation double")
@@ -136,18 +141,19 @@ def forest_importances(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """
     *coding, assembler, forest = model.stages
     widths = dict.fromkeys(assembler.getInputCols(), 1)
-    if coding:
-        encoder = coding[-1]
-        widths |= {name: n - 1 for name, n in zip(encoder.getOutputCols(), encoder.categorySizes)}
+    for stage in coding:
+        if isinstance(stage, OneHotEncoderModel):
+            widths[stage.getOutputCol()] = stage.categorySizes[0] - 1
     shares = iter(forest.featureImportances.toArray())
-    rows = [(name.removesuffix(_VECTOR), sum(islice(shares, n))) for name, n in widths.items()]
+    rows = [(_plain_name(name), sum(islice(shares, width))) for name, width in widths.items()]
     return literal_table(spark, rows, "feature string, importance double")
 
 
-def _indexer(train: DataFrame, categorical: Sequence[str]) -> list[StringIndexerModel]:
+def _ranked_categories(train: DataFrame, categorical: Sequence[str]) -> dict[str, list[str]]:
     """Rank the categories as ``StringIndexer`` would, but refuse more than a model can carry."""
+    labels: dict[str, list[str]] = {name: [] for name in categorical}
     if not categorical:
-        return []
+        return labels
     counts = value_counts(train, categorical).dropna()
     ranked = counts.orderBy(F.desc("n_rows"), "column_value").take(MAX_CATEGORIES + 1)
     if len(ranked) > MAX_CATEGORIES:
@@ -155,15 +161,27 @@ def _indexer(train: DataFrame, categorical: Sequence[str]) -> list[StringIndexer
             f"a model holds at most {MAX_CATEGORIES} categories;"
             " number them with features.index_categories and pass the numbers instead"
         )
-    labels = [[value for column, value, _ in ranked if column == name] for name in categorical]
-    if not all(labels):
+    for name, value, _ in ranked:
+        labels[name].append(value)
+    if not all(labels.values()):
         raise ValueError("there are no training rows with all their categories")
+    return labels
+
+
+def _indexers(labels: Mapping[str, list[str]]) -> list[StringIndexerModel]:
     return [
         StringIndexerModel.from_labels(values, name, name + _INDEX, handleInvalid="skip")
-        for name, values in zip(categorical, labels)
+        for name, values in labels.items()
     ]
 
 
-def _assembler(features: Sequence[str], categorical: Sequence[str], suffix: str) -> VectorAssembler:
-    inputs = [name + suffix if name in categorical else name for name in features]
+def _assembler(
+    features: Sequence[str], indexed: Sequence[str], one_hot: Sequence[str] = ()
+) -> VectorAssembler:
+    suffixes = dict.fromkeys(indexed, _INDEX) | dict.fromkeys(one_hot, _VECTOR)
+    inputs = [name + suffixes.get(name, "") for name in features]
     return VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="skip")
+
+
+def _plain_name(model_input: str) -> str:
+    return model_input.removesuffix(_INDEX).removesuffix(_VECTOR)

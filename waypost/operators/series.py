@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waypost.functions.columns import evaluated_once
 from waypost.functions.parsing import finite
 from waypost.functions.temporal import floor_time
 from waypost.operators.groups import attach_stats
@@ -13,9 +14,10 @@ from waypost.operators.groups import attach_stats
 def counts_per_minute(df: DataFrame, ts: str, by: Sequence[str] = ()) -> DataFrame:
     """Count rows (``n_posts``) per UTC ``post_minute``. Empty minutes get no row."""
     return (
-        df.groupBy(floor_time(ts, "minute").alias("post_minute"), *by)
-        .agg(F.count("*").alias("n_posts"))
+        df.select(evaluated_once(floor_time(ts, "minute")).alias("post_minute"), *by)
         .where(F.isnotnull("post_minute"))
+        .groupBy("post_minute", *by)
+        .agg(F.count("*").alias("n_posts"))
     )
 
 

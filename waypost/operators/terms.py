@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waypost.functions.columns import ColumnOrName, as_column
+from waypost.functions.columns import ColumnOrName, as_column, evaluated_once
 from waypost.functions.text import (
     MIN_TERM_LENGTH,
     Tokenizer,
@@ -103,7 +103,7 @@ def hashtag_terms(
     Stop words of the row's language, link remnants and terms that are too short are left out.
     """
     tags = df.select(lang_col, *by, F.explode(find_hashtags(text)).alias("term"))
-    words = tags.withColumn("term", F.regexp_replace(F.lower("term"), "[#0-9]+", ""))
+    words = tags.withColumn("term", evaluated_once(F.regexp_replace(F.lower("term"), "[#0-9]", "")))
     return (
         drop_listed(words, "term", stop_words, lang_col)
         .select(lang_col, *by, F.replace("term", F.lit("_")).alias("term"))

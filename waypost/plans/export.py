@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waypost.functions.columns import evaluated_once
 from waypost.functions.geo import Box
-from waypost.functions.parsing import parse_number
+from waypost.functions.parsing import parse_date, parse_number
 from waypost.functions.temporal import combine_date_time
 from waypost.operators import profiling
 from waypost.operators.ranking import head_and_tail
@@ -49,7 +49,7 @@ def on_map(posts: DataFrame, box: Box = MAP_BOX) -> DataFrame:
 
 def with_post_time(export: DataFrame) -> DataFrame:
     """Type ``post_date`` and add ``posted_at``, the UTC minute; each is null if unreadable."""
-    dated = cast_columns(export, {"post_date": "date"})
+    dated = export.withColumn("post_date", evaluated_once(parse_date("post_date")))
     return dated.withColumn("posted_at", combine_date_time("post_date", "post_hour"))
 
 
@@ -124,5 +124,6 @@ def post_keyword_search(
 def post_head_and_tail(spark: SparkSession, data_dir: str, *, n: int = 500) -> DataFrame:
     """The earliest and the latest exported posts, as a small working set."""
     order = ["posted_at", "post_id"]
-    timed = filter_present(with_post_time(read_table(spark, data_dir, "post_export")), "posted_at")
+    posts = with_post_time(read_table(spark, data_dir, "post_export"))
+    timed = filter_present(posts.withColumn("posted_at", evaluated_once("posted_at")), "posted_at")
     return head_and_tail(timed.select(*order), order, n).select("which_end", "row_no", *order)

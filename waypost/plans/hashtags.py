@@ -13,7 +13,7 @@ from waypost.operators.selection import (
     filter_present,
 )
 from waypost.operators.terms import count_uses, hashtag_terms, tokenize_with
-from waypost.plans.export import clean_posts, on_map
+from waypost.plans.export import clean_posts, located, on_map
 from waypost.sources.languages import ALL_LANGUAGES
 from waypost.sources.scratch import materialize
 from waypost.sources.tables import read_table
@@ -60,7 +60,7 @@ def post_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_hashtags_by_area(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
     """The most used hashtags in each one-degree square of the map."""
     counts = _count_tags(
-        on_map(clean_posts(read_table(spark, data_dir, "post_export"))),
+        on_map(located(read_table(spark, data_dir, "post_export"))),
         cell_lon=F.floor("longitude").cast("int"),
         cell_lat=F.floor("latitude").cast("int"),
     )

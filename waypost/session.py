@@ -1,6 +1,6 @@
 """A Spark session with the settings that suit these jobs.
 
-The jobs also run on a session built elsewhere: they change none of its settings, and their
+The jobs also run on a session built elsewhere: they leave its settings as they were, and their
 results depend on neither its time zone nor its ANSI mode.
 """
 

@@ -49,8 +49,11 @@ def read_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_flight_csv(spark: SparkSession, path: str, *, multiline: bool = False) -> DataFrame:
-    """Read flight files as text, whether they carry the public headers or the names used here."""
-    flights = read_csv(spark, path, infer_types=False, multiline=multiline)
+    """Read flight files as text, whether they carry the public headers or the names used here.
+
+    Files whose headers disagree fail the job, instead of being read into the wrong columns.
+    """
+    flights = read_csv(spark, path, infer_types=False, multiline=multiline, enforceSchema="false")
     return flights.withColumnsRenamed(FLIGHT_HEADERS)
 
 

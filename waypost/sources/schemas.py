@@ -1,4 +1,4 @@
-"""The columns of the flight files, the post export and the post documents."""
+"""The columns of the input files and of the tables in a data folder."""
 
 from pyspark.sql.types import StructType
 
@@ -104,10 +104,48 @@ POST_FIELDS = {
 }
 
 
+def _text_columns(*names: str) -> str:
+    return ", ".join(f"{name} string" for name in " ".join(names).split())
+
+
+def _post_columns(*names: str) -> str:
+    return ", ".join(f"`{name}` {POST_FIELDS[name]}" for name in names)
+
+
+TABLE_SCHEMAS = {
+    "flights": _text_columns(*FLIGHT_COLUMNS),
+    "airports": _text_columns("iata airport city state_code country lat lon"),
+    "planes": _text_columns(
+        "tail_num owner_type manufacturer issue_date reg_status engine_type built_year"
+    ),
+    "post_export": _text_columns(
+        "post_id post_date post_hour user_name nickname bio post_text favs reposts latitude",
+        "longitude country bio_place picture_url followers friends listed lang post_url",
+    ),
+    "post_docs": (
+        f"post_id bigint, post_text string, author {POST_FIELDS['user']}, "
+        + _post_columns(*(name for name in POST_FIELDS if name not in ("id", "text", "user")))
+    ),
+    "post_feed": FEED_SCHEMA,
+    "stop_words": "lang string, word string",
+    "lexicon": "word string, category string",
+    "stems": "term string, stem string",
+    "prices": (
+        "symbol string, trade_date date, open_price double, high_price double, low_price double,"
+        " close_price double, volume bigint, adjusted_price double"
+    ),
+    "price_index": "index_month date, cpi double",
+    "counties": (
+        "county_id bigint, county_name string, total_pop bigint,"
+        " white double, black double, hispanic double, asian double"
+    ),
+}
+
+
 def post_schema(*fields: str) -> StructType:
     """Return the schema of a JSON post: ``id`` and the named fields, or all if none is named.
 
     Declaring it keeps rare fields from going missing, and naming few lets the parser skip the rest.
     """
     names = dict.fromkeys(("id", *(fields or POST_FIELDS)))
-    return StructType.fromDDL(", ".join(f"`{name}` {POST_FIELDS[name]}" for name in names))
+    return StructType.fromDDL(_post_columns(*names))

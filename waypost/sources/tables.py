@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from waypost.functions.temporal import DateLike, within_dates
 from waypost.sources.filesystem import row_groups_of_file
+from waypost.sources.schemas import TABLE_SCHEMAS
 
 _TASKS_PER_ROW_GROUP = 8
 
@@ -20,13 +21,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
-    """Read the named table of a data folder.
+    """Read the named table of a data folder, with the schema that `TABLE_SCHEMAS` declares.
 
     Ask to `spread` it ahead of heavy work per row. A single file with too few row groups to
     occupy the cores is then dealt out to more tasks; any other table is read without a shuffle.
     """
     path = table_path(data_dir, name)
-    table = spark.read.parquet(path)
+    table = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
     return _spread(table, row_groups_of_file(spark, path)) if spread else table
 
 
@@ -66,7 +67,7 @@ def read_series(
     end: DateLike | None = None,
 ) -> DataFrame:
     """Read one symbol's quotes between two dates, both included. The filters reach the scan."""
-    quotes = spark.read.parquet(path)
+    quotes = spark.read.schema(TABLE_SCHEMAS["prices"]).parquet(path)
     return quotes.where((F.col("symbol") == symbol) & within_dates("trade_date", start, end))
 
 

@@ -3,7 +3,8 @@
 Neither uses a watermark, because a post must count however late it arrives.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,9 @@ from waypost.streaming import running
 
 Transform = Callable[[DataFrame], DataFrame]
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_STATE_STORES = 4
+
 
 def _as_stored(table: DataFrame) -> DataFrame:
     return table
@@ -37,7 +41,8 @@ class SnapshotView:
             publish_table(totals, f"{folder}/table")
 
         writer = self.aggregate(stream).writeStream.outputMode("complete").foreachBatch(publish)
-        return running.start(writer, folder, every)
+        with _few_state_stores(stream.sparkSession):
+            return running.start(writer, folder, every)
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """Return the result as of the last completed batch."""
@@ -74,3 +79,18 @@ class MergedView:
 
 
 LiveView = SnapshotView | MergedView
+
+
+@contextmanager
+def _few_state_stores(spark: SparkSession) -> Iterator[None]:
+    """Lower the number of shuffle partitions while a job starts and takes its copy of the settings.
+
+    Each partition is a state store that writes files in every batch, and a small set of keys
+    doesn't need the thousands that suit a large cluster.
+    """
+    usual = spark.conf.get(_PARTITIONS_SETTING)
+    spark.conf.set(_PARTITIONS_SETTING, _STATE_STORES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_PARTITIONS_SETTING, usual)
