@@ -12,6 +12,7 @@ from waypost import cli
 from waypost.catalog import reports
 from waypost.plans import dashboard, export, timelines
 from waypost.plans.flight_exploration import infer_csv_types
+from waypost.plans.maps import select_posts
 from waypost.sources.schemas import PROFILE_COLUMNS
 from waypost.sources.tables import read_table
 from waypost.sources.versions import read_published
@@ -66,6 +67,8 @@ def test_a_second_dashboard_build_replaces_the_first(spark, awkward_dir, empty_d
     dashboard.dashboard_build(spark, awkward_dir, output_dir=output)
     assert not set(PROFILE_COLUMNS) & set(dashboard.read_view(spark, output, "posts").columns)
     assert dashboard.read_view(spark, output, "what").count() > 0
+    one_day = select_posts(dashboard.read_view(spark, output, "posts"), start="2016-04-23")
+    assert "2016-04-23" in plan_of(one_day).partition("PartitionFilters")[2]
 
     summary = dashboard.dashboard_build(spark, empty_dir, output_dir=output)
     assert rows(summary) == [(view, 0, None, None) for view in ("what", "when", "where")]
@@ -76,6 +79,7 @@ def test_cleaning_reports_gaps_and_replaces_its_output(spark, awkward_dir, outpu
         first = rows(export.post_export_clean(spark, awkward_dir, output_dir=output))
     assert "latitude: of 242 values, 2 are null and 2 are NA" in caplog.text
     assert rows(export.post_export_clean(spark, awkward_dir, output_dir=output)) == first
+    assert export.read_export(spark, output, "UTF-8").count() == len(first)
 
 
 def test_loading_the_dashboard_keeps_its_timeline(spark, workbook_csv, output):

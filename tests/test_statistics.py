@@ -68,6 +68,8 @@ def test_top_k_prunes_before_the_shuffle_or_ranks_in_ranges(spark, skewed):
 def test_preview_and_both_ends(spark):
     table = spark.range(3)
     assert rows(ranking.preview(table, ["id"], n=5, offset=2)) == [(2, 3)]
+    far_down = ranking.preview(spark.range(50_000), ["id"], n=1, offset=40_000)
+    assert rows(far_down) == [(40_000, 40_001)]
     ends = rows(ranking.head_and_tail(table, ["id"], 2), "which_end", "row_no", "id")
     assert ends == [("head", 1, 0), ("head", 2, 1), ("tail", 1, 1), ("tail", 2, 2)]
 

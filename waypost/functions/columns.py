@@ -1,4 +1,4 @@
-"""Ways to name and refer to columns."""
+"""Ways to name, refer to and evaluate columns."""
 
 from collections import Counter
 from collections.abc import Iterable

@@ -57,9 +57,8 @@ def post_footprint(point: ColumnOrName, rings: ColumnOrName) -> Column:
     around_place = _footprint(
         "place", F.array_min(lons), F.array_min(lats), F.array_max(lons), F.array_max(lats)
     )
-    return F.when(_is_position(point), _footprint("point", lon, lat, lon, lat)).otherwise(
-        around_place
-    )
+    at_point = _footprint("point", lon, lat, lon, lat)
+    return F.when(_is_position(point), at_point).otherwise(around_place)
 
 
 def _is_position(position: ColumnOrName) -> Column:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waypost.functions.columns import evaluated_once
 from waypost.operators.density import CORNERS, cell_corners
 from waypost.operators.groups import attach_stats
 
@@ -68,11 +69,11 @@ def contour_segments(grid: DataFrame, levels: DataFrame, by: Sequence[str] = ())
         (F.least(*CORNERS) < F.col("level_value")) & (F.greatest(*CORNERS) >= F.col("level_value"))
     )
     first, second = F.least("from_side", "to_side"), F.greatest("from_side", "to_side")
-    crossings = _crossings()
     return (
-        crossed.select("*", F.explode(_exits()).alias("from_side", "to_side"))
+        crossed.withColumn("crossings", evaluated_once(_crossings()))
+        .select("*", F.explode(_exits()).alias("from_side", "to_side"))
         .where(F.isnotnull("to_side"))
-        .withColumns({"start": crossings[first], "end": crossings[second]})
+        .withColumns({"start": F.col("crossings")[first], "end": F.col("crossings")[second]})
         .select(
             *by,
             "level_rank",

@@ -76,9 +76,8 @@ def one_hot(train: DataFrame, df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def assemble_features(df: DataFrame, cols: Sequence[str], output: str = "features") -> DataFrame:
     """Pack columns, in order, into one vector; drop the rows with null or NaN among them."""
-    return VectorAssembler(inputCols=list(cols), outputCol=output, handleInvalid="skip").transform(
-        df
-    )
+    assembler = VectorAssembler(inputCols=list(cols), outputCol=output, handleInvalid="skip")
+    return assembler.transform(df)
 
 
 def scale_features(

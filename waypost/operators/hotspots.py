@@ -71,6 +71,7 @@ def _merge_patches(ix: np.ndarray, iy: np.ndarray, patches: np.ndarray) -> tuple
     neighbours = [np.intersect1d(ids + gap, ids, return_indices=True)[1:] for gap in (1, _COLUMN)]
     links = label_of[np.hstack(neighbours)]
 
+    # Union-find on whole arrays: hook each link's larger root to its smaller, then flatten.
     root = np.arange(len(labels))
     while np.any(root[links[0]] != root[links[1]]):
         np.minimum.at(root, root[links].max(axis=0), root[links].min(axis=0))

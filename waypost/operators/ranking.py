@@ -10,6 +10,7 @@ from waypost.operators.groups import with_running_total
 from waypost.operators.selection import append_rows
 
 _PARTIAL_TOP_K_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+_MOST_ROWS_IN_ONE_TASK = 10_000
 
 
 def number_rows(
@@ -74,5 +75,7 @@ def _by_frequency(key: str, freq: str) -> list[Column]:
 
 
 def _first_rows(df: DataFrame, order: Sequence[ColumnOrName], n: int, output: str) -> DataFrame:
+    if n > _MOST_ROWS_IN_ONE_TASK:
+        return number_rows(df, order, output).where(F.col(output) <= n)
     position = F.row_number().over(Window.orderBy(*order))
     return df.orderBy(*order).limit(n).withColumn(output, position)

@@ -2,7 +2,8 @@
 
 An elastic net, and its squared error on other rows, depend on the rows only through their sums
 and sums of products. Spark computes those once per fold and category. Every setting is then
-fitted and scored from a matrix with one row per feature, instead of by further passes.
+fitted and scored from a small *Gram matrix*, instead of by further passes. Its rows and columns
+stand for the constant 1, the numeric features, the category's rank and the label, in that order.
 """
 
 from collections.abc import Sequence
@@ -46,9 +47,16 @@ def cross_validate_linear(
     Category ranks and deviations come from the training folds alone, and held-out rows of a
     category that those lack are skipped.
     """
-    rows = df.select(*numeric, label, category).dropna()
+    if folds < 2:
+        raise ValueError(f"cross-validation needs at least 2 folds, not {folds}")
+    variables = [*numeric, label]
+    rows = df.select(*variables, category).dropna()
     dealt = rows.withColumn("fold", (F.rand(seed) * folds).cast("int"))
-    n_rows, splits = _product_matrices(dealt, [*numeric, label], category, folds)
+    sums = materialize(_sums_of_products(dealt, variables, ["fold", category]))
+    splits = _gram_matrices(sums, len(variables), category, folds)
+
+    # Each row trains in every split but one.
+    n_rows = round(sum(train[0, 0] for train, _ in splits) / (folds - 1))
     trials = []
     for penalty, mix in product(penalties, mixes):
         errors = [_rmse(_fit(train, penalty, mix), test) for train, test in splits]
@@ -56,72 +64,69 @@ def cross_validate_linear(
     return trials
 
 
-def _product_matrices(
-    dealt: DataFrame, variables: Sequence[str], category: str, folds: int
-) -> tuple[int, list[tuple[np.ndarray, np.ndarray]]]:
-    """Return the row count and, per held-out fold, the summed products of training and test rows.
-
-    The matrices are ordered: the constant 1, the variables, and the category's rank before the
-    last variable, which is the label.
-    """
+def _sums_of_products(rows: DataFrame, variables: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Sum ``s_i_j``, the product of terms i and j. Term 0 is 1, and the variables follow."""
     # Measuring from one of the rows keeps large values, such as epoch seconds, from losing digits.
-    origin = dealt.first()
-    if origin is None:
+    anchor = rows.first()
+    if anchor is None:
         raise ValueError("there are no complete rows to cross-validate on")
-    terms = [F.lit(1.0), *(F.col(name) - float(origin[name]) for name in variables)]
-    pairs = list(combinations_with_replacement(range(len(terms)), 2))
-    sums = materialize(
-        dealt.groupBy("fold", category).agg(
-            *(F.sum(terms[i] * terms[j]).alias(f"s_{i}_{j}") for i, j in pairs)
-        )
-    )
+    terms = [F.lit(1.0), *(F.col(name) - float(anchor[name]) for name in variables)]
+    pairs = combinations_with_replacement(range(len(terms)), 2)
+    sums = [F.sum(terms[i] * terms[j]).alias(f"s_{i}_{j}") for i, j in pairs]
+    return rows.groupBy(*by).agg(*sums)
+
+
+def _gram_matrices(
+    sums: DataFrame, n_variables: int, category: str, folds: int
+) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Return, for each held-out fold, the Gram matrices of its training rows and its test rows."""
     roles = sums.withColumn("held_out", F.explode(F.lit(list(range(folds))))).withColumn(
         "is_test", F.col("fold") == F.col("held_out")
     )
     seen = roles.where("NOT is_test").groupBy("held_out", category).agg(F.sum("s_0_0").alias("n"))
     ranks = rank_by_frequency(seen, category, "n", ["held_out"])
 
-    # Within a category the rank is constant: it is the term 1 with a factor.
-    columns = [(i, "1") for i in range(len(terms))]
-    columns.insert(-1, (0, "rank"))
-    products = [
-        f"sum(s_{min(i, j)}_{max(i, j)} * {left} * {right})"
-        for (i, left), (j, right) in product(columns, repeat=2)
-    ]
+    # Within a category the rank is constant, so its products are those of term 0 with a factor.
+    terms = [(term, "1") for term in range(n_variables + 1)]
+    terms.insert(-1, (0, "rank"))
+    cells = ", ".join(
+        f"s_{min(i, j)}_{max(i, j)} * {left} * {right}"
+        for (i, left), (j, right) in product(terms, repeat=2)
+    )
     totals = (
         roles.join(ranks, ["held_out", category])
-        .groupBy("held_out", "is_test")
-        .agg(F.expr(f"array({', '.join(products)})"))
-        .collect()
+        .selectExpr("held_out", "is_test", f"posexplode(array({cells})) AS (cell, value)")
+        .groupBy("held_out", "is_test", "cell")
+        .sum("value")
     )
-    if len(totals) < 2 * folds:
+    values = [total for *_, total in sorted(totals.collect())]
+    shape = (folds, 2, len(terms), len(terms))
+    if len(values) < np.prod(shape):
         raise ValueError(f"too few rows to train and score on each of {folds} folds")
-    matrices = {
-        (fold, is_test): np.reshape(cells, (len(columns), -1)) for fold, is_test, cells in totals
-    }
-    splits = [(matrices[fold, False], matrices[fold, True]) for fold in range(folds)]
-    n_rows = round(sum(train[0, 0] for train, _ in splits) / (folds - 1))
-    return n_rows, splits
+    return [(train, test) for train, test in np.reshape(values, shape)]
 
 
-def _fit(products: np.ndarray, penalty: float, mix: float) -> np.ndarray:
+def _fit(gram: np.ndarray, penalty: float, mix: float) -> np.ndarray:
     """Return the intercept and the unscaled weights, by coordinate descent (Friedman 2010)."""
-    n, means = products[0, 0], products[0, 1:] / products[0, 0]
-    squares = products[1:, 1:] / n
+    n = gram[0, 0]
+    means, squares = gram[0, 1:] / n, gram[1:, 1:] / n
     covariance = squares - np.outer(means, means)
-    varying = np.diag(covariance) > _CONSTANT_TOLERANCE * np.diag(squares)
-    weights = np.zeros(len(means) - 1)
-    if varying[-1]:
-        ridge = penalty * (1 - mix) / np.sqrt(covariance[-1, -1])
-        for _, j in product(range(LINEAR_SETTINGS["maxIter"]), np.flatnonzero(varying[:-1])):
-            sample_variance = covariance[j, j] * n / (n - 1)
-            weights[j] = 0.0
-            pull = covariance[j, -1] - covariance[j, :-1] @ weights
-            shrunk = max(abs(pull) - penalty * mix * np.sqrt(sample_variance), 0.0)
-            weights[j] = np.sign(pull) * shrunk / (covariance[j, j] + ridge * sample_variance)
+    *feature_varies, label_varies = np.diag(covariance) > _CONSTANT_TOLERANCE * np.diag(squares)
+
+    weights = np.zeros(len(feature_varies))
+    if label_varies:
+        lasso, ridge = penalty * mix, penalty * (1 - mix) / np.sqrt(covariance[-1, -1])
+        for _ in range(LINEAR_SETTINGS["maxIter"]):
+            for j in np.flatnonzero(feature_varies):
+                # The penalty applies to the weight of the feature divided by its sample deviation.
+                deviation = np.sqrt(covariance[j, j] * n / (n - 1))
+                weights[j] = 0.0
+                unexplained = covariance[j, -1] - covariance[j, :-1] @ weights
+                shrunk = np.sign(unexplained) * max(abs(unexplained) - lasso * deviation, 0.0)
+                weights[j] = shrunk / (covariance[j, j] + ridge * deviation**2)
     return np.append(means[-1] - means[:-1] @ weights, weights)
 
 
-def _rmse(coefficients: np.ndarray, products: np.ndarray) -> float:
-    residual = np.append(coefficients, -1.0)
-    return np.sqrt(max(residual @ products @ residual / products[0, 0], 0.0))
+def _rmse(coefficients: np.ndarray, gram: np.ndarray) -> float:
+    error = np.append(coefficients, -1.0)
+    return np.sqrt(max(error @ gram @ error / gram[0, 0], 0.0))

@@ -25,7 +25,7 @@ from waypost.sources.csv_files import LATIN_1, read_export_csv, write_csv
 from waypost.sources.schemas import EXPORT_HEADERS, PROFILE_COLUMNS
 from waypost.sources.scratch import scratch_path
 from waypost.sources.tables import read_table
-from waypost.sources.versions import VersionedFolder, publish_table
+from waypost.sources.versions import VersionedFolder, publish_table, resolve
 
 log = logging.getLogger(__name__)
 
@@ -64,8 +64,11 @@ def clean_posts(export: DataFrame) -> DataFrame:
 
 
 def read_export(spark: SparkSession, path: str, encoding: str = LATIN_1) -> DataFrame:
-    """Read raw or cleaned export CSV files, under the workbook's headers or the names used here."""
-    return rename_columns(read_export_csv(spark, path, encoding), EXPORT_HEADERS)
+    """Read export CSV files, under the workbook's headers or the names used here.
+
+    `path` may also be the output folder of `write_clean_export`.
+    """
+    return rename_columns(read_export_csv(spark, resolve(spark, path), encoding), EXPORT_HEADERS)
 
 
 def write_clean_export(export: DataFrame, output_dir: str) -> str:

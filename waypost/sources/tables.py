@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,13 +21,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
-    """Read the named table of a data folder, with the schema that `TABLE_SCHEMAS` declares.
+    """Read the named table of a data folder, with its schema in `TABLE_SCHEMAS` if it has one.
 
     Ask to `spread` it ahead of heavy work per row. A single file with too few row groups to
     occupy the cores is then dealt out to more tasks; any other table is read without a shuffle.
     """
     path = table_path(data_dir, name)
-    table = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+    table = _reader(spark, name).parquet(path)
     return _spread(table, row_groups_of_file(spark, path)) if spread else table
 
 
@@ -67,10 +67,14 @@ def read_series(
     end: DateLike | None = None,
 ) -> DataFrame:
     """Read one symbol's quotes between two dates, both included. The filters reach the scan."""
-    quotes = spark.read.schema(TABLE_SCHEMAS["prices"]).parquet(path)
+    quotes = _reader(spark, "prices").parquet(path)
     return quotes.where((F.col("symbol") == symbol) & within_dates("trade_date", start, end))
 
 
+def _reader(spark: SparkSession, name: str) -> DataFrameReader:
+    return spark.read.schema(TABLE_SCHEMAS[name]) if name in TABLE_SCHEMAS else spark.read
+
+
 def _spread(table: DataFrame, row_groups: int | None) -> DataFrame:
     cores = table.sparkSession.sparkContext.defaultParallelism
     if not row_groups or row_groups * 2 >= cores:

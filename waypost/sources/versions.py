@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from waypost.sources.filesystem import Folder
 
 _COMPLETE = ".complete"
+_NUMBER_WIDTH, _ATTEMPT_WIDTH = 10, 12
 _LABEL = re.compile(r"[A-Za-z0-9_.-]+")
 
 
@@ -27,42 +28,41 @@ class Version(NamedTuple):
 
 
 class VersionedFolder:
-    """An output folder of versions named ``<number>+<label>+<attempt>``, numbered from 1."""
+    """An output folder of versions named ``<number>-<label>-<attempt>``, numbered from 1."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._folder = Folder(spark, path)
 
     def publish(self, write: Callable[[str], None], label: str = "run") -> str:
         """Let `write` fill a new path, make that the current version, and return the path."""
-        name = f"{self.next_number():010d}+{_checked(label)}+{uuid.uuid4().hex[:12]}"
+        name = _name(self.next_number(), _checked(label), uuid.uuid4().hex[:_ATTEMPT_WIDTH])
         write(self._folder.child(name))
         self._folder.touch(name + _COMPLETE)
         return self._folder.child(name)
 
     def current(self) -> Version:
         """Return the newest complete version."""
-        return self._require("*")
+        return self._require(_name())
 
     def numbered(self, number: int) -> Version:
         """Return the complete version with this number."""
-        return self._require(f"{number:010d}+*")
+        return self._require(_name(number))
 
     def next_number(self) -> int:
         """Return the number that the next version will get."""
-        latest = self._find("*")
+        latest = self._find(_name())
         return latest.number + 1 if latest else 1
 
     def has_label(self, label: str) -> bool:
         """Tell whether a complete version was published under this label."""
-        return self._find(f"*+{_checked(label)}+*") is not None
+        return self._find(_name(label=_checked(label))) is not None
 
     def superseded(self, in_use: Collection[int] | None = None) -> list[str]:
         """List the data folders that the versions in use, by default the current one, replaced."""
         in_use = in_use or [self.current().number]
-        folders = (name for name in self._folder.matches("*+*+*") if not name.endswith(_COMPLETE))
         return [
             self._folder.child(name)
-            for name in folders
+            for name in self._folder.matches(_name())
             if _number(name) < max(in_use) and _number(name) not in in_use
         ]
 
@@ -92,8 +92,22 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(VersionedFolder(spark, path).current().path)
 
 
+def resolve(spark: SparkSession, path: str) -> str:
+    """Return the current version of a versioned folder, and any other path as it is."""
+    try:
+        return VersionedFolder(spark, path).current().path
+    except FileNotFoundError:
+        return path
+
+
+def _name(number: int | None = None, label: str = "*", attempt: str | None = None) -> str:
+    """Return a version's name or, where parts are left out, a glob pattern for such names."""
+    digits = "[0-9]" * _NUMBER_WIDTH if number is None else str(number).zfill(_NUMBER_WIDTH)
+    return "-".join([digits, label, attempt or "[0-9a-f]" * _ATTEMPT_WIDTH])
+
+
 def _number(name: str) -> int:
-    return int(name.partition("+")[0])
+    return int(name[:_NUMBER_WIDTH])
 
 
 def _checked(label: str) -> str:
