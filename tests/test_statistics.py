@@ -11,7 +11,7 @@ from tests.support import defined, plan_of, query, rows, setting
 from waypost.operators import profiling, ranking
 from waypost.operators.binning import histogram, shade_buckets
 from waypost.operators.curves import density_1d
-from waypost.operators.quantiles import accumulate, quantile, tally
+from waypost.operators.tallies import accumulate, quantile, tally
 from waypost.operators.terms import frequent_items
 from waypost.plans.delay_reports import flight_quartiles_approx
 from waypost.plans.documents import follower_density_approx
@@ -78,7 +78,7 @@ def test_columns_are_described_in_one_scan(spark):
     table = literal_table(spark, [(1, 2.0), (3, math.nan), (None, None)], "a int, `b.c` double")
     described = rows(profiling.describe_columns(table, table.columns))
     assert described == [("a", 2, 2.0, math.sqrt(2), 1.0, 3.0), ("b.c", 1, 2.0, None, 2.0, 2.0)]
-    assert rows(profiling.missing_counts(table, ["a"], "3")) == [("a", 3, 1, 1)]
+    assert rows(profiling.missing_counts(table, ["a"], "3")) == [("a", 3, 1, 1, 0, 1)]
     assert rows(profiling.column_range(table, "a")) == [(3, 1, 2.0, 3)]
     assert rows(profiling.quartile_summary(table, ["a"], exact=False), "q1", "q3") == [(1.0, 3.0)]
 

@@ -67,7 +67,9 @@ def normalize_quotes(col: ColumnOrName, replacement: str = '"') -> Column:
 
 def is_blank(col: ColumnOrName) -> Column:
     """Tell whether a text is empty or only white space; null for null."""
-    return ~as_column(col).rlike(NON_SPACE)
+    text = as_column(col)
+    # Most texts start with a visible ASCII character, and need no pattern.
+    return ~(text.between("!", "~") | text.rlike(NON_SPACE))
 
 
 def literal_pattern(text: str) -> str:

@@ -7,10 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waypost.functions.columns import ColumnOrName
-from waypost.functions.numeric import varies, weighted_mean
 from waypost.functions.parsing import finite
 from waypost.operators.groups import attach_stats, join_groups
-from waypost.operators.quantiles import accumulate, quantile, tally
+from waypost.operators.tallies import accumulate, quantile, sample_deviation, tally, with_mean
 from waypost.sources.scratch import materialize
 
 # Ten bandwidths out, the kernel has fallen to 2e-22 of its peak: less than a double can add to it.
@@ -73,8 +72,7 @@ def _describe_curves(
 ) -> DataFrame:
     """Give each group's count, bandwidth, first point and spacing of points."""
     if bandwidth is None:
-        means = values.groupBy(*by).agg(weighted_mean("value", "n").alias("mean"))
-        values = attach_stats(values, means, by)
+        values = with_mean(values, "value", by)
     chosen = _silverman_bandwidth() if bandwidth is None else F.lit(float(bandwidth))
     return (
         values.groupBy(*by)
@@ -89,12 +87,10 @@ def _describe_curves(
 
 
 def _silverman_bandwidth() -> Column:
-    count, offset = F.sum("n"), F.col("value") - F.col("mean")
-    variance = F.try_divide(F.sum(F.col("n") * offset * offset), count - 1)
-    deviation = F.when(varies("value"), F.sqrt(variance)).otherwise(0.0)
+    deviation = sample_deviation("value")
     spread = F.least(deviation, (quantile(0.75) - quantile(0.25)) / 1.34)
     scale = F.coalesce(F.nullifzero(spread), F.nullifzero(deviation), F.lit(1.0))
-    return scale * 0.9 * F.pow(count, -0.2)
+    return scale * 0.9 * F.pow(F.sum("n"), -0.2)
 
 
 def _pool(masses: DataFrame, by: Sequence[str]) -> DataFrame:

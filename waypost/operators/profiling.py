@@ -7,79 +7,63 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from waypost.functions.columns import quoted
-from waypost.functions.numeric import pearson
+from waypost.functions.numeric import pearson, weighted_mean
 from waypost.functions.parsing import MISSING_MARKER, finite, parse_integer, parse_number
 from waypost.functions.text import is_blank
-from waypost.operators.quantiles import accumulate, sketched_summary_measures, summary_measures
+from waypost.operators.tallies import (
+    accumulate,
+    count_where,
+    sample_deviation,
+    sketched_summary_measures,
+    summary_measures,
+    tally,
+    with_mean,
+)
+from waypost.sources.scratch import materialize
 
 # 2^14 registers give a distinct-count sketch a standard error of about 0.8%.
 _SKETCH_BITS = 14
 
 
-def summarize_columns(df: DataFrame, cols: Sequence[str], *measures: Column) -> DataFrame:
-    """Return one row per column, with any mix of the missing, number and text measures."""
-    return _named(_melt(df, cols).groupBy("position").agg(*measures), cols)
-
-
 def missing_measures(token: str = MISSING_MARKER) -> list[Column]:
-    """Count a column's rows, its nulls, and its values that are exactly `token`."""
+    """Aggregates over ``value`` and its count ``n``: rows, nulls, and values equal to `token`."""
     return [
         F.sum("n").alias("n_rows"),
-        (F.sum("n") - F.count("value")).alias("n_null"),
-        F.count_if(F.col("value") == token).alias("n_na"),
-    ]
-
-
-def number_measures() -> list[Column]:
-    """Give the count, mean, sample deviation and range of a column's readable numbers."""
-    return [
-        F.count("number").alias("n_numbers"),
-        F.avg("number").alias("mean_value"),
-        F.stddev_samp("number").alias("deviation"),
-        F.min("number").alias("min_value"),
-        F.max("number").alias("max_value"),
-    ]
-
-
-def text_measures() -> list[Column]:
-    """Count a column's blank values, and measure its longest."""
-    return [
-        F.count_if(is_blank("value")).alias("n_blank"),
-        F.max(F.length("value")).alias("max_length"),
+        count_where(F.isnull("value")).alias("n_null"),
+        count_where(F.col("value").cast("string") == token).alias("n_na"),
     ]
 
 
 def missing_counts(df: DataFrame, cols: Sequence[str], token: str = MISSING_MARKER) -> DataFrame:
-    """Count rows, nulls and missing-value markers per column."""
-    return summarize_columns(df, cols, *missing_measures(token))
-
+    """Count each column's rows, nulls, missing-value markers and blanks; give its longest text."""
+    cells = _stack(df, cols, "string").withColumn("n", F.lit(1))
+    counts = (
+        _with_placeholders(cells, cols)
+        .groupBy("position")
+        .agg(
+            *missing_measures(token),
+            F.count_if(is_blank("value")).alias("n_blank"),
+            F.max(F.length("value")).alias("max_length"),
+        )
+    )
+    return _named(counts, cols)
 
-def describe_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Give the count, mean, sample deviation, minimum and maximum of each column's numbers."""
-    return summarize_columns(df, cols, *number_measures())
 
+def describe_columns(df: DataFrame, cols: Sequence[str], extra: Sequence[Column] = ()) -> DataFrame:
+    """Give the count, mean, sample deviation, minimum and maximum of each column's numbers.
 
-def distinct_counts(df: DataFrame, cols: Sequence[str], token: str = MISSING_MARKER) -> DataFrame:
-    """Count each column's values that are neither null nor `token`, and estimate how many differ.
-
-    Sketches are slow to update per group, so the columns are summarised side by side, not melted.
+    `extra` adds aggregates over the distinct values (``value``) and how often each occurs (``n``).
     """
-    hashes = []
-    for name in cols:
-        text = F.expr(f"string({quoted(name)})")
-        # The sketch would skip empty text, but not its hash.
-        hashes.append(F.when(text != token, F.xxhash64(text)))
-    hashed = df.select(*hashes).toDF(*(f"hash_{position}" for position in range(len(cols))))
-    summaries = ", ".join(
-        f"struct(count({name}), hll_sketch_estimate(hll_sketch_agg({name}, {_SKETCH_BITS})))"
-        for name in hashed.columns
-    )
-    counts = (
-        hashed.selectExpr(f"array({summaries}) AS summaries")
-        .select(F.posexplode("summaries"))
-        .select("pos", "col.*")
+    values = with_mean(materialize(_distinct_values(df, cols)), "number", ["position"])
+    described = values.groupBy("position").agg(
+        *extra,
+        count_where(F.isnotnull("number")).alias("n_numbers"),
+        weighted_mean("number", "n").alias("mean_value"),
+        sample_deviation("number").alias("deviation"),
+        F.min("number").alias("min_value"),
+        F.max("number").alias("max_value"),
     )
-    return _named(counts.toDF("position", "n_present", "n_distinct"), cols)
+    return _named(described, cols)
 
 
 def quartile_summary(
@@ -89,47 +73,50 @@ def quartile_summary(
 
     `extra` adds aggregates over the numbers (``value``) and how often each occurs (``n``).
     """
-    numbers = _melt(df, cols).select("position", F.col("number").alias("value"), "n")
+    cells = _with_number(_stack(df, cols)).selectExpr("position", "number AS value", "1 AS n")
+    rows, measures = _with_placeholders(cells, cols), sketched_summary_measures("value")
     if exact:
-        tallied = numbers.groupBy("position", "value").agg(F.sum("n").alias("n"))
-        numbers, measures = accumulate(tallied, ["position"]), summary_measures()
-    else:
-        measures = sketched_summary_measures("value")
-    return _named(numbers.groupBy("position").agg(*measures, *extra), cols)
-
-
-def range_measures(col: str, prefix: str) -> list[Column]:
-    """Aggregates over plain rows: ``<prefix>_min``, ``<prefix>_mean`` and ``<prefix>_max``."""
-    return [
-        F.min(col).alias(f"{prefix}_min"),
-        F.avg(col).alias(f"{prefix}_mean"),
-        F.max(col).alias(f"{prefix}_max"),
-    ]
-
-
-def column_range(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
-    """Give ``n_rows``, ``value_min``, ``value_max`` and, for numbers, ``value_mean``."""
-    lowest, mean, highest = range_measures(col, "value")
-    numeric = isinstance(df.select(col).schema[0].dataType, NumericType)
-    measures = [lowest, mean, highest] if numeric else [lowest, highest]
-    return df.groupBy(*by).agg(F.count("*").alias("n_rows"), *measures)
+        tallied = rows.groupBy("position", "value").agg(F.sum("n").alias("n"))
+        rows, measures = accumulate(tallied, ["position"]), summary_measures()
+    return _named(rows.groupBy("position").agg(*measures, *extra), cols)
 
 
 def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Count the rows that hold each value of each column. Values are text, and null is one."""
-    counts = _stack(df, cols, "string").groupBy("position", "value").count()
+    counts = tally(_stack(df, cols, "string"), "value", ["position"])
     return _named(counts.toDF("position", "column_value", "n_rows"), cols)
 
 
+def distinct_counts(df: DataFrame, cols: Sequence[str], token: str = MISSING_MARKER) -> DataFrame:
+    """Count each column's values that are neither null nor `token`, and estimate how many differ.
+
+    Sketches are slow to update per group, so the columns are summarised side by side.
+    """
+    texts = [F.expr(f"string({quoted(name)})") for name in cols]
+    # The sketch would skip empty text, but not its hash.
+    hashed = df.select(*(F.when(text != token, F.xxhash64(text)) for text in texts))
+    names = [f"hash_{position}" for position in range(len(cols))]
+    summaries = ", ".join(
+        f"struct(count({name}), hll_sketch_estimate(hll_sketch_agg({name}, {_SKETCH_BITS})))"
+        for name in names
+    )
+    counts = (
+        hashed.toDF(*names)
+        .selectExpr(f"array({summaries}) AS summaries")
+        .select(F.posexplode("summaries"))
+        .select("pos", "col.*")
+    )
+    return _named(counts.toDF("position", "n_present", "n_distinct"), cols)
+
+
 def infer_types(df: DataFrame, cols: Sequence[str], token: str = MISSING_MARKER) -> DataFrame:
     """Name the narrowest of ``integer``, ``double`` and ``string`` that fits each text column.
 
-    ``inferred_type`` covers all non-empty values, and ``type_without_na`` all but `token`. Each
-    distinct value is tried once.
+    ``inferred_type`` covers all non-empty values, and ``type_without_na`` all but `token`.
     """
     value = F.col("value")
     width = (
-        F.when(parse_number(value).isNull(), F.when(value != "", 2))
+        F.when(F.isnull("number"), F.when(value != "", 2))
         .when(value.rlike("[.eE]") | parse_integer(value, "bigint").isNull(), 1)
         .otherwise(0)
     )
@@ -137,10 +124,13 @@ def infer_types(df: DataFrame, cols: Sequence[str], token: str = MISSING_MARKER)
     def type_name(widest: Column) -> Column:
         return F.when(widest == 0, "integer").when(widest == 1, "double").otherwise("string")
 
-    distinct = _with_placeholders(_stack(df, cols, "string").distinct(), cols)
-    types = distinct.groupBy("position").agg(
-        type_name(F.max(width)).alias("inferred_type"),
-        type_name(F.max(F.when(value != token, width))).alias("type_without_na"),
+    types = (
+        _distinct_values(df, cols)
+        .groupBy("position")
+        .agg(
+            type_name(F.max(width)).alias("inferred_type"),
+            type_name(F.max(F.when(value != token, width))).alias("type_without_na"),
+        )
     )
     return _named(types, cols)
 
@@ -160,58 +150,72 @@ def correlate_with(df: DataFrame, target: str, cols: Sequence[str]) -> DataFrame
     return _named(correlations, cols, "feature")
 
 
+def range_measures(col: str, prefix: str) -> list[Column]:
+    """Aggregates over plain rows: ``<prefix>_min``, ``<prefix>_mean`` and ``<prefix>_max``."""
+    return [
+        F.min(col).alias(f"{prefix}_min"),
+        F.avg(col).alias(f"{prefix}_mean"),
+        F.max(col).alias(f"{prefix}_max"),
+    ]
+
+
+def column_range(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
+    """Give ``n_rows``, ``value_min``, ``value_max`` and, for numbers, ``value_mean``."""
+    lowest, mean, highest = range_measures(col, "value")
+    numeric = isinstance(df.select(col).schema[0].dataType, NumericType)
+    measures = [lowest, mean, highest] if numeric else [lowest, highest]
+    return df.groupBy(*by).agg(F.count("*").alias("n_rows"), *measures)
+
+
 def row_counts(df: DataFrame, stages: Mapping[str, Column], first: str = "read") -> DataFrame:
     """Count the rows that are left after each of a series of filters, and those it drops.
 
     Stage 1, named `first`, is the whole table. A condition that is null drops the row.
     """
-    names = [first, *stages]
     passed = F.lit(len(stages))
     for position, condition in reversed(list(enumerate(stages.values()))):
         passed = F.when(condition, passed).otherwise(position)
-    by_outcome = df.groupBy(passed.alias("passed")).count()
-
-    def rows_where(condition: Column) -> Column:
-        return F.zeroifnull(F.sum(F.when(condition, F.col("count"))))
-
     funnel = [
         F.struct(
             F.lit(position + 1).alias("stage_no"),
             F.lit(name).alias("stage"),
-            rows_where(F.col("passed") >= position).alias("n_rows"),
-            rows_where(F.col("passed") == position - 1).alias("n_dropped"),
+            count_where(F.col("value") >= position).alias("n_rows"),
+            count_where(F.col("value") == position - 1).alias("n_dropped"),
         )
-        for position, name in enumerate(names)
+        for position, name in enumerate([first, *stages])
     ]
-    return by_outcome.agg(F.array(*funnel).alias("funnel")).select(F.inline("funnel"))
-
-
-def _melt(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Stack columns, with placeholders, giving each cell as text (``value``) and as ``number``."""
-    first, *others = {df.schema[name].dataType for name in cols}
-    numeric = isinstance(first, NumericType) and not others
-    stacked = _stack(df, cols, first.simpleString() if numeric else "string")
-    number = finite("value") if numeric else parse_number("value")
-    cells = stacked.withColumns({"number": number, "value": F.col("value").cast("string")})
-    return _with_placeholders(cells, cols)
+    return tally(df, passed).agg(F.array(*funnel).alias("funnel")).select(F.inline("funnel"))
 
 
 def _stack(
-    df: DataFrame, cols: Sequence[str], data_type: str, ids: Sequence[str] = ()
+    df: DataFrame, cols: Sequence[str], data_type: str | None = None, ids: Sequence[str] = ()
 ) -> DataFrame:
-    """Return one row per cell. Its column is known by ``position``, which is cheap to group by."""
+    """Return one row per cell. Its column is known by ``position``, which is cheap to group by.
+
+    By default ``value`` has the type that the columns share, or is text if they share none.
+    """
+    if data_type is None:
+        first, *others = {df.schema[name].dataType for name in cols}
+        data_type = "string" if others else first.simpleString()
     cells = ", ".join(f"CAST({quoted(name)} AS {data_type})" for name in cols)
     return df.selectExpr(*ids, f"posexplode(array({cells})) AS (position, value)")
 
 
-def _with_placeholders(stacked: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Give each row the weight ``n`` = 1, and add a row of nulls of weight 0 for each column.
+def _distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Count each column's values before reading them, so that each text is parsed only once."""
+    return _with_placeholders(_with_number(tally(_stack(df, cols), "value", ["position"])), cols)
 
-    Those keep a column in a summary even if it has no values.
-    """
-    positions = stacked.sparkSession.range(0, len(cols), numPartitions=1)
+
+def _with_number(cells: DataFrame) -> DataFrame:
+    numeric = isinstance(cells.schema["value"].dataType, NumericType)
+    return cells.withColumn("number", finite("value") if numeric else parse_number("value"))
+
+
+def _with_placeholders(cells: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Add a row of nulls with ``n`` = 0 for each column, to keep empty columns in a summary."""
+    positions = cells.sparkSession.range(0, len(cols), numPartitions=1)
     placeholders = positions.selectExpr("int(id) AS position", "0 AS n")
-    return stacked.withColumn("n", F.lit(1)).unionByName(placeholders, allowMissingColumns=True)
+    return cells.unionByName(placeholders, allowMissingColumns=True)
 
 
 def _named(summary: DataFrame, cols: Sequence[str], output: str = "column_name") -> DataFrame:

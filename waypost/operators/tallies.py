@@ -1,7 +1,7 @@
-"""Exact quantiles of groups of any size, and sketched ones.
+"""Exact statistics of groups of any size, from tallies: their distinct values with counts.
 
-Spark's own exact percentile holds all of a group's distinct values in one task. Here values are
-counted first, and the counts are then accumulated over a distributed sort.
+Spark's own exact percentile holds all of a group's distinct values in one task. Here the tally is
+accumulated over a distributed sort instead.
 """
 
 from collections.abc import Sequence
@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waypost.functions.columns import ColumnOrName, as_column
-from waypost.functions.numeric import weighted_mean
-from waypost.operators.groups import with_running_total
+from waypost.functions.numeric import varies, weighted_mean
+from waypost.operators.groups import attach_stats, with_running_total
 
 
 def tally(df: DataFrame, col: ColumnOrName, by: Sequence[str] = ()) -> DataFrame:
@@ -19,6 +19,24 @@ def tally(df: DataFrame, col: ColumnOrName, by: Sequence[str] = ()) -> DataFrame
     return df.groupBy(*by, as_column(col).alias("value")).agg(F.count("*").alias("n"))
 
 
+def count_where(condition: Column) -> Column:
+    """Aggregate over a `tally`: the number of original rows that meet a condition."""
+    return F.zeroifnull(F.sum(F.when(condition, F.col("n"))))
+
+
+def with_mean(tallied: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
+    """Prepare a `tally` for the `sample_deviation` aggregate."""
+    means = tallied.groupBy(*by).agg(weighted_mean(col, "n").alias("_mean"))
+    return attach_stats(tallied, means, by)
+
+
+def sample_deviation(col: str) -> Column:
+    """Aggregate over `with_mean`: the sample standard deviation; null for fewer than two values."""
+    offset, count = F.col(col) - F.col("_mean"), count_where(F.isnotnull(col))
+    squares = F.when(varies(col), F.sum(F.col("n") * offset * offset)).otherwise(0.0)
+    return F.when(count > 1, F.sqrt(squares / (count - 1)))
+
+
 def accumulate(tallied: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Prepare a `tally` for the `quantile` aggregate. Null values stay, but take no rank."""
     return with_running_total(tallied, ["value"], _known_count(), by)
@@ -64,10 +82,5 @@ def sketched_summary_measures(col: ColumnOrName, rank_error: float = 0.0005) ->
     ]
 
 
-def count_where(condition: Column) -> Column:
-    """Aggregate over a `tally`: the number of original rows that meet a condition."""
-    return F.sum(F.when(condition, F.col("n")).otherwise(0))
-
-
 def _known_count() -> Column:
     return F.when(F.isnotnull("value"), F.col("n")).otherwise(0)

@@ -6,15 +6,15 @@ from pyspark.sql import functions as F
 from waypost.functions.numeric import pearson, weighted_mean
 from waypost.operators.binning import histogram, shade_buckets
 from waypost.operators.lookups import impute_floor_mean
-from waypost.operators.quantiles import (
+from waypost.operators.regression import regression_metrics
+from waypost.operators.selection import cast_columns, drop_sentinel
+from waypost.operators.tallies import (
     accumulate,
     count_where,
     quantile,
     sketched_summary_measures,
     tally,
 )
-from waypost.operators.regression import regression_metrics
-from waypost.operators.selection import cast_columns, drop_sentinel
 from waypost.plans.flights import DEFAULT_PLANE_AGE, LABEL, labelled, with_airports, with_plane_age
 from waypost.sources.scratch import materialize
 from waypost.sources.tables import read_table

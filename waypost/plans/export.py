@@ -76,8 +76,9 @@ def write_clean_export(export: DataFrame, output_dir: str) -> str:
 
     Returns the folder of the files, which replace those of an earlier run as the current version.
     """
-    for column in sorted(profiling.missing_counts(export, export.columns).collect()):
-        log.info("%s: of %d values, %d are null and %d are NA", *column)
+    gaps = profiling.missing_counts(export, export.columns).drop("max_length")
+    for column in sorted(gaps.collect()):
+        log.info("%s: of %d values, %d are null and %d are NA; %d are blank", *column)
     posts = anonymous_posts(export)
     return VersionedFolder(export.sparkSession, output_dir).publish(lambda to: write_csv(posts, to))
 
@@ -94,8 +95,7 @@ def load_dashboard(
 def post_export_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each export column is missing or blank, and how long its values get."""
     export = read_table(spark, data_dir, "post_export")
-    measures = [*profiling.missing_measures(), *profiling.text_measures()]
-    return profiling.summarize_columns(export, export.columns, *measures)
+    return profiling.missing_counts(export, export.columns)
 
 
 def post_export_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,9 +42,8 @@ def infer_csv_types(spark: SparkSession, path: str, *, multiline: bool = False)
 
 def flight_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values and summary statistics of each column that the delay study keeps."""
-    flights = read_table(spark, data_dir, "flights", spread=True)
-    measures = [*profiling.missing_measures(), *profiling.number_measures()]
-    return profiling.summarize_columns(flights, STUDY_COLUMNS, *measures)
+    flights = read_table(spark, data_dir, "flights")
+    return profiling.describe_columns(flights, STUDY_COLUMNS, profiling.missing_measures())
 
 
 def flight_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:

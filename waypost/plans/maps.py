@@ -67,6 +67,9 @@ def post_heatmap(
 ) -> DataFrame:
     """The dashboard's density map, by default of all dated posts."""
     posts = select_posts(_posts(spark, data_dir), MAP_BOX, language, start, end, keyword)
+    if keyword:
+        # A map passes over its points twice, and searching the texts once is enough.
+        posts = materialize(posts.select(*COORDINATES))
     return heatmap(posts, bandwidth, grid_size)
 
 

@@ -8,9 +8,9 @@ from waypost.functions.temporal import from_epoch_millis, utc_date
 from waypost.operators import sentiment
 from waypost.operators.curves import density_1d
 from waypost.operators.profiling import quartile_summary
-from waypost.operators.quantiles import accumulate, count_where, quantile, tally
 from waypost.operators.ranking import rank_by_frequency
 from waypost.operators.selection import drop_nulls, filter_equals
+from waypost.operators.tallies import accumulate, count_where, quantile, tally
 from waypost.sources.scratch import materialize, scratch_path
 from waypost.sources.tables import read_table
 from waypost.sources.versions import publish_table
