@@ -77,6 +77,27 @@ def test_stemming_by_rule(spark):
     assert dict(rows(stem_words(texts_of(spark, *expected), "text"))) == expected
 
 
+def test_each_language_is_stemmed_by_its_own_rules(spark):
+    expected = {
+        ("es", "cantando"): "cant",
+        ("es", "niñas"): "niñ",
+        ("es", "ando"): "and",
+        ("pt", "canções"): "canç",
+        ("fr", "parlaient"): "parl",
+        ("it", "tre"): "tre",
+        ("en", "hoping"): "hope",
+        (None, "hoping"): "hope",
+    }
+    stemmed = stem_words(literal_table(spark, expected, "lang string, word string"), "word", "lang")
+    assert {(lang, word): stem for lang, word, stem in stemmed.collect()} == expected
+
+
+def test_the_rules_mostly_agree_with_a_dictionary(spark, sample_dir):
+    listed = read_table(spark, sample_dir, "stems").withColumnRenamed("stem", "listed")
+    both = vocabulary_stemming(spark, sample_dir).join(listed, "term").toPandas()
+    assert (both.stem == both.listed).mean() > 0.85
+
+
 def test_the_stemmed_vocabulary_is_whole_and_serves_as_a_dictionary(spark, awkward_dir):
     dictionary = vocabulary_stemming(spark, awkward_dir)
     words = "SELECT unnest(words) AS word FROM (${typed_documents})"

@@ -54,15 +54,13 @@ def with_running_total(
     ranged = materialize(
         df.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
     )
-    local = Window.partitionBy("_range", *by).orderBy(*order)
-    so_far = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = local.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    summed = ranged.withColumns(
-        {"running_total": F.sum(weight).over(so_far), "group_total": F.sum(weight).over(whole)}
-    )
-    # Each range is stored in a file of its own, so with a single file there is nothing to add.
-    if len(ranged.inputFiles()) == 1:
-        return summed.drop("_range")
+    # Each range is stored in a file of its own.
+    n_ranges = len(ranged.inputFiles())
+    if n_ranges <= 1:
+        return _sum_within_ranges(ranged, order, weight, by).drop("_range")
+
+    # Hashing the range numbers would give some tasks several ranges and others none.
+    summed = _sum_within_ranges(ranged.repartitionById(n_ranges, "_range"), order, weight, by)
     carried = {
         "running_total": F.col("running_total") + F.zeroifnull("_before"),
         "group_total": F.col("group_total") + F.zeroifnull("_elsewhere"),
@@ -74,6 +72,17 @@ def with_running_total(
     )
 
 
+def _sum_within_ranges(
+    ranged: DataFrame, order: Sequence[ColumnOrName], weight: Column, by: Sequence[str]
+) -> DataFrame:
+    local = Window.partitionBy("_range", *by).orderBy(*order)
+    so_far = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = local.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return ranged.withColumns(
+        {"running_total": F.sum(weight).over(so_far), "group_total": F.sum(weight).over(whole)}
+    )
+
+
 def _spanning(ranged: DataFrame, weight: Column, by: Sequence[str]) -> DataFrame:
     """Give, per range, the weight that a group has in earlier ranges and in all other ranges.
 

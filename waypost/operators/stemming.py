@@ -1,8 +1,10 @@
-"""The English stemmer of Porter (2001), known as Porter2, as Spark string expressions.
+"""Stemming by rule, as Spark string expressions.
 
-A step finds a word's longest suffix in a table, and rewrites it if the suffix lies far enough
-into the word: in R1, which follows the first consonant that comes after a vowel, or in R2, which
-follows the second.
+English follows Porter (2001), known as Porter2. Each of its steps finds a word's longest suffix in
+a table, and rewrites it if the suffix lies far enough into the word: in R1, which follows the
+first consonant that comes after a vowel, or in R2, which follows the second.
+
+Spanish, Portuguese, French and Italian get a light stemmer that removes one inflectional ending.
 """
 
 from collections.abc import Iterable, Mapping
@@ -62,13 +64,46 @@ _RESIDUAL_SUFFIXES = dict.fromkeys(
 )
 _ONLY_AFTER = {"ogi": "l", "li": "cdeghkmnrt", "ion": "st"}
 
+# Endings for gender and number, then for common verb forms, adverbs and diminutives.
+_INFLECTIONS = {
+    "es": "o a e os as es ar er ir ando iendo ado ada ados adas ido ida idos idas mente"
+    " ito ita itos itas",
+    "pt": "o a e os as es ão ões ães ar er ir ando endo indo ado ada ados adas ido ida idos idas"
+    " mente inho inha inhos inhas",
+    "fr": "e s x es er é ée és ées ons ez ent ais ait aient ant ement",
+    "it": "o a e i are ere ire ando endo ato ata ati ate mente",
+}
+_SHORTEST_LIGHT_STEM = 3
+
 
-def stem_words(df: DataFrame, col: str, output: str = "stem") -> DataFrame:
+def stem_words(
+    df: DataFrame, col: str, lang_col: str | None = None, output: str = "stem"
+) -> DataFrame:
     """Add the stem of a column of lower-case words without punctuation.
 
-    Run it on a vocabulary rather than on every occurrence. Words of other languages lose whatever
-    looks like an English suffix.
+    A word is stemmed as English unless `lang_col` names a language with rules of its own. Run
+    this on a vocabulary rather than on every occurrence.
     """
+    light = _light_stem(col, lang_col) if lang_col else F.lit(None).cast("string")
+    routed = df.withColumn("_light", evaluated_once(light))
+    routed = routed.withColumn("_word", F.when(F.isnull("_light"), F.col(col)))
+    return (
+        _with_english_stem(routed, "_word", output)
+        .withColumn(output, F.coalesce("_light", output))
+        .drop("_light", "_word")
+    )
+
+
+def _light_stem(col: str, lang_col: str) -> Column:
+    """Remove the longest ending of a word's language; null if the language has no such rules."""
+    stems = []
+    for lang, endings in _INFLECTIONS.items():
+        pattern = f"^(.{{{_SHORTEST_LIGHT_STEM},}}?)(?:{'|'.join(endings.split())})$"
+        stems.append(F.when(F.col(lang_col) == lang, F.regexp_replace(col, pattern, "$1")))
+    return F.coalesce(*stems)
+
+
+def _with_english_stem(df: DataFrame, col: str, output: str) -> DataFrame:
     word, stem = F.col(col), F.col("_stem")
     r1, r2 = F.col("_r1"), F.col("_r2")
     regions = {

@@ -69,25 +69,41 @@ def word_frequencies(
     return count_uses(df.select(*by, F.explode(words).alias("term")))
 
 
+def stemmed_vocabulary(df: DataFrame, text: ColumnOrName, lang_col: str | None = None) -> DataFrame:
+    """Give each ``term`` of `word_frequencies` its ``stem`` by rule.
+
+    The rules are English or, given `lang_col`, those of the language that uses the term most.
+    """
+    if lang_col is None:
+        return stem_words(word_frequencies(df, text), "term")
+    main_language = F.max_by(lang_col, F.struct("n_uses", lang_col))
+    vocabulary = (
+        word_frequencies(df, text, by=[lang_col])
+        .groupBy("term")
+        .agg(main_language.alias(lang_col), F.sum("n_uses").alias("n_uses"))
+    )
+    return stem_words(vocabulary, "term", lang_col)
+
+
 def stem_frequencies(
     df: DataFrame,
     text: ColumnOrName,
     stems: DataFrame | None = None,
     stopwords: DataFrame | None = None,
     min_len: int = MIN_TERM_LENGTH,
+    lang_col: str | None = None,
 ) -> DataFrame:
     """Count cleaned words by ``stem``, leaving out `stopwords` and stems that are too short.
 
     `stems` maps each ``term`` to its ``stem``, and a word that it lacks is its own stem. Without
-    it, words are stemmed by rule. Either runs on the vocabulary, and not on every occurrence.
+    it, the stems are those of `stemmed_vocabulary`. Either way, words are counted first.
     """
-    words = word_frequencies(df, text)
-    if stopwords is not None:
-        words = drop_listed(words, "term", stopwords)
     if stems is None:
-        stemmed = stem_words(words, "term")
+        stemmed = stemmed_vocabulary(df, text, lang_col)
     else:
-        stemmed = words.join(stems.select("term", "stem"), "term", "left")
+        stemmed = word_frequencies(df, text).join(stems.select("term", "stem"), "term", "left")
+    if stopwords is not None:
+        stemmed = drop_listed(stemmed, "term", stopwords)
     return (
         stemmed.groupBy(F.coalesce("stem", "term").alias("stem"))
         .agg(F.sum("n_uses").alias("n_uses"))

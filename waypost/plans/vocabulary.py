@@ -7,7 +7,6 @@ from waypost.functions import text
 from waypost.operators import terms
 from waypost.operators.ranking import min_frequency, rank_by_frequency, top_k
 from waypost.operators.selection import filter_equals, filter_present, rename_columns
-from waypost.operators.stemming import stem_words
 from waypost.operators.word_lists import drop_listed, remove_stopwords
 from waypost.sources.tables import read_table
 
@@ -101,14 +100,15 @@ def rule_stem_word_cloud(
 ) -> DataFrame:
     """The stems that are frequent enough for a word cloud, by rule and without a dictionary."""
     stop_words = filter_equals(read_table(spark, data_dir, "stop_words"), lang=language)
-    counts = terms.stem_frequencies(_documents(spark, data_dir), "post_text", stopwords=stop_words)
+    posts = _documents(spark, data_dir)
+    counts = terms.stem_frequencies(posts, "post_text", stopwords=stop_words, lang_col="lang")
     return min_frequency(counts, "n_uses", at_least)
 
 
 def vocabulary_stemming(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct cleaned word with its stem by rule: a dictionary for users who have none."""
-    vocabulary = terms.word_frequencies(_documents(spark, data_dir), "post_text")
-    return stem_words(vocabulary, "term").select("term", "stem", "n_uses")
+    vocabulary = terms.stemmed_vocabulary(_documents(spark, data_dir), "post_text", "lang")
+    return vocabulary.select("term", "stem", "lang", "n_uses")
 
 
 def top_bigrams(

@@ -20,7 +20,15 @@ _STRICT = {
 }
 # Everything up to the next "}{" that lies outside of a string. No valid JSON value contains that
 # sequence, so it can only be the joint between two objects.
-_UP_TO_JOINT = rf'(?s)(?=.)(?:"(?:[^"\\]++|\\.)*+"?|[^"}}]++|\}}(?!{SPACE}*+\{{))*+\}}?'
+_UP_TO_JOINT = rf"""(?sx)
+    (?=.)
+    (?:
+        " (?: [^"\\]++ | \\. )*+ "?    # a string, possibly cut off
+      | [^"}}]++                       # other text without a closing brace
+      | \}} (?! {SPACE}*+ \{{ )        # a closing brace that is no joint
+    )*+
+    \}}?
+"""
 _SCHEME_AND_HOST = "^[^:/]+:(//[^/]*)?"
 
 
