@@ -82,13 +82,15 @@ def test_series_filters_reach_the_scan(spark, tiny_dir):
     assert "LessThanOrEqual(trade_date,2019-12-30)" in pushed
 
 
-def test_only_a_file_of_too_few_row_groups_is_spread(spark, tmp_path):
+def test_only_a_table_of_too_few_row_groups_is_spread(spark, tmp_path):
     cores = spark.sparkContext.defaultParallelism
     table = pa.table({"id": range(cores * 10)})
     pq.write_table(table, tmp_path / "whole.parquet")
     pq.write_table(table, tmp_path / "cut.parquet", row_group_size=10)
     pq.write_to_dataset(table, tmp_path / "folder.parquet")
-    for name, shuffled in {"whole": cores > 2, "cut": False, "folder": False}.items():
+    spark.range(0, table.num_rows, numPartitions=5).write.parquet(str(tmp_path / "many.parquet"))
+    few = cores > 2
+    for name, shuffled in {"whole": few, "folder": few, "cut": False, "many": False}.items():
         read = read_table(spark, str(tmp_path), name, spread=True)
         assert ("Exchange" in plan_of(read)) == shuffled
         assert read.count() == table.num_rows

@@ -71,7 +71,8 @@ def contour_segments(grid: DataFrame, levels: DataFrame, by: Sequence[str] = ())
     first, second = F.least("from_side", "to_side"), F.greatest("from_side", "to_side")
     return (
         crossed.withColumn("crossings", evaluated_once(_crossings()))
-        .select("*", F.explode(_exits()).alias("from_side", "to_side"))
+        .withColumn("exits", evaluated_once(_exits()))
+        .select("*", F.explode("exits").alias("from_side", "to_side"))
         .where(F.isnotnull("to_side"))
         .withColumns({"start": F.col("crossings")[first], "end": F.col("crossings")[second]})
         .select(

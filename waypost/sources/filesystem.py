@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -10,8 +11,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
-        location = self._to_path(str(path))
-        self._file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._file_system, location = _locate(spark, path)
         self.path: str = self._file_system.makeQualified(location).toString()
 
     def child(self, name: str) -> str:
@@ -37,11 +37,29 @@ class Folder:
         self._file_system.deleteOnExit(location)
 
 
-def row_groups_of_file(spark: SparkSession, path: str) -> int | None:
-    """Count a Parquet file's row groups, the pieces that tasks can share; None for a folder."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    settings = spark._jsc.hadoopConfiguration()
-    if not location.getFileSystem(settings).isFile(location):
-        return None
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Tell whether a plain file, rather than a folder, lies at a path."""
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
+def count_row_groups(spark: SparkSession, path: str, most_files: int = 4) -> int | None:
+    """Count a Parquet table's row groups, the pieces that tasks can share.
+
+    Returns None, without listing them all, if the table has more than a few files.
+    """
+    file_system, location = _locate(spark, path)
+    listing, files = file_system.listFiles(location, True), []
+    while listing.hasNext():
+        file = listing.next().getPath()
+        if file.getName().endswith(".parquet"):
+            files.append(file)
+        if len(files) > most_files:
+            return None
     reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-    return reader.readFooter(settings, location).getBlocks().size()
+    return sum(reader.readFooter(file_system.getConf(), file).getBlocks().size() for file in files)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

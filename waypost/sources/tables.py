@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from waypost.functions.temporal import DateLike, within_dates
-from waypost.sources.filesystem import row_groups_of_file
+from waypost.sources.filesystem import count_row_groups, is_file
 from waypost.sources.schemas import TABLE_SCHEMAS
 
 _TASKS_PER_ROW_GROUP = 8
@@ -23,12 +23,12 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
     """Read the named table of a data folder, with its schema in `TABLE_SCHEMAS` if it has one.
 
-    Ask to `spread` it ahead of heavy work per row. A single file with too few row groups to
-    occupy the cores is then dealt out to more tasks; any other table is read without a shuffle.
+    Ask to `spread` it ahead of heavy work per row. A table with too few row groups to occupy the
+    cores is then dealt out to more tasks; a large one is still read without a shuffle.
     """
     path = table_path(data_dir, name)
     table = _reader(spark, name).parquet(path)
-    return _spread(table, row_groups_of_file(spark, path)) if spread else table
+    return _spread(table, path) if spread else table
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -51,12 +51,11 @@ def read_parquet_stream(
     reader = spark.readStream.schema(schema)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    row_groups = row_groups_of_file(spark, path)
-    if row_groups is None:
+    if not is_file(spark, path):
         return reader.parquet(path)
     # A file stream accepts only a folder or a glob, so name the file by a glob of one choice.
     parent, slash, name = path.rpartition("/")
-    return _spread(reader.parquet(f"{parent}{slash}{{{name}}}"), row_groups)
+    return _spread(reader.parquet(f"{parent}{slash}{{{name}}}"), path)
 
 
 def read_series(
@@ -75,7 +74,8 @@ def _reader(spark: SparkSession, name: str) -> DataFrameReader:
     return spark.read.schema(TABLE_SCHEMAS[name]) if name in TABLE_SCHEMAS else spark.read
 
 
-def _spread(table: DataFrame, row_groups: int | None) -> DataFrame:
+def _spread(table: DataFrame, path: str) -> DataFrame:
+    row_groups = count_row_groups(table.sparkSession, path)
     cores = table.sparkSession.sparkContext.defaultParallelism
     if not row_groups or row_groups * 2 >= cores:
         return table
