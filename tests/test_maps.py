@@ -7,7 +7,8 @@ import pytest
 
 from tests.support import defined, query, rows
 from waypost.operators.contours import contour_levels, contour_segments
-from waypost.operators.density import density_2d, scale_intensity
+from waypost.operators.density import density_2d
+from waypost.operators.grids import scale_intensity
 from waypost.operators.hotspots import label_patches
 from waypost.operators.outlines import contour_lines
 from waypost.plans import maps

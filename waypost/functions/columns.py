@@ -18,7 +18,8 @@ def evaluated_once(col: ColumnOrName) -> Column:
     """Wrap a costly expression, for ``withColumn``, so that it is computed once per row.
 
     The optimizer copies a plain column's expression into every later filter on that column, but
-    never moves a filter below the generator whose output it reads.
+    never moves a filter below the generator whose output it reads. A generator also ends a method
+    of the generated code, which keeps a long chain of steps short enough for the JIT compiler.
     """
     return F.explode(F.array(col))
 

@@ -1,7 +1,7 @@
 """Histograms and map shades. Bins are of equal width and include their upper edge."""
 
 from collections.abc import Sequence
-from typing import Literal
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,16 @@ from waypost.operators.groups import with_range
 _EDGE_SLACK = 1e-9
 
 
+class _Layout(NamedTuple):
+    """Where bins lie, as expressions over ``_value``, its range, and a bin's ``_index``."""
+
+    index_of_value: Column
+    all_indexes: Column
+    lower_edge: Column
+    centre: Column
+    upper_edge: Column
+
+
 def histogram(
     df: DataFrame,
     col: ColumnOrName,
@@ -28,42 +38,31 @@ def histogram(
     highest. With ``align="center"`` they are centred on multiples of range / (bins - 1), and
     values that are all equal get a single bin. Empty bins are returned with a count of 0.
     """
-    if align not in ("edge", "center"):
+    layouts = {"edge": _edge_layout, "center": _centred_layout}
+    if align not in layouts:
         raise ValueError(f"align must be 'edge' or 'center', not {align!r}")
-    steps = bins if align == "edge" else bins - 1
-    if steps < 1:
-        raise ValueError(f"{bins} bins are too few")
-
-    value, lo, hi, index = map(F.col, ("_value", "_lo", "_hi", "_index"))
-    width = (hi - lo) / steps
-    if align == "edge":
-        index_of_value = _bin_in_range(value, bins)
-        all_indexes = F.sequence(F.lit(1), F.lit(bins))
-        centre = lo + (index - 0.5) * width
-        edges = (lo + (index - 1) * width, lo + index * width)
-    else:
-        index_of_value = F.zeroifnull(F.ceil(F.try_divide(value, width) - 0.5 - _EDGE_SLACK))
-        occupied = F.map_keys("_counts")
-        all_indexes = F.sequence(F.array_min(occupied), F.array_max(occupied))
-        centre = F.when(lo == hi, lo).otherwise(index * width)
-        edges = (centre - width / 2, centre + width / 2)
-
-    values = df.select(*by, evaluated_once(finite(col)).alias("_value")).where(value.isNotNull())
-    return (
-        with_range(values, value, by)
-        .withColumn("_index", index_of_value)
+    if bins < 2:
+        raise ValueError(f"a histogram needs at least 2 bins, not {bins}")
+    layout = layouts[align](bins)
+
+    values = df.select(*by, evaluated_once(finite(col)).alias("_value"))
+    occupied = (
+        with_range(values.where(F.isnotnull("_value")), "_value", by)
+        .withColumn("_index", layout.index_of_value)
         .groupBy(*by, "_lo", "_hi", "_index")
         .count()
-        .groupBy(*by, "_lo", "_hi")
+    )
+    return (
+        occupied.groupBy(*by, "_lo", "_hi")
         .agg(F.map_from_entries(F.collect_list(F.struct("_index", "count"))).alias("_counts"))
-        .select("*", F.posexplode(all_indexes).alias("_position", "_index"))
+        .select("*", F.posexplode(layout.all_indexes).alias("_position", "_index"))
         .select(
             *by,
             (F.col("_position") + 1).alias("bin"),
-            edges[0].alias("lower_edge"),
-            centre.alias("centre"),
-            edges[1].alias("upper_edge"),
-            F.zeroifnull(F.try_element_at("_counts", index)).alias("n"),
+            layout.lower_edge.alias("lower_edge"),
+            layout.centre.alias("centre"),
+            layout.upper_edge.alias("upper_edge"),
+            F.zeroifnull(F.try_element_at("_counts", "_index")).alias("n"),
         )
     )
 
@@ -91,6 +90,32 @@ def shade_buckets(
     return with_range(clamped, "clamped", by).withColumn("shade", shade).drop("_lo", "_hi")
 
 
+def _edge_layout(bins: int) -> _Layout:
+    lo, hi, index = map(F.col, ("_lo", "_hi", "_index"))
+    width = (hi - lo) / bins
+    return _Layout(
+        index_of_value=_bin_in_range(F.col("_value"), bins),
+        all_indexes=F.sequence(F.lit(1), F.lit(bins)),
+        lower_edge=lo + (index - 1) * width,
+        centre=lo + (index - 0.5) * width,
+        upper_edge=lo + index * width,
+    )
+
+
+def _centred_layout(bins: int) -> _Layout:
+    lo, hi, index = map(F.col, ("_lo", "_hi", "_index"))
+    width = (hi - lo) / (bins - 1)
+    centre = F.when(lo == hi, lo).otherwise(index * width)
+    occupied = F.map_keys("_counts")
+    return _Layout(
+        index_of_value=F.zeroifnull(F.ceil(F.try_divide("_value", width) - 0.5 - _EDGE_SLACK)),
+        all_indexes=F.sequence(F.array_min(occupied), F.array_max(occupied)),
+        lower_edge=centre - width / 2,
+        centre=centre,
+        upper_edge=centre + width / 2,
+    )
+
+
 def _bin_in_range(value: Column, bins: int) -> Column:
     lo, hi = F.col("_lo"), F.col("_hi")
     number = F.ceil(F.try_divide((value - lo) * bins, hi - lo) - _EDGE_SLACK)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waypost.functions.columns import evaluated_once
-from waypost.operators.density import CORNERS, cell_corners
+from waypost.operators.grids import CORNERS, cell_corners
 from waypost.operators.groups import attach_stats
 
 # A cell's sides, counter-clockwise, each with the corner it leaves and the corner it reaches.
@@ -69,12 +69,12 @@ def contour_segments(grid: DataFrame, levels: DataFrame, by: Sequence[str] = ())
         (F.least(*CORNERS) < F.col("level_value")) & (F.greatest(*CORNERS) >= F.col("level_value"))
     )
     first, second = F.least("from_side", "to_side"), F.greatest("from_side", "to_side")
+    on_first, on_second = F.col("crossings")[first], F.col("crossings")[second]
     return (
         crossed.withColumn("crossings", evaluated_once(_crossings()))
         .withColumn("exits", evaluated_once(_exits()))
         .select("*", F.explode("exits").alias("from_side", "to_side"))
         .where(F.isnotnull("to_side"))
-        .withColumns({"start": F.col("crossings")[first], "end": F.col("crossings")[second]})
         .select(
             *by,
             "level_rank",
@@ -82,7 +82,10 @@ def contour_segments(grid: DataFrame, levels: DataFrame, by: Sequence[str] = ())
             "ix",
             "iy",
             F.concat(first, second).alias("sides"),
-            *map(F.expr, ("start.x AS x0", "start.y AS y0", "end.x AS x1", "end.y AS y1")),
+            on_first["x"].alias("x0"),
+            on_first["y"].alias("y0"),
+            on_second["x"].alias("x1"),
+            on_second["y"].alias("y1"),
             "from_side",
             "to_side",
         )
@@ -117,10 +120,18 @@ def _exits() -> Column:
 
 def _crossings() -> Column:
     """Map each side to the point on it where the interpolated density equals the level."""
+
+    def share(start: str, end: str) -> Column:
+        return F.expr(f"try_divide(level_value - {start}, {end} - {start})")
+
+    steps_from_south_west = {
+        "S": (share("sw", "se"), 0),
+        "N": (share("nw", "ne"), 1),
+        "W": (0, share("sw", "nw")),
+        "E": (1, share("se", "ne")),
+    }
+    x, y, dx, dy = map(F.col, ("x", "y", "dx", "dy"))
     entries = []
-    for side, corners in SIDES.items():
-        start, end = sorted(corners, key=CORNERS.get)
-        share = f"try_divide(level_value - {start}, {end} - {start})"
-        east, north = (a if a == b else share for a, b in zip(CORNERS[start], CORNERS[end]))
-        entries += [F.lit(side), F.expr(f"struct(x + {east} * dx AS x, y + {north} * dy AS y)")]
+    for side, (east, north) in steps_from_south_west.items():
+        entries += [F.lit(side), F.struct((x + east * dx).alias("x"), (y + north * dy).alias("y"))]
     return F.create_map(*entries)

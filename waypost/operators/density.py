@@ -1,68 +1,30 @@
-"""Binned Gaussian density of points on a plane (Wand 1994), and rasters made from it.
+"""Binned Gaussian density of points on a plane (Wand 1994).
 
 The points are reduced, by a map-side aggregate, to four weights per occupied grid cell. From
-there on the cost depends on the grid alone. A *grid* table is sparse: one row per node with
-positive density, holding ``ix``, ``iy``, its position ``x``, ``y``, its ``density``, and the
-grid's steps ``dx``, ``dy`` and node counts ``nx``, ``ny``.
+there on the cost depends on the grid alone.
 """
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waypost.functions.geo import Box
 from waypost.functions.parsing import finite
-from waypost.operators.groups import attach_stats, with_range
-from waypost.operators.selection import filter_bbox
-from waypost.operators.tiles import TILE_SIZE, apply_per_tile
+from waypost.operators.grids import CORNERS, FRAME_COLUMNS, Axes, Axis, cell_corners, make_axes
+from waypost.operators.groups import attach_stats
+from waypost.operators.selection import drop_nulls, filter_bbox
+from waypost.operators.smoothing import smooth_cells
 from waypost.sources.scratch import materialize
 
-# Nodes with a lower density are left transparent on a map.
-MASK_THRESHOLD = 0.001
-# A cell's corners, as steps from its south-west node.
-CORNERS = {"sw": (0, 0), "se": (1, 0), "nw": (0, 1), "ne": (1, 1)}
-
 # A grid reaches this many bandwidths beyond the outermost points.
 _MARGIN = 1.5
-_FRAME = ("x0", "y0", "dx", "dy")
 # With steps this fine, binning and interpolating together miss a peak by at most 0.8%.
 _LOCAL_STEPS_PER_BANDWIDTH = 8
 _LOCAL_CUTOFF = 5.0
 
 
-@dataclass(frozen=True)
-class Axis:
-    """One axis of a grid, and the kernel along it, which is cut off after `cutoff` bandwidths."""
-
-    name: str
-    bandwidth: float
-    nodes: int
-    cutoff: float = 3.4
-
-    def __post_init__(self) -> None:
-        if self.nodes < 2:
-            raise ValueError(f"the grid size must be at least 2, not {self.nodes}")
-        if not 0 < self.bandwidth < math.inf:
-            raise ValueError(f"the bandwidth must be positive, not {self.bandwidth}")
-
-
-Axes = tuple[Axis, Axis]
-
-
-def make_axes(bandwidth: float | Sequence[float], grid: int | Sequence[int]) -> Axes:
-    """Describe a grid by its bandwidth and node count, each one value or an (x, y) pair."""
-    (hx, hy), (nx, ny) = (
-        setting if isinstance(setting, Sequence) else (setting, setting)
-        for setting in (bandwidth, grid)
-    )
-    return Axis("x", hx, nx), Axis("y", hy, ny)
-
-
 def density_2d(
     df: DataFrame,
     x: str,
@@ -73,9 +35,8 @@ def density_2d(
 ) -> DataFrame:
     """Estimate each group's density on a grid fitted around that group's own points."""
     axes = make_axes(bandwidth, grid)
-    points = df.select(*by, finite(x).alias("_x"), finite(y).alias("_y")).dropna(
-        subset=["_x", "_y"]
-    )
+    positions = df.select(*by, finite(x).alias("_x"), finite(y).alias("_y"))
+    points = drop_nulls(positions, ["_x", "_y"])
     frame = [F.count("*").alias("n_points")]
     for axis in axes:
         start = F.min(f"_{axis.name}") - _MARGIN * axis.bandwidth
@@ -83,12 +44,9 @@ def density_2d(
         step = (end - start) / (axis.nodes - 1)
         frame += [start.alias(f"{axis.name}0"), step.alias(f"d{axis.name}")]
     framed = attach_stats(points, points.groupBy(*by).agg(*frame), by)
-    cells = (
-        _locate(framed, axes)
-        .groupBy(*by, "ix", "iy")
-        .agg(*_corner_sums(), *(F.first(name).alias(name) for name in (*_FRAME, "n_points")))
-    )
-    return _smooth(cells, axes, by)
+    constants = [F.first(name).alias(name) for name in (*FRAME_COLUMNS, "n_points")]
+    cells = _locate(framed, axes).groupBy(*by, "ix", "iy").agg(*_corner_sums(), *constants)
+    return smooth_cells(cells, axes, by)
 
 
 def bin_on_box(df: DataFrame, x: str, y: str, box: Box, axes: Axes) -> DataFrame:
@@ -102,7 +60,7 @@ def bin_on_box(df: DataFrame, x: str, y: str, box: Box, axes: Axes) -> DataFrame
 def density_on_box(cells: DataFrame, box: Box, axes: Axes) -> DataFrame:
     """Turn the result of `bin_on_box`, which is read twice, into a density grid."""
     total = cells.agg(F.sum(sum(map(F.col, CORNERS))).alias("n_points"))
-    return _smooth(attach_stats(cells, total).withColumns(_box_frame(box, axes)), axes, ())
+    return smooth_cells(attach_stats(cells, total).withColumns(_box_frame(box, axes)), axes)
 
 
 def local_density(df: DataFrame, x: str, y: str, box: Box, bandwidth: float) -> DataFrame:
@@ -127,54 +85,13 @@ def local_density(df: DataFrame, x: str, y: str, box: Box, bandwidth: float) ->
     )
 
 
-def cell_corners(grid: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Give the densities ``sw``, ``se``, ``nw`` and ``ne`` of each cell that has any.
-
-    ``ix``, ``iy``, ``x`` and ``y`` are those of the cell's south-west node.
-    """
-    east, north = F.col("_east"), F.col("_north")
-    densities = [
-        F.sum(F.when((east == i) & (north == j), F.col("density")).otherwise(0.0)).alias(corner)
-        for corner, (i, j) in CORNERS.items()
-    ]
-    south_west = {
-        "ix": F.col("ix") - east,
-        "iy": F.col("iy") - north,
-        "x": F.col("x") - east * F.col("dx"),
-        "y": F.col("y") - north * F.col("dy"),
-    }
-    return (
-        grid.withColumn("_east", F.explode(F.lit([0, 1])))
-        .withColumn("_north", F.explode(F.lit([0, 1])))
-        .withColumns(south_west)
-        .where("ix BETWEEN 0 AND nx - 2 AND iy BETWEEN 0 AND ny - 2")
-        .groupBy(*by, "ix", "iy")
-        .agg(*(F.min(name).alias(name) for name in ("x", "y", "dx", "dy")), *densities)
-    )
-
-
-def density_raster(grid: DataFrame, threshold: float = MASK_THRESHOLD) -> DataFrame:
-    """Keep the nodes that reach a density, and add each one's extent: half a step to each side."""
-    return grid.where(F.col("density") >= threshold).selectExpr(
-        "*",
-        "x - dx / 2 AS west",
-        "x + dx / 2 AS east",
-        "y - dy / 2 AS south",
-        "y + dy / 2 AS north",
-    )
-
-
-def scale_intensity(df: DataFrame, col: str = "density", by: Sequence[str] = ()) -> DataFrame:
-    """Add ``intensity``, a column rescaled from 0 to 1 for a colour ramp; null if it is flat."""
-    intensity = F.try_divide(F.col(col) - F.col("_lo"), F.col("_hi") - F.col("_lo"))
-    ranged = with_range(materialize(df), col, by)
-    return ranged.withColumn("intensity", intensity).drop("_lo", "_hi")
-
-
 def _box_frame(box: Box, axes: Axes) -> dict[str, Column]:
-    dx = (box.east - box.west) / (axes[0].nodes - 1)
-    dy = (box.north - box.south) / (axes[1].nodes - 1)
-    return {name: F.lit(float(v)) for name, v in zip(_FRAME, (box.west, box.south, dx, dy))}
+    return {
+        "x0": F.lit(float(box.west)),
+        "y0": F.lit(float(box.south)),
+        "dx": F.lit((box.east - box.west) / (axes[0].nodes - 1)),
+        "dy": F.lit((box.north - box.south) / (axes[1].nodes - 1)),
+    }
 
 
 def _locate_on_box(df: DataFrame, x: str, y: str, box: Box, axes: Axes) -> DataFrame:
@@ -199,69 +116,3 @@ def _corner_shares() -> dict[str, Column]:
 
 def _corner_sums() -> list[Column]:
     return [F.sum(share).alias(corner) for corner, share in _corner_shares().items()]
-
-
-def _smooth(cells: DataFrame, axes: Axes, by: Sequence[str]) -> DataFrame:
-    """Send each cell to the tiles within the kernel's reach, and convolve tile by tile."""
-    for axis in axes:
-        last, cell = F.lit(axis.nodes - 1), F.col(f"i{axis.name}")
-        reach = F.least(F.floor(axis.cutoff * axis.bandwidth / F.col(f"d{axis.name}")), last)
-        first_tile = F.floor(F.greatest(cell - reach, F.lit(0)) / TILE_SIZE)
-        last_tile = F.floor(F.least(cell + 1 + reach, last) / TILE_SIZE)
-        cells = cells.select(
-            "*",
-            reach.alias(f"reach_{axis.name}"),
-            F.explode(F.sequence(first_tile, last_tile)).alias(f"tile_{axis.name}"),
-        )
-
-    carried = [*by, *_FRAME]
-
-    def convolve(tile: pa.Table) -> pa.Table:
-        ix, iy, density = _convolve_tile(tile, axes)
-        constants = {name: pa.repeat(tile[name][0], len(density)) for name in carried}
-        return pa.table({**constants, "ix": ix, "iy": iy, "density": density})
-
-    schema = cells.select(*carried, "ix", "iy", F.col("sw").alias("density")).schema
-    return apply_per_tile(cells, by, convolve, schema).select(
-        *by,
-        "ix",
-        "iy",
-        F.expr("x0 + ix * dx AS x"),
-        F.expr("y0 + iy * dy AS y"),
-        "density",
-        "dx",
-        "dy",
-        *(F.lit(axis.nodes).alias(f"n{axis.name}") for axis in axes),
-    )
-
-
-def _convolve_tile(cells: pa.Table, axes: Axes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Return a tile's nodes of positive density. The kernel is separable: two matrix products."""
-    (nodes_x, rows, kernel_x), (nodes_y, columns, kernel_y) = (
-        _kernel_matrix(cells, axis) for axis in axes
-    )
-    weights = np.zeros((kernel_x.shape[1], kernel_y.shape[1]))
-    for corner, (i, j) in CORNERS.items():
-        weights[rows + i, columns + j] += cells[corner].to_numpy()
-    density = kernel_x @ weights @ kernel_y.T / cells["n_points"][0].as_py()
-    at_x, at_y = np.nonzero(density > 0)
-    return nodes_x[at_x], nodes_y[at_y], density[at_x, at_y]
-
-
-def _kernel_matrix(cells: pa.Table, axis: Axis) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Relate a tile's nodes along one axis to the nodes that hold weight.
-
-    Returns the tile's nodes, each cell's place among the weighted nodes, and the matrix of kernel
-    values from every weighted node (columns) to every node of the tile (rows).
-    """
-    tile, step, reach = (
-        cells[prefix + axis.name][0].as_py() for prefix in ("tile_", "d", "reach_")
-    )
-    targets = np.arange(tile * TILE_SIZE, min((tile + 1) * TILE_SIZE, axis.nodes), dtype=np.int32)
-    lower = cells[f"i{axis.name}"].to_numpy()
-    sources = np.union1d(lower, lower + 1)
-
-    taps = np.exp(-0.5 * (np.arange(reach + 1) * step / axis.bandwidth) ** 2)
-    taps /= (2 * taps.sum() - taps[0]) * step
-    distances = np.minimum(np.abs(targets[:, None] - sources), reach + 1)
-    return targets, np.searchsorted(sources, lower), np.append(taps, 0.0)[distances]

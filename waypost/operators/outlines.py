@@ -98,7 +98,10 @@ def _chain_across_tiles(
     block_size = tile_size * TILES_PER_BLOCK
     within_blocks = _chain_within_tiles(open_pieces, level, block_size)
     placed = _chain_across_tiles(within_blocks, level, block_size, side).select(
-        *level, *map(F.expr, ("head AS line", "line AS whole_line", "offset AS shift"))
+        *level,
+        F.col("head").alias("line"),
+        F.col("line").alias("whole_line"),
+        F.col("offset").alias("shift"),
     )
     moved = {
         "line": F.coalesce("whole_line", "line"),

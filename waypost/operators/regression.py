@@ -30,6 +30,8 @@ FOREST_SETTINGS = {"numTrees": 8, "maxDepth": 8, "maxBins": 28, "seed": DEFAULT_
 # A model is shipped to every task together with its categories.
 MAX_CATEGORIES = 100_000
 
+# The forest caches 4 bytes per row and indicator. This many make a partition of 128 MB.
+_FOREST_CELLS_PER_TASK = 32_000_000
 _INDEX, _VECTOR = "__index", "__vector"
 
 
@@ -80,7 +82,8 @@ def fit_forest(
         _assembler(features, categorical, varied),
         RandomForestRegressor(labelCol=label, **{**FOREST_SETTINGS, **params}),
     ]
-    return Pipeline(stages=stages).fit(train.select(label, *features))
+    width = len(features) + sum(map(len, labels.values()))
+    return Pipeline(stages=stages).fit(_in_forest_tasks(train.select(label, *features), width))
 
 
 def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
@@ -168,6 +171,16 @@ def _ranked_categories(train: DataFrame, categorical: Sequence[str]) -> dict[str
     return labels
 
 
+def _in_forest_tasks(train: DataFrame, width: int) -> DataFrame:
+    """Partition training rows by the size they grow to, which can be 100 times their stored size.
+
+    Sorting them lets a partition that was lost draw the same bootstrap sample again.
+    """
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    waves = train.count() * width // (_FOREST_CELLS_PER_TASK * cores) + 1
+    return train.repartition(waves * cores).sortWithinPartitions(*train.columns)
+
+
 def _indexers(labels: Mapping[str, list[str]]) -> list[StringIndexerModel]:
     return [
         StringIndexerModel.from_labels(values, name, name + _INDEX, handleInvalid="skip")

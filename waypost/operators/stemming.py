@@ -120,7 +120,6 @@ def _with_english_stem(df: DataFrame, col: str, output: str) -> DataFrame:
     ]
     working = df.withColumn("_stem", F.regexp_replace(word, f"(^|{_VOWEL})y", "$1Y"))
     working = working.withColumns({**regions, "_singular": _singular(stem)})
-    # Kept apart, the steps compile to small methods. As one, they would be too long for the JIT.
     for step in steps:
         working = working.withColumn("_stem", evaluated_once(step))
     result = F.coalesce(

@@ -8,6 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from waypost.functions.columns import evaluated_once
 from waypost.functions.temporal import utc_date
 from waypost.operators.features import DEFAULT_SEED, train_test_split
 from waypost.operators.regression import (
@@ -99,7 +100,8 @@ def compare_delay_models(
     outcomes = []
     for position, ((kind, name), model) in enumerate(models.items()):
         column = f"prediction_{position}"
-        scored = predict(model, scored).withColumnRenamed("prediction", column)
+        scored = predict(model, scored).withColumn(column, evaluated_once("prediction"))
+        scored = scored.drop("prediction")
         outcomes += [F.lit(kind), F.lit(name), F.col(column)]
     stacked = F.stack(F.lit(len(models)), *outcomes).alias("model", "feature_set", "prediction")
     metrics = regression_metrics(scored.select(LABEL, stacked), LABEL, by=["model", "feature_set"])

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from waypost.functions.geo import Box
 from waypost.functions.temporal import DateLike
 from waypost.operators.contours import contour_levels, contour_segments, level_coverage
-from waypost.operators.density import density_2d, density_raster, local_density, scale_intensity
+from waypost.operators.density import density_2d, local_density
+from waypost.operators.grids import density_raster, scale_intensity
 from waypost.operators.hotspots import find_hotspots
 from waypost.operators.outlines import contour_lines
 from waypost.operators.selection import (

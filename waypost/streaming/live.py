@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from waypost.functions.columns import evaluated_once
 from waypost.functions.geo import Box, coordinate
 from waypost.functions.temporal import floor_time, from_epoch_millis, utc_date
-from waypost.operators.density import bin_on_box, density_on_box, density_raster, make_axes
+from waypost.operators.density import bin_on_box, density_on_box
+from waypost.operators.grids import density_raster, make_axes
 from waypost.operators.ranking import top_k
 from waypost.operators.selection import filter_equals, filter_present
 from waypost.operators.sentiment import sentiment_scores
