@@ -1,5 +1,7 @@
 """Every report that has an SQL definition returns exactly what that definition states."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_same_rows, defined, plan_of
@@ -10,13 +12,30 @@ REPORTS = reports()
 SLOW_PLAN_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+@pytest.fixture(scope="module")
+def runs(spark, request):
+    """Run the selected cases a few at a time, since one alone leaves most cores idle."""
+
+    def run(name, data_dir):
+        result = REPORTS[name](spark, data_dir)
+        return result.toArrow(), plan_of(result)
+
+    items = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in items]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (name, tables): pool.submit(run, name, request.getfixturevalue(tables))
+        for name, tables in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 @pytest.mark.parametrize("name", sorted(defined_names() & REPORTS.keys()))
-def test_report_matches_its_definition(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    result = REPORTS[name](spark, data_dir)
-    expected = defined(data_dir, name).to_arrow_table()
+def test_report_matches_its_definition(runs, request, name, tables):
+    expected = defined(request.getfixturevalue(tables), name).to_arrow_table()
+    actual, plan = runs[name, tables].result()
 
     assert expected.num_rows > 0
-    assert_same_rows(result.toArrow(), expected)
-    assert not [node for node in SLOW_PLAN_NODES if node in plan_of(result)]
+    assert_same_rows(actual, expected)
+    assert not [node for node in SLOW_PLAN_NODES if node in plan]

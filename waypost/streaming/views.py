@@ -3,6 +3,7 @@
 Neither uses a watermark, because a post must count however late it arrives.
 """
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -18,6 +19,7 @@ Transform = Callable[[DataFrame], DataFrame]
 
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _STATE_STORES = 4
+_SETTING_LOCK = threading.Lock()
 
 
 def _as_stored(table: DataFrame) -> DataFrame:
@@ -88,9 +90,10 @@ def _few_state_stores(spark: SparkSession) -> Iterator[None]:
     Each partition is a state store that writes files in every batch, and a small set of keys
     doesn't need the thousands that suit a large cluster.
     """
-    usual = spark.conf.get(_PARTITIONS_SETTING)
-    spark.conf.set(_PARTITIONS_SETTING, _STATE_STORES)
-    try:
-        yield
-    finally:
-        spark.conf.set(_PARTITIONS_SETTING, usual)
+    with _SETTING_LOCK:
+        usual = spark.conf.get(_PARTITIONS_SETTING)
+        spark.conf.set(_PARTITIONS_SETTING, _STATE_STORES)
+        try:
+            yield
+        finally:
+            spark.conf.set(_PARTITIONS_SETTING, usual)
