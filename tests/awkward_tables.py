@@ -102,6 +102,8 @@ BAD_MESSAGES = [
 ODD_POSTS = [
     '\u00a0\n{\n  "id": 9007199254740993,\n  "text": "}{"\n}\r\n',
     '{"id": -4, "lang": "en", "user": {"id": "none", "followers_count": 3}, "timestamp_ms": "-1"}',
+    '{"id": 5, "coordinates": {"coordinates": [0, 40]}, "timestamp_ms": "-62135596800000"}',
+    '{"id": 5, "coordinates": {"coordinates": [0, 40]}, "timestamp_ms": 253402300799999}',
 ]
 
 

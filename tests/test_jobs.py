@@ -3,6 +3,7 @@
 import json
 import logging
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -165,6 +166,11 @@ def test_only_the_needed_columns_are_read(spark, tiny_dir, name, read_schema):
         assert f"ReadSchema: {read_schema}" in plan_of(REPORTS[name](spark, tiny_dir))
 
 
+def test_every_report_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "reports.md").read_text(encoding="utf-8")
+    assert [name for name in REPORTS if f"`{name}`" not in guide] == []
+
+
 def test_the_command_line_lists_and_runs_reports(spark, tiny_dir, output, capsys):
     cli.main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(REPORTS)

@@ -5,7 +5,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from tests.support import defined, query, rows
+from tests.support import defined, rows
 from waypost.operators.contours import contour_levels, contour_segments
 from waypost.operators.density import density_2d
 from waypost.operators.grids import scale_intensity
@@ -115,8 +115,7 @@ def test_a_flat_map_has_no_intensities(spark):
 @both_folders
 def test_the_finest_map_is_stored_whole_and_summarised(spark, request, tmp_path, tables):
     data_dir = request.getfixturevalue(tables)
-    statement = "SELECT lon, lat FROM (${typed_export}) WHERE is_on_map AND day IS NOT NULL"
-    points = np.array(query(data_dir, statement).fetchall())
+    points = defined(data_dir, "mapped_posts").df().dropna()[["lon", "lat"]].to_numpy()
     expected = dense_density(points, (0.5, 0.5), (2000, 2000))
     expected[expected < 0.001] = 0
 
@@ -132,8 +131,8 @@ def test_the_finest_map_is_stored_whole_and_summarised(spark, request, tmp_path,
 def test_local_density_is_close_to_the_sum_over_all_posts(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     result = maps.post_local_density(spark, data_dir)
-    statement = "SELECT post_id, lat, lon FROM (${typed_export}) WHERE is_on_map"
-    assert rows(result.drop("density")) == sorted(query(data_dir, statement).fetchall())
+    mapped = defined(data_dir, "mapped_posts").select("post_id", "lat", "lon")
+    assert rows(result.drop("density")) == sorted(mapped.fetchall())
 
     posts = result.toPandas()
     points = posts[["longitude", "latitude"]].to_numpy()

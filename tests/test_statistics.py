@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import defined, plan_of, query, rows, setting
+from tests.support import defined, plan_of, rows, setting
 from waypost.operators import profiling, ranking
 from waypost.operators.binning import histogram, shade_buckets
 from waypost.operators.curves import density_1d
@@ -131,9 +131,7 @@ def test_curves_of_too_few_or_equal_values(spark):
 @both_folders
 def test_binned_curves_stay_close_to_exact_ones(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    samples = "SELECT lang AS grp, author.followers_count::DOUBLE AS v FROM post_docs"
-    statement = f"WITH samples AS ({samples}) SELECT grp AS lang, * FROM (${{density_curves}})"
-    exact = query(data_dir, statement).df()
+    exact = defined(data_dir, "follower_density_by_language").df()
     found = follower_density_approx(spark, data_dir).toPandas()
     both = found.merge(exact, on=["lang", "point_no", "n_values"], suffixes=("", "_exact"))
     assert len(both) == len(exact) == len(found)
@@ -145,8 +143,7 @@ def test_binned_curves_stay_close_to_exact_ones(spark, request, tables):
 @both_folders
 def test_sketched_quartiles_have_nearly_the_right_rank(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    statement = "SELECT origin, list(delay) FROM (${typed_flights}) WHERE delay NOTNULL GROUP BY 1"
-    delays = dict(query(data_dir, statement).fetchall())
+    delays = dict(defined(data_dir, "delays_by_origin").fetchall())
     found = flight_quartiles_approx(spark, data_dir).collect()
     assert len(found) == len(delays)
     for origin, n, lowest, *quartiles, highest in found:
@@ -160,11 +157,7 @@ def test_sketched_quartiles_have_nearly_the_right_rank(spark, request, tables):
 @both_folders
 def test_distinct_counts_are_close(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    statement = (
-        "SELECT column_name, count(nullif(value, 'NA')), count(DISTINCT nullif(value, 'NA'))"
-        " FROM (${flight_values}) GROUP BY 1 ORDER BY 1"
-    )
-    exact = query(data_dir, statement).fetchall()
+    exact = sorted(defined(data_dir, "flight_distinct_counts").fetchall())
     close = [(name, present, pytest.approx(n, rel=0.03)) for name, present, n in exact]
     assert rows(flight_distinct_counts_approx(spark, data_dir)) == close
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import plan_of, query, rows
+from tests.support import plan_of, rows
 from waypost.operators import terms
 from waypost.operators.sentiment import sentiment_scores
 from waypost.operators.stemming import stem_words
@@ -100,8 +100,7 @@ def test_the_rules_mostly_agree_with_a_dictionary(spark, sample_dir):
 
 def test_the_stemmed_vocabulary_is_whole_and_serves_as_a_dictionary(spark, awkward_dir):
     dictionary = vocabulary_stemming(spark, awkward_dir)
-    words = "SELECT unnest(words) AS word FROM (${typed_documents})"
-    counts = query(awkward_dir, f"SELECT word, count(*) FROM ({words}) GROUP BY 1")
+    counts = defined(awkward_dir, "cleaned_word_counts")
     assert rows(dictionary, "term", "n_uses") == sorted(counts.fetchall())
 
     posts = read_table(spark, awkward_dir, "post_docs")

@@ -112,13 +112,15 @@ def stem_frequencies(
 
 
 def hashtag_terms(
-    df: DataFrame, text: str, lang_col: str, stop_words: DataFrame, by: Sequence[str] = ()
+    df: DataFrame, hashtags: str, lang_col: str, stop_words: DataFrame, by: Sequence[str] = ()
 ) -> DataFrame:
     """Return one row per hashtag, cleaned into a ``term``: ``#Top_10Hits`` gives ``tophits``.
 
-    Stop words of the row's language, link remnants and terms that are too short are left out.
+    `hashtags` is the array that `extract_hashtags` adds. Stop words of the row's language, link
+    remnants and terms that are too short are left out.
     """
-    tags = df.select(lang_col, *by, F.explode(find_hashtags(text)).alias("term"))
+    # For a plain explode, the optimizer would add a filter that extracts the hashtags again.
+    tags = df.select(lang_col, *by, F.explode_outer(hashtags).alias("term"))
     words = tags.withColumn("term", evaluated_once(F.regexp_replace(F.lower("term"), "[#0-9]", "")))
     return (
         drop_listed(words, "term", stop_words, lang_col)

@@ -33,7 +33,7 @@ def hashtag_ranking(
         raise ValueError(f"the list length must be from {SHORTEST_LIST} to {LONGEST_LIST}, not {k}")
     offered = filter_offered_languages(posts, "lang")
     chosen = filter_date_range(filter_language(offered, "lang", language), "post_date", day, day)
-    counts = count_uses(hashtag_terms(chosen, "post_text", "lang", stop_words, ["post_date"]))
+    counts = count_uses(hashtag_terms(chosen, "hashtags", "lang", stop_words, ["post_date"]))
     return top_k(counts, "term", "n_uses", k, ["lang", "post_date"], "term_rank")
 
 

@@ -3,7 +3,8 @@
 Each run writes a new numbered version into the output folder and then marks it complete. Readers
 take the newest complete version, so they never see half a write, and a run that fails leaves the
 previous output in place. Nothing is deleted: `VersionedFolder.superseded` tells a clean-up job
-what it may remove. A folder takes one writer at a time.
+what it may remove. Their marker files may go too, once their labels won't be offered again.
+A folder takes one writer at a time.
 """
 
 import re

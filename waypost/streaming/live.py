@@ -17,7 +17,7 @@ from waypost.operators.grids import density_raster, make_axes
 from waypost.operators.ranking import top_k
 from waypost.operators.selection import filter_equals, filter_present
 from waypost.operators.sentiment import sentiment_scores
-from waypost.operators.terms import hashtag_terms
+from waypost.operators.terms import extract_hashtags, hashtag_terms
 from waypost.plans.export import MAP_BOX
 from waypost.plans.maps import NODE_COLUMNS
 from waypost.plans.sentiment import LEXICON_LANGUAGE
@@ -78,8 +78,8 @@ def top_hashtags_view(stop_words: DataFrame, k: int = 10) -> MergedView:
 
     def contribute(feed: DataFrame) -> DataFrame:
         posts = filter_present(_timed_posts(feed, "lang", "text"), "lang")
-        dated = posts.withColumn("post_date", utc_date("posted_at"))
-        uses = hashtag_terms(dated, "text", "lang", stop_words, ["post_date"])
+        dated = extract_hashtags(posts, "text").withColumn("post_date", utc_date("posted_at"))
+        uses = hashtag_terms(dated, "hashtags", "lang", stop_words, ["post_date"])
         return uses.withColumn("n_uses", F.lit(1))
 
     def present(counts: DataFrame) -> DataFrame:

@@ -68,15 +68,16 @@ class MergedView:
         """Start or resume keeping the view in a folder. A replayed batch is not merged twice."""
 
         def merge(rows: DataFrame, batch_id: int) -> None:
-            self._table(rows.sparkSession, folder).upsert(rows, f"batch-{batch_id}")
+            self.table(rows.sparkSession, folder).upsert(rows, f"batch-{batch_id}")
 
         return running.start(self.contribute(stream).writeStream.foreachBatch(merge), folder, every)
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """Return the result as of the last completed batch."""
-        return self.present(self._table(spark, folder).read())
+        return self.present(self.table(spark, folder).read())
 
-    def _table(self, spark: SparkSession, folder: str) -> MergedTable:
+    def table(self, spark: SparkSession, folder: str) -> MergedTable:
+        """Return the stored table behind the view."""
         return MergedTable(spark, f"{folder}/table", self.keys, self.rules)
 
 
