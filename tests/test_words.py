@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import plan_of, rows
+from tests.support import defined, plan_of, rows
 from waypost.operators import terms
 from waypost.operators.sentiment import sentiment_scores
 from waypost.operators.stemming import stem_words
