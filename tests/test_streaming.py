@@ -79,7 +79,7 @@ def test_a_view_is_readable_while_it_runs(spark, awkward_dir, inbox, folder):
             deliver(awkward_dir, "post_feed", inbox.parent, third)
             (inbox.parent / f"{third}.parquet").rename(inbox / f"{third}.parquet")
             query.processAllAvailable()
-            totals.append(sum(row.n_posts for row in view.read(spark, folder).collect()))
+            totals.append(sum(n for (n,) in rows(view.read(spark, folder), "n_posts")))
         assert query.isActive
     finally:
         query.stop()
