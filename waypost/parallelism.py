@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,5 +18,5 @@ def run_side_by_side(
     """Submit a few independent Spark jobs at once, and return their results under the same keys."""
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
-        running = {key: pool.submit(inherit(job)) for key, job in jobs.items()}
+        running = {key: pool.submit(copy_context().run, inherit(job)) for key, job in jobs.items()}
         return {key: future.result() for key, future in running.items()}

@@ -4,9 +4,10 @@ The jobs also run on a session built elsewhere: they leave its settings as they
 results depend on neither its time zone nor its ANSI mode.
 """
 
+import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -29,3 +30,22 @@ def build_session(
     if master is not None:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def with_settings(df: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """Return the same rows in a session of their own, which differs only in some settings.
+
+    Whatever is built on the result runs under those settings. The caller's session never sees them.
+    """
+    spark = df.sparkSession
+    own = spark.newSession()
+    initial = own.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if initial.get(key) != value:
+            own.conf.set(key, value)
+    view = f"waypost_{uuid.uuid4().hex}"
+    df.createGlobalTempView(view)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

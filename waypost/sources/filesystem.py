@@ -36,6 +36,10 @@ class Folder:
         self._file_system.mkdirs(location)
         self._file_system.deleteOnExit(location)
 
+    def remove(self) -> None:
+        """Remove this folder and its contents. Meant only for folders that this run has made."""
+        self._file_system.delete(self._to_path(self.path), True)
+
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Tell whether a plain file, rather than a folder, lies at a path."""

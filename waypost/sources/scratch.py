@@ -1,11 +1,12 @@
 """Working space in the cluster's shared checkpoint folder.
 
 What is stored here survives the loss of an executor. Each application works in a fresh subfolder
-of its own, which is removed when the application ends.
+of its own, which is removed when the application ends. A `Workspace` frees its tables sooner.
 """
 
 import tempfile
 import uuid
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,29 @@ from waypost.sources.filesystem import Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], str] = {}
+_open_workspace: ContextVar["Workspace | None"] = ContextVar("workspace", default=None)
+
+
+class Workspace:
+    """A ``with`` block at whose end the tables that were materialized in it are removed.
+
+    A DataFrame that is used after the block must therefore come from `keep`.
+    """
+
+    def __enter__(self) -> "Workspace":
+        self.tables: list[Folder] = []
+        self._enclosing = _open_workspace.get()
+        _open_workspace.set(self)
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        _open_workspace.set(self._enclosing)
+        for table in self.tables:
+            table.remove()
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Materialize a table that lasts as long as the enclosing workspace, or the application."""
+        return _store(df, self._enclosing)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -34,8 +58,14 @@ def materialize(df: DataFrame) -> DataFrame:
     This cuts the lineage, freezes anything random, and gives the planner a measured size: it
     broadcasts the table in a join only if the files are below the session's broadcast threshold.
     """
+    return _store(df, _open_workspace.get())
+
+
+def _store(df: DataFrame, owner: Workspace | None) -> DataFrame:
     spark = df.sparkSession
     path = scratch_path(spark, "table")
+    if owner is not None:
+        owner.tables.append(Folder(spark, path))
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
