@@ -3,6 +3,7 @@
 from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,11 +12,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import plan_of, rows, setting
+from waypost.session import with_settings
 from waypost.sources import csv_files
 from waypost.sources.json_documents import RECORD_SEPARATOR, read_json_documents
 from waypost.sources.languages import LANGUAGE_CODES, default_stop_words, language_table
 from waypost.sources.merged_table import MergedTable
-from waypost.sources.scratch import materialize, scratch_path
+from waypost.sources.scratch import Workspace, materialize, scratch_path
 from waypost.sources.tables import literal_table, read_series, read_table, table_path
 from waypost.sources.versions import VersionedFolder, publish_table, read_published
 
@@ -107,6 +109,23 @@ def test_materialize_freezes_random_values(spark):
     assert rows(stored) == rows(stored.repartition(3))
 
 
+def test_a_workspace_frees_all_but_what_it_keeps(spark):
+    with Workspace() as work:
+        passing = materialize(spark.range(3))
+        kept = work.keep(passing.where("id > 0"))
+    assert not any(Path(urlparse(file).path).exists() for file in passing.inputFiles())
+    assert rows(kept) == [(1,), (2,)]
+
+
+def test_private_settings_leave_the_session_alone(spark):
+    own = with_settings(spark.range(3), {"spark.sql.shuffle.partitions": "3"})
+    assert own.sparkSession.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert own.sparkSession.conf.get("spark.sql.session.timeZone") == "Asia/Kathmandu"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert type(spark).getActiveSession() is spark
+    assert own.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -133,7 +152,7 @@ def test_a_new_version_replaces_the_output_only_once_complete(spark, tmp_path):
 
 
 def test_merged_table_equals_one_aggregate_after_every_delivery(spark, tmp_path):
-    table = MergedTable(spark, str(tmp_path), ["key"], {"total": F.sum, "last": F.max})
+    table = MergedTable(spark, str(tmp_path), ["key"], {"total": F.sum, "last": F.max}, history=9)
     schema = "key int, total bigint, last int"
     for n in range(1, 10):
         assert table.upsert(literal_table(spark, [(None, n, n), (n, 1, 0)], schema), f"day-{n}")
@@ -143,8 +162,9 @@ def test_merged_table_equals_one_aggregate_after_every_delivery(spark, tmp_path)
     assert [int(Path(path).name[:10]) for path in table.superseded()] == [7, 6, 5, 4, 3, 2, 1]
 
 
-def test_merged_table_takes_each_delivery_exactly_once(spark, tmp_path):
-    table = MergedTable(spark, str(tmp_path), ["id"], {"n": F.sum})
+@pytest.mark.parametrize("history", [1, 8])
+def test_merged_table_takes_each_delivery_exactly_once(spark, tmp_path, history):
+    table = MergedTable(spark, str(tmp_path), ["id"], {"n": F.sum}, history)
     delivery = spark.range(2).withColumn("n", F.lit(1))
     assert table.upsert(delivery, "a-1")
     with pytest.raises(PySparkException):
@@ -155,3 +175,26 @@ def test_merged_table_takes_each_delivery_exactly_once(spark, tmp_path):
     assert rows(table.read()) == [(0, 2), (1, 2)]
     with pytest.raises(ValueError, match="label"):
         table.upsert(delivery, "../elsewhere")
+
+
+def test_a_long_run_of_batches_leaves_few_versions(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("not the library's")
+    delivery, readers = literal_table(spark, [(0, 1)], "id int, n bigint"), []
+    for n in range(1, 37):
+        table = MergedTable(spark, str(tmp_path), ["id"], {"n": F.sum}, history=2, in_order=True)
+        assert table.upsert(delivery, f"batch-{n}")
+        assert not table.upsert(delivery, f"batch-{n}")
+        assert len(list(tmp_path.glob("[!.]*"))) <= 2 * (n.bit_length() + 1) + 1
+        readers += [table.read()] if n >= 35 else []
+    assert [rows(reader) for reader in readers] == [[(0, 35)], [(0, 36)]]
+    assert (tmp_path / "notes.txt").exists()
+
+
+def test_the_versions_of_another_process_are_never_removed(spark, tmp_path):
+    foreign = tmp_path / "0000000001-run-0123456789ab"
+    foreign.mkdir()
+    foreign.with_suffix(".complete").touch()
+    versions = VersionedFolder(spark, str(tmp_path), history=1)
+    for _ in range(3):
+        versions.publish(spark.range(1).write.parquet)
+    assert [Path(path).name for path in versions.superseded()] == [foreign.name]

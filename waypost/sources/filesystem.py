@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on Hadoop's file systems."""
 
 from collections.abc import Iterator
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -10,7 +11,7 @@ class Folder:
     """A folder on any file system that the session can reach. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._file_system, location = _locate(spark, path)
         self.path: str = self._file_system.makeQualified(location).toString()
 
@@ -24,9 +25,25 @@ class Folder:
         for position in reversed(range(len(statuses))):
             yield statuses[position].getPath().getName()
 
-    def touch(self, name: str) -> None:
-        """Create an empty file in this folder; fail if the name is taken."""
-        self._file_system.create(self._to_path(self.child(name)), False).close()
+    def has(self, name: str) -> bool:
+        """Tell, without listing this folder, whether it has such an entry."""
+        return self._file_system.exists(self._to_path(self.child(name)))
+
+    def write_text(self, name: str, text: str = "") -> None:
+        """Create a small file in this folder; fail if the name is taken."""
+        with closing(self._file_system.create(self._to_path(self.child(name)), False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self, name: str) -> str:
+        """Return the content of a small file in this folder."""
+        with closing(self._file_system.open(self._to_path(self.child(name)))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry of this folder a name that no other has."""
+        old, new = (self._to_path(self.child(entry)) for entry in (name, new_name))
+        if self.has(new_name) or not self._file_system.rename(old, new):
+            raise OSError(f"could not rename {self.child(name)} to {new_name}")
 
     def create_temporary(self) -> None:
         """Create this folder, which must be new, and have it removed when the application ends."""
@@ -36,9 +53,9 @@ class Folder:
         self._file_system.mkdirs(location)
         self._file_system.deleteOnExit(location)
 
-    def remove(self) -> None:
-        """Remove this folder and its contents. Meant only for folders that this run has made."""
-        self._file_system.delete(self._to_path(self.path), True)
+    def remove(self, name: str) -> None:
+        """Remove an entry of this folder. Meant only for those that this run has made."""
+        self._file_system.delete(self._to_path(self.child(name)), True)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
@@ -65,5 +82,5 @@ def count_row_groups(spark: SparkSession, path: str, most_files: int = 4) -> int
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

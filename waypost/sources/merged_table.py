@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from waypost.sources.versions import VersionedFolder
+from waypost.sources.versions import DEFAULT_HISTORY, VersionedFolder
 
 MergeRule = Callable[[str], Column]
 
@@ -18,6 +18,10 @@ class MergedTable:
     Rewriting the whole table for each delivery would cost ever more. So delivery 2 absorbs
     delivery 1, delivery 4 absorbs 1 to 3, and so on, like the carries of a binary counter. After
     n deliveries a row has been rewritten at most log2(n) times, and a reader merges as many parts.
+    Absorbed parts are removed once `history` further deliveries have given readers time to finish.
+
+    Deliveries that come `in_order`, as a stream's batches do, are only ever repeated straight away,
+    so the names of older ones need not be remembered.
     """
 
     def __init__(
@@ -26,9 +30,11 @@ class MergedTable:
         path: str,
         keys: Sequence[str],
         rules: Mapping[str, MergeRule],
+        history: int = DEFAULT_HISTORY,
+        in_order: bool = False,
     ) -> None:
         self._spark = spark
-        self._parts = VersionedFolder(spark, path)
+        self._parts = VersionedFolder(spark, path, history, _live_parts, not in_order)
         self._keys = keys
         self._rules = rules
 
@@ -54,7 +60,7 @@ class MergedTable:
 
     def superseded(self) -> list[str]:
         """List the folders of the parts that later ones absorbed, for a clean-up job to remove."""
-        return self._parts.superseded(_live_parts(self._parts.current().number))
+        return self._parts.superseded()
 
     def _read_parts(self, numbers: set[int]) -> DataFrame:
         return self._spark.read.parquet(*(self._parts.numbered(n).path for n in sorted(numbers)))

@@ -9,7 +9,7 @@ import uuid
 from contextvars import ContextVar
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from waypost.sources.filesystem import Folder
 
@@ -26,15 +26,15 @@ class Workspace:
     """
 
     def __enter__(self) -> "Workspace":
-        self.tables: list[Folder] = []
+        self.tables: list[tuple[Folder, str]] = []
         self._enclosing = _open_workspace.get()
         _open_workspace.set(self)
         return self
 
     def __exit__(self, *_: object) -> None:
         _open_workspace.set(self._enclosing)
-        for table in self.tables:
-            table.remove()
+        for folder, name in self.tables:
+            folder.remove(name)
 
     def keep(self, df: DataFrame) -> DataFrame:
         """Materialize a table that lasts as long as the enclosing workspace, or the application."""
@@ -61,11 +61,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return _store(df, _open_workspace.get())
 
 
+def materialize_observing(df: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """Do as `materialize`, and also return aggregates of the rows, taken as they are written."""
+    observation = Observation()
+    named = [aggregate.alias(f"_{number}") for number, aggregate in enumerate(aggregates)]
+    return materialize(df.observe(observation, *named)), list(observation.get.values())
+
+
 def _store(df: DataFrame, owner: Workspace | None) -> DataFrame:
     spark = df.sparkSession
     path = scratch_path(spark, "table")
     if owner is not None:
-        owner.tables.append(Folder(spark, path))
+        folder, _, name = path.rpartition("/")
+        owner.tables.append((Folder(spark, folder), name))
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

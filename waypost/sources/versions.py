@@ -2,24 +2,36 @@
 
 Each run writes a new numbered version into the output folder and then marks it complete. Readers
 take the newest complete version, so they never see half a write, and a run that fails leaves the
-previous output in place. Nothing is deleted: `VersionedFolder.superseded` tells a clean-up job
-what it may remove. Their marker files may go too, once their labels won't be offered again.
-A folder takes one writer at a time.
+previous output in place. A folder takes one writer at a time.
+
+A process that publishes again and again, such as a stream, removes its own old versions as it goes,
+so the folder stays small. It never removes anything else: `VersionedFolder.superseded` tells a
+clean-up job what earlier processes have left.
 """
 
 import re
 import uuid
-from collections.abc import Callable, Collection
+from collections import defaultdict
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from waypost.sources.filesystem import Folder
 
+# A reader's files outlive this many versions, the one that it reads included.
+DEFAULT_HISTORY = 8
+
 _COMPLETE = ".complete"
+_RETIRED_LABELS = "_labels"
+# Spark's readers skip names that start with this.
+_HIDDEN = "_"
 _NUMBER_WIDTH, _ATTEMPT_WIDTH = 10, 12
 _LABEL = re.compile(r"[A-Za-z0-9_.-]+")
 
+# Per folder, the names of the versions that this process has written and not yet removed.
+_own_versions: defaultdict[str, set[str]] = defaultdict(set)
+
 
 class Version(NamedTuple):
     """A complete version of an output."""
@@ -29,16 +41,38 @@ class Version(NamedTuple):
 
 
 class VersionedFolder:
-    """An output folder of versions named ``<number>-<label>-<attempt>``, numbered from 1."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    """An output folder of versions named ``<number>-<label>-<attempt>``, numbered from 1.
+
+    The last `history` versions stay readable. `parts_of` gives the numbers that a reader of a
+    version needs, if it builds on earlier ones. To `remember_labels` of removed versions costs an
+    empty file each, in a subfolder that is never listed.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        history: int = DEFAULT_HISTORY,
+        parts_of: Callable[[int], set[int]] = lambda number: {number},
+        remember_labels: bool = False,
+    ) -> None:
+        if history < 1:
+            raise ValueError(f"the history must hold at least the current version, not {history}")
         self._folder = Folder(spark, path)
+        self._history = history
+        self._parts_of = parts_of
+        self._remember_labels = remember_labels
 
     def publish(self, write: Callable[[str], None], label: str = "run") -> str:
         """Let `write` fill a new path, make that the current version, and return the path."""
-        name = _name(self.next_number(), _checked(label), uuid.uuid4().hex[:_ATTEMPT_WIDTH])
+        number = self.next_number()
+        name = _name(number, _checked(label), uuid.uuid4().hex[:_ATTEMPT_WIDTH])
         write(self._folder.child(name))
-        self._folder.touch(name + _COMPLETE)
+        self._folder.write_text(name + _COMPLETE)
+        # Versions of this number or later can only be left over from a folder that was emptied.
+        earlier = {own for own in _own_versions[self._folder.path] if _number(own) < number}
+        _own_versions[self._folder.path] = earlier | {name}
+        self._remove_own_before(number)
         return self._folder.child(name)
 
     def current(self) -> Version:
@@ -55,18 +89,39 @@ class VersionedFolder:
         return latest.number + 1 if latest else 1
 
     def has_label(self, label: str) -> bool:
-        """Tell whether a complete version was published under this label."""
-        return self._find(_name(label=_checked(label))) is not None
-
-    def superseded(self, in_use: Collection[int] | None = None) -> list[str]:
-        """List the data folders that the versions in use, by default the current one, replaced."""
-        in_use = in_use or [self.current().number]
+        """Tell whether a complete version, still there or remembered, has this label."""
+        present = self._find(_name(label=_checked(label))) is not None
+        return present or self._folder.has(_receipt(label))
+
+    def superseded(self) -> list[str]:
+        """List the data folders that the current version has replaced."""
+        names = [*self._replaced(), *self._folder.matches(_HIDDEN + _name())]
+        return [self._folder.child(name) for name in names]
+
+    def hide_superseded(self) -> None:
+        """Keep replaced versions out of a recursive read of the folder. Their files are kept."""
+        for name in self._replaced():
+            self._folder.rename(name, _HIDDEN + name)
+
+    def _replaced(self) -> list[str]:
+        in_use = self._parts_of(self.current().number)
         return [
-            self._folder.child(name)
+            name
             for name in self._folder.matches(_name())
             if _number(name) < max(in_use) and _number(name) not in in_use
         ]
 
+    def _remove_own_before(self, current: int) -> None:
+        recent = range(max(current - self._history, 0) + 1, current + 1)
+        needed = set().union(*map(self._parts_of, recent))
+        own = _own_versions[self._folder.path]
+        for name in [name for name in own if _number(name) not in needed]:
+            if self._remember_labels and not self._folder.has(_receipt(_label(name))):
+                self._folder.write_text(_receipt(_label(name)))
+            self._folder.remove(name + _COMPLETE)
+            self._folder.remove(name)
+            own.remove(name)
+
     def _find(self, pattern: str) -> Version | None:
         marker = next(self._folder.matches(pattern + _COMPLETE), None)
         if marker is None:
@@ -111,6 +166,14 @@ def _number(name: str) -> int:
     return int(name[:_NUMBER_WIDTH])
 
 
+def _label(name: str) -> str:
+    return name[_NUMBER_WIDTH + 1 : -_ATTEMPT_WIDTH - 1]
+
+
+def _receipt(label: str) -> str:
+    return f"{_RETIRED_LABELS}/{label}{_COMPLETE}"
+
+
 def _checked(label: str) -> str:
     if not _LABEL.fullmatch(label):
         raise ValueError(f"a label takes only ASCII letters, digits, '_', '.' and '-': {label!r}")
