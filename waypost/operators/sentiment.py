@@ -17,10 +17,8 @@ def sentiment_scores(df: DataFrame, text: str, lexicon: DataFrame) -> DataFrame:
     Positivity and negativity are the shares of its terms that the lexicon lists as ``positive``
     and as ``negative``, and sentiment is their difference. A text without terms has null scores.
     """
-    matched = df.withColumn("_terms", split_terms(text))
-    for category in ("positive", "negative"):
-        words = filter_equals(lexicon, category=category)
-        matched = select_tokens(matched, "_terms", words, f"_{category}")
+    lists = {f"_{name}": filter_equals(lexicon, category=name) for name in ("positive", "negative")}
+    matched = select_tokens(df.withColumn("_terms", split_terms(text)), "_terms", lists)
     terms, positive, negative = map(F.size, ("_terms", "_positive", "_negative"))
     scores = {
         "n_terms": terms,

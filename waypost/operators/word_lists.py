@@ -1,6 +1,7 @@
 """Matching the tokens of each text against a word list, such as stop words or a lexicon."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,39 +12,43 @@ from waypost.operators.groups import join_groups
 from waypost.operators.selection import filter_equals
 from waypost.sources.languages import default_stop_words
 
-# A list of up to this many rows becomes a hash set inside the plan. A longer one is joined.
+# Up to this many distinct entries become hash sets inside the plan. More are joined.
 INLINE_LIMIT = 20_000
 
 
 def select_tokens(
     df: DataFrame,
     tokens: str,
-    words: DataFrame,
-    output: str,
+    lists: Mapping[str, DataFrame],
     *,
     listed: bool = True,
     lang_col: str | None = None,
     inline_limit: int = INLINE_LIMIT,
 ) -> DataFrame:
-    """Put into `output` the tokens of an array column that are in a list or, else, that are not.
+    """Add, under each list's name, the tokens of an array column that are in it or, else, are not.
 
-    Order and repeats are kept. `words` has the column ``word`` and, if `lang_col` is given,
-    ``lang``: each row is then matched against the list of its own language.
+    Order and repeats are kept. A list has the column ``word`` and, if `lang_col` is given,
+    ``lang``: each row is then matched against the words of its own language.
 
-    A short list needs no shuffle at all. For a longer one, each distinct token array is taken
-    apart, joined to the list, and put together again.
+    Short lists need no shuffle at all. For longer ones, each distinct token array is taken apart,
+    joined to all lists at once, and put together again. Give this a stream's batches rather than
+    the stream itself, on which Spark allows no such plan.
     """
     language = F.col("lang") if lang_col else F.lit("")
-    entries = words.select(language.alias("_lang"), F.col("word").alias("_token")).dropna()
+    named = [words.select(F.lit(name), language, "word") for name, words in lists.items()]
+    entries = reduce(DataFrame.union, named).toDF("_list", "_lang", "_token").dropna()
     rows = df.withColumn("_lang", F.col(lang_col) if lang_col else F.lit(""))
     sample = entries.limit(inline_limit + 1).toArrow()
     if sample.num_rows > inline_limit:
-        return _select_by_join(rows, tokens, entries, output, listed).drop("_lang")
+        sample = entries.distinct().limit(inline_limit + 1).toArrow()
+    if sample.num_rows > inline_limit:
+        return _select_by_join(rows, tokens, entries, list(lists), listed).drop("_lang")
 
-    lists: dict[str, set[str]] = {}
+    words: dict[str, dict[str, set[str]]] = {name: {} for name in lists}
     for entry in sample.to_pylist():
-        lists.setdefault(entry["_lang"], set()).add(entry["_token"])
-    return rows.withColumn(output, _select_inline(tokens, lists, listed)).drop("_lang")
+        words[entry["_list"]].setdefault(entry["_lang"], set()).add(entry["_token"])
+    selections = {name: _select_inline(tokens, words[name], listed) for name in lists}
+    return rows.withColumns(selections).drop("_lang")
 
 
 def remove_stopwords(
@@ -69,7 +74,7 @@ def remove_stopwords(
     )
     pieces = F.regexp_extract_all(text, F.lit(f"{WORD_CHARACTER}+|{NON_WORD_CHARACTER}+"), 0)
     cut = df.withColumn("_pieces", pieces)
-    kept = select_tokens(cut, "_pieces", whole_words, "_pieces", listed=False, lang_col=lang_col)
+    kept = select_tokens(cut, "_pieces", {"_pieces": whole_words}, listed=False, lang_col=lang_col)
     rejoined = F.array_join("_pieces", "")
     cleaned = delete_words_step(extra)(rejoined) if extra else rejoined
     return kept.withColumn(text, cleaned).drop("_pieces")
@@ -101,21 +106,24 @@ def _sql_string(text: str) -> str:
 
 
 def _select_by_join(
-    rows: DataFrame, tokens: str, entries: DataFrame, output: str, listed: bool
+    rows: DataFrame, tokens: str, entries: DataFrame, names: Sequence[str], listed: bool
 ) -> DataFrame:
+    def selection(name: str) -> Column:
+        wanted = F.coalesce(F.array_contains("_lists", name), F.lit(False)) == listed
+        return F.sort_array(F.collect_list(F.when(wanted, F.struct("_position", "_token"))))
+
     # A digest of the content, unlike a generated row id, stays the same when a task is retried.
     keyed = rows.withColumn("_digest", F.sha2(F.to_json(F.struct("_lang", tokens)), 256))
-    in_order = F.sort_array(F.collect_list(F.struct("_position", "_token")))["_token"]
+    memberships = entries.groupBy("_lang", "_token").agg(F.collect_set("_list").alias("_lists"))
     selections = (
         keyed.select("_digest", "_lang", tokens)
         .distinct()
         .select("_digest", "_lang", F.posexplode(tokens).alias("_position", "_token"))
-        .join(entries, ["_lang", "_token"], "left_semi" if listed else "left_anti")
+        .join(memberships, ["_lang", "_token"], "inner" if listed else "left")
         .groupBy("_digest")
-        .agg(in_order.alias("_selected"))
-    )
-    return (
-        join_groups(keyed, selections, ["_digest"], "left")
-        .withColumn(output, F.coalesce("_selected", F.slice(tokens, 1, 0)))
-        .drop("_digest", "_selected")
+        .agg(F.array(*(selection(name)["_token"] for name in names)).alias("_selected"))
     )
+    none = F.slice(tokens, 1, 0)
+    outputs = {name: F.coalesce(F.get("_selected", n), none) for n, name in enumerate(names)}
+    joined = join_groups(keyed, selections, ["_digest"], "left")
+    return joined.withColumns(outputs).drop("_digest", "_selected")
