@@ -74,3 +74,8 @@ def test_a_field_of_the_wrong_type_spoils_no_other(spark):
     ]
     posts = feed_posts(feed_of(spark, payloads)).collect()
     assert [(post.id, post.lang) for post in posts] == [(5, "en")] * len(payloads)
+
+
+def test_a_post_may_have_a_field_named_like_the_seal(spark):
+    payloads = [json.dumps({"id": 4, "_envelope_seal": value}) for value in WRONG_VALUES]
+    assert feed_posts(feed_of(spark, payloads)).count() == len(payloads)

@@ -16,6 +16,7 @@ MISSING_MARKER = "NA"
 
 # Letters that Spark would accept in a double: type suffixes, as in "1d", and hexadecimal.
 _NON_DECIMAL_LETTERS = "dDfFxX"
+_PADDED_NUMBER = r"\A\s*+[-+.0-9eE]++\s*+\z"
 _DATE = r"\A *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} *\z"
 
 
@@ -56,8 +57,10 @@ def parse_as(col: ColumnOrName, data_type: str) -> Column:
 
 
 def _may_be_numeric(text: Column) -> Column:
-    """Rule out empty text and text that starts with a letter, by two cheap comparisons.
+    """Rule out text that starts with a letter, and control characters, which a cast would trim.
 
     A failed cast costs an exception, which would dominate the time spent on a column of ``NA``.
+    Comparisons settle the usual cases, and only padded text is held against a pattern.
     """
-    return (text > "") & (text < ":")
+    unpadded = (text >= "+") & F.ascii(F.substring(text, -1, 1)).isin(*b"0123456789.")
+    return (text < ":") & (unpadded | text.rlike(_PADDED_NUMBER))

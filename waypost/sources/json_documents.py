@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from waypost.functions.columns import evaluated_once
 from waypost.functions.text import SPACE, trim_white_space
@@ -97,18 +97,22 @@ def read_json_documents(
     return documents.where(F.col("document").isNotNull()).select("document.*")
 
 
+def _seal_of(text: Column) -> Column:
+    """A hash of the text, so that no text can forge it. As a string, its field takes any value."""
+    return F.xxhash64(text).cast("string")
+
+
 def _parse_in_envelope(text: Column, schema: StructType) -> Column:
-    # The seal is a hash of the text, so that no text can forge one.
-    seal = F.concat(F.lit(f'{{"{_SEAL}":'), F.xxhash64(text).cast("string"), F.lit("}"))
+    seal = F.concat(F.lit(f'{{"{_SEAL}":"'), _seal_of(text), F.lit('"}'))
     body = F.when(text.startswith("{"), text)
     sealed = F.concat(F.lit('{"items":['), seal, F.lit(","), body, F.lit(","), seal, F.lit("]}"))
-    item = StructType([*schema.fields, StructField(_SEAL, LongType())])
+    item = StructType([*schema.fields, StructField(_SEAL, StringType())])
     envelope = StructType().add("items", ArrayType(item)).add("fault", StringType())
     return F.from_json(sealed, envelope, _STRICT)
 
 
 def _holds_one_object(envelope: Column, text: Column) -> Column:
-    seals, seal = envelope["items"][_SEAL], F.xxhash64(text)
+    seals, seal = envelope["items"][_SEAL], _seal_of(text)
     return envelope["fault"].isNull() & (F.get(seals, 0) == seal) & (F.get(seals, 2) == seal)
 
 
