@@ -6,13 +6,16 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, defined, rows
+from waypost.operators.word_lists import INLINE_LIMIT
 from waypost.plans.delay_models import forecast, train_forecast
 from waypost.sources.tables import read_parquet_stream, read_table, table_path
+from waypost.sources.versions import VersionedFolder
 from waypost.streaming import capture, live, running
 from waypost.streaming.feed import REGIONS, read_post_stream
-from waypost.streaming.scoring import start_scoring
+from waypost.streaming.scoring import start_scoring, stream_delay_scoring
 
 VIEWS = {
     "feed_region_counts": (live.region_counts_view, []),
@@ -60,7 +63,7 @@ def assert_as_defined(result, data_dir, name):
 def test_a_view_survives_a_crash_and_a_replayed_batch(spark, awkward_dir, inbox, folder, name):
     make_view, lookups = VIEWS[name]
     view = make_view(*(read_table(spark, awkward_dir, lookup) for lookup in lookups))
-    feed = read_post_stream(spark, str(inbox), files_per_batch=1)
+    feed = read_post_stream(spark, str(inbox), bytes_per_batch=1)
 
     deliver(awkward_dir, "post_feed", inbox, 2)
     running.follow(view.start(feed, folder))
@@ -71,6 +74,30 @@ def test_a_view_survives_a_crash_and_a_replayed_batch(spark, awkward_dir, inbox,
     assert_as_defined(view.read(spark, folder), awkward_dir, name)
 
 
+@pytest.mark.parametrize("grown_by", ["repeats", "words"])
+def test_hourly_sentiment_with_a_long_lexicon(spark, awkward_dir, inbox, folder, grown_by):
+    lexicon = read_table(spark, awkward_dir, "lexicon")
+    copies = lexicon.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(INLINE_LIMIT))))
+    word = F.col("word") if grown_by == "repeats" else F.concat_ws("-unused-", "word", "copy")
+    view = live.hourly_sentiment_view(lexicon.union(copies.select(word, "category")))
+    for thirds in ([0], [1, 2]):
+        deliver(awkward_dir, "post_feed", inbox, *thirds)
+        running.follow(view.start(read_post_stream(spark, str(inbox)), folder))
+    assert_as_defined(view.read(spark, folder), awkward_dir, "stream_sentiment_hourly")
+
+
+def test_a_backlog_is_cut_into_batches_in_a_session_of_its_own(spark, awkward_dir, inbox, folder):
+    deliver(awkward_dir, "post_feed", inbox, 0, 1, 2)
+    backlog = sum(path.stat().st_size for path in inbox.iterdir())
+    view = live.region_counts_view()
+    query = view.start(read_post_stream(spark, str(inbox), bytes_per_batch=backlog - 1), folder)
+    assert spark.streams.get(query.id) is None
+    running.follow(query)
+    state_stores = [batch.stateOperators[0].numShufflePartitions for batch in query.recentProgress]
+    assert state_stores == [4, 4]
+    assert_as_defined(view.read(spark, folder), awkward_dir, "feed_region_counts")
+
+
 def test_a_view_is_readable_while_it_runs(spark, awkward_dir, inbox, folder):
     view, totals = live.minute_counts_view(), []
     query = view.start(read_post_stream(spark, str(inbox)), folder, every="100 milliseconds")
@@ -88,7 +115,7 @@ def test_a_view_is_readable_while_it_runs(spark, awkward_dir, inbox, folder):
 
 def test_a_restarted_capture_loses_and_doubles_nothing(spark, awkward_dir, inbox, folder):
     def run_capture():
-        capture.capture_feed(spark, str(inbox), REGIONS["peninsula"], folder, files_per_batch=1)
+        capture.capture_feed(spark, str(inbox), REGIONS["peninsula"], folder, bytes_per_batch=1)
         return {path: path.read_bytes() for path in Path(folder).rglob("*.parquet")}
 
     deliver(awkward_dir, "post_feed", inbox, 0)
@@ -123,7 +150,7 @@ def test_a_failing_source_stops_the_capture(spark, inbox, folder, caplog):
 def test_resumed_scoring_predicts_each_flight_once(spark, tiny_dir, inbox, folder):
     flights, model_dir = read_table(spark, tiny_dir, "flights"), f"{folder}/model"
     train_forecast("linear", flights, model_dir)
-    stream = read_parquet_stream(spark, str(inbox), flights.schema, files_per_batch=1)
+    stream = read_parquet_stream(spark, str(inbox), flights.schema, bytes_per_batch=1)
 
     deliver(tiny_dir, "flights", inbox, 0)
     running.follow(start_scoring(stream, model_dir, folder))
@@ -132,3 +159,13 @@ def test_resumed_scoring_predicts_each_flight_once(spark, tiny_dir, inbox, folde
     running.follow(start_scoring(stream, model_dir, folder))
 
     assert rows(spark.read.parquet(f"{folder}/predictions")) == rows(forecast(flights, model_dir))
+
+
+def test_resumed_scoring_keeps_its_model(spark, tiny_dir, tmp_path, folder):
+    (tmp_path / "flights.parquet").mkdir()
+    for third in (0, 1):
+        deliver(tiny_dir, "flights", tmp_path / "flights.parquet", third)
+        stream_delay_scoring(spark, str(tmp_path), output_dir=folder)
+    assert VersionedFolder(spark, f"{folder}/model").current().number == 1
+    expected = forecast(read_table(spark, str(tmp_path), "flights"), f"{folder}/model")
+    assert rows(spark.read.parquet(f"{folder}/predictions")) == rows(expected)

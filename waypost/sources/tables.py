@@ -12,6 +12,9 @@ from waypost.functions.temporal import DateLike, within_dates
 from waypost.sources.filesystem import count_row_groups, is_file
 from waypost.sources.schemas import TABLE_SCHEMAS
 
+# A stream works off a backlog in batches of this size, so that a failure repeats little work.
+BATCH_BYTES = 8 << 30
+
 _TASKS_PER_ROW_GROUP = 8
 
 
@@ -45,12 +48,13 @@ def read_parquet_stream(
     spark: SparkSession,
     path: str,
     schema: StructType | str,
-    files_per_batch: int | None = None,
+    bytes_per_batch: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Read a Parquet file, or a folder that Parquet files keep arriving in, as a stream."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """Read a Parquet file, or a folder that Parquet files keep arriving in, as a stream.
+
+    A batch takes whole files up to `bytes_per_batch`, and always at least one.
+    """
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
     if not is_file(spark, path):
         return reader.parquet(path)
     # A file stream accepts only a folder or a glob, so name the file by a glob of one choice.

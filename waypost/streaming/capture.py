@@ -15,16 +15,16 @@ from waypost.operators.selection import filter_equals
 from waypost.plans.documents import presence_measures
 from waypost.sources.schemas import FEED_SCHEMA, post_schema
 from waypost.sources.scratch import scratch_path
-from waypost.sources.tables import table_path
+from waypost.sources.tables import BATCH_BYTES, table_path
 from waypost.streaming import running
 from waypost.streaming.feed import (
     REASONS,
     REGIONS,
     FeedFormat,
-    feed_posts,
     geofence,
     parse_messages,
     read_post_stream,
+    split_bad_records,
 )
 
 _ARCHIVE, _QUARANTINE = "archive", "quarantine"
@@ -54,7 +54,7 @@ def capture_feed(
     folder: str,
     *,
     file_format: FeedFormat = "parquet",
-    files_per_batch: int | None = None,
+    bytes_per_batch: int = BATCH_BYTES,
     every: str | None = None,
 ) -> None:
     """Archive the posts of a region, or of anywhere if it is None, from a folder of feed files.
@@ -62,7 +62,7 @@ def capture_feed(
     Bad messages are quarantined and counted in the log, and never stop the capture. A failure of
     the source itself does: it is logged and raised.
     """
-    feed = read_post_stream(spark, source, file_format, files_per_batch)
+    feed = read_post_stream(spark, source, file_format, bytes_per_batch)
     location = ("coordinates", "place") if region else ()
     messages = parse_messages(feed, post_schema("timestamp_ms", *location))
     if region:
@@ -91,38 +91,52 @@ def archive_by_day(archive: DataFrame) -> DataFrame:
 
 def archive_by_language(archive: DataFrame) -> DataFrame:
     """Profile an archive's posts and their authors per language."""
-    return (
-        feed_posts(archive, "lang", "user", "geo", "possibly_sensitive")
-        .groupBy("lang")
-        .agg(
-            F.count("*").alias("n_posts"),
-            F.count_distinct("user.id").alias("n_authors"),
-            *presence_measures(),
-            *range_measures("user.followers_count", "followers"),
-        )
+    # Read as text, a ``geo`` of any shape counts as present.
+    schema = post_schema("lang", "user", "possibly_sensitive").add("geo", "string")
+    posts, _ = split_bad_records(parse_messages(archive, schema))
+    return posts.groupBy("lang").agg(
+        F.count("*").alias("n_posts"),
+        F.count_distinct("user.id").alias("n_authors"),
+        *presence_measures(),
+        *range_measures("user.followers_count", "followers"),
     )
 
 
-def feed_capture(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def feed_capture(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    bytes_per_batch: int = BATCH_BYTES,
+) -> DataFrame:
     """The archive that results from capturing the peninsula's posts."""
-    folder = output_dir or scratch_path(spark, "capture")
-    capture_feed(spark, table_path(data_dir, "post_feed"), REGIONS["peninsula"], folder)
+    feed, folder = table_path(data_dir, "post_feed"), output_dir or scratch_path(spark, "capture")
+    capture_feed(spark, feed, REGIONS["peninsula"], folder, bytes_per_batch=bytes_per_batch)
     return read_archive(spark, folder)
 
 
 def feed_capture_report(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    bytes_per_batch: int = BATCH_BYTES,
 ) -> DataFrame:
     """A profile, per language, of the archive that `feed_capture` builds."""
-    return archive_by_language(feed_capture(spark, data_dir, output_dir=output_dir))
+    archive = feed_capture(spark, data_dir, output_dir=output_dir, bytes_per_batch=bytes_per_batch)
+    return archive_by_language(archive)
 
 
 def feed_quarantine(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    bytes_per_batch: int = BATCH_BYTES,
 ) -> DataFrame:
     """The messages that a capture of all posts sets aside, each with the reason."""
-    folder = output_dir or scratch_path(spark, "capture")
-    capture_feed(spark, table_path(data_dir, "post_feed"), None, folder)
+    feed, folder = table_path(data_dir, "post_feed"), output_dir or scratch_path(spark, "capture")
+    capture_feed(spark, feed, None, folder, bytes_per_batch=bytes_per_batch)
     return read_quarantine(spark, folder)
 
 

@@ -15,7 +15,7 @@ from waypost.functions.geo import Box, post_footprint
 from waypost.functions.text import is_blank
 from waypost.sources.json_documents import parse_objects
 from waypost.sources.schemas import FEED_SCHEMA, post_schema
-from waypost.sources.tables import read_parquet_stream
+from waypost.sources.tables import BATCH_BYTES, read_parquet_stream
 
 FeedFormat = Literal["parquet", "text"]
 
@@ -33,7 +33,7 @@ def read_post_stream(
     spark: SparkSession,
     path: str,
     file_format: FeedFormat = "parquet",
-    files_per_batch: int | None = None,
+    bytes_per_batch: int = BATCH_BYTES,
 ) -> DataFrame:
     """Read the files that keep arriving in a folder as a feed.
 
@@ -41,11 +41,10 @@ def read_post_stream(
     no ``seq_no``, and count as received when their file was last changed.
     """
     if file_format == "parquet":
-        return read_parquet_stream(spark, path, FEED_SCHEMA, files_per_batch)
+        return read_parquet_stream(spark, path, FEED_SCHEMA, bytes_per_batch)
     if file_format != "text":
         raise ValueError(f"the format must be 'parquet' or 'text', not {file_format!r}")
-    options = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
-    lines = spark.readStream.options(**options).text(path)
+    lines = spark.readStream.option("maxBytesPerTrigger", bytes_per_batch).text(path)
     return lines.selectExpr(
         "bigint(NULL) AS seq_no",
         "_metadata.file_modification_time AS received_at",

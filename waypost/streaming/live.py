@@ -23,7 +23,7 @@ from waypost.plans.maps import NODE_COLUMNS
 from waypost.plans.sentiment import LEXICON_LANGUAGE
 from waypost.sources.schemas import post_schema
 from waypost.sources.scratch import scratch_path
-from waypost.sources.tables import read_table, table_path
+from waypost.sources.tables import BATCH_BYTES, read_table, table_path
 from waypost.streaming import running
 from waypost.streaming.feed import REGIONS, feed_posts, footprint, parse_messages, read_post_stream
 from waypost.streaming.views import LiveView, MergedView, SnapshotView
@@ -149,54 +149,82 @@ def arrival_lag_view(late_after_ms: int = LATE_AFTER_MS) -> MergedView:
 
 
 def feed_region_counts(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    bytes_per_batch: int = BATCH_BYTES,
 ) -> DataFrame:
     """The posts that each capture region takes, by point or by place."""
-    return _catch_up(region_counts_view(), spark, data_dir, output_dir)
+    return _catch_up(region_counts_view(), spark, data_dir, output_dir, bytes_per_batch)
 
 
 def stream_heatmap(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    bytes_per_batch: int = BATCH_BYTES,
 ) -> DataFrame:
     """The live density map of the feed's posts with exact points."""
-    return _catch_up(heatmap_view(), spark, data_dir, output_dir)
+    return _catch_up(heatmap_view(), spark, data_dir, output_dir, bytes_per_batch)
 
 
 def stream_minute_counts(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    bytes_per_batch: int = BATCH_BYTES,
 ) -> DataFrame:
     """The live timeline: the feed's posts per minute and language."""
-    return _catch_up(minute_counts_view(), spark, data_dir, output_dir)
+    return _catch_up(minute_counts_view(), spark, data_dir, output_dir, bytes_per_batch)
 
 
 def stream_top_hashtags(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    bytes_per_batch: int = BATCH_BYTES,
 ) -> DataFrame:
     """The live bar chart: the feed's most used hashtag terms per language and day."""
     view = top_hashtags_view(read_table(spark, data_dir, "stop_words"))
-    return _catch_up(view, spark, data_dir, output_dir)
+    return _catch_up(view, spark, data_dir, output_dir, bytes_per_batch)
 
 
 def stream_sentiment_hourly(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    bytes_per_batch: int = BATCH_BYTES,
 ) -> DataFrame:
     """The mood of the feed's English posts, hour by hour."""
     view = hourly_sentiment_view(read_table(spark, data_dir, "lexicon"))
-    return _catch_up(view, spark, data_dir, output_dir)
+    return _catch_up(view, spark, data_dir, output_dir, bytes_per_batch)
 
 
 def stream_post_upsert(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    bytes_per_batch: int = BATCH_BYTES,
 ) -> DataFrame:
     """One current row per post, although the feed delivers some posts again."""
-    return _catch_up(current_posts_view(), spark, data_dir, output_dir)
+    return _catch_up(current_posts_view(), spark, data_dir, output_dir, bytes_per_batch)
 
 
 def stream_arrival_lag(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    bytes_per_batch: int = BATCH_BYTES,
 ) -> DataFrame:
     """The feed's health: its messages, posts and late posts per hour of arrival."""
-    return _catch_up(arrival_lag_view(), spark, data_dir, output_dir)
+    return _catch_up(arrival_lag_view(), spark, data_dir, output_dir, bytes_per_batch)
 
 
 def _timed_posts(feed: DataFrame, *fields: str) -> DataFrame:
@@ -205,7 +233,10 @@ def _timed_posts(feed: DataFrame, *fields: str) -> DataFrame:
     return filter_present(posts, "posted_at")
 
 
-def _catch_up(view: LiveView, spark: SparkSession, data_dir: str, folder: str | None) -> DataFrame:
+def _catch_up(
+    view: LiveView, spark: SparkSession, data_dir: str, folder: str | None, bytes_per_batch: int
+) -> DataFrame:
     folder = folder or scratch_path(spark, "live-view")
-    running.follow(view.start(read_post_stream(spark, table_path(data_dir, "post_feed")), folder))
+    feed = read_post_stream(spark, table_path(data_dir, "post_feed"), "parquet", bytes_per_batch)
+    running.follow(view.start(feed, folder))
     return view.read(spark, folder)

@@ -7,7 +7,8 @@ from waypost.operators.regression import regression_metrics
 from waypost.plans.delay_models import forecast, train_forecast
 from waypost.plans.flights import LABEL
 from waypost.sources.scratch import scratch_path
-from waypost.sources.tables import read_parquet_stream, read_table, table_path
+from waypost.sources.tables import BATCH_BYTES, read_parquet_stream, read_table, table_path
+from waypost.sources.versions import VersionedFolder
 from waypost.streaming import running
 
 _ERROR_COLUMNS = f"flight_date date, {LABEL} double, prediction double"
@@ -30,12 +31,21 @@ def daily_errors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_delay_scoring(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    bytes_per_batch: int = BATCH_BYTES,
 ) -> DataFrame:
-    """The daily error of a linear model that learns from earlier flights and scores a stream."""
+    """The daily error of a linear model that learns from earlier flights and scores a stream.
+
+    A resumed run goes on with the model that the first one saved.
+    """
     folder = output_dir or scratch_path(spark, "scoring")
-    flights = read_table(spark, data_dir, "flights", spread=True)
-    train_forecast("linear", flights, f"{folder}/model")
-    stream = read_parquet_stream(spark, table_path(data_dir, "flights"), flights.schema)
-    running.follow(start_scoring(stream, f"{folder}/model", folder))
+    flights, model_dir = read_table(spark, data_dir, "flights", spread=True), f"{folder}/model"
+    if VersionedFolder(spark, model_dir).next_number() == 1:
+        train_forecast("linear", flights, model_dir)
+    source = table_path(data_dir, "flights")
+    stream = read_parquet_stream(spark, source, flights.schema, bytes_per_batch)
+    running.follow(start_scoring(stream, model_dir, folder))
     return daily_errors(spark, folder)

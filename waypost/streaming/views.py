@@ -3,23 +3,22 @@
 Neither uses a watermark, because a post must count however late it arrives.
 """
 
-import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from waypost.session import with_settings
 from waypost.sources.merged_table import MergedTable, MergeRule
 from waypost.sources.versions import publish_table, read_published
 from waypost.streaming import running
 
 Transform = Callable[[DataFrame], DataFrame]
 
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
-_STATE_STORES = 4
-_SETTING_LOCK = threading.Lock()
+# Each shuffle partition is a state store that writes files in every batch, and a small set of keys
+# doesn't need the thousands that suit a large cluster.
+_FEW_STATE_STORES = {"spark.sql.shuffle.partitions": "4"}
 
 
 def _as_stored(table: DataFrame) -> DataFrame:
@@ -37,14 +36,13 @@ class SnapshotView:
     present: Transform = _as_stored
 
     def start(self, stream: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-        """Start or resume keeping the view in a folder."""
+        """Start or resume keeping the view in a folder. The job runs in a session of its own."""
 
         def publish(totals: DataFrame, _batch_id: int) -> None:
             publish_table(totals, f"{folder}/table")
 
-        writer = self.aggregate(stream).writeStream.outputMode("complete").foreachBatch(publish)
-        with _few_state_stores(stream.sparkSession):
-            return running.start(writer, folder, every)
+        writer = with_settings(self.aggregate(stream), _FEW_STATE_STORES).writeStream
+        return running.start(writer.outputMode("complete").foreachBatch(publish), folder, every)
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """Return the result as of the last completed batch."""
@@ -56,7 +54,7 @@ class MergedView:
     """An aggregate whose keys keep growing, merged batch by batch into a `MergedTable`.
 
     Without a watermark, Spark's state for such keys would grow for ever; this view holds none.
-    `contribute` turns the stream, row by row, into the `keys` and the columns that `rules` merge.
+    `contribute` turns a batch, row by row, into the `keys` and the columns that `rules` merge.
     """
 
     contribute: Transform
@@ -67,10 +65,11 @@ class MergedView:
     def start(self, stream: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
         """Start or resume keeping the view in a folder. A replayed batch is not merged twice."""
 
-        def merge(rows: DataFrame, batch_id: int) -> None:
-            self.table(rows.sparkSession, folder).upsert(rows, f"batch-{batch_id}")
+        def merge(batch: DataFrame, batch_id: int) -> None:
+            table = self.table(batch.sparkSession, folder)
+            table.upsert(self.contribute(batch), f"batch-{batch_id}")
 
-        return running.start(self.contribute(stream).writeStream.foreachBatch(merge), folder, every)
+        return running.start(stream.writeStream.foreachBatch(merge), folder, every)
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """Return the result as of the last completed batch."""
@@ -78,23 +77,7 @@ class MergedView:
 
     def table(self, spark: SparkSession, folder: str) -> MergedTable:
         """Return the stored table behind the view."""
-        return MergedTable(spark, f"{folder}/table", self.keys, self.rules)
+        return MergedTable(spark, f"{folder}/table", self.keys, self.rules, in_order=True)
 
 
 LiveView = SnapshotView | MergedView
-
-
-@contextmanager
-def _few_state_stores(spark: SparkSession) -> Iterator[None]:
-    """Lower the number of shuffle partitions while a job starts and takes its copy of the settings.
-
-    Each partition is a state store that writes files in every batch, and a small set of keys
-    doesn't need the thousands that suit a large cluster.
-    """
-    with _SETTING_LOCK:
-        usual = spark.conf.get(_PARTITIONS_SETTING)
-        spark.conf.set(_PARTITIONS_SETTING, _STATE_STORES)
-        try:
-            yield
-        finally:
-            spark.conf.set(_PARTITIONS_SETTING, usual)
