@@ -183,3 +183,12 @@ def test_frequent_items_among_far_more_values_than_the_sketch_holds(spark):
     items = spark.range(0, 400_000, numPartitions=20).selectExpr(item)
     found = frequent_items(items, "item", 0.01, 0.002).collect()
     assert_frequent(found, dict(rows(items.groupBy("item").count())), 0.01, 0.002)
+
+
+def test_sketches_of_distinct_values_are_merged_in_two_steps(spark):
+    table = spark.range(0, 60_000, numPartitions=30).selectExpr("id % 5000 AS a", "'NA' AS b")
+    counts = profiling.distinct_counts(table, ["a", "b"])
+    assert rows(counts) == [("a", 60_000, pytest.approx(5000, rel=0.03)), ("b", 0, 0)]
+    last_step, first_step = plan_of(counts).split("Exchange")[1:3]
+    assert "SinglePartition" in last_step and "partial_hll_union_agg" in last_step
+    assert "hashpartitioning(merger" in first_step and "partial_hll_sketch_agg" in first_step

@@ -3,6 +3,7 @@
 A window over a whole group would pull that group into one task. These helpers do without.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -42,6 +43,12 @@ def with_range(df: DataFrame, col: ColumnOrName, by: Sequence[str] = ()) -> Data
     return attach_stats(df, limits, by)
 
 
+def sketch_merger(df: DataFrame) -> Column:
+    """Return a key under which the sketches of some tasks are merged before all of them are."""
+    mergers = math.isqrt(df.sparkSession.sparkContext.defaultParallelism) * 4
+    return F.spark_partition_id() % mergers
+
+
 def with_running_total(
     df: DataFrame, order: Sequence[ColumnOrName], weight: Column, by: Sequence[str] = ()
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from waypost.functions.columns import quoted
 from waypost.functions.numeric import pearson, weighted_mean
 from waypost.functions.parsing import MISSING_MARKER, finite, parse_integer, parse_number
 from waypost.functions.text import is_blank
+from waypost.operators.groups import sketch_merger
 from waypost.operators.tallies import (
     accumulate,
     count_where,
@@ -36,17 +37,18 @@ def missing_measures(token: str = MISSING_MARKER) -> list[Column]:
 
 def missing_counts(df: DataFrame, cols: Sequence[str], token: str = MISSING_MARKER) -> DataFrame:
     """Count each column's rows, nulls, missing-value markers and blanks; give its longest text."""
-    cells = _stack(df, cols, "string").withColumn("n", F.lit(1))
-    counts = (
-        _with_placeholders(cells, cols)
-        .groupBy("position")
-        .agg(
-            *missing_measures(token),
-            F.count_if(is_blank("value")).alias("n_blank"),
-            F.max(F.length("value")).alias("max_length"),
+
+    def measures(name: str) -> Column:
+        text = F.col(quoted(name)).cast("string")
+        return F.struct(
+            F.count("*").alias("n_rows"),
+            (F.count("*") - F.count(text)).alias("n_null"),
+            F.count_if(text == token).alias("n_na"),
+            F.count_if(is_blank(text)).alias("n_blank"),
+            F.max(F.length(text)).alias("max_length"),
         )
-    )
-    return _named(counts, cols)
+
+    return _row_per_column(df.agg(F.array(*map(measures, cols)).alias("summaries")), cols)
 
 
 def describe_columns(df: DataFrame, cols: Sequence[str], extra: Sequence[Column] = ()) -> DataFrame:
@@ -54,7 +56,8 @@ def describe_columns(df: DataFrame, cols: Sequence[str], extra: Sequence[Column]
 
     `extra` adds aggregates over the distinct values (``value``) and how often each occurs (``n``).
     """
-    values = with_mean(materialize(_distinct_values(df, cols)), "number", ["position"])
+    tallied = materialize(_distinct_values(df, cols))
+    values = with_mean(tallied, "number", ["position"], few_groups=True)
     described = values.groupBy("position").agg(
         *extra,
         count_where(F.isnotnull("number")).alias("n_numbers"),
@@ -90,23 +93,30 @@ def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def distinct_counts(df: DataFrame, cols: Sequence[str], token: str = MISSING_MARKER) -> DataFrame:
     """Count each column's values that are neither null nor `token`, and estimate how many differ.
 
-    Sketches are slow to update per group, so the columns are summarised side by side.
+    Sketches are slow to update per group, so the columns are summarised side by side. The tasks'
+    sketches are merged in two steps, so that no task has to merge them all.
     """
     texts = [F.expr(f"string({quoted(name)})") for name in cols]
     # The sketch would skip empty text, but not its hash.
-    hashed = df.select(*(F.when(text != token, F.xxhash64(text)) for text in texts))
+    hashes = [F.when(text != token, F.xxhash64(text)) for text in texts]
     names = [f"hash_{position}" for position in range(len(cols))]
-    summaries = ", ".join(
-        f"struct(count({name}), hll_sketch_estimate(hll_sketch_agg({name}, {_SKETCH_BITS})))"
+    partial = [
+        F.expr(f"struct(count({name}) n, hll_sketch_agg({name}, {_SKETCH_BITS}) sketch) AS {name}")
+        for name in names
+    ]
+    merged = ", ".join(
+        f"struct(zeroifnull(sum({name}.n)) AS n_present,"
+        f" zeroifnull(hll_sketch_estimate(hll_union_agg({name}.sketch))) AS n_distinct)"
         for name in names
     )
-    counts = (
-        hashed.toDF(*names)
-        .selectExpr(f"array({summaries}) AS summaries")
-        .select(F.posexplode("summaries"))
-        .select("pos", "col.*")
+    summaries = (
+        df.select(*hashes, sketch_merger(df))
+        .toDF(*names, "merger")
+        .groupBy("merger")
+        .agg(*partial)
+        .selectExpr(f"array({merged}) AS summaries")
     )
-    return _named(counts.toDF("position", "n_present", "n_distinct"), cols)
+    return _row_per_column(summaries, cols)
 
 
 def infer_types(df: DataFrame, cols: Sequence[str], token: str = MISSING_MARKER) -> DataFrame:
@@ -218,5 +228,11 @@ def _with_placeholders(cells: DataFrame, cols: Sequence[str]) -> DataFrame:
     return cells.unionByName(placeholders, allowMissingColumns=True)
 
 
+def _row_per_column(summaries: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Turn the one array of ``summaries``, with a struct for each column, into rows."""
+    listed = summaries.select(F.posexplode("summaries").alias("position", "own"))
+    return _named(listed.select("position", "own.*"), cols)
+
+
 def _named(summary: DataFrame, cols: Sequence[str], output: str = "column_name") -> DataFrame:
     return summary.select(F.get(F.lit(list(cols)), "position").alias(output), "*").drop("position")

@@ -24,10 +24,15 @@ def count_where(condition: Column) -> Column:
     return F.zeroifnull(F.sum(F.when(condition, F.col("n"))))
 
 
-def with_mean(tallied: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
-    """Prepare a `tally` for the `sample_deviation` aggregate."""
+def with_mean(
+    tallied: DataFrame, col: str, by: Sequence[str] = (), *, few_groups: bool = False
+) -> DataFrame:
+    """Prepare a `tally` for the `sample_deviation` aggregate.
+
+    Where the caller knows that there are `few_groups`, their means are broadcast without a file.
+    """
     means = tallied.groupBy(*by).agg(weighted_mean(col, "n").alias("_mean"))
-    return attach_stats(tallied, means, by)
+    return attach_stats(tallied, F.broadcast(means) if few_groups else means, by, stored=few_groups)
 
 
 def sample_deviation(col: str) -> Column:
