@@ -6,8 +6,9 @@ from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import functions as F
 
 from tests.support import defined, rows
+from waypost.catalog import reports
 from waypost.operators import features, regression
-from waypost.operators.tuning import cross_validate_linear
+from waypost.operators.tuning import cross_validate_linear, with_folds
 from waypost.plans import delay_models
 from waypost.plans.delay_models import BASIC_FEATURES
 from waypost.plans.flight_encoding import FLIGHT_KEY, flight_train_test_split
@@ -16,6 +17,7 @@ from waypost.sources.csv_files import write_csv
 from waypost.sources.schemas import AFTER_THE_FACT_COLUMNS, FLIGHT_HEADERS
 from waypost.sources.scratch import materialize
 from waypost.sources.tables import literal_table, read_table
+from waypost.sources.versions import read_published
 from waypost.streaming.scoring import stream_delay_scoring
 
 
@@ -76,10 +78,11 @@ def test_a_keyed_split_depends_on_the_seed_but_not_on_row_order(spark, awkward_d
     assert rows(features.assign_split(flights, seed=1, key=FLIGHT_KEY)) != split
 
 
-def test_a_plain_split_divides_even_identical_rows(spark):
-    train, test = features.train_test_split(spark.range(5000).select(F.lit(1).alias("same")), 0.6)
-    assert train.count() + test.count() == 5000
-    assert train.count() == pytest.approx(3000, abs=150)
+@pytest.mark.parametrize("n_rows", [5000, 250_000])
+def test_a_plain_split_divides_even_identical_rows(spark, n_rows):
+    train, test = features.train_test_split(spark.range(n_rows).select(F.lit(1).alias("same")), 0.6)
+    assert train.count() + test.count() == n_rows
+    assert train.count() == pytest.approx(0.6 * n_rows, abs=2 * n_rows**0.5)
 
 
 def test_one_hot_skips_unseen_values_and_leaves_the_rarest_at_zero(spark):
@@ -154,18 +157,61 @@ def test_forest_importances_add_up(spark, request, tables):
 def test_a_category_that_decides_the_label_gets_all_the_importance(spark):
     columns = ["id % 7 AS noise", "string(id % 4) AS kind", "'x' AS same", "id % 4D AS label"]
     table, inputs = spark.range(504).selectExpr(*columns), ["noise", "kind", "same"]
-    model = regression.fit_forest(table, "label", inputs, inputs[1:], featureSubsetStrategy="all")
+    train = regression.TrainingSet.of(table, "label", inputs, inputs[1:])
+    model = regression.fit_forest(train, inputs, featureSubsetStrategy="all")
     found = dict(rows(regression.forest_importances(spark, model)))
     assert found == pytest.approx({"noise": 0, "kind": 1, "same": 0}, abs=1e-9)
 
 
-def test_a_model_refuses_too_many_categories_or_none(spark, monkeypatch):
-    monkeypatch.setattr(regression, "MAX_CATEGORIES", 5)
-    table = spark.range(6).selectExpr("string(id) AS kind", "double(id) AS label")
-    with pytest.raises(ValueError, match="at most 5"):
-        regression.fit_linear(table, "label", ["kind"], ["kind"])
-    with pytest.raises(ValueError, match="no training rows"):
-        regression.fit_linear(table.limit(0), "label", ["kind"], ["kind"])
+def test_a_model_with_very_many_categories_is_saved_and_scores(spark, many_ranges, tmp_path):
+    # All origins are equally frequent, so each one's rank is its number.
+    table = spark.range(120_000).selectExpr("lpad(id, 6, '0') AS origin", "2D * id + 5 AS label")
+    train = regression.TrainingSet.of(table, "label", ["origin"], ["origin"])
+    fitted = regression.fit_linear(train, ["origin"], regParam=0)
+    regression.save_model(spark, fitted, str(tmp_path))
+
+    model = regression.load_model(spark, str(tmp_path))
+    assert model.categories.sizes == {"origin": 120_000}
+    later = table.union(literal_table(spark, [("unseen", 0.0)], "origin string, label double"))
+    metrics = regression.regression_metrics(regression.predict(model, later), "label").first()
+    assert (metrics.n_rows, metrics.rmse) == (120_000, pytest.approx(0, abs=1e-3))
+
+
+@pytest.mark.parametrize(
+    "name", ["delay_linear_predictions", "delay_forest_predictions", "stream_delay_scoring"]
+)
+def test_without_earlier_flights_nothing_is_predicted(spark, tiny_dir, tmp_path, name):
+    later = read_table(spark, tiny_dir, "flights").where("flight_year = '2008'")
+    later.write.parquet(str(tmp_path / "flights.parquet"))
+    found = reports()[name](spark, str(tmp_path))
+    assert found.columns[0] == "flight_date"
+    assert found.collect() == []
+
+
+def test_a_seed_gives_the_same_study_and_folds_in_any_layout(spark, tiny_dir):
+    table = materialize(flight_features(spark, tiny_dir).select("arr_delay", *BASIC_FEATURES))
+    outcomes = []
+    for layout in (table.coalesce(1), table.repartition(5).sortWithinPartitions("origin")):
+        sides = features.train_test_split(layout, seed=3)
+        metrics = delay_models.compare_delay_models(*sides, {"basic": BASIC_FEATURES}).metrics
+        outcomes.append((rows(with_folds(layout, 3)), rows(metrics, "n_train", "n_test", "rmse")))
+    (folds, errors), (other_folds, other_errors) = outcomes
+    assert folds == other_folds
+    assert np.array(errors) == pytest.approx(np.array(other_errors))
+
+
+def test_each_clock_reading_skips_only_its_own_rows(spark, tiny_dir, tmp_path):
+    found = delay_models.delay_models_clock_comparison(spark, tiny_dir, output_dir=str(tmp_path))
+    found = found.toPandas().set_index(["clock_mode", "model"]).sort_index()
+    for mode, table in {"clock": "flight_features", "overlap": "flight_features_overlap"}.items():
+        n_usable = len(defined(tiny_dir, table).df().dropna(subset=BASIC_FEATURES))
+        forest, linear = found.loc[mode].itertuples()
+        assert forest[1:4] == linear[1:4]
+        assert 0.9 * n_usable < linear.n_train + linear.n_test <= n_usable == linear.n_usable
+        assert linear.n_train / n_usable == pytest.approx(0.7, abs=0.05)
+        assert linear.r2 > 0.5
+    weights = read_published(spark, str(tmp_path)).groupBy("clock_mode").count()
+    assert rows(weights) == [("clock", 8), ("overlap", 8)]
 
 
 def test_the_study_from_csv_files(spark, sample_dir, usable, least_squares_rmse, tmp_path, capsys):
@@ -188,8 +234,25 @@ def test_the_study_from_csv_files(spark, sample_dir, usable, least_squares_rmse,
     assert "intercept" in capsys.readouterr().out
 
 
-def test_enriched_models_share_their_rows(spark, sample_dir, least_squares_rmse):
+def test_enriched_models_share_their_rows(spark, sample_dir, least_squares_rmse, monkeypatch):
+    compare, models = delay_models.compare_delay_models, {}
+
+    def compare_and_keep_models(*arguments):
+        comparison = compare(*arguments)
+        models.update(comparison.models)
+        return comparison
+
+    monkeypatch.setattr(delay_models, "compare_delay_models", compare_and_keep_models)
     found = delay_models.delay_models_enriched(spark, sample_dir).toPandas().set_index("model")
+
+    numbers = "dep_delay taxi_out dep_time_sin dep_time_cos day_of_week_sin date_epoch".split()
+    places = "unique_carrier dest origin_city origin_state dest_city dest_state".split()
+    for (kind, feature_set), model in models.items():
+        coding, assembler = ("index", 0) if kind == "linear" else ("vector", -2)
+        expected = {*numbers, f"origin_{coding}"}
+        if feature_set == "enriched":
+            expected |= {"plane_age", *(f"{name}_{coding}" for name in places)}
+        assert set(model.pipeline.stages[assembler].getInputCols()) == expected
     assert len(found) == 4
     assert found.n_train.nunique() == found.n_test.nunique() == 1
     assert found.rmse["linear"].to_numpy() == pytest.approx(least_squares_rmse, rel=0.2)
@@ -202,7 +265,7 @@ def test_tuning_picks_and_saves_the_best(spark, sample_dir, usable, least_square
     assert [trial.n_rows for trial in trials] == [len(usable)] * 9
     assert best.mean_rmse == min(trial.mean_rmse for trial in trials)
     assert best.mean_rmse == pytest.approx(least_squares_rmse, rel=0.05)
-    refitted = regression.load_model(spark, str(tmp_path)).stages[-1]
+    refitted = regression.load_model(spark, str(tmp_path)).pipeline.stages[-1]
     assert (refitted.getRegParam(), refitted.getElasticNetParam()) == (best.penalty, best.mix)
 
 
@@ -212,13 +275,12 @@ def test_one_pass_cross_validation_agrees_with_fitting_each_fold(spark, tiny_dir
     table = materialize(flights.select(*numeric, "arr_delay", "origin").dropna())
     (trial,) = cross_validate_linear(table, "arr_delay", numeric, "origin", [3], [0.1], 2, seed=5)
 
-    dealt = materialize(table.withColumn("fold", (F.rand(5) * 2).cast("int")))
+    dealt = materialize(with_folds(table, 2, seed=5))
     errors = []
     for fold in (0, 1):
         train, test = dealt.where(f"fold != {fold}"), dealt.where(f"fold = {fold}")
-        model = regression.fit_linear(
-            train, "arr_delay", [*numeric, "origin"], ["origin"], regParam=3, elasticNetParam=0.1
-        )
+        coded = regression.TrainingSet.of(train, "arr_delay", [*numeric, "origin"], ["origin"])
+        model = regression.fit_linear(coded, [*numeric, "origin"], regParam=3, elasticNetParam=0.1)
         metrics = regression.regression_metrics(regression.predict(model, test), "arr_delay")
         errors.append(metrics.first().rmse)
     assert trial.mean_rmse == pytest.approx(np.mean(errors), rel=1e-4)

@@ -1,19 +1,90 @@
 """Preparing rows for a model: splits, category numbers, indicator vectors and scaling."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import OneHotEncoder, OneHotEncoderModel, StandardScaler, VectorAssembler
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waypost.functions.columns import quoted
 from waypost.operators.profiling import value_counts
 from waypost.operators.ranking import rank_by_frequency
-from waypost.sources.scratch import materialize
+from waypost.sources.scratch import materialize, materialize_observing
 
 DEFAULT_SEED = 42
 TRAIN, TEST = "train", "test"
 
 _HASH_RANGE = 1 << 32
+_COPIES_PER_BLOCK = 100_000
+
+
+@dataclass(frozen=True)
+class Categories:
+    """The values of some columns, numbered as by `category_indexes`, and how many each has."""
+
+    table: DataFrame
+    sizes: dict[str, int]
+
+    @classmethod
+    def learn(cls, train: DataFrame, cols: Sequence[str]) -> "Categories":
+        """Count the values of all columns in one pass. Only their numbers are collected."""
+        if not cols:
+            return cls(train.sparkSession.range(0), {})
+        per_column = [F.count_if(F.col("feature") == name) for name in cols]
+        counts, sizes = materialize_observing(_category_counts(train, cols), *per_column)
+        return cls(_numbered(counts, sum(sizes)), dict(zip(cols, sizes)))
+
+    def among(self, cols: Sequence[str]) -> "Categories":
+        """Keep the coding of only those columns that are in `cols`."""
+        return Categories(self.table, {name: n for name, n in self.sizes.items() if name in cols})
+
+    def coded(self, name: str) -> str:
+        """Return the column that holds a feature as a number, once `index` has been applied."""
+        return f"{name}_index" if name in self.sizes else name
+
+    def index(self, df: DataFrame, keep_unseen: bool = False) -> DataFrame:
+        """Add ``<col>_index``. Rows whose value is null or unseen are dropped, or else get null."""
+        for name in self.sizes:
+            lookup = self.table.where(F.col("feature") == name).select("category", "category_index")
+            df = df.join(
+                lookup.toDF("_category", self.coded(name)),
+                F.col(name).cast("string") == F.col("_category"),
+                "left" if keep_unseen else "inner",
+            ).drop("_category")
+        return df
+
+    def encoder(self) -> OneHotEncoderModel:
+        """Return the stage that turns each index into the indicator vector ``<col>_vector``."""
+        # The encoder reads the sizes from the columns' metadata, so one row will do.
+        declared = [
+            F.lit(0).alias(self.coded(name), metadata=_nominal(size))
+            for name, size in self.sizes.items()
+        ]
+        indexes = self.table.sparkSession.range(1, numPartitions=1).select(*declared)
+        outputs = [f"{name}_vector" for name in self.sizes]
+        return OneHotEncoder(inputCols=indexes.columns, outputCols=outputs).fit(indexes)
+
+
+def with_draw(df: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Add ``draw``, a number from 0 to 1 that is as good as random, yet fixed by the seed.
+
+    It is a hash of the row and of its number among its copies. Identical rows thus get different
+    draws, and neither file layout nor row order matters. Copies are counted before the shuffle,
+    and very many of them are written out again by several tasks.
+    """
+    n_copies, first = F.col("_n_copies"), F.col("_first")
+    counted = df.groupBy(*map(quoted, df.columns)).agg(F.count("*").alias("_n_copies"))
+    blocks = F.explode(F.sequence(F.lit(0), n_copies - 1, F.lit(_COPIES_PER_BLOCK)))
+    many = counted.where(n_copies > _COPIES_PER_BLOCK).withColumn("_first", blocks)
+    few = counted.where(n_copies <= _COPIES_PER_BLOCK).withColumn("_first", F.lit(0))
+    copies = F.sequence(first, F.least(first + _COPIES_PER_BLOCK, n_copies) - 1)
+    return (
+        few.unionByName(many.repartition("_n_copies", "_first"))
+        .select(*map(quoted, df.columns), F.explode(copies).alias("_copy"))
+        .withColumn("draw", _uniform(seed, ["*"]))
+        .drop("_copy")
+    )
 
 
 def assign_split(
@@ -22,17 +93,14 @@ def assign_split(
     """Add ``side``, which is ``train`` for a random share of the rows and ``test`` for the rest.
 
     With `key`, the side follows from a hash of those columns: rows that agree in them stay
-    together, on every run and whatever the row order. Without, each row is drawn on its own and
-    the result is stored, so that no recomputation can move a row to the other side.
+    together. Without, each row is drawn on its own, and the result is stored. Either way, a seed
+    gives the same split on every run, however the rows are ordered and stored.
     """
     if not 0 < train < 1:
         raise ValueError(f"the training share must be between 0 and 1, not {train}")
-    if key is None:
-        draw = F.rand(seed)
-    else:
-        draw = F.pmod(F.xxhash64(F.lit(seed), *key), _HASH_RANGE) / _HASH_RANGE
-    split = df.withColumn("side", F.when(draw < train, TRAIN).otherwise(TEST))
-    return materialize(split) if key is None else split
+    drawn = with_draw(df, seed) if key is None else df.withColumn("draw", _uniform(seed, key))
+    split = drawn.withColumn("side", F.when(F.col("draw") < train, TRAIN).otherwise(TEST))
+    return materialize(split.drop("draw")) if key is None else split.drop("draw")
 
 
 def train_test_split(
@@ -50,14 +118,12 @@ def category_indexes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     Returns ``feature``, ``category``, ``n_rows`` and ``category_index``. The numbering is that of
     MLlib's ``StringIndexer``, but stays a table, so a column may have any number of values.
     """
-    counts = value_counts(df, cols).toDF("feature", "category", "n_rows").dropna()
-    ranked = rank_by_frequency(counts, "category", "n_rows", ["feature"])
-    return ranked.withColumn("category_index", (F.col("rank") - 1).cast("int")).drop("rank")
+    return _numbered(_category_counts(df, cols))
 
 
 def index_categories(train: DataFrame, df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Add ``<col>_index`` as learnt from `train`; drop rows whose value is null or unseen."""
-    return _apply_indexes(df, materialize(category_indexes(train, cols)), cols)
+    return Categories.learn(train, cols).index(df)
 
 
 def one_hot(train: DataFrame, df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -65,13 +131,8 @@ def one_hot(train: DataFrame, df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
     The rarest category is coded as all zeros, so K categories give vectors of size K - 1.
     """
-    indexes = materialize(category_indexes(train, cols))
-    inputs = [f"{name}_index" for name in cols]
-    encoder = OneHotEncoder(inputCols=inputs, outputCols=[f"{name}_vector" for name in cols])
-    # The encoder only needs each column's highest index, which the small table gives as well.
-    own_index = [F.when(F.col("feature") == name, F.col("category_index")) for name in cols]
-    fitted = encoder.fit(indexes.select(*map(F.zeroifnull, own_index)).toDF(*inputs))
-    return fitted.transform(_apply_indexes(df, indexes, cols))
+    categories = Categories.learn(train, cols)
+    return categories.encoder().transform(categories.index(df))
 
 
 def assemble_features(df: DataFrame, cols: Sequence[str], output: str = "features") -> DataFrame:
@@ -92,9 +153,19 @@ def scale_features(
     return StandardScaler(inputCol=col, outputCol=output).fit(train).transform(df)
 
 
-def _apply_indexes(df: DataFrame, indexes: DataFrame, cols: Sequence[str]) -> DataFrame:
-    for name in cols:
-        lookup = indexes.where(F.col("feature") == name).select("category", "category_index")
-        matches = F.col(name).cast("string") == F.col("_category")
-        df = df.join(lookup.toDF("_category", f"{name}_index"), matches).drop("_category")
-    return df
+def _uniform(seed: int, cols: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(F.lit(seed), *cols), _HASH_RANGE) / _HASH_RANGE
+
+
+def _nominal(n_values: int) -> dict:
+    """MLlib refuses to be told of a single value, and finds that size by itself."""
+    return {"ml_attr": {"type": "nominal", "num_vals": n_values}} if n_values > 1 else {}
+
+
+def _category_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    return value_counts(df, cols).toDF("feature", "category", "n_rows").dropna()
+
+
+def _numbered(counts: DataFrame, n_counts: int | None = None) -> DataFrame:
+    ranked = rank_by_frequency(counts, "category", "n_rows", ["feature"], n_rows=n_counts)
+    return ranked.withColumn("category_index", (F.col("rank") - 1).cast("int")).drop("rank")

@@ -22,10 +22,22 @@ def number_rows(
 
 
 def rank_by_frequency(
-    counts: DataFrame, key: str, freq: str, by: Sequence[str] = (), rank: str = "rank"
+    counts: DataFrame,
+    key: str,
+    freq: str,
+    by: Sequence[str] = (),
+    rank: str = "rank",
+    n_rows: int | None = None,
 ) -> DataFrame:
-    """Rank all keys from 1, without gaps, by falling count. A null key is last among its ties."""
-    return number_rows(counts, _by_frequency(key, freq), rank, by)
+    """Rank all keys from 1, without gaps, by falling count. A null key is last among its ties.
+
+    If `counts` is stored and known to have few rows, `n_rows` spares it the distributed sort.
+    """
+    order = _by_frequency(key, freq)
+    if n_rows is None or n_rows > _MOST_ROWS_IN_ONE_TASK:
+        return number_rows(counts, order, rank, by)
+    position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    return counts.coalesce(1).withColumn(rank, position.cast("bigint"))
 
 
 def top_k(

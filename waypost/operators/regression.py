@@ -1,104 +1,141 @@
 """Fitting, storing and judging regression models.
 
-A model is an MLlib ``PipelineModel`` that includes its category coding and scaling, so it scores
-rows that hold the plain feature columns.
+A model scores rows that hold the plain feature columns. Its categories stay a table that is joined
+to those rows, so there may be any number of them.
 """
 
-from collections.abc import Mapping, Sequence
+import json
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import islice
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import (
-    OneHotEncoder,
-    OneHotEncoderModel,
-    StandardScaler,
-    StringIndexerModel,
-    VectorAssembler,
-)
+from pyspark.ml.feature import ElementwiseProduct, VectorAssembler
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waypost.functions.numeric import varies
-from waypost.operators.features import DEFAULT_SEED
-from waypost.operators.profiling import value_counts
+from waypost.operators.features import DEFAULT_SEED, Categories, with_draw
+from waypost.sources.filesystem import Folder
+from waypost.sources.scratch import materialize_observing
 from waypost.sources.tables import literal_table
 from waypost.sources.versions import VersionedFolder
 
 LINEAR_SETTINGS = {"maxIter": 100, "regParam": 0.3, "elasticNetParam": 0.8, "tol": 1e-9}
 FOREST_SETTINGS = {"numTrees": 8, "maxDepth": 8, "maxBins": 28, "seed": DEFAULT_SEED}
-# A model is shipped to every task together with its categories.
-MAX_CATEGORIES = 100_000
 
 # The forest caches 4 bytes per row and indicator. This many make a partition of 128 MB.
-_FOREST_CELLS_PER_TASK = 32_000_000
-_INDEX, _VECTOR = "__index", "__vector"
+_MOST_FOREST_CELLS_PER_TASK = 32_000_000
+_FEWEST_FOREST_CELLS_PER_TASK = 500_000
 
 
-def fit_linear(
-    train: DataFrame,
-    label: str,
-    features: Sequence[str],
-    categorical: Sequence[str] = (),
-    **params: float | str,
-) -> PipelineModel:
+@dataclass(frozen=True)
+class TrainingSet:
+    """Stored training rows with their categories coded, which any number of fits can share."""
+
+    rows: DataFrame
+    label: str
+    categories: Categories
+    deviations: dict[str, float]
+    n_rows: int
+
+    @classmethod
+    def of(
+        cls, train: DataFrame, label: str, features: Sequence[str], categorical: Sequence[str] = ()
+    ) -> "TrainingSet":
+        """Rank those of the `features` that are `categorical`, then skip rows with a null."""
+        categories = Categories.learn(train, categorical)
+        coded = categories.index(train.select(label, *features).dropna()).drop(*categorical)
+        spreads = [F.zeroifnull(F.stddev(categories.coded(name))) for name in features]
+        rows, (n_rows, *deviations) = materialize_observing(coded, F.count("*"), *spreads)
+        return cls(rows, label, categories, dict(zip(features, deviations)), n_rows)
+
+
+@dataclass(frozen=True)
+class Model:
+    """An MLlib pipeline with the coding of its categories. No training rows give no pipeline."""
+
+    features: list[str]
+    categories: Categories
+    n_rows: int
+    pipeline: PipelineModel | None
+
+    def score_coded(self, coded: DataFrame) -> DataFrame:
+        """Add ``prediction`` to rows that already have their category indexes."""
+        if self.pipeline is None:
+            return coded.withColumn("prediction", F.lit(None).cast("double")).where(F.lit(False))
+        return self.pipeline.transform(coded).select(*coded.columns, "prediction")
+
+
+def fit_linear(train: TrainingSet, features: Sequence[str], **params: float | str) -> Model:
     """Fit an elastic net on features divided by their sample deviation.
 
-    Those of the `features` that are `categorical` enter as their frequency rank. Rows with a null
-    feature are skipped. `params` override `LINEAR_SETTINGS`.
+    Categories enter as their frequency rank. `params` override `LINEAR_SETTINGS`.
     """
+    factors = [_reciprocal(train.deviations[name]) for name in features]
     stages = [
-        *_indexers(_ranked_categories(train, categorical)),
-        _assembler(features, categorical),
-        StandardScaler(inputCol="features", outputCol="scaled_features"),
+        _assembler([train.categories.coded(name) for name in features]),
+        ElementwiseProduct(scalingVec=factors, inputCol="features", outputCol="scaled_features"),
         LinearRegression(
             featuresCol="scaled_features",
-            labelCol=label,
+            labelCol=train.label,
             standardization=False,
             **{**LINEAR_SETTINGS, **params},
         ),
     ]
-    return Pipeline(stages=stages).fit(train.select(label, *features))
+    pipeline = Pipeline(stages=stages).fit(train.rows) if train.n_rows else None
+    return Model(list(features), train.categories.among(features), train.n_rows, pipeline)
 
 
-def fit_forest(
-    train: DataFrame,
-    label: str,
-    features: Sequence[str],
-    categorical: Sequence[str] = (),
-    **params: float | str,
-) -> PipelineModel:
-    """Fit a random forest.
-
-    Those of the `features` that are `categorical` enter one-hot. Rows with a null feature are
-    skipped. `params` override `FOREST_SETTINGS`.
-    """
-    labels = _ranked_categories(train, categorical)
+def fit_forest(train: TrainingSet, features: Sequence[str], **params: float | str) -> Model:
+    """Fit a random forest. Categories enter one-hot. `params` override `FOREST_SETTINGS`."""
+    categories = train.categories.among(features)
+    if not train.n_rows:
+        return Model(list(features), categories, 0, None)
     # A category with a single value has no indicators, and enters as its constant index.
-    varied = [name for name in categorical if len(labels[name]) > 1]
+    varied = [name for name, size in categories.sizes.items() if size > 1]
+    inputs = [f"{name}_vector" if name in varied else categories.coded(name) for name in features]
     stages = [
-        *_indexers(labels),
-        *(OneHotEncoder(inputCol=name + _INDEX, outputCol=name + _VECTOR) for name in varied),
-        _assembler(features, categorical, varied),
-        RandomForestRegressor(labelCol=label, **{**FOREST_SETTINGS, **params}),
+        *([categories.among(varied).encoder()] if varied else []),
+        _assembler(inputs),
+        RandomForestRegressor(labelCol=train.label, **{**FOREST_SETTINGS, **params}),
     ]
-    width = len(features) + sum(map(len, labels.values()))
-    return Pipeline(stages=stages).fit(_in_forest_tasks(train.select(label, *features), width))
+    rows = train.rows.select(train.label, *map(categories.coded, features))
+    n_cells = train.n_rows * (len(features) + sum(categories.sizes.values()))
+    pipeline = Pipeline(stages=stages).fit(_in_forest_tasks(rows, n_cells))
+    return Model(list(features), categories, train.n_rows, pipeline)
 
 
-def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
+def predict(model: Model, df: DataFrame) -> DataFrame:
     """Add ``prediction``, skipping rows with a null feature or a category that training lacked."""
-    return model.transform(df).select(*df.columns, "prediction")
+    return model.score_coded(model.categories.index(df)).select(*df.columns, "prediction")
 
 
-def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
-    """Store a model as the current version in a folder."""
-    VersionedFolder(spark, path).publish(model.save)
+def save_model(spark: SparkSession, model: Model, path: str) -> None:
+    """Store a model, with its categories, as the current version in a folder."""
+    about = {"features": model.features, "sizes": model.categories.sizes, "n_rows": model.n_rows}
 
+    def write(version: str) -> None:
+        model.categories.table.write.parquet(f"{version}/categories")
+        if model.pipeline is not None:
+            model.pipeline.save(f"{version}/pipeline")
+        Folder(spark, version).write_text("model.json", json.dumps(about))
 
-def load_model(spark: SparkSession, path: str) -> PipelineModel:
+    VersionedFolder(spark, path).publish(write)
+
+
+def load_model(spark: SparkSession, path: str) -> Model:
     """Load the model that `save_model` last stored in a folder."""
-    return PipelineModel.load(VersionedFolder(spark, path).current().path)
+    version = VersionedFolder(spark, path).current().path
+    about = json.loads(Folder(spark, version).read_text("model.json"))
+    return Model(
+        about["features"],
+        Categories(spark.read.parquet(f"{version}/categories"), about["sizes"]),
+        about["n_rows"],
+        PipelineModel.load(f"{version}/pipeline") if about["n_rows"] else None,
+    )
 
 
 def regression_metrics(
@@ -125,76 +162,52 @@ def regression_metrics(
     )
 
 
-def linear_coefficients(spark: SparkSession, model: PipelineModel) -> DataFrame:
+def linear_coefficients(spark: SparkSession, model: Model) -> DataFrame:
     """List each ``feature`` of a `fit_linear` model, and the intercept.
 
-    ``weight`` is in scaled units, and ``deviation`` is what the feature was divided by.
+    ``weight`` is in scaled units, and ``deviation`` is what the feature was divided by. Both are
+    null if there were no training rows.
     """
-    assembler, scaler, regression = model.stages[-3:]
-    names = map(_plain_name, assembler.getInputCols())
-    rows = list(zip(names, regression.coefficients.toArray(), scaler.std.toArray()))
-    rows.append(("intercept", regression.intercept, None))
+    rows = [(name, None, None) for name in [*model.features, "intercept"]]
+    if model.pipeline is not None:
+        _, scaling, regression = model.pipeline.stages
+        deviations = map(_reciprocal, scaling.getScalingVec().toArray())
+        rows = list(zip(model.features, regression.coefficients.toArray(), deviations))
+        rows.append(("intercept", regression.intercept, None))
     return literal_table(spark, rows, "feature string, weight double, deviation double")
 
 
-def forest_importances(spark: SparkSession, model: PipelineModel) -> DataFrame:
+def forest_importances(spark: SparkSession, model: Model) -> DataFrame:
     """Give each ``feature`` of a `fit_forest` model its share of the variance that splits remove.
 
-    The ``importance`` of a category is the sum over its indicators.
+    The ``importance`` of a category is the sum over its indicators. All are null if there were no
+    training rows.
     """
-    *coding, assembler, forest = model.stages
-    widths = dict.fromkeys(assembler.getInputCols(), 1)
-    for stage in coding:
-        if isinstance(stage, OneHotEncoderModel):
-            widths[stage.getOutputCol()] = stage.categorySizes[0] - 1
-    shares = iter(forest.featureImportances.toArray())
-    rows = [(_plain_name(name), sum(islice(shares, width))) for name, width in widths.items()]
+    rows = [(name, None) for name in model.features]
+    if model.pipeline is not None:
+        shares = iter(model.pipeline.stages[-1].featureImportances.toArray())
+        widths = [max(model.categories.sizes.get(name, 0) - 1, 1) for name in model.features]
+        rows = [(name, sum(islice(shares, width))) for name, width in zip(model.features, widths)]
     return literal_table(spark, rows, "feature string, importance double")
 
 
-def _ranked_categories(train: DataFrame, categorical: Sequence[str]) -> dict[str, list[str]]:
-    """Rank the categories as ``StringIndexer`` would, but refuse more than a model can carry."""
-    labels: dict[str, list[str]] = {name: [] for name in categorical}
-    if not categorical:
-        return labels
-    counts = value_counts(train, categorical).dropna()
-    ranked = counts.orderBy(F.desc("n_rows"), "column_value").take(MAX_CATEGORIES + 1)
-    if len(ranked) > MAX_CATEGORIES:
-        raise ValueError(
-            f"a model holds at most {MAX_CATEGORIES} categories;"
-            " number them with features.index_categories and pass the numbers instead"
-        )
-    for name, value, _ in ranked:
-        labels[name].append(value)
-    if not all(labels.values()):
-        raise ValueError("there are no training rows with all their categories")
-    return labels
-
-
-def _in_forest_tasks(train: DataFrame, width: int) -> DataFrame:
+def _in_forest_tasks(rows: DataFrame, n_cells: int) -> DataFrame:
     """Partition training rows by the size they grow to, which can be 100 times their stored size.
 
-    Sorting them lets a partition that was lost draw the same bootstrap sample again.
+    Tasks grow in number and size alike until they are full. Dealing and sorting the rows by their
+    content makes the bootstrap sample the same on any cluster, and after the loss of a partition.
     """
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    waves = train.count() * width // (_FOREST_CELLS_PER_TASK * cores) + 1
-    return train.repartition(waves * cores).sortWithinPartitions(*train.columns)
-
-
-def _indexers(labels: Mapping[str, list[str]]) -> list[StringIndexerModel]:
-    return [
-        StringIndexerModel.from_labels(values, name, name + _INDEX, handleInvalid="skip")
-        for name, values in labels.items()
-    ]
+    n_tasks = max(
+        math.isqrt(n_cells // _FEWEST_FOREST_CELLS_PER_TASK),
+        math.ceil(n_cells / _MOST_FOREST_CELLS_PER_TASK),
+    )
+    return with_draw(rows).repartition(n_tasks, "draw").sortWithinPartitions("draw", *rows.columns)
 
 
-def _assembler(
-    features: Sequence[str], indexed: Sequence[str], one_hot: Sequence[str] = ()
-) -> VectorAssembler:
-    suffixes = dict.fromkeys(indexed, _INDEX) | dict.fromkeys(one_hot, _VECTOR)
-    inputs = [name + suffixes.get(name, "") for name in features]
+def _assembler(inputs: list[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="skip")
 
 
-def _plain_name(model_input: str) -> str:
-    return model_input.removesuffix(_INDEX).removesuffix(_VECTOR)
+def _reciprocal(value: float) -> float:
+    """A constant feature, whose deviation is 0, is scaled by 0."""
+    return 1 / value if value else 0.0

@@ -11,13 +11,13 @@ from itertools import combinations_with_replacement, product
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from waypost.operators.features import DEFAULT_SEED
+from waypost.operators.features import DEFAULT_SEED, with_draw
 from waypost.operators.ranking import rank_by_frequency
 from waypost.operators.regression import LINEAR_SETTINGS
-from waypost.sources.scratch import materialize
+from waypost.sources.scratch import Workspace, materialize
 
 # A variance this far below the mean square is floating-point error, and the feature is constant.
 _CONSTANT_TOLERANCE = 1e-12
@@ -51,9 +51,12 @@ def cross_validate_linear(
         raise ValueError(f"cross-validation needs at least 2 folds, not {folds}")
     variables = [*numeric, label]
     rows = df.select(*variables, category).dropna()
-    dealt = rows.withColumn("fold", (F.rand(seed) * folds).cast("int"))
-    sums = materialize(_sums_of_products(dealt, variables, ["fold", category]))
-    splits = _gram_matrices(sums, len(variables), category, folds)
+    anchor = rows.select(*variables).first()
+    if anchor is None:
+        raise ValueError("there are no complete rows to cross-validate on")
+    with Workspace():
+        sums = _sums_of_products(with_folds(rows, folds, seed), anchor, ["fold", category])
+        splits = _gram_matrices(materialize(sums), len(variables), category, folds)
 
     # Each row trains in every split but one.
     n_rows = round(sum(train[0, 0] for train, _ in splits) / (folds - 1))
@@ -64,13 +67,15 @@ def cross_validate_linear(
     return trials
 
 
-def _sums_of_products(rows: DataFrame, variables: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Sum ``s_i_j``, the product of terms i and j. Term 0 is 1, and the variables follow."""
+def with_folds(df: DataFrame, folds: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Deal the rows into a ``fold`` at random, the same way however they are ordered and stored."""
+    return with_draw(df, seed).withColumn("fold", (F.col("draw") * folds).cast("int")).drop("draw")
+
+
+def _sums_of_products(rows: DataFrame, anchor: Row, by: Sequence[str]) -> DataFrame:
+    """Sum ``s_i_j``, the product of terms i and j. Term 0 is 1, and the anchor's columns follow."""
     # Measuring from one of the rows keeps large values, such as epoch seconds, from losing digits.
-    anchor = rows.first()
-    if anchor is None:
-        raise ValueError("there are no complete rows to cross-validate on")
-    terms = [F.lit(1.0), *(F.col(name) - float(anchor[name]) for name in variables)]
+    terms = [F.lit(1.0), *(F.col(name) - float(value) for name, value in anchor.asDict().items())]
     pairs = combinations_with_replacement(range(len(terms)), 2)
     sums = [F.sum(terms[i] * terms[j]).alias(f"s_{i}_{j}") for i, j in pairs]
     return rows.groupBy(*by).agg(*sums)

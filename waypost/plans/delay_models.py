@@ -4,14 +4,16 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from waypost.functions.columns import evaluated_once
-from waypost.functions.temporal import utc_date
+from waypost.functions.numeric import cyclic_encode
+from waypost.functions.temporal import MINUTES_PER_DAY, ClockMode, hhmm_to_minutes, utc_date
 from waypost.operators.features import DEFAULT_SEED, train_test_split
 from waypost.operators.regression import (
+    Model,
+    TrainingSet,
     fit_forest,
     fit_linear,
     forest_importances,
@@ -21,13 +23,21 @@ from waypost.operators.regression import (
     regression_metrics,
     save_model,
 )
-from waypost.operators.selection import drop_nulls
+from waypost.operators.selection import append_rows, drop_nulls
 from waypost.operators.tuning import cross_validate_linear
 from waypost.parallelism import run_side_by_side
-from waypost.plans.flights import AIRPORT_COLUMNS, LABEL, flight_features, prepare_flights
+from waypost.plans.flights import (
+    AIRPORT_COLUMNS,
+    LABEL,
+    derive_features,
+    flight_features,
+    labelled,
+    prepare_flights,
+)
 from waypost.sources.csv_files import read_flight_csv
-from waypost.sources.scratch import materialize, scratch_path
+from waypost.sources.scratch import Workspace, materialize, scratch_path
 from waypost.sources.tables import literal_table, read_table
+from waypost.sources.versions import publish_table
 
 BASIC_FEATURES = (
     "dep_delay",
@@ -45,13 +55,17 @@ MODEL_KINDS = {"linear": fit_linear, "forest": fit_forest}
 FIRST_SCORED_YEAR = 2008
 
 _SAMPLE_ROWS = 15
+_METRICS = (
+    "model string, feature_set string, n_train bigint, n_test bigint,"
+    " r2 double, mse double, rmse double"
+)
 
 
 @dataclass(frozen=True)
 class Comparison:
     """Fitted models by kind and feature set, and one row of held-out metrics for each."""
 
-    models: dict[tuple[str, str], PipelineModel]
+    models: dict[tuple[str, str], Model]
     metrics: DataFrame
 
 
@@ -72,12 +86,14 @@ class DelayStudy:
             table.show()
 
 
-def fit_delay_model(
-    kind: str, train: DataFrame, features: Sequence[str] = BASIC_FEATURES, **params: float
-) -> PipelineModel:
-    """Fit the ``linear`` or the ``forest`` model. It reads `train` several times."""
-    categorical = [name for name in features if name in CATEGORIES]
-    return MODEL_KINDS[kind](train, LABEL, features, categorical, **params)
+def training_set(train: DataFrame, features: Sequence[str] = BASIC_FEATURES) -> TrainingSet:
+    """Code and store prepared flights for fits on these features, or on some of them."""
+    return TrainingSet.of(train, LABEL, features, [name for name in features if name in CATEGORIES])
+
+
+def fit_delay_model(kind: str, train: DataFrame, **params: float) -> Model:
+    """Fit the ``linear`` or the ``forest`` model on the basic features. It reads `train` twice."""
+    return MODEL_KINDS[kind](training_set(train), BASIC_FEATURES, **params)
 
 
 def compare_delay_models(
@@ -86,61 +102,108 @@ def compare_delay_models(
     """Fit both kinds of model on each feature set, and judge them on held-out flights.
 
     All models learn from the same rows and are scored on the same rows: those that every one of
-    them can handle.
+    them can handle. They also share the ranks of the categories, the deviations and the row count.
     """
-    needed = sorted({LABEL}.union(*feature_sets.values()))
-    train, scored = (drop_nulls(rows.select(*needed), needed) for rows in (train, test))
+    needed = sorted(set().union(*feature_sets.values()))
+    train, test = (rows.select(LABEL, *needed).dropna() for rows in (train, test))
+    shared = training_set(train, needed)
     fits = {
-        (kind, name): partial(fit_delay_model, kind, train, features)
-        for kind in MODEL_KINDS
+        (kind, name): partial(fit, shared, features)
+        for kind, fit in MODEL_KINDS.items()
         for name, features in feature_sets.items()
     }
     models = run_side_by_side(train.sparkSession, fits)
 
-    outcomes = []
+    scored, outcomes = shared.categories.index(test), []
     for position, ((kind, name), model) in enumerate(models.items()):
         column = f"prediction_{position}"
-        scored = predict(model, scored).withColumn(column, evaluated_once("prediction"))
+        scored = model.score_coded(scored).withColumn(column, evaluated_once("prediction"))
         scored = scored.drop("prediction")
         outcomes += [F.lit(kind), F.lit(name), F.col(column)]
     stacked = F.stack(F.lit(len(models)), *outcomes).alias("model", "feature_set", "prediction")
     metrics = regression_metrics(scored.select(LABEL, stacked), LABEL, by=["model", "feature_set"])
-    return Comparison(
-        models,
-        metrics.withColumn("n_train", F.lit(train.count()).cast("bigint")).selectExpr(
-            "model", "feature_set", "n_train", "n_rows AS n_test", "r2", "mse", "rmse"
-        ),
-    )
+    judged = [
+        (row.model, row.feature_set, shared.n_rows, row.n_rows, row.r2, row.mse, row.rmse)
+        for row in metrics.collect()
+    ]
+    return Comparison(models, literal_table(train.sparkSession, judged, _METRICS))
 
 
 def run_delay_study(
-    spark: SparkSession, path: str, *, seed: int = DEFAULT_SEED, multiline: bool = False
+    spark: SparkSession,
+    path: str,
+    *,
+    seed: int = DEFAULT_SEED,
+    clock_mode: ClockMode = "clock",
+    multiline: bool = False,
 ) -> DelayStudy:
     """Run the whole study on flight CSV files: prepare, split 70/30, fit both models, judge them.
 
-    The files are read once. The rows are counted on their way into the stored split.
+    The files are read once, and their rows are counted on the way into the stored split.
     """
-    read, prepared = Observation(), Observation()
+    read, kept = Observation(), Observation()
     rows = F.count("*").alias("rows")
     flights = read_flight_csv(spark, path, multiline=multiline).observe(read, rows)
-    train, test = train_test_split(prepare_flights(flights).observe(prepared, rows), seed=seed)
-    comparison = compare_delay_models(train, test, {"basic": BASIC_FEATURES})
+    prepared = prepare_flights(flights, clock_mode=clock_mode)
+    with Workspace():
+        inputs = prepared.select(LABEL, *BASIC_FEATURES).observe(kept, rows)
+        train, test = train_test_split(inputs, seed=seed)
+        comparison = compare_delay_models(train, test, {"basic": BASIC_FEATURES})
     return DelayStudy(
         rows_read=read.get["rows"],
-        rows_prepared=prepared.get["rows"],
-        sample=train.limit(_SAMPLE_ROWS),
+        rows_prepared=kept.get["rows"],
+        sample=prepared.limit(_SAMPLE_ROWS),
         coefficients=linear_coefficients(spark, comparison.models["linear", "basic"]),
-        metrics=materialize(comparison.metrics.drop("feature_set")),
+        metrics=comparison.metrics.drop("feature_set"),
     )
 
 
+def compare_clock_readings(
+    flights: DataFrame, seed: int = DEFAULT_SEED
+) -> tuple[DataFrame, DataFrame]:
+    """Judge both models under both clock readings, on one split of the raw flights.
+
+    Returns the metrics and the linear coefficients, each with its ``clock_mode``.
+    """
+    spark = flights.sparkSession
+    common = [name for name in BASIC_FEATURES if not name.startswith("dep_time")]
+    features = derive_features(labelled(flights).withColumn("clock_text", F.col("dep_time")))
+
+    def study(mode: ClockMode, sides: Sequence[DataFrame]) -> tuple[DataFrame, DataFrame]:
+        point = cyclic_encode("minutes", MINUTES_PER_DAY)
+        train, test = (
+            side.withColumn("minutes", evaluated_once(hhmm_to_minutes("clock_text", mode)))
+            .withColumns({"dep_time_sin": point["sin"], "dep_time_cos": point["cos"]})
+            .dropna()
+            for side in sides
+        )
+        comparison = compare_delay_models(train, test, {"basic": BASIC_FEATURES})
+        name = F.lit(mode).alias("clock_mode")
+        n_usable = F.lit(append_rows(train, test).count()).cast("bigint").alias("n_usable")
+        metrics = comparison.metrics.select(
+            name, "model", n_usable, "n_train", "n_test", "r2", "mse", "rmse"
+        )
+        weights = linear_coefficients(spark, comparison.models["linear", "basic"])
+        return metrics, weights.select(name, "*")
+
+    with Workspace():
+        sides = train_test_split(features.select(LABEL, *common, "clock_text"), seed=seed)
+        studies = {mode: partial(study, mode, sides) for mode in ("clock", "overlap")}
+        metrics, coefficients = zip(*run_side_by_side(spark, studies).values())
+    return append_rows(*metrics), append_rows(*coefficients)
+
+
 def train_forecast(
     kind: str, flights: DataFrame, model_dir: str, first_scored_year: int = FIRST_SCORED_YEAR
 ) -> None:
-    """Fit a model on the raw flights of earlier years, and save it with its coding and scaling."""
+    """Fit a model on the raw flights of earlier years, and save it with its coding and scaling.
+
+    Without such flights the model knows no origin, and so predicts no flight.
+    """
     earlier = prepare_flights(flights).where(F.col("flight_year") < first_scored_year)
-    train = drop_nulls(_stored_inputs(earlier), BASIC_FEATURES)
-    save_model(flights.sparkSession, fit_delay_model(kind, train), model_dir)
+    with Workspace():
+        train = drop_nulls(_stored_inputs(earlier), BASIC_FEATURES)
+        save_model(flights.sparkSession, fit_delay_model(kind, train), model_dir)
 
 
 def forecast(
@@ -175,16 +238,17 @@ def delay_forest_predictions(
 
 def delay_linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights and the intercept of the linear model, fitted on all flights."""
-    features = flight_features(spark, data_dir)
-    model = fit_delay_model("linear", _stored_inputs(features))
-    n_rows = F.lit(model.stages[-1].summary.numInstances).cast("bigint")
+    with Workspace():
+        model = fit_delay_model("linear", _stored_inputs(flight_features(spark, data_dir)))
+    n_rows = F.lit(model.n_rows).cast("bigint")
     return linear_coefficients(spark, model).withColumn("n_rows", n_rows)
 
 
 def delay_forest_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each feature contributes to the random forest, fitted on all flights."""
-    features = flight_features(spark, data_dir)
-    return forest_importances(spark, fit_delay_model("forest", _stored_inputs(features)))
+    with Workspace():
+        model = fit_delay_model("forest", _stored_inputs(flight_features(spark, data_dir)))
+    return forest_importances(spark, model)
 
 
 def delay_models_enriched(
@@ -196,9 +260,20 @@ def delay_models_enriched(
         read_table(spark, data_dir, "airports"),
         read_table(spark, data_dir, "planes"),
     )
-    train, test = train_test_split(features.select(LABEL, *ENRICHED_FEATURES), seed=seed)
     feature_sets = {"basic": BASIC_FEATURES, "enriched": ENRICHED_FEATURES}
-    return compare_delay_models(train, test, feature_sets).metrics
+    with Workspace():
+        train, test = train_test_split(features.select(LABEL, *ENRICHED_FEATURES), seed=seed)
+        return compare_delay_models(train, test, feature_sets).metrics
+
+
+def delay_models_clock_comparison(
+    spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED, output_dir: str | None = None
+) -> DataFrame:
+    """Both models' errors under the true and the older clock reading. Weights are published too."""
+    flights = read_table(spark, data_dir, "flights", spread=True)
+    metrics, coefficients = compare_clock_readings(flights, seed)
+    publish_table(coefficients.coalesce(1), output_dir or scratch_path(spark, "coefficients"))
+    return metrics
 
 
 def delay_model_tuning(
@@ -211,13 +286,13 @@ def delay_model_tuning(
     model_dir: str | None = None,
 ) -> DataFrame:
     """The linear model's cross-validated error per setting. The best is refitted and saved."""
-    features = flight_features(spark, data_dir)
-    usable = drop_nulls(_stored_inputs(features), BASIC_FEATURES)
     numeric = [name for name in BASIC_FEATURES if name != "origin"]
-    trials = cross_validate_linear(usable, LABEL, numeric, "origin", penalties, mixes, folds)
-    best = min(trials)
-    model = fit_delay_model("linear", usable, regParam=best.penalty, elasticNetParam=best.mix)
-    save_model(spark, model, model_dir or scratch_path(spark, "tuned-model"))
+    with Workspace():
+        usable = drop_nulls(_stored_inputs(flight_features(spark, data_dir)), BASIC_FEATURES)
+        trials = cross_validate_linear(usable, LABEL, numeric, "origin", penalties, mixes, folds)
+        best = min(trials)
+        model = fit_delay_model("linear", usable, regParam=best.penalty, elasticNetParam=best.mix)
+        save_model(spark, model, model_dir or scratch_path(spark, "tuned-model"))
     return literal_table(
         spark,
         [(t.penalty, t.mix, t.n_rows, t.mean_rmse, t is best) for t in trials],
