@@ -6,7 +6,7 @@ from tests.support import defined, plan_of, rows
 from waypost.operators import terms
 from waypost.operators.sentiment import sentiment_scores
 from waypost.operators.stemming import stem_words
-from waypost.operators.word_lists import remove_stopwords, select_tokens
+from waypost.operators.word_lists import INLINE_LIMIT, remove_stopwords, select_tokens
 from waypost.plans.vocabulary import rule_stem_word_cloud, vocabulary_stemming
 from waypost.sources.tables import literal_table, read_table
 
@@ -36,8 +36,7 @@ def test_short_and_long_word_lists_select_the_same_tokens(spark, listed, inline_
     selected = select_tokens(
         literal_table(spark, posts, "code string, tokens array<string>"),
         "tokens",
-        literal_table(spark, entries, "lang string, word string"),
-        "chosen",
+        {"chosen": literal_table(spark, entries, "lang string, word string")},
         listed=listed,
         lang_col="code",
         inline_limit=inline_limit,
@@ -64,14 +63,23 @@ def test_posts_without_hashtags_can_be_dropped(spark):
     assert rows(tagged, "hashtags") == [(["#a", "#a"],)]
 
 
-def test_sentiment_needs_no_shuffle(spark):
+def test_sentiment_needs_no_shuffle_however_often_a_lexicon_repeats_itself(spark):
     entries = [("good", "positive"), ("good", "positive"), ("bad", "negative"), ("day", "joy")]
-    lexicon = literal_table(spark, entries, "word string, category string")
+    lexicon = literal_table(spark, entries * INLINE_LIMIT, "word string, category string")
     scores = sentiment_scores(texts_of(spark, "Good good bad day", "no"), "text", lexicon)
     assert rows(scores.drop("text")) == [(0, None, None, None), (4, 0.5, 0.25, 0.25)]
     assert "Exchange" not in plan_of(scores)
 
 
+def test_a_long_lexicon_is_matched_in_one_join(spark):
+    entries = [(f"word{n}", "positive" if n % 3 else "negative") for n in range(4 * INLINE_LIMIT)]
+    entries.append(("word1", "negative"))
+    lexicon = literal_table(spark, entries, "word string, category string")
+    scores = sentiment_scores(texts_of(spark, "word1 word2 word2 day", None), "text", lexicon)
+    assert rows(scores.drop("text")) == [(0, None, None, None), (4, 0.75, 0.25, 0.5)]
+    assert plan_of(scores).count("Generate posexplode") == 1
+
+
 def test_stemming_by_rule(spark):
     expected = dict(pair.split(":") for pair in STEMS.split())
     assert dict(rows(stem_words(texts_of(spark, *expected), "text"))) == expected
@@ -102,6 +110,8 @@ def test_the_stemmed_vocabulary_is_whole_and_serves_as_a_dictionary(spark, awkwa
     dictionary = vocabulary_stemming(spark, awkward_dir)
     counts = defined(awkward_dir, "cleaned_word_counts")
     assert rows(dictionary, "term", "n_uses") == sorted(counts.fetchall())
+    for lang, rules in rows(dictionary, "lang", "rules"):
+        assert rules == (f"light-{lang}" if lang in ("es", "pt", "fr", "it") else "porter2")
 
     posts = read_table(spark, awkward_dir, "post_docs")
     stems = dict(rows(terms.stem_frequencies(posts, "post_text", dictionary)))

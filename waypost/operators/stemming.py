@@ -94,6 +94,12 @@ def stem_words(
     )
 
 
+def rules_for(lang_col: str) -> Column:
+    """Name the rules by which `stem_words` treats a language: ``light-<code>`` or ``porter2``."""
+    own_rules = F.concat(F.lit("light-"), lang_col)
+    return F.when(F.col(lang_col).isin(*_INFLECTIONS), own_rules).otherwise("porter2")
+
+
 def _light_stem(col: str, lang_col: str) -> Column:
     """Remove the longest ending of a word's language; null if the language has no such rules."""
     stems = []

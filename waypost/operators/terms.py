@@ -18,6 +18,7 @@ from waypost.functions.text import (
     split_terms,
     split_words,
 )
+from waypost.operators.groups import sketch_merger
 from waypost.operators.stemming import stem_words
 from waypost.operators.word_lists import drop_listed
 
@@ -69,6 +70,33 @@ def word_frequencies(
     return count_uses(df.select(*by, F.explode(words).alias("term")))
 
 
+def clean_term_counts(
+    df: DataFrame,
+    id_col: str,
+    text: ColumnOrName,
+    stopwords: DataFrame,
+    stems: DataFrame,
+    stemmed: bool | None = None,
+) -> DataFrame:
+    """Build the sparse term-document matrix without stop words, digits and punctuation.
+
+    ``is_stemmed`` tells the matrix of words from that of their `stems`, and `stemmed` asks for one
+    alone. A word that `stems` lacks is its own stem, and terms that are too short are left out.
+    """
+    words = split_words(delete_digits_and_punctuation(F.lower(text)))
+    content = drop_listed(df.select(id_col, F.explode(words).alias("term")), "term", stopwords)
+    forms = {False: F.col("term"), True: F.coalesce("stem", "term")}
+    if stemmed is not False:
+        content = content.join(stems.select("term", "stem"), "term", "left")
+    wanted = [
+        F.struct(F.lit(is_stemmed).alias("is_stemmed"), form.alias("term"))
+        for is_stemmed, form in forms.items()
+        if stemmed in (None, is_stemmed)
+    ]
+    uses = content.select(id_col, F.inline(F.array(*wanted))).select("is_stemmed", id_col, "term")
+    return count_uses(uses.where(F.length("term") >= MIN_TERM_LENGTH))
+
+
 def stemmed_vocabulary(df: DataFrame, text: ColumnOrName, lang_col: str | None = None) -> DataFrame:
     """Give each ``term`` of `word_frequencies` its ``stem`` by rule.
 
@@ -164,9 +192,8 @@ def frequent_items(df: DataFrame, col: str, support: float, error: float) -> Dat
         raise ValueError(f"need 0 < error < support <= 1, not {error} and {support}")
     tracked = math.ceil(_SKETCH_ERROR_FACTOR / (error / 2))
     most_returned = math.ceil(1 / (support - error))
-    mergers = math.isqrt(df.sparkSession.sparkContext.defaultParallelism) * 4
     return (
-        df.select(F.col(col).alias("item"), (F.spark_partition_id() % mergers).alias("merger"))
+        df.select(F.col(col).alias("item"), sketch_merger(df).alias("merger"))
         .where(F.isnotnull("item"))
         .groupBy("merger")
         .agg(F.expr(f"approx_top_k_accumulate(item, {tracked}) AS sketch"), F.count("*").alias("n"))

@@ -7,11 +7,14 @@ from waypost.functions import text
 from waypost.operators import terms
 from waypost.operators.ranking import min_frequency, rank_by_frequency, top_k
 from waypost.operators.selection import filter_equals, filter_present, rename_columns
+from waypost.operators.stemming import rules_for
 from waypost.operators.word_lists import drop_listed, remove_stopwords
 from waypost.sources.tables import read_table
 
 # Reports on all posts together use the stop list of the language that most of them are in.
 MAIN_LANGUAGE = "es"
+MIN_CLOUD_USES = 75
+TOP_BIGRAMS = 75
 LINK = f"https?://{text.NON_SPACE}*"
 
 words_tags_and_mentions = text.regex_tokenizer(f"[#@]?{text.WORD_CHARACTER}+")
@@ -40,6 +43,27 @@ def content_words(posts: DataFrame, stop_words: DataFrame, language: str) -> Dat
     return content.withColumn("words", text.delete_digits_and_punctuation(F.col("words")))
 
 
+def word_cloud(
+    posts: DataFrame,
+    stems: DataFrame,
+    stop_words: DataFrame,
+    at_least: int = MIN_CLOUD_USES,
+    language: str = MAIN_LANGUAGE,
+) -> DataFrame:
+    """Count the stems of the cleaned words, and keep the frequent ones."""
+    own_list = filter_equals(stop_words, lang=language)
+    counts = terms.stem_frequencies(posts, "post_text", stems, own_list)
+    return min_frequency(counts, "n_uses", at_least)
+
+
+def bigram_ranking(
+    posts: DataFrame, stop_words: DataFrame, k: int = TOP_BIGRAMS, language: str = MAIN_LANGUAGE
+) -> DataFrame:
+    """Rank the most frequent pairs of neighbouring `content_words`."""
+    counts = terms.ngram_frequencies(content_words(posts, stop_words, language), "words")
+    return top_k(counts, "ngram", "n_uses", k).toDF("bigram", "n_uses", "bigram_rank")
+
+
 def post_text_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each exported post's text after the dashboard's cleaning steps."""
     export = read_table(spark, data_dir, "post_export", spread=True)
@@ -68,6 +92,24 @@ def term_document_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return terms.term_document_counts(_documents(spark, data_dir), "post_id", "post_text")
 
 
+def clean_term_document_matrix(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    stemmed: bool | None = None,
+    language: str = MAIN_LANGUAGE,
+) -> DataFrame:
+    """How often each cleaned word, each stem, or by default both, occur in each stored post."""
+    return terms.clean_term_counts(
+        _documents(spark, data_dir),
+        "post_id",
+        "post_text",
+        filter_equals(read_table(spark, data_dir, "stop_words"), lang=language),
+        read_table(spark, data_dir, "stems"),
+        stemmed,
+    )
+
+
 def term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole vocabulary of the stored posts, counted and ranked."""
     counts = terms.term_frequencies(_documents(spark, data_dir), "post_text")
@@ -83,20 +125,23 @@ def top_terms_by_language(spark: SparkSession, data_dir: str, *, k: int = 25) ->
 
 
 def stem_word_cloud(
-    spark: SparkSession, data_dir: str, *, at_least: int = 75, language: str = MAIN_LANGUAGE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    at_least: int = MIN_CLOUD_USES,
+    language: str = MAIN_LANGUAGE,
 ) -> DataFrame:
     """The stems that are frequent enough for a word cloud, by the stemming dictionary."""
-    counts = terms.stem_frequencies(
-        _documents(spark, data_dir),
-        "post_text",
-        read_table(spark, data_dir, "stems"),
-        filter_equals(read_table(spark, data_dir, "stop_words"), lang=language),
-    )
-    return min_frequency(counts, "n_uses", at_least)
+    stems, stop_words = (read_table(spark, data_dir, name) for name in ("stems", "stop_words"))
+    return word_cloud(_documents(spark, data_dir), stems, stop_words, at_least, language)
 
 
 def rule_stem_word_cloud(
-    spark: SparkSession, data_dir: str, *, at_least: int = 75, language: str = MAIN_LANGUAGE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    at_least: int = MIN_CLOUD_USES,
+    language: str = MAIN_LANGUAGE,
 ) -> DataFrame:
     """The stems that are frequent enough for a word cloud, by rule and without a dictionary."""
     stop_words = filter_equals(read_table(spark, data_dir, "stop_words"), lang=language)
@@ -108,15 +153,15 @@ def rule_stem_word_cloud(
 def vocabulary_stemming(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct cleaned word with its stem by rule: a dictionary for users who have none."""
     vocabulary = terms.stemmed_vocabulary(_documents(spark, data_dir), "post_text", "lang")
-    return vocabulary.select("term", "stem", "lang", "n_uses")
+    return vocabulary.select("term", "stem", "lang", rules_for("lang").alias("rules"), "n_uses")
 
 
 def top_bigrams(
-    spark: SparkSession, data_dir: str, *, k: int = 75, language: str = MAIN_LANGUAGE
+    spark: SparkSession, data_dir: str, *, k: int = TOP_BIGRAMS, language: str = MAIN_LANGUAGE
 ) -> DataFrame:
     """The most frequent pairs of neighbouring words. A pair spans the stop words between them."""
-    counts = terms.ngram_frequencies(_content_words(spark, data_dir, language), "words")
-    return top_k(counts, "ngram", "n_uses", k).toDF("bigram", "n_uses", "bigram_rank")
+    stop_words = read_table(spark, data_dir, "stop_words")
+    return bigram_ranking(_documents(spark, data_dir), stop_words, k, language)
 
 
 def frequent_bigrams_approx(
@@ -128,14 +173,10 @@ def frequent_bigrams_approx(
     language: str = MAIN_LANGUAGE,
 ) -> DataFrame:
     """The word pairs that make up a given share of all pairs, with counts from a sketch."""
-    pairs = terms.ngrams(_content_words(spark, data_dir, language), "words")
+    stop_words = read_table(spark, data_dir, "stop_words")
+    pairs = terms.ngrams(content_words(_documents(spark, data_dir), stop_words, language), "words")
     return rename_columns(terms.frequent_items(pairs, "ngram", support, error), {"ngram": "bigram"})
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "post_docs", spread=True)
-
-
-def _content_words(spark: SparkSession, data_dir: str, language: str) -> DataFrame:
-    stop_words = read_table(spark, data_dir, "stop_words")
-    return content_words(_documents(spark, data_dir), stop_words, language)
