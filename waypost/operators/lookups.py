@@ -30,10 +30,19 @@ def enrich_by_role(
 
 
 def enrich_with_age(
-    df: DataFrame, dim: DataFrame, on: str, year_col: str, built_col: str, output: str = "age"
+    df: DataFrame,
+    dim: DataFrame,
+    on: str,
+    year_col: str,
+    built_col: str,
+    output: str = "age",
+    details: Sequence[str] = (),
 ) -> DataFrame:
-    """Add a row's year minus the build year that `dim` holds for it; null if either is unknown."""
-    lookup = dim.select(F.col(on).alias("_key"), parse_integer(built_col).alias("_built"))
+    """Add a row's year minus the build year that `dim` holds for it; null if either is unknown.
+
+    The same join adds the further columns of `dim` that `details` names.
+    """
+    lookup = dim.select(F.col(on).alias("_key"), parse_integer(built_col).alias("_built"), *details)
     return (
         df.join(lookup, F.col(on) == F.col("_key"), "left")
         .withColumn(output, F.try_subtract(parse_integer(year_col), "_built"))

@@ -1,9 +1,10 @@
-"""How late flights arrive: overall, and by origin, carrier, state and aircraft age."""
+"""How late flights arrive: overall, and by origin, carrier, state, and aircraft age and maker."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waypost.functions.numeric import pearson, weighted_mean
+from waypost.functions.parsing import parse_number
 from waypost.operators.binning import histogram, shade_buckets
 from waypost.operators.lookups import impute_floor_mean
 from waypost.operators.regression import regression_metrics
@@ -15,9 +16,17 @@ from waypost.operators.tallies import (
     sketched_summary_measures,
     tally,
 )
-from waypost.plans.flights import DEFAULT_PLANE_AGE, LABEL, labelled, with_airports, with_plane_age
-from waypost.sources.scratch import materialize
+from waypost.plans.flights import (
+    DEFAULT_PLANE_AGE,
+    LABEL,
+    enrich_flights,
+    labelled,
+    with_airports,
+    with_plane_age,
+)
+from waypost.sources.scratch import materialize, scratch_path
 from waypost.sources.tables import read_table
+from waypost.sources.versions import publish_table
 
 MIN_BINS, MAX_BINS = 5, 50
 
@@ -86,6 +95,25 @@ def delay_by_plane_age(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def delay_by_manufacturer(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Each manufacturer's fleet, its age and its delays. The enriched flights are published too."""
+    tables = (read_table(spark, data_dir, name) for name in ("flights", "airports", "planes"))
+    enriched = publish_table(enrich_flights(*tables), output_dir or scratch_path(spark, "flights"))
+    return (
+        enriched.withColumn(LABEL, parse_number(LABEL))
+        .groupBy("manufacturer")
+        .agg(
+            F.count("*").alias("n_flights"),
+            F.count_distinct("tail_num").alias("n_aircraft"),
+            F.avg("plane_age").alias("mean_age"),
+            F.count(LABEL).alias("n_labelled"),
+            F.avg(LABEL).alias("mean_delay"),
+        )
+    )
+
+
 def state_delay_shading(spark: SparkSession, data_dir: str) -> DataFrame:
     """A map shade for each state, by the mean arrival delay of the flights that leave it."""
     airports = drop_sentinel(read_table(spark, data_dir, "airports"), ["state_code"])

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from waypost.operators.features import (
     DEFAULT_SEED,
+    Categories,
     assemble_features,
     assign_split,
     category_indexes,
@@ -13,9 +14,10 @@ from waypost.operators.features import (
     one_hot,
     scale_features,
 )
+from waypost.operators.profiling import correlate_with
 from waypost.operators.selection import cast_columns, rename_columns
 from waypost.plans.delay_models import BASIC_FEATURES, CATEGORIES, FIRST_SCORED_YEAR
-from waypost.plans.flights import LABEL, flight_features, labelled, with_airports
+from waypost.plans.flights import CLOCK_COLUMNS, LABEL, flight_features, labelled, with_airports
 from waypost.sources.scratch import materialize
 from waypost.sources.tables import read_table
 
@@ -28,6 +30,8 @@ FLIGHT_KEY = (
     "flight_num",
     "origin",
 )
+# Codes that look like numbers, although neither their order nor their differences need mean much.
+PLAIN_CODES = ("flight_month", "day_of_month", "day_of_week", *CLOCK_COLUMNS, "flight_num")
 
 
 def origin_vectors(flights: DataFrame, first_scored_year: int = FIRST_SCORED_YEAR) -> DataFrame:
@@ -63,6 +67,16 @@ def flight_category_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
     return rename_columns(category_indexes(placed, CATEGORIES), {"n_rows": "n_flights"})
 
 
+def flight_code_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson's r between the arrival delay and each plain code and category index."""
+    flights = labelled(read_table(spark, data_dir, "flights", spread=True))
+    placed = with_airports(flights, read_table(spark, data_dir, "airports"))
+    categories = Categories.learn(placed, CATEGORIES)
+    numbers = cast_columns(placed, dict.fromkeys(PLAIN_CODES, "int"))
+    features = [*PLAIN_CODES, *map(categories.coded, CATEGORIES)]
+    return correlate_with(categories.index(numbers, keep_unseen=True), LABEL, features)
+
+
 def flight_origin_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each later flight's origin vector, and the position of its 1."""
     # A sparse vector's stored fields give both without expanding it.

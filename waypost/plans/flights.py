@@ -102,13 +102,15 @@ def with_airports(flights: DataFrame, airports: DataFrame) -> DataFrame:
 
 
 def with_plane_age(flights: DataFrame, planes: DataFrame) -> DataFrame:
-    """Add ``plane_age``, which is null where it is unknown; ``age_filled`` marks those rows."""
-    aged = enrich_with_age(flights, planes, "tail_num", "flight_year", "built_year", "plane_age")
+    """Add ``manufacturer`` and ``plane_age``; ``age_filled`` marks where the age is unknown."""
+    aged = enrich_with_age(
+        flights, planes, "tail_num", "flight_year", "built_year", "plane_age", ["manufacturer"]
+    )
     return aged.withColumn("age_filled", F.isnull("plane_age"))
 
 
 def enrich_flights(flights: DataFrame, airports: DataFrame, planes: DataFrame) -> DataFrame:
-    """Keep the flights that lack no value, and add their airports' places and their plane's age.
+    """Keep the flights that lack no value; add their airports' places and plane's maker and age.
 
     An unknown age becomes the mean age of these flights, rounded down.
     """
