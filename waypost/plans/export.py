@@ -1,7 +1,5 @@
 """Inspecting, cleaning and loading the post export, in which every column is text."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from waypost.functions.columns import evaluated_once
@@ -21,19 +19,21 @@ from waypost.operators.selection import (
 )
 from waypost.operators.series import counts_per_minute
 from waypost.operators.terms import extract_hashtags
+from waypost.parallelism import run_side_by_side
 from waypost.sources.csv_files import LATIN_1, read_export_csv, write_csv
 from waypost.sources.schemas import EXPORT_HEADERS, PROFILE_COLUMNS
 from waypost.sources.scratch import scratch_path
 from waypost.sources.tables import read_table
-from waypost.sources.versions import VersionedFolder, publish_table, resolve
-
-log = logging.getLogger(__name__)
+from waypost.sources.versions import VersionedFolder, publish_table, read_published, resolve
 
 # What the maps show: the Iberian peninsula and its surroundings.
 MAP_BOX = Box(west=-12, south=35, east=7, north=44)
 COORDINATES = ("latitude", "longitude")
 COUNT_COLUMNS = ("favs", "reposts", "followers", "friends", "listed")
 
+# The underscore keeps this subfolder out of a read of the clean posts beside it.
+_MISSING_VALUES = "_missing_values"
+
 
 def located(export: DataFrame) -> DataFrame:
     """Keep the posts whose coordinates are both readable, and turn these into numbers."""
@@ -72,15 +72,29 @@ def read_export(spark: SparkSession, path: str, encoding: str = LATIN_1) -> Data
 
 
 def write_clean_export(export: DataFrame, output_dir: str) -> str:
-    """Log what the export lacks, and publish its `anonymous_posts` as UTF-8 CSV files.
+    """Publish an export's `anonymous_posts` as UTF-8 CSV files, and return their folder.
 
-    Returns the folder of the files, which replace those of an earlier run as the current version.
+    They replace those of an earlier run, so a recursive read of `output_dir` gives each post once.
+    A report on what the export lacked before cleaning is stored for `read_missing_values`.
     """
-    gaps = profiling.missing_counts(export, export.columns).drop("max_length")
-    for column in sorted(gaps.collect()):
-        log.info("%s: of %d values, %d are null and %d are NA; %d are blank", *column)
-    posts = anonymous_posts(export)
-    return VersionedFolder(export.sparkSession, output_dir).publish(lambda to: write_csv(posts, to))
+    spark, posts = export.sparkSession, anonymous_posts(export)
+    versions = VersionedFolder(spark, output_dir, history=1)
+
+    def report() -> None:
+        gaps = profiling.missing_counts(export, export.columns)
+        publish_table(gaps, f"{output_dir}/{_MISSING_VALUES}")
+
+    def write(folder: str) -> None:
+        run_side_by_side(spark, {"posts": lambda: write_csv(posts, folder), "report": report})
+
+    current = versions.publish(write)
+    versions.hide_superseded()
+    return current
+
+
+def read_missing_values(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Read the nulls, ``NA`` and blanks per column that `write_clean_export` last found."""
+    return read_published(spark, f"{output_dir}/{_MISSING_VALUES}")
 
 
 def load_dashboard(
