@@ -1,19 +1,21 @@
 """The jobs' settings, their stored outputs, their behaviour without data, and the command line."""
 
 import json
-import logging
 from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import plan_of, rows, setting
+from tests.support import assert_same_rows, defined, plan_of, rows, setting
 from waypost import cli
 from waypost.catalog import reports
 from waypost.plans import dashboard, export, timelines
 from waypost.plans.flight_exploration import infer_csv_types
 from waypost.plans.maps import select_posts
+from waypost.plans.post_study import VIEW_MEASURES
+from waypost.plans.stored_views import read_view, summarize_views
+from waypost.sources.json_documents import RECORD_SEPARATOR
 from waypost.sources.schemas import PROFILE_COLUMNS
 from waypost.sources.tables import read_table
 from waypost.sources.versions import read_published
@@ -26,11 +28,15 @@ WORKBOOK_CSV = (
     '"2","2016-04-14","07:05",NA,41.4,2.2,"es"\n'
 ).encode("latin-1")
 ROWS_WITHOUT_DATA = {
+    "clean_term_document_matrix": 0,
     "contour_polygons": 0,
     "dashboard_language_counts": 14,
+    "delay_by_manufacturer": 0,
     "delay_histogram": 0,
+    "delay_linear_coefficients": 8,
     "density_hotspots": 0,
     "feed_capture": 0,
+    "flight_code_correlations": 14,
     "flight_delay_correlations": 19,
     "flight_distinct_counts_approx": 29,
     "flight_origin_one_hot": 0,
@@ -66,21 +72,46 @@ def test_reports_on_empty_tables(spark, empty_dir, name, expected):
 
 def test_a_second_dashboard_build_replaces_the_first(spark, awkward_dir, empty_dir, output):
     dashboard.dashboard_build(spark, awkward_dir, output_dir=output)
-    assert not set(PROFILE_COLUMNS) & set(dashboard.read_view(spark, output, "posts").columns)
-    assert dashboard.read_view(spark, output, "what").count() > 0
-    one_day = select_posts(dashboard.read_view(spark, output, "posts"), start="2016-04-23")
+    assert not set(PROFILE_COLUMNS) & set(read_view(spark, output, "posts").columns)
+    assert read_view(spark, output, "what").count() > 0
+    one_day = select_posts(read_view(spark, output, "posts"), start="2016-04-23")
     assert "2016-04-23" in plan_of(one_day).partition("PartitionFilters")[2]
 
     summary = dashboard.dashboard_build(spark, empty_dir, output_dir=output)
     assert rows(summary) == [(view, 0, None, None) for view in ("what", "when", "where")]
 
 
-def test_cleaning_reports_gaps_and_replaces_its_output(spark, awkward_dir, output, caplog):
-    with caplog.at_level(logging.INFO, "waypost"):
-        first = rows(export.post_export_clean(spark, awkward_dir, output_dir=output))
-    assert "latitude: of 242 values, 2 are null and 2 are NA" in caplog.text
+def test_cleaning_reports_gaps_and_replaces_its_output(spark, awkward_dir, output):
+    of_another_process = Path(output, "0000000001-run-0123456789ab")
+    of_another_process.mkdir(parents=True)
+    of_another_process.with_suffix(".complete").touch()
+    (of_another_process / "part-0.csv").write_text("post_date\n2016-04-01\n")
+
+    first = rows(export.post_export_clean(spark, awkward_dir, output_dir=output))
+    gaps = export.read_missing_values(spark, output)
+    assert ("latitude", 242, 2, 2) in rows(gaps, "column_name", "n_rows", "n_null", "n_na")
     assert rows(export.post_export_clean(spark, awkward_dir, output_dir=output)) == first
     assert export.read_export(spark, output, "UTF-8").count() == len(first)
+    options = {"header": True, "multiLine": True, "escape": '"', "recursiveFileLookup": True}
+    assert spark.read.csv(output, **options).count() == len(first)
+    assert len(list(Path(output).rglob("part-0.csv"))) == 1
+
+
+def test_the_post_study_stores_what_the_single_reports_return(spark, awkward_dir, tmp_path, output):
+    posts = read_table(spark, awkward_dir, "post_docs")
+    as_sent = posts.withColumnsRenamed({"post_id": "id", "post_text": "text", "author": "user"})
+    # The cut-off message and the notice are made up for the test.
+    messages = [*as_sent.toJSON().collect(), '{"id": ', '{"limit": 1}']
+    (tmp_path / "posts.txt").write_text(RECORD_SEPARATOR.join(messages), encoding="utf-8")
+    cli.main(["post-study", str(tmp_path), awkward_dir, output])
+
+    summaries = {row[0]: row[1:] for row in summarize_views(spark, output, VIEW_MEASURES).collect()}
+    for name, measure in VIEW_MEASURES.items():
+        expected = defined(awkward_dir, name).to_arrow_table()
+        assert_same_rows(read_view(spark, output, name).toArrow(), expected)
+        values = expected[measure].drop_null().to_pylist()
+        assert summaries[name] == pytest.approx((len(expected), sum(values), max(values)))
+    assert 0 not in read_view(spark, output, "opinions").toPandas().sentiment.tolist()
 
 
 def test_loading_the_dashboard_keeps_its_timeline(spark, workbook_csv, output):
@@ -181,7 +212,7 @@ def test_the_command_line_lists_and_runs_reports(spark, tiny_dir, output, capsys
 
 def test_the_command_line_builds_a_dashboard_from_csv(spark, workbook_csv, output):
     cli.main(["dashboard", workbook_csv, output, "--encoding", "ISO-8859-1"])
-    assert rows(dashboard.read_view(spark, output, "what"), "term") == [("españa",)]
+    assert rows(read_view(spark, output, "what"), "term") == [("españa",)]
 
 
 def test_the_command_line_loads_json_documents(spark, tmp_path, output):

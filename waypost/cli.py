@@ -12,14 +12,18 @@ from waypost.catalog import reports
 from waypost.plans.dashboard import build_dashboard
 from waypost.plans.delay_models import run_delay_study
 from waypost.plans.documents import load_post_documents
-from waypost.plans.export import read_export, write_clean_export
+from waypost.plans.export import read_export, read_missing_values, write_clean_export
+from waypost.plans.post_study import WORD_LISTS, build_post_study
 from waypost.plans.timelines import refresh_timeline
 from waypost.session import build_session
 from waypost.sources.languages import default_stop_words
+from waypost.sources.tables import BATCH_BYTES, read_table
 from waypost.sources.versions import publish_table
 from waypost.streaming.capture import capture_feed
 from waypost.streaming.feed import REGIONS
 
+log = logging.getLogger(__name__)
+
 Job = Callable[[SparkSession, argparse.Namespace], None]
 
 
@@ -37,7 +41,11 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a report on a folder of Parquet tables."""
-    result = reports()[args.name](spark, args.data_dir, **args.settings)
+    report = reports()[args.name]
+    for setting in inspect.getfullargspec(report).kwonlyargs:
+        if setting.endswith("_dir") and not args.settings.get(setting):
+            log.warning("without the setting %r, what %s stores is not kept", setting, args.name)
+    result = report(spark, args.data_dir, **args.settings)
     if args.output:
         publish_table(result, args.output)
     else:
@@ -46,12 +54,13 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _delay_study(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train and judge both delay models on flight CSV files."""
-    run_delay_study(spark, args.source).show()
+    run_delay_study(spark, args.source, clock_mode=args.clock_mode).show()
 
 
 def _clean_export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Strip export CSV files of personal columns and of posts without coordinates."""
     print(write_clean_export(read_export(spark, args.source, args.encoding), args.output))
+    read_missing_values(spark, args.output).show()
 
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -72,10 +81,23 @@ def _load_documents(spark: SparkSession, args: argparse.Namespace) -> None:
     publish_table(load_post_documents(spark, args.source), args.output)
 
 
+def _post_study(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store language, reach, time, word and sentiment tables of a folder of JSON posts."""
+    lists = (read_table(spark, args.word_lists, name) for name in WORD_LISTS)
+    build_post_study(spark, args.source, *lists, args.output).show(truncate=False)
+
+
 def _capture(spark: SparkSession, args: argparse.Namespace) -> None:
     """Archive a region's posts from a folder that feed files arrive in."""
-    region = REGIONS[args.region]
-    capture_feed(spark, args.source, region, args.output, file_format=args.format, every=args.every)
+    capture_feed(
+        spark,
+        args.source,
+        REGIONS[args.region],
+        args.output,
+        file_format=args.format,
+        bytes_per_batch=args.bytes_per_batch,
+        every=args.every,
+    )
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -96,7 +118,9 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--settings", type=json.loads, default={}, help="keyword arguments as JSON")
     report.add_argument("--output", help="publish the result here instead of showing its start")
 
-    add("delay-study", _delay_study, "source")
+    delay_study = add("delay-study", _delay_study, "source")
+    delay_study.add_argument("--clock-mode", choices=["clock", "overlap"], default="clock")
+    add("post-study", _post_study, "source", "word_lists", "output")
     add("load-documents", _load_documents, "source", "output")
 
     clean = add("clean-export", _clean_export, "source", "output")
@@ -112,4 +136,5 @@ def _parser() -> argparse.ArgumentParser:
     capture.add_argument("--region", choices=REGIONS, default="peninsula")
     capture.add_argument("--format", choices=["parquet", "text"], default="parquet")
     capture.add_argument("--every", help="keep running at this interval, such as '30 seconds'")
+    capture.add_argument("--bytes-per-batch", type=int, default=BATCH_BYTES)
     return parser

@@ -1,20 +1,17 @@
 """The dashboard's data work in one job: from the raw export to its three stored views."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waypost.functions.temporal import DateLike
 from waypost.operators.profiling import column_range
-from waypost.operators.selection import append_rows
-from waypost.parallelism import run_side_by_side
 from waypost.plans.export import clean_posts
 from waypost.plans.hashtags import hashtag_ranking
 from waypost.plans.maps import heatmap, select_posts
+from waypost.plans.stored_views import summarize_views, write_views
 from waypost.plans.timelines import FIRST_DAY, LAST_DAY, timeline
 from waypost.sources.languages import ALL_LANGUAGES, LANGUAGE_CODES, language_table
-from waypost.sources.scratch import scratch_path
+from waypost.sources.scratch import Workspace, scratch_path
 from waypost.sources.tables import read_table
 from waypost.sources.versions import VersionedFolder
 
@@ -44,28 +41,11 @@ def build_dashboard(
             "when": lambda: timeline(posts, timeline_start, timeline_end),
             "what": lambda: hashtag_ranking(posts, stop_words),
         }
+        write_views(spark, views, folder)
 
-        def write_view(name: str) -> None:
-            views[name]().write.parquet(f"{folder}/{name}")
-
-        run_side_by_side(spark, {name: partial(write_view, name) for name in views})
-
-    VersionedFolder(spark, output_dir).publish(write_tables)
-    summaries = [
-        read_view(spark, output_dir, name).agg(
-            F.lit(name).alias("view_name"),
-            F.count("*").alias("n_rows"),
-            F.sum(measure).cast("double").alias("total"),
-            F.max(measure).cast("double").alias("peak"),
-        )
-        for name, measure in VIEW_MEASURES.items()
-    ]
-    return append_rows(*summaries)
-
-
-def read_view(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
-    """Read ``where``, ``when``, ``what`` or ``posts`` as `build_dashboard` last stored it."""
-    return spark.read.parquet(f"{VersionedFolder(spark, output_dir).current().path}/{name}")
+    with Workspace():
+        VersionedFolder(spark, output_dir).publish(write_tables)
+    return summarize_views(spark, output_dir, VIEW_MEASURES)
 
 
 def dashboard_build(

@@ -1,5 +1,7 @@
 """Loading stored post documents, and a first look at their times, languages and authors."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from waypost.sources.schemas import post_schema
 from waypost.sources.tables import read_table
 
 FOLLOWERS = "author.followers_count"
+BINS = 30
 
 
 def load_post_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -36,11 +39,57 @@ def load_post_documents(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_posts(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame:
+    """Load some JSON fields of the same posts, ``text`` among them, shaped like stored posts."""
+    posts = filter_present(read_json_documents(spark, path, post_schema(*fields)), "id")
+    names = {"id": "post_id", "text": "post_text", "user": "author"}
+    return rename_columns(posts.withColumn("text", normalize_quotes("text")), names)
+
+
 def presence_measures() -> list[Column]:
     """Aggregates: the posts that carry a point, and those that carry a sensitivity mark."""
     return [F.count("geo").alias("n_geo"), F.count("possibly_sensitive").alias("n_sensitive_set")]
 
 
+def overview(posts: DataFrame) -> DataFrame:
+    """Sum posts up in one row: their number, kinds, time span and authors' reach."""
+    posted_at = from_epoch_millis("timestamp_ms")
+    return posts.agg(
+        F.count("*").alias("n_posts"),
+        *presence_measures(),
+        F.count_if(F.col("lang") == "en").alias("n_english"),
+        *range_measures(FOLLOWERS, "followers"),
+        F.min(posted_at).alias("first_at"),
+        F.max(posted_at).alias("last_at"),
+    )
+
+
+def language_ranking(posts: DataFrame) -> DataFrame:
+    """Give each language its count, share and rank."""
+    counts = posts.groupBy("lang").agg(F.count("*").alias("n_posts"))
+    ranked = rank_by_frequency(counts, "lang", "n_posts")
+    return attach_stats(ranked, ranked.agg(F.sum("n_posts").alias("total"))).selectExpr(
+        "lang", "n_posts", "n_posts / total AS share", "int(rank) AS lang_rank"
+    )
+
+
+def friends_bins(posts: DataFrame, bins: int = BINS) -> DataFrame:
+    """Count posts by how many accounts their author follows, in centred bins."""
+    counts = histogram(posts, "author.friends_count", bins, "center")
+    return counts.selectExpr("bin", "centre", "n AS n_posts")
+
+
+def time_bins(posts: DataFrame, bins: int = BINS) -> DataFrame:
+    """Count posts in equal bins over their time span."""
+    counts = time_histogram(posts, from_epoch_millis("timestamp_ms"), bins)
+    return counts.selectExpr("bin", "centre AS centre_ms", "n AS n_posts")
+
+
+def follower_curve(posts: DataFrame) -> DataFrame:
+    """Estimate the density of the authors' follower counts."""
+    return density_1d(posts, FOLLOWERS).drop("n_values")
+
+
 def feed_joined_posts_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post of the feed, including those that a restart has run together into one message."""
     feed = read_table(spark, data_dir, "post_feed", spread=True)
@@ -52,15 +101,7 @@ def feed_joined_posts_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row on all stored posts: their number, kinds, time span and authors' reach."""
-    posted_at = from_epoch_millis("timestamp_ms")
-    return _documents(spark, data_dir).agg(
-        F.count("*").alias("n_posts"),
-        *presence_measures(),
-        F.count_if(F.col("lang") == "en").alias("n_english"),
-        *range_measures(FOLLOWERS, "followers"),
-        F.min(posted_at).alias("first_at"),
-        F.max(posted_at).alias("last_at"),
-    )
+    return overview(_documents(spark, data_dir))
 
 
 def post_preview(
@@ -75,11 +116,7 @@ def post_preview(
 
 def post_language_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The languages of the stored posts, with their count, share and rank."""
-    counts = _documents(spark, data_dir).groupBy("lang").agg(F.count("*").alias("n_posts"))
-    ranked = rank_by_frequency(counts, "lang", "n_posts")
-    return attach_stats(ranked, ranked.agg(F.sum("n_posts").alias("total"))).selectExpr(
-        "lang", "n_posts", "n_posts / total AS share", "int(rank) AS lang_rank"
-    )
+    return language_ranking(_documents(spark, data_dir))
 
 
 def geotagged_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,21 +143,19 @@ def sensitivity_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def friends_histogram(spark: SparkSession, data_dir: str, *, bins: int = 30) -> DataFrame:
+def friends_histogram(spark: SparkSession, data_dir: str, *, bins: int = BINS) -> DataFrame:
     """Posts by how many accounts their author follows, in centred bins."""
-    counts = histogram(_documents(spark, data_dir), "author.friends_count", bins, "center")
-    return counts.selectExpr("bin", "centre", "n AS n_posts")
+    return friends_bins(_documents(spark, data_dir), bins)
 
 
-def post_time_histogram(spark: SparkSession, data_dir: str, *, bins: int = 30) -> DataFrame:
+def post_time_histogram(spark: SparkSession, data_dir: str, *, bins: int = BINS) -> DataFrame:
     """Posts over the captured time span in equal bins, as drawn by the bar and polar charts."""
-    counts = time_histogram(_documents(spark, data_dir), from_epoch_millis("timestamp_ms"), bins)
-    return counts.selectExpr("bin", "centre AS centre_ms", "n AS n_posts")
+    return time_bins(_documents(spark, data_dir), bins)
 
 
 def follower_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The density curve of the authors' follower counts."""
-    return density_1d(_documents(spark, data_dir), FOLLOWERS).drop("n_values")
+    return follower_curve(_documents(spark, data_dir))
 
 
 def follower_density_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,32 @@ from waypost.sources.tables import read_table
 from waypost.sources.versions import publish_table
 
 LEXICON_LANGUAGE = "en"
+SCORE_COLUMNS = ("post_id", "n_terms", "positivity", "negativity", "sentiment")
+
+
+def score_posts(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Keep the English posts, and add their sentiment measures."""
+    english = filter_equals(posts, lang=LEXICON_LANGUAGE)
+    return sentiment.sentiment_scores(english, "post_text", lexicon)
+
+
+def opinions(scores: DataFrame) -> DataFrame:
+    """Keep the scored posts that aren't neutral."""
+    return scores.where("sentiment != 0")
+
+
+def score_curves(scores: DataFrame) -> DataFrame:
+    """Estimate the density of each sentiment measure."""
+    stacked = scores.unpivot([], sentiment.MEASURES, "measure", "score")
+    return density_1d(stacked, "score", by=["measure"]).drop("n_values")
+
+
+def word_ranking(posts: DataFrame, lexicon: DataFrame, category: str = "joy") -> DataFrame:
+    """Count and rank the words of one lexicon category in the English posts."""
+    english = filter_equals(posts, lang=LEXICON_LANGUAGE)
+    counts = sentiment.lexicon_word_counts(english, "post_text", lexicon, category)
+    ranked = rank_by_frequency(counts, "word", "n_uses")
+    return ranked.selectExpr("word", "n_uses", "int(rank) AS word_rank")
 
 
 def summarize_scores(scores: DataFrame) -> DataFrame:
@@ -40,9 +66,7 @@ def summarize_scores(scores: DataFrame) -> DataFrame:
 
 def sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each English post's positivity, negativity and net sentiment."""
-    return _scored_posts(spark, data_dir).select(
-        "post_id", "n_terms", "positivity", "negativity", "sentiment"
-    )
+    return _scored_posts(spark, data_dir).select(*SCORE_COLUMNS)
 
 
 def sentiment_report(
@@ -50,14 +74,13 @@ def sentiment_report(
 ) -> DataFrame:
     """A summary of the English posts' scores. The posts that aren't neutral are published too."""
     scores = materialize(sentiment_scores(spark, data_dir))
-    publish_table(scores.where("sentiment != 0"), output_dir or scratch_path(spark, "opinions"))
+    publish_table(opinions(scores), output_dir or scratch_path(spark, "opinions"))
     return summarize_scores(scores)
 
 
 def sentiment_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The density curve of each sentiment measure over the English posts."""
-    scores = _scored_posts(spark, data_dir).unpivot([], sentiment.MEASURES, "measure", "score")
-    return density_1d(scores, "score", by=["measure"]).drop("n_values")
+    return score_curves(_scored_posts(spark, data_dir))
 
 
 def sentiment_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,16 +123,10 @@ def hashtag_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def joy_word_counts(spark: SparkSession, data_dir: str, *, category: str = "joy") -> DataFrame:
     """The words of one lexicon category in the English posts, counted and ranked."""
-    lexicon = read_table(spark, data_dir, "lexicon")
-    counts = sentiment.lexicon_word_counts(_posts(spark, data_dir), "post_text", lexicon, category)
-    ranked = rank_by_frequency(counts, "word", "n_uses")
-    return ranked.selectExpr("word", "n_uses", "int(rank) AS word_rank")
-
-
-def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return filter_equals(read_table(spark, data_dir, "post_docs"), lang=LEXICON_LANGUAGE)
+    posts, lexicon = (read_table(spark, data_dir, name) for name in ("post_docs", "lexicon"))
+    return word_ranking(posts, lexicon, category)
 
 
 def _scored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    lexicon = read_table(spark, data_dir, "lexicon")
-    return sentiment.sentiment_scores(_posts(spark, data_dir), "post_text", lexicon)
+    posts, lexicon = (read_table(spark, data_dir, name) for name in ("post_docs", "lexicon"))
+    return score_posts(posts, lexicon)
