@@ -80,7 +80,7 @@ def main_text(page: str) -> str:
     kept = {best}
     for element in elements[1:]:
         if element.parent in kept:
-            if element.tag in PARAGRAPHS or not _is_link_list(element):
+            if not _is_link_list(element):
                 kept.add(element)
         elif element.parent is best.parent and _continues(element, best, points):
             kept.add(element)
@@ -137,7 +137,8 @@ def _link_density(element: Element) -> float:
 
 
 def _is_link_list(element: Element) -> bool:
-    is_list = element.tag in ("div", "ol", "section", "table", "ul")
+    """A paragraph that is one link belongs to its article, unless it stands loose in the page."""
+    is_list = element.tag in ("div", "ol", "section", "table", "ul") or not element.parent.parent
     return is_list and _link_density(element) > _MENU_LINK_DENSITY
 
 
