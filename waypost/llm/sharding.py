@@ -20,7 +20,8 @@ from waypost.operators.groups import attach_stats, with_running_total
 from waypost.sources.scratch import Workspace, materialize
 
 _POINT = ["content", "part"]
-_PARTS_PER_SHARD = 8
+# Copies of a text that fill over the first share of a shard are dealt into parts of the second.
+_WHOLE_GROUP_SHARE, _PART_SHARE = 1 / 16, 1 / 128
 
 
 def shard_documents(
@@ -37,7 +38,7 @@ def shard_documents(
 
     Numeric `dimensions` lie on a logarithmic scale and others at a hash of their value, with null,
     NaN and infinity at 0. Ties go by a hash of the text, so that one source or language can span
-    many shards. Equal texts get neighbouring slots of one shard, unless they fill over an eighth
+    many shards. Equal texts get neighbouring slots of one shard, unless they fill over a sixteenth
     of it: such a group may be cut, to keep the balance.
 
     A null text is empty, and a text larger than a shard stays whole. Rows without an id are
@@ -60,7 +61,7 @@ def shard_documents(
         total, *extents = described.agg(F.sum("size"), *map(_extent, axes)).first()
         total = total or 1
         n_shards = n_shards or math.ceil(total / target_bytes)
-        members = _with_parts(described, total / n_shards / _PARTS_PER_SHARD)
+        members = _with_parts(described, total / n_shards)
         points = (
             members.groupBy(*_POINT)
             .agg(F.sum("size").alias("weight"), *[F.min(axis).alias(axis) for axis in axes])
@@ -101,11 +102,12 @@ def _extent(axis: str) -> Column:
     return F.max(axis) - F.min(axis)
 
 
-def _with_parts(described: DataFrame, part_bytes: float) -> DataFrame:
-    """Deal the copies of a text into parts of about `part_bytes`. Nearly all texts need one."""
-    n_parts = F.ceil(F.sum("size") / part_bytes).alias("n_parts")
-    heavy = materialize(described.groupBy("content").agg(n_parts).where("n_parts > 1"))
-    part = F.zeroifnull(F.pmod(F.xxhash64("doc_id"), F.col("n_parts") * _PARTS_PER_SHARD))
+def _with_parts(described: DataFrame, shard_bytes: float) -> DataFrame:
+    """Deal the copies of each heavy text into parts. All other texts are one part."""
+    share = F.sum("size") / shard_bytes
+    n_parts = F.when(share > _WHOLE_GROUP_SHARE, F.ceil(share / _PART_SHARE)).alias("n_parts")
+    heavy = materialize(described.groupBy("content").agg(n_parts).dropna())
+    part = F.zeroifnull(F.pmod(F.xxhash64("doc_id"), "n_parts"))
     return described.join(heavy, "content", "left").withColumn("part", part).drop("n_parts")
 
 
