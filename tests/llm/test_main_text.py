@@ -24,6 +24,7 @@ LAYOUTS = {
     "named": f'<div id="mainNav">{LINKS}</div><div class="post tag-cookies">{STORY}</div>'
     f'<div id=comments><article class="content"><p>{CHATTER}<p>{CHATTER}</article></div>',
     "unnamed": f"<div><ul>{LINKS}</ul></div><div>{STORY}</div><div>Made in 2020</div>",
+    "wrapped": f"<main><div>{STORY}</div><div><div><p>First to say so, again!</div></div></main>",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{FIRST}<br><br>{SECOND}<tr><td>Imprint</table>",
     "interrupted": f'<article><p>{FIRST}<div class="ad-slot">{CHATTER}</div><ul>{LINKS}</ul>'
     f'<form><p>{CHATTER}</form><p>{SECOND}<span style="display: none">unseen</span></article>',
@@ -45,6 +46,11 @@ def test_a_form_around_the_whole_page_is_no_furniture():
     assert main_text(page) == f"Flood {FIRST} {SECOND}"
 
 
+def test_an_articles_header_keeps_its_title_but_not_its_byline():
+    header = '<header><h1 id="social-cost">Flood</h1><p>By Sam, 3 May</p></header>'
+    assert main_text(f"<article>{header}{STORY}</article>") == f"Flood {FIRST} {SECOND}"
+
+
 def test_short_blocks_references_and_white_space():
     page = (
         "<article><h2>A&nbsp;&amp;\n B</h2><p>un<b>brok</b>en &lt;p&gt; &#x1F600; &amp;amp; 1 < 2"

@@ -69,14 +69,15 @@ def main_text(page: str) -> str:
 
     paragraphs = []
     for block in blocks:
-        words = "".join(text for inner, text in block.pieces if inner not in furniture).split()
-        if words:
-            paragraphs.append((block.element, " ".join(words)))
+        shown = "".join(text for inner, text in block.pieces if inner not in furniture)
+        text = " ".join(shown.split())
+        if text and not _is_byline(block.element, text):
+            paragraphs.append((block.element, text))
     if not paragraphs:
         return ""
 
     points = _points(paragraphs)
-    best = _best_container(points)
+    best = _best_container(points, {_container(element) for element, _ in paragraphs})
     kept = {best}
     for element in elements[1:]:
         if element.parent in kept:
@@ -112,13 +113,20 @@ def _is_furniture(element: Element, root: Element) -> bool:
         hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
         if hidden or _INVISIBLE.search(attributes.get("style", "")):
             return True
-        words |= _name_words(attributes)
+        # A heading's id tends to repeat its words.
+        if element.tag not in HEADINGS:
+            words |= _name_words(attributes)
     if "header" in words and not element.in_article:
         return True
     wraps_page = element.holds_title and 2 * element.n_chars > root.n_chars
     return not wraps_page and ("form" in words or any(map(_FURNITURE_WORDS.fullmatch, words)))
 
 
+def _is_byline(element: Element, text: str) -> bool:
+    """Of an article's own header, only the title and a full paragraph belong to its text."""
+    return element.in_header and element.tag not in HEADINGS and len(text) < _SIBLING_CHARS
+
+
 def _discount(elements: list[Element], furniture: set[Element]) -> None:
     """Take the text of the furniture out of the measures of the elements around it."""
     lost = defaultdict(lambda: (0, 0))
@@ -142,13 +150,17 @@ def _is_link_list(element: Element) -> bool:
     return is_list and _link_density(element) > _MENU_LINK_DENSITY
 
 
+def _container(element: Element) -> Element:
+    return element.parent if element.tag in PARAGRAPHS else element
+
+
 def _points(paragraphs: list[tuple[Element, str]]) -> dict[Element, float]:
     """Return what each container gets from the paragraphs below it."""
     points = defaultdict(float)
     for element, text in paragraphs:
         earned = 1 + sum(map(text.count, ",，、،")) + min(len(text) // 100, 3)
         earned *= min(1, len(text) / _FULL_PARAGRAPH_CHARS)
-        ancestor = element.parent if element.tag in PARAGRAPHS else element
+        ancestor = _container(element)
         for share in _SHARES:
             points[ancestor] += earned * share
             if (ancestor := ancestor.parent) is None:
@@ -156,13 +168,17 @@ def _points(paragraphs: list[tuple[Element, str]]) -> dict[Element, float]:
     return points
 
 
-def _best_container(points: dict[Element, float]) -> Element:
-    """Take the highest score, and widen the choice where it is only one part of an article."""
+def _best_container(points: dict[Element, float], with_text: set[Element]) -> Element:
+    """Take the highest score, and widen the choice where it is only one part of an article.
+
+    A name such as "content" earns a bonus, but a small one for a wrapper without own paragraphs.
+    """
 
     def score(element: Element) -> float:
         words = _name_words(_attributes(element))
         declared = element.tag in ("article", "main") or not _ARTICLE_WORDS.isdisjoint(words)
-        bonus = min(_ARTICLE_BONUS, 2 * points[element]) * declared
+        factor = 2 if element in with_text or element.tag == "article" else 0.5
+        bonus = min(_ARTICLE_BONUS, factor * points[element]) * declared
         return (points[element] + bonus) * (1 - _link_density(element))
 
     best = outer = max(points, key=score)

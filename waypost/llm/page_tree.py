@@ -46,6 +46,7 @@ class Element:
     parent: "Element | None"
     in_link: bool = False
     in_article: bool = False
+    in_header: bool = False
     n_chars: int = 0
     n_link_chars: int = 0
     holds_title: bool = False
@@ -117,7 +118,8 @@ class _TreeBuilder:
         parent = self._open[-1]
         in_link = parent.in_link or tag == "a" and "href" in attributes.lower()
         in_article = parent.in_article or tag in ("article", "main")
-        element = Element(tag, attributes, parent, in_link, in_article)
+        in_header = parent.in_header or tag == "header"
+        element = Element(tag, attributes, parent, in_link, in_article, in_header)
         self.elements.append(element)
         self._open.append(element)
         self._n_open[tag] += 1
