@@ -81,11 +81,12 @@ def shard_documents(
 def write_shards(docs: DataFrame, assignment: DataFrame, path: str) -> None:
     """Write the documents, in the order of their slots, to a Parquet folder per shard.
 
-    `path` must be new. Columns called ``shard`` or ``slot`` are replaced by the assignment's.
+    Several tasks share a large shard, and the names of their files sort in that order too. `path`
+    must be new. Columns called ``shard`` or ``slot`` are replaced by the assignment's.
     """
     places = assignment.select("doc_id", "shard", "slot")
     placed = one_per_id(docs).drop("shard", "slot").join(places, "doc_id")
-    in_order = placed.repartition("shard").sortWithinPartitions("shard", "slot")
+    in_order = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     in_order.write.partitionBy("shard").parquet(path)
 
 
