@@ -10,7 +10,7 @@ from waypost.sources.scratch import Workspace, materialize
 
 
 def connected_components(links: DataFrame, links_per_task: int = 500_000) -> DataFrame:
-    """Give every ``node`` that a link (``a``, ``b``) touches the smallest node of its ``component``.
+    """Give every ``node`` of the links (``a``, ``b``) the smallest node of its ``component``.
 
     In each round, every node merges into the neighbour that draws the lowest lot, which shrinks
     even a long chain by a constant factor. One task finishes the last `links_per_task` links.

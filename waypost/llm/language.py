@@ -168,7 +168,9 @@ def _count_grams(batches: Batches, bits: int) -> Batches:
                 total += np.bincount(buckets.ravel("K"), minlength=len(total))
     for lang, total in counts.items():
         seen = np.flatnonzero(total)
-        yield pa.record_batch({"lang": pa.repeat(lang, len(seen)), "bucket": seen, "n": total[seen]})
+        yield pa.record_batch(
+            {"lang": pa.repeat(lang, len(seen)), "bucket": seen, "n": total[seen]}
+        )
 
 
 def _infer(batches: Batches, shared: Broadcast, bits: int, penalty: float) -> Batches:
@@ -220,10 +222,9 @@ def select_mixtures(
     chosen, merit = np.zeros_like(unrestricted), np.full(len(starts), -np.inf)
     growing = np.arange(len(starts))
     for size in range(1, len(logs) + 1):
-        own = ranges(starts[growing], n_stretches[growing])
-        shares, fit = _maximise(
-            likelihoods.take(own, axis=1), weights[own], n_stretches[growing], rank[:, growing] < size
-        )
+        lengths, allowed = n_stretches[growing], rank[:, growing] < size
+        own = ranges(starts[growing], lengths)
+        shares, fit = _maximise(likelihoods.take(own, axis=1), weights[own], lengths, allowed)
         penalised = fit - size * cost[growing]
         better = penalised > merit[growing]
         growing = growing[better]

@@ -104,7 +104,8 @@ def lower_bound(lengths: np.ndarray, capacity: int) -> int:
     volume, number = (np.append(0, np.cumsum(values)) for values in (sizes * counts, counts))
     # Pieces below a limit count nothing, and those that leave less than the limit a whole bin.
     limits = np.append(sizes[2 * sizes <= capacity], (capacity + 1) // 2)
-    small, large = np.searchsorted(sizes, limits), np.searchsorted(sizes, capacity - limits, "right")
+    small = np.searchsorted(sizes, limits)
+    large = np.searchsorted(sizes, capacity - limits, "right")
     cut_off = volume[large] - volume[small] + (number[-1] - number[large]) * capacity
     # Lengths are rounded down to whole (k + 1)-ths of a bin, each of which then counts a k-th.
     k = _ROUNDING_STEPS

@@ -40,7 +40,7 @@ def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document repeats an earlier string of 100 bytes, and a digest of the rest."""
+    """How much of each document repeats an earlier string of 100 bytes, and the rest's digest."""
     n_removed = F.aggregate(
         "spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start
     )

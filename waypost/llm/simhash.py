@@ -69,10 +69,11 @@ def fingerprints(texts: DataFrame, shingle_words: int = 3) -> DataFrame:
     """
     n_words = F.size("words")
     n_shingles = F.greatest(n_words - shingle_words + 1, F.least(n_words, F.lit(1)))
+    runs = word_runs("words", shingle_words, n_shingles)
     shingle = F.concat_ws(" ", *run_words(F.col("run"), shingle_words))
     hashes = (
         texts.select("doc_id", find_words(lower_ascii("text"), _WORD).alias("words"))
-        .select("doc_id", F.explode_outer(word_runs("words", shingle_words, n_shingles)).alias("run"))
+        .select("doc_id", F.explode_outer(runs).alias("run"))
         .select("doc_id", F.when(F.isnull("run"), 0).otherwise(F.xxhash64(shingle)).alias("hash"))
     )
     # Each sum counts two bits, one in either half, and no text is long enough to fill a half.
