@@ -41,9 +41,9 @@ def messages(spark):
     return with_clashes(literal_table(spark, table, schema))
 
 
-@pytest.fixture(scope="module")
-def threaded(messages):
-    return thread_messages(messages)
+@pytest.fixture(scope="module", params=[256, 2])
+def threaded(messages, request):
+    return thread_messages(messages, row_messages=request.param)
 
 
 def test_each_level_links_to_the_message_that_it_quotes(messages):

@@ -14,9 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waypost.functions.columns import evaluated_once
-from waypost.llm.reply_order import depth_first_positions
+from waypost.llm.reply_order import reply_places
 from waypost.llm.words import or_empty
-from waypost.operators.groups import with_running_total
 from waypost.sources.scratch import Workspace, materialize
 
 _MESSAGE = ["conv_id", "message"]
@@ -41,21 +40,23 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     )
 
 
-def thread_messages(messages: DataFrame) -> DataFrame:
+def thread_messages(messages: DataFrame, row_messages: int = 256) -> DataFrame:
     """Return the messages without quotations, and their places in their conversation's reply tree.
 
     A message replies to the source of its outermost linked quotation, or else to the message before
     it. ``position`` (from 0) follows the tree depth first, so that each exchange is read to its end
     before the next reply to an earlier message. The other columns are ``conv_id``, ``depth``,
     ``turn``, ``reply_to_turn``, ``is_linked`` (by a quotation), ``role`` and ``text``.
+
+    A conversation of more than `row_messages` messages is ordered by many tasks together.
     """
     parsed = _parsed(messages)
     with Workspace() as work:
-        trees = materialize(_reply_trees(parsed))
-        places = work.keep(trees.join(depth_first_positions(trees), ["conv_id", "number"]))
+        places = work.keep(reply_places(materialize(_with_sources(parsed)), row_messages))
     own_lines = F.filter("lines", lambda line: line.level == 0)["text"]
     own_text = F.btrim(F.array_join(own_lines, "\n"), F.lit("\n")).alias("text")
-    place = ["position", "depth", "message.turn", "reply_to_turn", "is_linked"]
+    reply_to = F.col("reply_to.turn").alias("reply_to_turn")
+    place = ["position", "depth", "message.turn", reply_to, "is_linked"]
     return (
         parsed.select(*_MESSAGE, "role", own_text)
         .dropDuplicates(_MESSAGE)
@@ -158,27 +159,7 @@ def _links(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _reply_trees(parsed: DataFrame) -> DataFrame:
-    """Number each conversation's messages as they were written, and give each its ``parent``."""
-    keys = materialize(parsed.select(*_MESSAGE).distinct())
-    numbered = materialize(
-        with_running_total(keys, ["message"], F.lit(1), by=["conv_id"]).select(
-            *_MESSAGE, (F.col("running_total") - 1).alias("number")
-        )
-    )
-    outermost = _links(parsed).groupBy(*_MESSAGE).agg(F.min_by("source", "level").alias("source"))
-    quoting = outermost.join(numbered.toDF("conv_id", "source", "quoted"), ["conv_id", "source"])
-    following = numbered.select(
-        "conv_id", F.col("message").alias("previous"), (F.col("number") + 1).alias("number")
-    )
-    return (
-        numbered.join(quoting, _MESSAGE, "left")
-        .join(following, ["conv_id", "number"], "left")
-        .select(
-            *_MESSAGE,
-            "number",
-            F.coalesce("quoted", F.nullif(F.col("number") - 1, F.lit(-1))).alias("parent"),
-            F.coalesce("source", "previous")["turn"].alias("reply_to_turn"),
-            F.col("source").isNotNull().alias("is_linked"),
-        )
-    )
+def _with_sources(parsed: DataFrame) -> DataFrame:
+    """Return each message's key, and the ``source`` of its outermost linked quotation, if any."""
+    every_message = parsed.select(*_MESSAGE).unionByName(_links(parsed), allowMissingColumns=True)
+    return every_message.groupBy(*_MESSAGE).agg(F.min_by("source", "level").alias("source"))

@@ -1,8 +1,10 @@
 """Depth-first order of reply trees of any size and depth, with built-in functions only.
 
-A walk around a tree passes each message once on arriving and once after each of its replies. Each
-such *stop* knows the stop before it, so counting the arrivals up to a stop is ranking a linked
-list, which pointer doubling does in logarithmically many joins. No tree has to fit a task.
+A short conversation is gathered into one row, where sorting the paths from its root orders it.
+
+A long one need not fit a task. A walk around its tree passes each message once on arriving and once
+after each of its replies. Each such *stop* knows the stop before it, so counting the arrivals up to
+a stop is ranking a linked list, which pointer doubling does in logarithmically many joins.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +14,21 @@ from waypost.operators.groups import with_running_total
 from waypost.sources.scratch import materialize
 
 
+def reply_places(linked: DataFrame, row_messages: int) -> DataFrame:
+    """Give each message its ``position``, ``depth``, ``reply_to`` and whether it ``is_linked``.
+
+    `linked` is a stored table of ``conv_id``, the sortable key ``message``, and the earlier key
+    ``source`` that it replies to, or null if that is the message before it. Conversations of up to
+    `row_messages` messages are short; the result doesn't depend on that.
+    """
+    long = materialize(linked.groupBy("conv_id").count().where(F.col("count") > row_messages))
+    if long.isEmpty():
+        return _places_in_short(linked)
+    return _places_in_short(linked.join(long, "conv_id", "left_anti")).unionByName(
+        _places_in_long(linked.join(long, "conv_id", "left_semi"))
+    )
+
+
 def depth_first_positions(trees: DataFrame) -> DataFrame:
     """Return ``conv_id``, ``number``, ``position`` (from 0) and ``depth`` of every message.
 
@@ -30,6 +47,56 @@ def depth_first_positions(trees: DataFrame) -> DataFrame:
     )
 
 
+def _places_in_short(linked: DataFrame) -> DataFrame:
+    def extended(paths: Column, reply: Column) -> Column:
+        parent = F.coalesce(F.array_position("keys", reply.source).cast("int"), F.lit(-1))
+        above = F.coalesce(F.try_element_at(paths, parent), F.array())
+        return F.array_append(paths, F.array_append(above, F.size(paths)))
+
+    def on_path(step: int) -> Column:
+        return F.get("thread", F.try_element_at("path", F.lit(step)))
+
+    thread = F.sort_array(F.collect_list(F.struct("message", "source")))
+    paths = F.aggregate("thread", F.array().cast("array<array<int>>"), extended)
+    return (
+        linked.groupBy("conv_id")
+        .agg(thread.alias("thread"), thread["message"].alias("keys"))
+        .select("conv_id", "thread", F.sort_array(paths).alias("paths"))
+        .select("conv_id", "thread", F.posexplode_outer("paths").alias("position", "path"))
+        .select(
+            "conv_id",
+            on_path(-1)["message"].alias("message"),
+            F.col("position").cast("long"),
+            (F.size("path") - 1).cast("long").alias("depth"),
+            on_path(-2)["message"].alias("reply_to"),
+            on_path(-1)["source"].isNotNull().alias("is_linked"),
+        )
+    )
+
+
+def _places_in_long(linked: DataFrame) -> DataFrame:
+    numbered = materialize(
+        with_running_total(linked, ["message"], F.lit(1), by=["conv_id"]).select(
+            *linked.columns, (F.col("running_total") - 1).alias("number")
+        )
+    )
+    sources = numbered.selectExpr("conv_id", "message AS source", "number AS quoted")
+    predecessors = numbered.selectExpr("conv_id", "message AS previous", "number + 1 AS number")
+    trees = materialize(
+        numbered.join(sources, ["conv_id", "source"], "left")
+        .join(predecessors, ["conv_id", "number"], "left")
+        .selectExpr(
+            "conv_id",
+            "message",
+            "number",
+            "coalesce(quoted, nullif(number - 1, -1)) AS parent",
+            "coalesce(source, previous) AS reply_to",
+            "source IS NOT NULL AS is_linked",
+        )
+    )
+    return trees.join(depth_first_positions(trees), ["conv_id", "number"]).drop("number", "parent")
+
+
 def _stops(trees: DataFrame) -> DataFrame:
     """Give each message two stops: the arrival at it, and the return to its parent."""
 
