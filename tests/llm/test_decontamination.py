@@ -9,7 +9,7 @@ from tests.llm.corpora import ODD_ROWS, documents, prose, stored, with_clashes
 from tests.support import rows
 from waypost.llm.decontamination import decontaminate, find_contamination
 from waypost.llm.reports import benchmark_leaks
-from waypost.llm.window_hashes import FINGERPRINT_BITS, WindowHasher
+from waypost.llm.window_hashes import FINGERPRINT_BITS, STRIDES, WindowHasher
 from waypost.sources.tables import literal_table
 
 
@@ -22,12 +22,12 @@ def shingles(text):
     return set(zip(*[words[shift:] for shift in range(5)]))
 
 
-@pytest.mark.parametrize(("tile", "sizes"), [(4, [1, 3, 15]), (3, [1, 5, 80])])
+@pytest.mark.parametrize(("tile", "sizes"), [(4, [1, 3, 10, 12]), (3, [2, 5, 80])])
 def test_window_fingerprints_are_the_majority_of_their_hashes(spark, tile, sizes):
     rng = random.Random(tile)
     hashes = [rng.getrandbits(64) - 2**63 for _ in range(150)] + [-1] * 250
     table = literal_table(spark, [(hashes,)], "hashes array<long>")
-    found = WindowHasher(tile, tile * max(sizes)).fingerprints(table, F.lit(sizes))
+    found = WindowHasher(tile, max(sizes)).fingerprints(table, F.lit(sizes))
 
     def majority(window):
         bits = range(FINGERPRINT_BITS)
@@ -36,7 +36,7 @@ def test_window_fingerprints_are_the_majority_of_their_hashes(spark, tile, sizes
     assert rows(found, "size", "at", "fingerprint") == [
         (size, at, majority(hashes[at : at + size * tile]))
         for size in sizes
-        for at in range(0, len(hashes) - size * tile + 1, tile)
+        for at in range(0, len(hashes) - size * tile + 1, STRIDES[size] * tile)
     ]
 
 
@@ -52,7 +52,7 @@ def test_the_report_equals_comparing_every_document_with_every_item(spark, sampl
     assert rows(benchmark_leaks(spark, sample_dir), "doc_id", "item_id") == sorted(expected) != []
 
 
-def test_copies_of_any_length_are_found_at_any_place(spark):
+def test_copies_of_any_length_are_found_at_any_place_by_a_sliced_index(spark):
     items = [(length, prose(length, length)) for length in (8, 9, 10, 11, 23, 38, 70, 256)]
     leads = (0, 1, 2, 3, 505, 511, 1023)
     texts = {
@@ -62,7 +62,7 @@ def test_copies_of_any_length_are_found_at_any_place(spark):
     }
     docs = documents(spark, list(enumerate(texts.values())))
     expected = [(n, length, 1, lead, lead + length, 0) for n, (length, lead) in enumerate(texts)]
-    assert rows(find_contamination(docs, benchmark_of(spark, items))) == expected
+    assert rows(find_contamination(docs, benchmark_of(spark, items), index_rows=4000)) == expected
 
 
 def test_edited_copies_are_found_and_lookalikes_are_not(spark):

@@ -1,32 +1,35 @@
 """Finding benchmark items in training documents, with built-in functions only.
 
 Every document is covered with windows of the items' sizes, and each window gets a SimHash
-fingerprint of its words. A multi-index finds all item fingerprints within a Hamming radius: of
-four blocks of bits, one must differ in at most a quarter of the radius, and the index lists every
-such variant of every block. The places that this proposes are verified on the words themselves.
-
-To spare fingerprinting every length at every word, windows start every few words and an item's
-size is rounded down to a ladder of sizes. The item is indexed at each alignment of its window, so a
-verbatim copy always yields a document window at distance 0.
+fingerprint of its pairs of neighbouring words. (Single words would let "the" and "of" make
+unrelated windows alike.) A multi-index finds all item fingerprints within a Hamming radius: of four
+blocks of bits, one must differ in at most a quarter of the radius, and the index lists every such
+variant of every block. The places that this proposes are verified on the words themselves.
+
+To spare fingerprinting every length at every word, windows start a stride apart, and an item's size
+less that stride is rounded down to a ladder of sizes. The item is indexed at each alignment of its
+window, so a verbatim copy always yields a document window at distance 0.
 """
 
+from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waypost.functions.columns import evaluated_once
 from waypost.llm.tables import broadcast_if_small, one_per_id, without_ids
-from waypost.llm.window_hashes import FINGERPRINT_BITS, WindowHasher
+from waypost.llm.window_hashes import FINGERPRINT_BITS, STRIDES, WindowHasher, stride
 from waypost.llm.words import find_words, run_words, word_runs
 from waypost.sources.scratch import Workspace, materialize
 
 _WORD = r"[\p{L}\p{N}]+"
 _BLOCKS = 4
 _BLOCK_BITS = FINGERPRINT_BITS // _BLOCKS
+# The index also turns up most fingerprints just beyond the radius, and those are verified too.
+_NEAR_MISS_BITS = 3
 _WIDEST_TILE = 4
 _PASSAGE_WORDS = 256
-_CHUNK_TILES = 128
 _PASSAGE = ["item_id", "passage"]
 
 
@@ -37,13 +40,17 @@ def find_contamination(
     shingle_words: int = 5,
     radius: int = 7,
     min_item_words: int = 8,
+    index_rows: int = 2_000_000,
 ) -> DataFrame:
     """Return a row for each document (``doc_id``, ``text``) and item (``item_id``, ``text``) in it.
 
     ``similarity`` is the weighted share of the item's shingles that stand at one place of the
     document, at least `threshold`. Shingles that many items share weigh less. ``start`` and ``end``
-    (words from 0, the end excluded) give the best place, and ``distance`` the differing bits
-    there; ties go to fewer bits, then to the first place. Case and punctuation don't matter.
+    (words from 0, the end excluded) enclose them at the best place, and ``distance`` counts the
+    differing bits; ties go to fewer bits, then to the first place. Case and marks are ignored.
+
+    The index has some 700 rows per item, and is broadcast. Beyond `index_rows` it is cut into
+    slices of that size, each of which costs a pass over the documents.
 
     An item of over 256 words is looked for in equal passages, any of which counts. Items below
     `min_item_words`, null ones included, match nothing: they would turn up in clean text by
@@ -52,16 +59,16 @@ def find_contamination(
     ignored, and those that share one count as the one with the greatest text. If either table is
     empty there are no rows.
     """
-    if min_item_words < shingle_words:
-        raise ValueError("min_item_words must be enough for one shingle")
+    if min_item_words < max(shingle_words, 2):
+        raise ValueError("min_item_words must be enough for a shingle and for a pair of words")
     texts = one_per_id(docs.select("doc_id", "text"))
-    tile = min(_WIDEST_TILE, (min_item_words + 1) // 2)
+    tile = min(_WIDEST_TILE, min_item_words // 2)
     with Workspace() as work:
         passages = materialize(_passages(benchmark, tile, min_item_words))
         sizes = sorted(row.tiles for row in passages.select("tiles").distinct().collect())
-        hasher = WindowHasher(tile, tile * max(sizes, default=1))
+        hasher = WindowHasher(tile, max(sizes, default=1))
         index = materialize(_multi_index(passages, hasher, radius))
-        candidates = materialize(_probe(_document_windows(texts, hasher, sizes), index, radius))
+        candidates = _candidates(_document_windows(texts, hasher, sizes), index, radius, index_rows)
         verified = _verify(candidates, texts, passages, shingle_words)
         place = F.struct("similarity", "start", "end", "distance")
         best = F.min_by(place, F.struct(-F.col("similarity"), "distance", "start", "end"))
@@ -83,20 +90,24 @@ def _words() -> Column:
     return find_words(F.lower("text"), _WORD)
 
 
-def _hashed(words: Column) -> Column:
-    return F.transform(words, lambda word: F.xxhash64(word))
+def _with_pair_hashes(texts: DataFrame, words: Column) -> DataFrame:
+    """Add the ``hashes`` of all pairs of neighbouring words."""
+    n_pairs = F.greatest(F.size("hashed") - 1, F.lit(0))
+    sides = [F.slice("hashed", start, n_pairs) for start in (1, 2)]
+    return (
+        texts.withColumn("hashed", evaluated_once(F.transform(words, lambda w: F.xxhash64(w))))
+        .withColumn("hashes", evaluated_once(F.zip_with(*sides, lambda a, b: F.xxhash64(a, b))))
+        .drop("hashed")
+    )
 
 
 def _passages(benchmark: DataFrame, tile: int, min_words: int) -> DataFrame:
-    """Cut items into passages, each with the size of its windows in ``tiles``.
-
-    That is the most tiles that fit at any alignment, rounded down to three significant bits.
-    """
+    """Cut items into passages, each with the largest size in ``tiles`` that fits any alignment."""
     n_words = F.size("words").cast("long")
     n_parts = F.ceil(n_words / _PASSAGE_WORDS)
     start, end = (F.floor((F.col("part") + k) * n_words / n_parts).cast("int") for k in (0, 1))
-    fitting = F.floor((F.col("length") - tile + 1) / tile)
-    step = F.pow(2, F.greatest(F.length(F.bin(fitting)) - 3, F.lit(0)))
+    sizes = F.lit(list(STRIDES))
+    fitting = F.filter(sizes, lambda size: (size + stride(size)) * tile <= F.col("length"))
     return (
         benchmark.select("item_id", _words().alias("words"))
         .where(n_words >= min_words)
@@ -104,7 +115,7 @@ def _passages(benchmark: DataFrame, tile: int, min_words: int) -> DataFrame:
         .select("item_id", F.slice("words", start + 1, end - start).alias("words"))
         .distinct()
         .withColumns({"passage": F.xxhash64("item_id", "words"), "length": F.size("words")})
-        .withColumn("tiles", (fitting - fitting % step).cast("int"))
+        .withColumn("tiles", F.array_max(fitting))
     )
 
 
@@ -124,11 +135,13 @@ def _multi_index(passages: DataFrame, hasher: WindowHasher, radius: int) -> Data
         for n_bits in range(radius // _BLOCKS + 1)
         for bits in combinations(range(_BLOCK_BITS), n_bits)
     ]
-    shifted = passages.withColumn("shift", F.explode(F.lit(list(range(hasher.tile))))).withColumn(
-        "hashes", evaluated_once(_hashed(F.slice("words", F.col("shift") + 1, F.col("length"))))
+    shifts = F.sequence(F.lit(0), stride(F.col("tiles")) * hasher.tile - 1)
+    shifted = _with_pair_hashes(
+        passages.withColumn("shift", F.explode(shifts)),
+        F.slice("words", F.col("shift") + 1, _PASSAGE_WORDS),
     )
     return (
-        hasher.fingerprints(shifted.drop("words"), F.array("tiles"))
+        hasher.fingerprints(shifted, F.array("tiles"))
         .withColumn("key", _block_keys())
         .withColumn("flip", F.explode(F.lit(flips)))
         .select(
@@ -142,46 +155,45 @@ def _multi_index(passages: DataFrame, hasher: WindowHasher, radius: int) -> Data
 
 
 def _document_windows(texts: DataFrame, hasher: WindowHasher, sizes: list[int]) -> DataFrame:
-    """Fingerprint overlapping chunks, so that the cost per word is the same in any document."""
-    step = _CHUNK_TILES * hasher.tile
-    chunk = F.slice("all_hashes", F.col("chunk_at") + 1, step + hasher.longest_window)
-    chunks = (
-        texts.select("doc_id", evaluated_once(_hashed(_words())).alias("all_hashes"))
-        .withColumn("chunk_at", F.explode(F.sequence(F.lit(0), F.size("all_hashes"), F.lit(step))))
-        .select("doc_id", "chunk_at", evaluated_once(chunk).alias("hashes"))
-    )
-    return hasher.fingerprints(chunks, F.lit(sizes).cast("array<int>")).where(F.col("at") < step)
+    features = _with_pair_hashes(texts, _words()).select("doc_id", "hashes")
+    return hasher.fingerprints(features, F.lit(sizes).cast("array<int>"))
+
 
+def _candidates(windows: DataFrame, index: DataFrame, radius: int, index_rows: int) -> DataFrame:
+    """Store the places at which a passage would start, given a close window of a document.
 
-def _probe(windows: DataFrame, index: DataFrame, radius: int) -> DataFrame:
-    """Return the places at which a passage would start, given a window within the radius."""
+    There are several probes per word of the corpus, so they must never be shuffled.
+    """
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
-    return (
+    n_slices = index.count() // index_rows + 1
+    found = (
         windows.withColumn("key", _block_keys())
-        .join(broadcast_if_small(index, index.count()), "key")
-        .where(distance <= radius)
-        .groupBy("doc_id", "passage", "length", F.expr("chunk_at + at - item_at").alias("origin"))
+        .join(F.broadcast(index.where(F.pmod("passage", n_slices) == number)), "key")
+        .where(distance <= radius + _NEAR_MISS_BITS)
+        .groupBy("doc_id", "passage", "length", F.expr("at - item_at").alias("origin"))
         .agg(F.min(distance).alias("distance"))
+        for number in range(n_slices)
     )
+    return reduce(DataFrame.union, map(materialize, found))
 
 
-def _shingles(width: int) -> Column:
+def _with_shingles(texts: DataFrame, width: int) -> DataFrame:
+    """Replace ``words`` by a row per ``shingle``, with its ``position`` among them."""
     runs = word_runs("words", width, F.greatest(F.size("words") - width + 1, F.lit(0)))
-    joined = F.transform(runs, lambda run: F.concat_ws(" ", *run_words(run, width)))
-    return F.explode(F.array_distinct(joined)).alias("shingle")
+    return (
+        texts.select("*", F.posexplode(runs).alias("position", "run"))
+        .withColumn("shingle", F.concat_ws(" ", *run_words(F.col("run"), width)))
+        .drop("words", "run")
+    )
 
 
 def _shingle_weights(passages: DataFrame, width: int) -> DataFrame:
     """Weigh shingles by inverse frequency among the passages, so that each passage's sum to 1."""
-    shingles = passages.select(*_PASSAGE, _shingles(width))
+    shingles = _with_shingles(passages, width).select(*_PASSAGE, "shingle").distinct()
     rarity = F.log1p(passages.count() / F.count("*")).alias("rarity")
-    return (
-        shingles.join(shingles.groupBy("shingle").agg(rarity), "shingle")
-        .groupBy(*_PASSAGE)
-        .agg(F.collect_list(F.struct("shingle", "rarity")).alias("all"), F.sum("rarity").alias("sum"))
-        .select(*_PASSAGE, "sum", F.inline("all"))
-        .select(*_PASSAGE, "shingle", (F.col("rarity") / F.col("sum")).alias("weight"))
-    )
+    weight = F.col("rarity") / F.sum("rarity").over(Window.partitionBy("passage"))
+    rated = shingles.join(shingles.groupBy("shingle").agg(rarity), "shingle")
+    return rated.select(*_PASSAGE, "shingle", weight.alias("weight"))
 
 
 def _verify(candidates: DataFrame, texts: DataFrame, passages: DataFrame, width: int) -> DataFrame:
@@ -191,24 +203,25 @@ def _verify(candidates: DataFrame, texts: DataFrame, passages: DataFrame, width:
         F.collect_list(F.struct("passage", "length", "origin", "distance")).alias("places")
     )
     margin = F.ceil(F.col("length") / 8).cast("int")
-    origin, limit = F.col("origin"), F.col("origin") + F.col("length")
-    first = F.greatest(origin - margin, F.lit(0))
-    return (
+    first = F.greatest(F.col("origin") - margin, F.lit(0))
+    nearby = F.slice("words", first + 1, F.col("origin") + F.col("length") + margin - first)
+    place = ["doc_id", "passage", "origin", "distance"]
+    surroundings = (
         texts.join(broadcast_if_small(per_document, candidates.count()), "doc_id")
         .select("doc_id", "places", _words().alias("words"))
         .select("doc_id", "words", F.inline_outer("places"))
-        .select(
-            "doc_id",
-            "passage",
-            "origin",
-            "distance",
-            F.greatest(origin, F.lit(0)).alias("start"),
-            F.least(limit, F.size("words")).alias("end"),
-            evaluated_once(F.slice("words", first + 1, limit + margin - first)).alias("nearby"),
-        )
-        .withColumnRenamed("nearby", "words")
-        .select("*", _shingles(width))
+        .select(*place, first.alias("first"), nearby.alias("words"))
+    )
+    at = F.col("first") + F.col("position")
+    return (
+        _with_shingles(surroundings, width)
         .join(broadcast_if_small(weights, weights.count()), ["passage", "shingle"])
-        .groupBy("doc_id", *_PASSAGE, "origin", "start", "end", "distance")
-        .agg(F.round(F.sum("weight"), 9).alias("similarity"))
+        .groupBy(*place, "item_id", "shingle", "weight")
+        .agg(F.min(at).alias("start"), F.max(at + width).alias("end"))
+        .groupBy(*place, "item_id")
+        .agg(
+            F.round(F.sum("weight"), 9).alias("similarity"),
+            F.min("start").alias("start"),
+            F.max("end").alias("end"),
+        )
     )

@@ -1,14 +1,13 @@
-"""SimHash fingerprints of sliding windows of words, with built-in functions only.
+"""SimHash fingerprints of sliding windows, with built-in functions only.
 
-A window's fingerprint holds the bits that are set in over half the hashes of its words. Counting
-them anew for every window and size would be far too slow, so each text gets running counts, a tile
-of words at a time, and a window's counts are the difference of two of those. The counters are
-packed side by side into *lanes* of a few long integers. Running counts overflow their lanes, but
-the overflow cancels in the difference as long as the window's own counts fit.
+A window's fingerprint holds the bits that are set in over half of its features' hashes. Counting
+them anew for every window and size would be far too slow. So the bits are counted once per *tile*
+of a few features, and those counts are added up in pairs, pairs of pairs and so on. A window is a
+run of up to five such blocks. The counters are packed side by side into *lanes* of a few long
+integers, so that one addition advances several.
 """
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,72 +15,94 @@ from pyspark.sql import functions as F
 from waypost.functions.columns import evaluated_once
 
 FINGERPRINT_BITS = 60
+_MOST_BLOCKS = 5
+# More in one step would make its generated method too long for the JIT compiler.
+_INTEGERS_PER_STEP = 3
+# Each size of window, with the size of its blocks, which is also the step between two windows.
+STRIDES = {1: 1, 2: 1} | {n << level: 1 << level for level in range(5) for n in (3, 4, 5)}
+
+
+def stride(size: Column) -> Column:
+    """Look a size up in `STRIDES`."""
+    return F.map_from_arrays(F.lit(list(STRIDES)), F.lit(list(STRIDES.values())))[size]
 
 
 @dataclass(frozen=True)
 class WindowHasher:
-    """Fingerprints windows that start at multiples of `tile` words and span whole tiles."""
+    """Fingerprints windows of up to `largest_size` tiles of `tile` features each."""
 
     tile: int
-    longest_window: int
+    largest_size: int
 
     def fingerprints(self, texts: DataFrame, sizes: Column) -> DataFrame:
-        """Replace each row's word ``hashes`` by a row per window of each of `sizes` tiles.
+        """Replace each row's feature ``hashes`` by a row per window of each of `sizes` tiles.
 
-        The new columns are the window's first word ``at``, its ``size`` and its ``fingerprint``.
+        The new columns are the window's first feature ``at``, its ``size`` and its ``fingerprint``.
         """
-        last_start = F.size("counts") - 1 - F.col("size")
-        return (
-            texts.withColumn("counts", evaluated_once(self._running_counts()))
-            .withColumn("size", F.explode(sizes))
-            .where(last_start >= 0)
-            .withColumn("first_tile", F.explode(F.sequence(F.lit(0), last_start)))
-            .withColumns({"fingerprint": self._majority(), "at": F.col("first_tile") * self.tile})
-            .drop("hashes", "counts", "first_tile")
+        passed_on = texts.drop("hashes").columns
+        n_blocks = F.size("blocks")
+        following = {f"block_{n}": F.slice("blocks", n + 1, n_blocks) for n in range(_MOST_BLOCKS)}
+        runs = F.inline(F.arrays_zip(F.sequence(F.lit(0), n_blocks), *following.values()))
+        windows = (
+            self._with_blocks(texts, sizes)
+            .withColumn("n_blocks", n_blocks)
+            .select("*", runs.alias("first_block", *following))
+            .withColumn("size", F.explode("sizes"))
+            .where("first_block * stride + size <= n_blocks * stride")
+            .withColumn("fingerprint", F.lit(0))
         )
+        for first in self._lanes[::_INTEGERS_PER_STEP]:
+            bits = map(self._majority, self._lanes[first : first + _INTEGERS_PER_STEP])
+            so_far = sum(bits, F.col("fingerprint"))
+            windows = windows.withColumn("fingerprint", evaluated_once(so_far))
+        at = F.col("first_block") * F.col("stride") * self.tile
+        return windows.select(*passed_on, at.alias("at"), "size", "fingerprint")
 
     @property
-    def _lane_bits(self) -> int:
-        """The narrowest lanes that hold a window's counts and divide the fingerprint evenly."""
-        widths = range(self.longest_window.bit_length(), FINGERPRINT_BITS + 1)
-        return next(width for width in widths if FINGERPRINT_BITS % width == 0)
+    def _lanes(self) -> range:
+        """The integers of a block. Number j counts the bits j, j + lane width, and so on.
+
+        There are as many as a lane has bits: the fewest that hold a window's counts and divide the
+        fingerprint evenly.
+        """
+        widths = range((self.tile * self.largest_size).bit_length(), FINGERPRINT_BITS + 1)
+        return range(next(width for width in widths if FINGERPRINT_BITS % width == 0))
 
     @property
     def _ones(self) -> int:
-        return sum(1 << bit for bit in range(0, FINGERPRINT_BITS, self._lane_bits))
-
-    def _running_counts(self) -> Column:
-        """Counts before each tile. Integer j counts the bits j, j + lane width, and so on."""
-        shifts = range(self._lane_bits)
-
-        def counts(values: list[Column]) -> Column:
-            return F.array(F.struct(*[value.alias(str(j)) for j, value in zip(shifts, values)]))
-
-        def tile_at(number: Column) -> Column:
-            words = [F.get("hashes", number * self.tile + word) for word in range(self.tile)]
-            return F.struct(*[hashed.alias(str(word)) for word, hashed in enumerate(words)])
-
-        def advanced(before: Column, tile: Column, shift: int) -> Column:
-            words = [F.shiftright(tile[str(word)], shift) for word in range(self.tile)]
-            total = sum((word.bitwiseAND(self._ones) for word in words), before[str(shift)])
-            return total.bitwiseAND((1 << FINGERPRINT_BITS) - 1)
-
-        n_tiles = F.floor(F.size("hashes") / self.tile).cast("int")
-        return F.aggregate(
-            F.transform(F.array_repeat(F.lit(0), n_tiles), lambda _, number: tile_at(number)),
-            counts([F.lit(0).cast("long")] * len(shifts)),
-            lambda so_far, tile: F.concat(
-                so_far, counts([advanced(F.element_at(so_far, -1), tile, j) for j in shifts])
-            ),
-        )
-
-    def _majority(self) -> Column:
-        """Raise every count by so much that its lane's top bit is set if it exceeds half."""
-        top = self._lane_bits - 1
-        half = F.shiftright(F.col("size") * self.tile, 1)
-        raised_by = ((1 << top) - 1 - half) * F.lit(self._ones)
-        before = F.get("counts", "first_tile")
-        after = F.get("counts", F.col("first_tile") + F.col("size"))
-        raised = [after[str(j)] - before[str(j)] + raised_by for j in range(self._lane_bits)]
-        bits = [F.shiftright(lanes, top).bitwiseAND(self._ones) for lanes in raised]
-        return reduce(lambda a, b: a.bitwiseOR(b), map(F.shiftleft, bits, range(len(bits))))
+        return sum(1 << bit for bit in range(0, FINGERPRINT_BITS, len(self._lanes)))
+
+    def _with_blocks(self, texts: DataFrame, sizes: Column) -> DataFrame:
+        """Give each text a row per ``stride``, with its ``blocks`` and their window ``sizes``."""
+        levels, source, width = [], "hashes", self.tile
+        lanes = [f"(shiftright({{part}}, {j}) & {self._ones})" for j in self._lanes]
+        for step in sorted({step for size, step in STRIDES.items() if size <= self.largest_size}):
+            name = f"blocks_{step}"
+            texts = texts.withColumn(name, evaluated_once(_summed(source, width, lanes)))
+            own_sizes = F.array_intersect(sizes, F.lit([n for n in STRIDES if STRIDES[n] == step]))
+            levels.append(F.struct(F.lit(step), F.col(name).alias("blocks"), own_sizes))
+            source, width, lanes = name, 2, [f"{{part}}[{j}]" for j in self._lanes]
+        stacked = F.inline(F.array(*levels)).alias("stride", "blocks", "sizes")
+        return texts.select("*", stacked).where("size(sizes) > 0")
+
+    def _majority(self, j: int) -> Column:
+        """Return the bits that integer j counts, where over half the window's features have them.
+
+        Every count is raised by so much that it then reaches the top bit of its lane.
+        """
+        top = len(self._lanes) - 1
+        raised_by = f"({(1 << top) - 1} - shiftright(size * {self.tile}, 1)) * {self._ones}"
+        counts = [f"if(size > stride * {n}, get(block_{n}, {j}), 0)" for n in range(_MOST_BLOCKS)]
+        raised = F.expr(" + ".join([raised_by, *counts]))
+        return F.shiftleft(F.shiftright(raised, top).bitwiseAND(self._ones), j)
+
+
+def _summed(parts: str, width: int, lanes: list[str]) -> Column:
+    """Add up each `width` elements of an array. `lanes` says in SQL what a ``{part}`` adds."""
+    fetched = ", ".join(f"{parts}[n * {width} + {k}] AS part_{k}" for k in range(width))
+    sums = ", ".join(
+        " + ".join(lane.format(part=f"block.part_{k}") for k in range(width)) for lane in lanes
+    )
+    numbered = f"array_repeat(0, int(size({parts}) div {width}))"
+    blocks = f"transform({numbered}, (_, n) -> struct({fetched}))"
+    return F.expr(f"transform({blocks}, block -> array({sums}))")
