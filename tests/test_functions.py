@@ -125,6 +125,6 @@ def test_a_box_must_have_an_area():
 
 @pytest.mark.parametrize("data_type", ["int", "double"])
 def test_control_characters_around_a_number_make_it_unreadable(spark, data_type):
-    texts = ["\x0112", "12\x00", "12\x7f", " \x1f12", "12\x1c ", "\t12 \n", "12"]
+    texts = ["\x0112", "12\x00", "12\x7f", " \x1f12", "12\x1c ", "\t12 \n", " 12 ", "12"]
     found = evaluate(spark, parsing.parse_as("text", data_type), "text string", texts)
-    assert found == [None] * 5 + [12, 12]
+    assert found == [None] * 6 + [12, 12]

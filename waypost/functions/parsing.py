@@ -1,6 +1,6 @@
 """Strict readers for values that arrive as text. Whatever is unreadable becomes null.
 
-Spaces around a value don't matter. Around numbers, neither do tabs and line breaks.
+Spaces around a value don't matter. Control characters, tabs among them, make it unreadable.
 """
 
 import math
@@ -16,7 +16,6 @@ MISSING_MARKER = "NA"
 
 # Letters that Spark would accept in a double: type suffixes, as in "1d", and hexadecimal.
 _NON_DECIMAL_LETTERS = "dDfFxX"
-_PADDED_NUMBER = r"\A\s*+[-+.0-9eE]++\s*+\z"
 _DATE = r"\A *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} *\z"
 
 
@@ -57,10 +56,10 @@ def parse_as(col: ColumnOrName, data_type: str) -> Column:
 
 
 def _may_be_numeric(text: Column) -> Column:
-    """Rule out text that starts with a letter, and control characters, which a cast would trim.
+    """Rule out letters and control characters at either end, where a cast would trim the latter.
 
     A failed cast costs an exception, which would dominate the time spent on a column of ``NA``.
-    Comparisons settle the usual cases, and only padded text is held against a pattern.
+    These comparisons take a fraction of a pattern's time.
     """
-    unpadded = (text >= "+") & F.ascii(F.substring(text, -1, 1)).isin(*b"0123456789.")
-    return (text < ":") & (unpadded | text.rlike(_PADDED_NUMBER))
+    bare = F.trim(text)
+    return (bare >= "+") & (text < ":") & F.lit("0123456789.").contains(F.substring(bare, -1, 1))

@@ -85,6 +85,8 @@ def derive_features(flights: DataFrame, clock_mode: ClockMode = "clock") -> Data
     typed = cast_columns(known, dict.fromkeys(_INTEGER_COLUMNS, "int")).withColumns(
         {clock: hhmm_to_minutes(clock, clock_mode) for clock in CLOCK_COLUMNS}
     )
+    # Parsing and deriving get a generated method each; together they near the JIT compiler's limit.
+    typed = typed.withColumn("dep_time", evaluated_once("dep_time"))
     derived = {
         "is_weekend": is_weekend("day_of_week"),
         "date_epoch": epoch_from_parts("flight_year", "flight_month", "day_of_month"),
