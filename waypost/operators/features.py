@@ -73,6 +73,7 @@ def with_draw(df: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     draws, and neither file layout nor row order matters. Copies are counted before the shuffle,
     and very many of them are written out again by several tasks.
     """
+    df = df.drop("draw")
     n_copies, first = F.col("_n_copies"), F.col("_first")
     counted = df.groupBy(*map(quoted, df.columns)).agg(F.count("*").alias("_n_copies"))
     blocks = F.explode(F.sequence(F.lit(0), n_copies - 1, F.lit(_COPIES_PER_BLOCK)))
@@ -93,14 +94,14 @@ def assign_split(
     """Add ``side``, which is ``train`` for a random share of the rows and ``test`` for the rest.
 
     With `key`, the side follows from a hash of those columns: rows that agree in them stay
-    together. Without, each row is drawn on its own, and the result is stored. Either way, a seed
-    gives the same split on every run, however the rows are ordered and stored.
+    together. Without, each row gets a ``draw`` of its own, and is stored with it. Either way, a
+    seed gives the same split on every run, however the rows are ordered and stored.
     """
     if not 0 < train < 1:
         raise ValueError(f"the training share must be between 0 and 1, not {train}")
     drawn = with_draw(df, seed) if key is None else df.withColumn("draw", _uniform(seed, key))
     split = drawn.withColumn("side", F.when(F.col("draw") < train, TRAIN).otherwise(TEST))
-    return materialize(split.drop("draw")) if key is None else split.drop("draw")
+    return materialize(split) if key is None else split.drop("draw")
 
 
 def train_test_split(

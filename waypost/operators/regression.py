@@ -45,9 +45,13 @@ class TrainingSet:
     def of(
         cls, train: DataFrame, label: str, features: Sequence[str], categorical: Sequence[str] = ()
     ) -> "TrainingSet":
-        """Rank those of the `features` that are `categorical`, then skip rows with a null."""
+        """Rank those of the `features` that are `categorical`, then skip rows with a null.
+
+        Rows that come from a split keep their ``draw``, which spares the forest making its own.
+        """
         categories = Categories.learn(train, categorical)
-        coded = categories.index(train.select(label, *features).dropna()).drop(*categorical)
+        complete = train.select(label, *features, *{"draw"} & {*train.columns}).dropna()
+        coded = categories.index(complete).drop(*categorical)
         spreads = [F.zeroifnull(F.stddev(categories.coded(name))) for name in features]
         rows, (n_rows, *deviations) = materialize_observing(coded, F.count("*"), *spreads)
         return cls(rows, label, categories, dict(zip(features, deviations)), n_rows)
@@ -102,7 +106,8 @@ def fit_forest(train: TrainingSet, features: Sequence[str], **params: float | st
         _assembler(inputs),
         RandomForestRegressor(labelCol=train.label, **{**FOREST_SETTINGS, **params}),
     ]
-    rows = train.rows.select(train.label, *map(categories.coded, features))
+    drawn = train.rows if "draw" in train.rows.columns else with_draw(train.rows)
+    rows = drawn.select("draw", train.label, *map(categories.coded, features))
     n_cells = train.n_rows * (len(features) + sum(categories.sizes.values()))
     pipeline = Pipeline(stages=stages).fit(_in_forest_tasks(rows, n_cells))
     return Model(list(features), categories, train.n_rows, pipeline)
@@ -195,13 +200,13 @@ def _in_forest_tasks(rows: DataFrame, n_cells: int) -> DataFrame:
     """Partition training rows by the size they grow to, which can be 100 times their stored size.
 
     Tasks grow in number and size alike until they are full. Dealing and sorting the rows by their
-    content makes the bootstrap sample the same on any cluster, and after the loss of a partition.
+    draws makes the bootstrap sample the same on any cluster, and after the loss of a partition.
     """
     n_tasks = max(
         math.isqrt(n_cells // _FEWEST_FOREST_CELLS_PER_TASK),
         math.ceil(n_cells / _MOST_FOREST_CELLS_PER_TASK),
     )
-    return with_draw(rows).repartition(n_tasks, "draw").sortWithinPartitions("draw", *rows.columns)
+    return rows.repartition(n_tasks, "draw").sortWithinPartitions(*rows.columns)
 
 
 def _assembler(inputs: list[str]) -> VectorAssembler:

@@ -105,7 +105,7 @@ def compare_delay_models(
     them can handle. They also share the ranks of the categories, the deviations and the row count.
     """
     needed = sorted(set().union(*feature_sets.values()))
-    train, test = (rows.select(LABEL, *needed).dropna() for rows in (train, test))
+    train, test = (drop_nulls(rows, [LABEL, *needed]) for rows in (train, test))
     shared = training_set(train, needed)
     fits = {
         (kind, name): partial(fit, shared, features)
