@@ -38,11 +38,7 @@ def with_settings(df: DataFrame, settings: Mapping[str, str]) -> DataFrame:
     Whatever is built on the result runs under those settings. The caller's session never sees them.
     """
     spark = df.sparkSession
-    own = spark.newSession()
-    initial = own.conf.getAll
-    for key, value in {**spark.conf.getAll, **settings}.items():
-        if initial.get(key) != value:
-            own.conf.set(key, value)
+    own = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), dict(settings))
     view = f"waypost_{uuid.uuid4().hex}"
     df.createGlobalTempView(view)
     try:
