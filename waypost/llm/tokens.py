@@ -1,6 +1,7 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
 import os
+import string
 from array import array
 from collections.abc import Iterator
 from functools import partial
@@ -14,17 +15,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from waypost.llm.batches import Batches, flat_bytes, ranges, slices_of
+from waypost.llm.batches import Batches, binary_array, flat_bytes, ranges, slices_of
 from waypost.llm.tables import one_per_id
 from waypost.llm.words import or_empty
 
 TOKEN_ID = np.dtype("<u4")
 
 _SLICE_BYTES = 1 << 22
-_CACHED_WORDS = 600_000
+_CACHED_WORDS = 2_000_000
 _ENCODED_AT_ONCE = 256
-# A tokenizer that looks across white space gives other ids for this than for its single words.
-_PROBE = " It's  a Probe:\n\n\t12 345 of the words , in the\r\nend. ΟΔΟΣ ́e - - "
+
+_SPACE, _LETTER, _MARK = 1, 2, 3
+_KIND_OF_BYTE = np.zeros(256, np.uint8)
+_KIND_OF_BYTE[list(string.whitespace.encode())] = _SPACE
+_KIND_OF_BYTE[list(string.ascii_letters.encode())] = _LETTER
+_KIND_OF_BYTE[list(b'!"#$%&()*+,-./:;?')] = _MARK
+# A tokenizer that minds case, or looks across white space or marks, fails to encode this by words.
+_PROBE = " It's  A Probe:\n\n\t12 345 Of (the) words , in-the\r\nend. ΟΔΟΣ \u0301e - - "
+_PROBE += " ".join(f"Word{mark}s" for mark in string.punctuation + string.whitespace)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, length: int) -> DataFrame:
@@ -32,19 +40,19 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, length: int)
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length``
     and ``ids`` (little-endian unsigned 32-bit numbers). Only a document's last piece can be short.
-    The tokenizer's JSON file is read by the calling process alone. If the tokenizer treats words
-    one by one, each task encodes a word once and looks it up from then on.
+    The tokenizer's JSON file is read by the calling process alone. If the tokenizer proves to treat
+    words one by one, each worker encodes a word once and looks it up from then on.
 
     A null or empty text is the end id alone, and texts of any length are read whole. Rows without
     an id are ignored, rows that share one count as the one with the greatest text, and an empty
     table gives no rows.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_bytes())
+    shared = docs.sparkSession.sparkContext.broadcast({"json": Path(tokenizer_file).read_bytes()})
     texts = one_per_id(docs.select("doc_id", "text")).select(
         F.col("doc_id").cast("long"), F.make_valid_utf8(or_empty("text")).alias("text")
     )
     return texts.mapInArrow(
-        partial(_cut_pieces, definition=definition, end_id=end_id, length=length),
+        partial(_cut_pieces, shared=shared, end_id=end_id, length=length),
         "doc_id long, piece int, start long, length long, ids binary",
     )
 
@@ -58,27 +66,37 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        whole, *words = self._encode([_PROBE, *_PROBE.split()])
-        self._word_by_word = whole == b"".join(words)
+        self._words = self._ids = pa.chunked_array([], pa.large_binary())
+        special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probes = pa.array([_PROBE, *special, *map(str.capitalize, special)])
+        self._is_word_by_word = self._by_words(probes) == self._whole(probes)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if self._word_by_word:
-            split = pc.ascii_split_whitespace(texts)
-            words = split.flatten().dictionary_encode()
-            data, offsets = flat_bytes(self._look_up(words.dictionary).take(words.indices))
-            offsets = offsets[split.offsets.to_numpy()]
-        else:
-            data, offsets = flat_bytes(pa.array(self._encode(texts.to_pylist()), pa.large_binary()))
+        encoded = self._by_words(texts) if self._is_word_by_word else self._whole(texts)
+        data, offsets = flat_bytes(encoded)
         return data.view(np.uintc), offsets // TOKEN_ID.itemsize
 
+    def _whole(self, texts: pa.Array) -> pa.Array:
+        strings = texts.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        return pa.array(self._encode(strings), pa.large_binary())
+
+    def _by_words(self, texts: pa.Array) -> pa.Array:
+        words, first_words = _split_words(*flat_bytes(texts))
+        coded = words.dictionary_encode()
+        data, offsets = flat_bytes(self._look_up(coded.dictionary).take(coded.indices))
+        return binary_array(data, offsets[first_words])
+
     def _look_up(self, distinct: pa.Array) -> pa.Array:
-        if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in words if word not in self._known]
-        self._known.update(zip(new, self._encode(new)))
-        return pa.array([self._known[word] for word in words], pa.large_binary())
+        """Return the ids of distinct words. The first that a worker meets are remembered."""
+        places = pc.index_in(self._words, distinct)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(distinct)), known)
+        new_ids = self._whole(distinct.take(new))
+        ids = pa.concat_arrays([*self._ids.filter(places.is_valid()).chunks, new_ids])
+        if len(self._words) < _CACHED_WORDS and len(new):
+            self._words = pa.chunked_array([*self._words.chunks, distinct.take(new)])
+            self._ids = pa.chunked_array([*self._ids.chunks, new_ids])
+        return ids.take(np.argsort(np.concatenate([known, new])))
 
     def _encode(self, texts: list[str]) -> Iterator[bytes]:
         for first in range(0, len(texts), _ENCODED_AT_ONCE):
@@ -87,8 +105,28 @@ class _Encoder:
                 yield array("I", encoding.ids).tobytes()
 
 
-def _cut_pieces(batches: Batches, definition: Broadcast, end_id: int, length: int) -> Batches:
-    encode = _Encoder(definition.value)
+def _split_words(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Return the words of concatenated texts, and the offsets of the texts among them.
+
+    To make for fewer distinct words, a mark after a letter starts a word of its own, and a leading
+    capital is lower-cased.
+    """
+    kinds = _KIND_OF_BYTE[data]
+    before = np.append(np.uint8(_SPACE), kinds)
+    before[offsets] = _SPACE
+    visible = kinds != _SPACE
+    begins = visible & (before[:-1] == _SPACE) | (kinds == _MARK) & (before[:-1] == _LETTER)
+    starts, data = np.flatnonzero(begins[visible]), data[visible]
+    data[starts[_KIND_OF_BYTE[data[starts]] == _LETTER]] |= ord("a") - ord("A")
+    words = binary_array(data, np.append(starts, len(data)))
+    return words, np.searchsorted(np.flatnonzero(begins), offsets)
+
+
+def _cut_pieces(batches: Batches, shared: Broadcast, end_id: int, length: int) -> Batches:
+    # A worker keeps a broadcast value from task to task, and with it the words that it knows.
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = _Encoder(shared.value["json"])
+    encode = shared.value["encoder"]
     for batch in slices_of(batches, "text", _SLICE_BYTES):
         ids, offsets = encode(batch["text"])
         ids = np.insert(ids, offsets[1:], end_id).astype(TOKEN_ID, copy=False)
@@ -98,13 +136,12 @@ def _cut_pieces(batches: Batches, definition: Broadcast, end_id: int, length: in
         piece = ranges(np.zeros_like(n_pieces), n_pieces)
         lengths = np.minimum(length, n_ids[text] - piece * length)
         bounds = np.append(0, np.cumsum(lengths)) * TOKEN_ID.itemsize
-        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(ids)]
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(text),
                 "piece": piece.astype(np.int32),
                 "start": piece * length,
                 "length": lengths,
-                "ids": pa.Array.from_buffers(pa.large_binary(), len(text), buffers).cast("binary"),
+                "ids": binary_array(ids, bounds).cast("binary"),
             }
         )
