@@ -20,7 +20,7 @@ from waypost.llm.tables import one_per_id
 from waypost.sources.scratch import Workspace, materialize
 
 _QUERIES_AT_ONCE = 256
-_ROWS_PER_QUERY_IN_BLOCK = 16
+_ROWS_PER_QUERY_IN_BLOCK = 8
 _BLOCKS_MERGED_AT_ONCE = 1024
 _FOUND = "query_id long, found array<struct<cost double, vec_id long>>"
 
@@ -180,7 +180,7 @@ def _search_block(asking: pa.Table, held: pa.Table, tables: HashTables, k: int)
         met = ranges(starts, np.searchsorted(buckets, probes, "right") - starts)
         met = met[row_ids[met] != query_id]
         # Unlike a matrix product, this rounds a pair's score alike in every block.
-        cost = -np.einsum("ij,j->i", rows[met], query)
+        cost = -np.einsum("ij,j->i", rows.take(met, axis=0), query)
         if len(met) > k:
             close = cost <= np.partition(cost, k - 1)[k - 1]
             met, cost = met[close], cost[close]

@@ -13,7 +13,6 @@ import numpy as np
 
 # A slot's width, in distances from a query to its farther true neighbours.
 _WIDTH_PER_DISTANCE = 3.0
-_SMALLEST_BUCKET = 16
 
 
 @dataclass(frozen=True)
@@ -125,11 +124,12 @@ def tune_tables(
     """
     gaps = np.linalg.norm(lifted_queries(queries) - lifted_rows(neighbours, largest_norm), axis=1)
     width = _WIDTH_PER_DISTANCE * max(np.quantile(gaps, recall), 1e-6)
-    for n_hashes in range(math.ceil(math.log2(n_rows / _SMALLEST_BUCKET)), 0, -1):
+    distinct, which = np.unique(queries, axis=0, return_inverse=True)
+    for n_hashes in range(math.ceil(math.log2(n_rows)), 0, -1):
         shape = (n_tables, queries.shape[1], n_hashes)
         tables = HashTables.random(largest_norm, shape, width, max_probes)
         hits = sum(
-            tables.probes(queries, table) == tables.buckets(neighbours, table)[:, None]
+            tables.probes(distinct, table)[which] == tables.buckets(neighbours, table)[:, None]
             for table in range(n_tables)
         )
         enough = np.logical_or.accumulate(hits > 0, axis=1).mean(axis=0) >= recall
