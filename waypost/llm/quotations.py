@@ -22,7 +22,8 @@ _MESSAGE = ["conv_id", "message"]
 _LAST_TURN = (1 << 63) - 1
 _QUOTE_MARKS = r"^ {0,3}>[> \t]*"
 # A line such as "On Monday, Sam wrote:" right before a quotation.
-_ATTRIBUTION = r"(?md)^.{0,200}\b(?:wrote|writes|said|schrieb|a écrit|escribió) ?:\s*?\n(?= {0,3}>)"
+_WROTE = r"\b(?:wrote|writes|said|schrieb|a écrit|escribió) ?: ?"
+_ATTRIBUTION = rf"(?md)^.{{0,200}}+(?<={_WROTE})\s*?\n(?= {{0,3}}>)"
 _CODE_FENCE = r"\n(?=```)"
 _SENTENCE_END = r"[.!?]\s|[。！？\n]"
 
@@ -122,19 +123,19 @@ def _lines(text: Column) -> Column:
 
 def _passages(parsed: DataFrame, levels: Column) -> DataFrame:
     """Return the ``passage`` hashes and their ``n_chars`` for some levels of each message."""
-
-    def normalised(passage: Column) -> Column:
-        return F.regexp_replace(F.lower(passage), r"[^\p{L}\p{N}]+", "")
-
     at_level = F.transform(
         "lines", lambda line: F.when(line.level == F.col("level"), line.text).otherwise("\n")
     )
-    sentences = F.split(F.array_join("at_level", " "), _SENTENCE_END)
-    passages = F.array_distinct(F.transform(F.concat("at_level", sentences), normalised))
+    # Beside letters and digits, only "\r" is left at each line's end and "\n" at each sentence's.
+    marked = F.regexp_replace(F.lower(F.array_join(at_level, " \r")), _SENTENCE_END, "\n")
+    normalised = F.regexp_replace(marked, r"[^\p{L}\p{N}\r\n]+", "")
+    lines = F.split(F.replace("normalised", F.lit("\n")), "\r")
+    sentences = F.split(F.replace("normalised", F.lit("\r")), "\n")
+    passages = F.array_distinct(F.concat(lines, sentences))
     return (
         parsed.select(*_MESSAGE, evaluated_once("lines").alias("lines"))
         .withColumn("level", F.explode(levels))
-        .select(*_MESSAGE, "level", at_level.alias("at_level"))
+        .select(*_MESSAGE, "level", normalised.alias("normalised"))
         .select(*_MESSAGE, "level", F.explode(F.array_remove(passages, "")).alias("letters"))
         .withColumns({"passage": F.xxhash64("letters"), "n_chars": F.length("letters")})
         .drop("letters")
