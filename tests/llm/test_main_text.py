@@ -31,6 +31,11 @@ LAYOUTS = {
     "split": f'<div class="part"><p>{FIRST}</div><div>Buy now</div><div class="part"><p>{SECOND}',
     "sections": f"<article><section><p>{FIRST}</section><div><div><p>{SECOND}</article>",
     "sibling": f"<div><p>{FIRST}</p></div><p>{SECOND}</p><p><a href=/>Back to the front page</a>",
+    "announced": f"<div>{STORY}</div><div>\n<div><h3>Comments (2)</h3></div>"
+    f"<div><p>{CHATTER}<p>{CHATTER}</div></div>",
+    "answered": f"<article>{STORY}<section><h2>2 Responses</h2><p>{CHATTER}</section></article>",
+    "stateful": f'<nav>{LINKS}</nav><article class="post comments-open ad-free">{STORY}</article>',
+    "framed": f'<div class="sidebar-layout"><main>{STORY}</main></div><aside>{CHATTER}</aside>',
     "scripted": f'<title>T</title><script>a = "</p><p>{CHATTER}"</SCRIPT ><style>p {{}}</style>'
     f'<!-- <p>{CHATTER} --><div class="cookie-notice">{CHATTER}</div><div title="a > b">{STORY}',
 }
@@ -51,6 +56,12 @@ def test_an_articles_header_keeps_its_title_but_not_its_byline():
     assert main_text(f"<article>{header}{STORY}</article>") == f"Flood {FIRST} {SECOND}"
 
 
+def test_a_listing_keeps_its_highlighted_comments():
+    listing = '<pre><code>x = 1 <span class="token comment"># one</span></code></pre>'
+    page = f"<article>{STORY}<h2>Comments</h2>{listing}</article>"
+    assert main_text(page) == f"{FIRST} {SECOND} Comments x = 1 # one"
+
+
 def test_short_blocks_references_and_white_space():
     page = (
         "<article><h2>A&nbsp;&amp;\n B</h2><p>un<b>brok</b>en &lt;p&gt; &#x1F600; &amp;amp; 1 < 2"

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waypost.llm.batches import Batches, slices_of
-from waypost.llm.page_tree import HEADINGS, PARAGRAPHS, Element, read_page
+from waypost.llm.page_tree import HEADINGS, PARAGRAPHS, Block, Element, read_page
 from waypost.llm.words import or_empty
 
 # What surrounds an article: its tags, and the words in its classes, ids and roles.
@@ -27,11 +27,22 @@ _FURNITURE_WORDS = re.compile(
     r"related|replies|reply|respond|search|share|sharing|side|sidebar|signup|social|sponsor\w*|"
     r"subscribe|toolbar|topbar|widgets?"
 )
+# The headings that open such a part of a page, whatever its name.
+_FURNITURE_HEADING = re.compile(
+    r"(?:(?:\d+ |no |readers?'? |user )?(?:comments|kommentare|commentaires|comentarios)|"
+    r"\d+ (?:comment|repl(?:y|ies)|responses?)|(?:add|leave|post|write) a (?:comment|reply)|"
+    r"(?:more|popular|recent|related) (?:articles|posts|stories)|you (?:may|might) also like)"
+    r"[\s\d:()]*",
+    re.IGNORECASE,
+)
 _ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# A class such as "has-sidebar" or "tag-cookies" does not say what its element is.
-_QUALIFIER = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S*")
+# A class such as "has-sidebar", "tag-cookies" or "comments-open" does not say what its element is.
+_QUALIFIER = re.compile(
+    r"\b(?:has|with|without|no|tag|category)[-_]\S*"
+    r"|(?<!\S)[a-z]+[-_](?:open|closed|enabled|disabled|free)(?!\S)"
+)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # What an ancestor gets of a paragraph's points, from the parent upwards.
@@ -61,7 +72,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def main_text(page: str) -> str:
     """Return the main text of one page."""
     elements, blocks = read_page(page)
-    furniture = set()
+    furniture = _announced_furniture(blocks)
     for element in elements[1:]:
         if element.parent in furniture or _is_furniture(element, elements[0]):
             furniture.add(element)
@@ -104,7 +115,24 @@ def _name_words(attributes: dict[str, str]) -> set[str]:
     return {part.lower() for part in _NAME_PART.findall(_QUALIFIER.sub("", names))}
 
 
+def _announced_furniture(blocks: list[Block]) -> set[Element]:
+    """Find the innermost containers whose text begins with a heading such as "3 comments"."""
+    begun, announced = set(), set()
+    for block in blocks:
+        text = "".join(text for _, text in block.pieces).strip()
+        element, opened = block.element, []
+        while text and element.parent and element not in begun:
+            begun.add(element)
+            opened.append(element)
+            element = element.parent
+        if block.element.tag in HEADINGS and _FURNITURE_HEADING.fullmatch(text):
+            announced.update([part for part in opened if part.n_chars > block.element.n_chars][:1])
+    return {part for part in announced if not (part.holds_title or part.tag in ("article", "main"))}
+
+
 def _is_furniture(element: Element, root: Element) -> bool:
+    if element.holds_main:
+        return False
     if element.tag in _FURNITURE_TAGS:
         return True
     words = {element.tag}
@@ -113,8 +141,8 @@ def _is_furniture(element: Element, root: Element) -> bool:
         hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
         if hidden or _INVISIBLE.search(attributes.get("style", "")):
             return True
-        # A heading's id tends to repeat its words.
-        if element.tag not in HEADINGS:
+        # A heading's id tends to repeat its words, and a class in a listing names a kind of token.
+        if element.tag not in HEADINGS and not (element.in_code and element.tag == "span"):
             words |= _name_words(attributes)
     if "header" in words and not element.in_article:
         return True

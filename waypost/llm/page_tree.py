@@ -47,9 +47,11 @@ class Element:
     in_link: bool = False
     in_article: bool = False
     in_header: bool = False
+    in_code: bool = False
     n_chars: int = 0
     n_link_chars: int = 0
     holds_title: bool = False
+    holds_main: bool = False
 
 
 @dataclass
@@ -76,6 +78,8 @@ def read_page(page: str) -> tuple[list[Element], list[Block]]:
         element.parent.n_chars += element.n_chars
         element.parent.n_link_chars += element.n_link_chars
         element.parent.holds_title |= element.holds_title or element.tag in ("h1", "main")
+        element.holds_main |= element.tag == "main"
+        element.parent.holds_main |= element.holds_main
     return tree.elements, tree.blocks
 
 
@@ -119,7 +123,8 @@ class _TreeBuilder:
         in_link = parent.in_link or tag == "a" and "href" in attributes.lower()
         in_article = parent.in_article or tag in ("article", "main")
         in_header = parent.in_header or tag == "header"
-        element = Element(tag, attributes, parent, in_link, in_article, in_header)
+        in_code = parent.in_code or tag in ("code", "pre")
+        element = Element(tag, attributes, parent, in_link, in_article, in_header, in_code)
         self.elements.append(element)
         self._open.append(element)
         self._n_open[tag] += 1
