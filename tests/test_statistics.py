@@ -11,7 +11,7 @@ from tests.support import defined, plan_of, rows, setting
 from waypost.operators import profiling, ranking
 from waypost.operators.binning import histogram, shade_buckets
 from waypost.operators.curves import density_1d
-from waypost.operators.tallies import accumulate, quantile, tally
+from waypost.operators.tallies import accumulate, quantile, sketched_quartiles, tally
 from waypost.operators.terms import frequent_items
 from waypost.plans.delay_reports import flight_quartiles_approx
 from waypost.plans.documents import follower_density_approx
@@ -154,6 +154,19 @@ def test_sketched_quartiles_have_nearly_the_right_rank(spark, request, tables):
             assert (values <= quartile).sum() >= (share - 0.001) * n - 1
 
 
+def test_the_sketches_of_a_large_group_are_merged_in_two_steps(spark):
+    n = 600_000
+    values = spark.range(n + 2, numPartitions=40).selectExpr(
+        f"CASE WHEN id < {n} THEN 'hot' WHEN id > {n} THEN 'void' END AS key",
+        f"nullif(id, {n + 1}) AS value",
+    )
+    found = sketched_quartiles(values, "value", ["key"])
+    assert plan_of(found).count("hashpartitioning(") == 2
+    summaries = {key: summary for key, *summary in found.collect()}
+    close = [pytest.approx(share * n, abs=0.001 * n) for share in (0.25, 0.5, 0.75)]
+    assert summaries == {"hot": [n, 0, *close, n - 1], None: [1, n, n, n, n, n]}
+
+
 @both_folders
 def test_distinct_counts_are_close(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from waypost.functions.columns import ColumnOrName, as_column
 from waypost.functions.numeric import varies, weighted_mean
-from waypost.operators.groups import attach_stats, with_running_total
+from waypost.operators.groups import attach_stats, sketch_merger, with_running_total
 
 
 def tally(df: DataFrame, col: ColumnOrName, by: Sequence[str] = ()) -> DataFrame:
@@ -87,5 +87,32 @@ def sketched_summary_measures(col: ColumnOrName, rank_error: float = 0.0005) ->
     ]
 
 
+def sketched_quartiles(df: DataFrame, col: str, by: Sequence[str], size: int = 8192) -> DataFrame:
+    """Give each group's exact count and extremes, and its quartiles from a KLL sketch.
+
+    A group of up to `size` values is exact. Beyond that, 99 in 100 quartiles are off in rank by
+    under 3 / `size` of the count. The tasks' sketches are merged in two steps, so that no task has
+    to merge all those of a large group. Null values, and groups without any other, are left out.
+    """
+    partial = (
+        df.where(F.isnotnull(col))
+        .groupBy(*by, sketch_merger(df).alias("_merger"))
+        .agg(
+            F.count("*").alias("_n"),
+            F.min(col).alias("_min"),
+            F.max(col).alias("_max"),
+            F.kll_sketch_agg_double(F.col(col).cast("double"), size).alias("_sketch"),
+        )
+    )
+    merged = F.kll_merge_agg_double("_sketch", size)
+    quartiles = F.kll_sketch_get_quantile_double(merged, F.lit([0.25, 0.5, 0.75]))
+    return partial.groupBy(*by).agg(
+        F.sum("_n").alias("n_values"),
+        F.min("_min").alias("min_value"),
+        *[quartiles[place].alias(name) for place, name in enumerate(["q1", "median_value", "q3"])],
+        F.max("_max").alias("max_value"),
+    )
+
+
 def _known_count() -> Column:
     return F.when(F.isnotnull("value"), F.col("n")).otherwise(0)

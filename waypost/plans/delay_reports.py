@@ -13,7 +13,7 @@ from waypost.operators.tallies import (
     accumulate,
     count_where,
     quantile,
-    sketched_summary_measures,
+    sketched_quartiles,
     tally,
 )
 from waypost.plans.flights import (
@@ -45,12 +45,8 @@ def delay_histogram(
 
 def flight_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each origin's arrival-delay quartiles from a sketch, with exact count and extremes."""
-    return (
-        _labelled_flights(spark, data_dir)
-        .groupBy("origin")
-        .agg(*sketched_summary_measures(LABEL))
-        .drop("mean_value")
-        .toDF("origin", "n_flights", "min_delay", "q1", "median_delay", "q3", "max_delay")
+    return sketched_quartiles(_labelled_flights(spark, data_dir), LABEL, ["origin"]).toDF(
+        "origin", "n_flights", "min_delay", "q1", "median_delay", "q3", "max_delay"
     )
 
 
