@@ -51,6 +51,13 @@ def test_each_level_links_to_the_message_that_it_quotes(messages):
     assert links == [(1, 1, 1, 0), (1, 2, 1, 0), (1, 3, 1, 1), (1, 3, 2, 0), (1, 5, 2, 2)]
 
 
+def test_a_sentence_links_by_a_wide_mark_and_a_deeply_indented_line_is_no_quotation(spark):
+    texts = ["船を塗ろう。刷毛は二本ある！いつ？", "Soon.", "   > 刷毛は二本ある\nGood.", "    > Soon."]
+    table = [(1, turn, "user", text) for turn, text in enumerate(texts)]
+    thread = literal_table(spark, table, "conv_id long, turn long, role string, text string")
+    assert rows(link_quotations(thread)) == [(1, 2, 1, 0, 7)]
+
+
 def test_replies_follow_what_they_quote_and_lose_the_quotation(threaded):
     columns = ["position", "depth", "turn", "reply_to_turn", "is_linked", "text"]
     assert rows(threaded.where("conv_id = 1"), *columns) == [

@@ -10,6 +10,8 @@ rows without a conversation are ignored, a null text is empty, and texts of any
 whole. An empty table gives no rows.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +27,9 @@ _QUOTE_MARKS = r"^ {0,3}>[> \t]*"
 _WROTE = r"\b(?:wrote|writes|said|schrieb|a écrit|escribió) ?: ?"
 _ATTRIBUTION = rf"(?md)^.{{0,200}}+(?<={_WROTE})\s*?\n(?= {{0,3}}>)"
 _CODE_FENCE = r"\n(?=```)"
-_SENTENCE_END = r"[.!?]\s|[。！？\n]"
+_SENTENCE_END = r"[.!?]\s"
+# These need no space after them. As a part of the pattern they would make it several times slower.
+_WIDE_SENTENCE_ENDS = "。！？"
 
 
 def link_quotations(messages: DataFrame) -> DataFrame:
@@ -36,7 +40,7 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     conversation that has it as own text. Of several sources, a level goes to the one with the most
     characters, then to the latest. A quotation from elsewhere gives no row.
     """
-    return _links(_parsed(messages)).select(
+    return _links(materialize(_passages(_parsed(messages)))).select(
         "conv_id", "message.turn", "level", F.col("source.turn").alias("source_turn"), "n_chars"
     )
 
@@ -107,48 +111,58 @@ def _parsed(messages: DataFrame) -> DataFrame:
 
 
 def _lines(text: Column) -> Column:
-    """Split a text into lines (``level``, ``text``). Between code fences, ``>`` quotes nothing."""
+    """Split a text into lines (``level``, ``text``). Between code fences, ``>`` quotes nothing.
+
+    Quoted lines keep their marks. A plain search, which is far cheaper, goes before each pattern.
+    """
 
     def read(line: Column, is_code: Column) -> Column:
-        marks = F.when(is_code, "").otherwise(F.regexp_extract(line, _QUOTE_MARKS, 0))
-        level = F.regexp_count(marks, F.lit(">"))
-        return F.struct(level.alias("level"), F.substr(line, F.length(marks) + 1).alias("text"))
+        n_marks = F.regexp_count(F.regexp_extract(line, _QUOTE_MARKS, 0), F.lit(">"))
+        level = F.when(~is_code & F.substring(line, 1, 4).contains(">"), n_marks).otherwise(0)
+        return F.struct(level.alias("level"), line.alias("text"))
 
     def read_section(section: Column, number: Column) -> Column:
         return F.transform(F.split(section, "\n"), lambda line: read(line, number % 2 == 1))
 
-    plain = F.regexp_replace(F.regexp_replace(text, r"\r\n?", "\n"), _ATTRIBUTION, "")
-    return F.flatten(F.transform(F.split(F.concat(F.lit("\n"), plain), _CODE_FENCE), read_section))
+    unified = F.when(text.contains("\r"), F.regexp_replace(text, r"\r\n?", "\n")).otherwise(text)
+    plain = F.when(text.contains(">"), F.regexp_replace(unified, _ATTRIBUTION, ""))
+    body = F.concat(F.lit("\n"), plain.otherwise(unified))
+    sections = F.when(text.contains("```"), F.split(body, _CODE_FENCE)).otherwise(F.array(body))
+    return F.flatten(F.transform(sections, read_section))
+
 
+def _passages(parsed: DataFrame) -> DataFrame:
+    """Return for each ``level`` of each message its ``passages``: their hashes and lengths."""
+
+    def hashed(letters: Column) -> Column:
+        return F.struct(F.xxhash64(letters).alias("passage"), F.length(letters).alias("n_chars"))
+
+    def end_sentences(text: Column, mark: str) -> Column:
+        return F.replace(text, F.lit(mark), F.lit("\n"))
 
-def _passages(parsed: DataFrame, levels: Column) -> DataFrame:
-    """Return the ``passage`` hashes and their ``n_chars`` for some levels of each message."""
     at_level = F.transform(
         "lines", lambda line: F.when(line.level == F.col("level"), line.text).otherwise("\n")
     )
     # Beside letters and digits, only "\r" is left at each line's end and "\n" at each sentence's.
     marked = F.regexp_replace(F.lower(F.array_join(at_level, " \r")), _SENTENCE_END, "\n")
-    normalised = F.regexp_replace(marked, r"[^\p{L}\p{N}\r\n]+", "")
+    marked = reduce(end_sentences, _WIDE_SENTENCE_ENDS, marked)
+    normalised = F.regexp_replace(F.replace(marked, F.lit(" ")), r"[^\p{L}\p{N}\r\n]+", "")
     lines = F.split(F.replace("normalised", F.lit("\n")), "\r")
     sentences = F.split(F.replace("normalised", F.lit("\r")), "\n")
-    passages = F.array_distinct(F.concat(lines, sentences))
+    passages = F.array_remove(F.array_distinct(F.concat(lines, sentences)), "")
     return (
         parsed.select(*_MESSAGE, evaluated_once("lines").alias("lines"))
-        .withColumn("level", F.explode(levels))
-        .select(*_MESSAGE, "level", normalised.alias("normalised"))
-        .select(*_MESSAGE, "level", F.explode(F.array_remove(passages, "")).alias("letters"))
-        .withColumns({"passage": F.xxhash64("letters"), "n_chars": F.length("letters")})
-        .drop("letters")
+        .withColumn("level", F.explode(F.array_distinct("lines.level")))
+        .select(*_MESSAGE, "level", evaluated_once(normalised).alias("normalised"))
+        .select(*_MESSAGE, "level", F.transform(passages, hashed).alias("passages"))
     )
 
 
-def _links(parsed: DataFrame) -> DataFrame:
-    quoted = _passages(parsed, F.array_remove(F.array_distinct("lines.level"), 0))
-    originals = (
-        _passages(parsed, F.array(F.lit(0)))
-        .groupBy("conv_id", "passage")
-        .agg(F.min("message").alias("source"))
-    )
+def _links(levels: DataFrame) -> DataFrame:
+    """Join quoted to own passages. Both come from one stored result of `_passages`."""
+    passages = levels.select(*_MESSAGE, "level", F.inline("passages"))
+    quoted, own = passages.where("level > 0"), passages.where("level = 0")
+    originals = own.groupBy("conv_id", "passage").agg(F.min("message").alias("source"))
     return (
         quoted.join(originals, ["conv_id", "passage"])
         .where(F.col("source") < F.col("message"))
@@ -162,5 +176,6 @@ def _links(parsed: DataFrame) -> DataFrame:
 
 def _with_sources(parsed: DataFrame) -> DataFrame:
     """Return each message's key, and the ``source`` of its outermost linked quotation, if any."""
-    every_message = parsed.select(*_MESSAGE).unionByName(_links(parsed), allowMissingColumns=True)
+    levels = materialize(_passages(parsed))
+    every_message = levels.select(*_MESSAGE).unionByName(_links(levels), allowMissingColumns=True)
     return every_message.groupBy(*_MESSAGE).agg(F.min_by("source", "level").alias("source"))
