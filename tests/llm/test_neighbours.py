@@ -10,6 +10,7 @@ from tests.llm.corpora import stored, with_clashes
 from tests.support import rows
 from waypost.llm.neighbours import nearest_neighbours
 from waypost.llm.reports import embedding_neighbours
+from waypost.llm.reranking import Vectors, best_candidates
 from waypost.llm.stable_hashing import HashTables, perturbation_sets, tune_tables
 from waypost.sources.tables import literal_table
 
@@ -78,6 +79,22 @@ def test_probes_are_distinct_and_come_in_order_of_success():
     assert rates == sorted(rates, reverse=True)
 
 
+@pytest.mark.parametrize("n_buckets", [1, 7, 400])
+@pytest.mark.parametrize("noise", [0, 1e-16, 1])
+def test_reranking_equals_scoring_each_probed_row_alone(n_buckets, noise):
+    rng = np.random.default_rng(n_buckets)
+    values = rng.integers(-1, 2, (600, 4)) / 3 + noise * rng.normal(size=(600, 4))
+    ids, buckets = rng.permutation(600), rng.integers(n_buckets, size=600)
+    probes = np.array([rng.permutation(n_buckets + 2)[:3] for _ in range(50)])
+    expected = []
+    for query in range(50):
+        met = np.flatnonzero(np.isin(buckets, probes[query]) & (ids != ids[query]))
+        costs = -np.einsum("ij,ij->i", values[[query] * len(met)], values[met])
+        expected += [(query, row_id, -cost) for cost, row_id in sorted(zip(costs, ids[met]))[:5]]
+    queries, held = Vectors(ids[:50], values[:50]), Vectors(ids, values)
+    assert list(zip(*best_candidates(queries, probes, held, buckets, 5))) == expected
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     vectors = [(1, [1.0, 0.0]), (2, [2.0]), (3, [2.0, 5.0]), (3, [2.0, 5.0]), (4, [-1.0, 0.0])]

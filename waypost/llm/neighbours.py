@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from waypost.llm.batches import Batches, ranges
+from waypost.llm.batches import Batches
+from waypost.llm.reranking import Vectors, best_candidates
 from waypost.llm.stable_hashing import HashTables, tune_tables
 from waypost.llm.tables import one_per_id
 from waypost.sources.scratch import Workspace, materialize
@@ -166,27 +167,15 @@ def _add_cells(batches: Batches, tables: HashTables, n_cells: int, probing: bool
 
 def _search_block(asking: pa.Table, held: pa.Table, tables: HashTables, k: int) -> pa.Table:
     """Score the rows in each query's buckets, and return its best `k` of this block."""
-    query_ids, row_ids = asking["vec_id"].to_numpy(), held["vec_id"].to_numpy()
+
+    def vectors(side: pa.Table) -> Vectors:
+        values = _matrix(side["embedding"].combine_chunks(), tables.n_dimensions)
+        return Vectors(side["vec_id"].to_numpy(), values)
+
     table = (asking if len(asking) else held)["cell"][0].as_py() % tables.n_tables
-    queries = _matrix(asking["embedding"].combine_chunks(), tables.n_dimensions)
-    rows = _matrix(held["embedding"].combine_chunks(), tables.n_dimensions)
-    buckets = tables.buckets(rows, table)
-    order = np.argsort(buckets)
-    buckets, rows, row_ids = buckets[order], rows[order], row_ids[order]
-
-    costs, ids = [np.empty(0)], [np.empty(0, np.int64)]
-    for query_id, query, probes in zip(query_ids, queries, tables.probes(queries, table)):
-        starts = np.searchsorted(buckets, probes)
-        met = ranges(starts, np.searchsorted(buckets, probes, "right") - starts)
-        met = met[row_ids[met] != query_id]
-        # Unlike a matrix product, this rounds a pair's score alike in every block.
-        cost = -np.einsum("ij,j->i", rows.take(met, axis=0), query)
-        if len(met) > k:
-            close = cost <= np.partition(cost, k - 1)[k - 1]
-            met, cost = met[close], cost[close]
-        best = np.lexsort((row_ids[met], cost))[:k]
-        costs.append(cost[best])
-        ids.append(row_ids[met[best]])
-    found = pa.StructArray.from_arrays([*map(np.concatenate, (costs, ids))], ["cost", "vec_id"])
-    offsets = np.cumsum(list(map(len, ids)))
-    return pa.table({"query_id": query_ids, "found": pa.ListArray.from_arrays(offsets, found)})
+    queries, rows = vectors(asking), vectors(held)
+    probes, buckets = tables.probes(queries.values, table), tables.buckets(rows.values, table)
+    query, ids, scores = best_candidates(queries, probes, rows, buckets, k)
+    found = pa.StructArray.from_arrays([-scores, ids], ["cost", "vec_id"])
+    offsets = np.searchsorted(query, np.arange(len(asking) + 1))
+    return pa.table({"query_id": queries.ids, "found": pa.ListArray.from_arrays(offsets, found)})
