@@ -7,7 +7,7 @@ from pyspark.ml.feature import OneHotEncoder, OneHotEncoderModel, StandardScaler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waypost.functions.columns import quoted
+from waypost.functions.columns import ColumnOrName, quoted
 from waypost.operators.profiling import value_counts
 from waypost.operators.ranking import rank_by_frequency
 from waypost.sources.scratch import materialize, materialize_observing
@@ -83,7 +83,7 @@ def with_draw(df: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     return (
         few.unionByName(many.repartition("_n_copies", "_first"))
         .select(*map(quoted, df.columns), F.explode(copies).alias("_copy"))
-        .withColumn("draw", _uniform(seed, ["*"]))
+        .withColumn("draw", uniform(seed, ["*"]))
         .drop("_copy")
     )
 
@@ -99,7 +99,7 @@ def assign_split(
     """
     if not 0 < train < 1:
         raise ValueError(f"the training share must be between 0 and 1, not {train}")
-    drawn = with_draw(df, seed) if key is None else df.withColumn("draw", _uniform(seed, key))
+    drawn = with_draw(df, seed) if key is None else df.withColumn("draw", uniform(seed, key))
     split = drawn.withColumn("side", F.when(F.col("draw") < train, TRAIN).otherwise(TEST))
     return materialize(split) if key is None else split.drop("draw")
 
@@ -154,7 +154,8 @@ def scale_features(
     return StandardScaler(inputCol=col, outputCol=output).fit(train).transform(df)
 
 
-def _uniform(seed: int, cols: Sequence[str]) -> Column:
+def uniform(seed: int, cols: Sequence[ColumnOrName]) -> Column:
+    """Hash some columns and a seed to a number from 0 up to 1."""
     return F.pmod(F.xxhash64(F.lit(seed), *cols), _HASH_RANGE) / _HASH_RANGE
 
 

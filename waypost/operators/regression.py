@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from waypost.functions.numeric import varies
 from waypost.operators.features import DEFAULT_SEED, Categories, with_draw
+from waypost.operators.forest import grow_forest
 from waypost.sources.filesystem import Folder
 from waypost.sources.scratch import materialize_observing
 from waypost.sources.tables import literal_table
@@ -26,8 +27,8 @@ from waypost.sources.versions import VersionedFolder
 LINEAR_SETTINGS = {"maxIter": 100, "regParam": 0.3, "elasticNetParam": 0.8, "tol": 1e-9}
 FOREST_SETTINGS = {"numTrees": 8, "maxDepth": 8, "maxBins": 28, "seed": DEFAULT_SEED}
 
-# The forest caches 4 bytes per row and indicator. This many make a partition of 128 MB.
-_MOST_FOREST_CELLS_PER_TASK = 32_000_000
+# MLlib's forest caches 4 bytes per row and indicator. This many make 1 GB.
+_MOST_EXPANDED_CELLS = 250_000_000
 _FEWEST_FOREST_CELLS_PER_TASK = 500_000
 
 
@@ -94,22 +95,27 @@ def fit_linear(train: TrainingSet, features: Sequence[str], **params: float | st
 
 
 def fit_forest(train: TrainingSet, features: Sequence[str], **params: float | str) -> Model:
-    """Fit a random forest. Categories enter one-hot. `params` override `FOREST_SETTINGS`."""
+    """Fit a random forest. Categories enter one-hot. `params` override `FOREST_SETTINGS`.
+
+    MLlib grows it while all rows with all indicators take at most 1 GB, and `grow_forest` beyond.
+    Both learn from every row by the same rules. They differ in what a seed draws at random.
+    """
     categories = train.categories.among(features)
     if not train.n_rows:
         return Model(list(features), categories, 0, None)
     # A category with a single value has no indicators, and enters as its constant index.
     varied = [name for name, size in categories.sizes.items() if size > 1]
     inputs = [f"{name}_vector" if name in varied else categories.coded(name) for name in features]
-    stages = [
-        *([categories.among(varied).encoder()] if varied else []),
-        _assembler(inputs),
-        RandomForestRegressor(labelCol=train.label, **{**FOREST_SETTINGS, **params}),
-    ]
+    coding = [*([categories.among(varied).encoder()] if varied else []), _assembler(inputs)]
+    forest = RandomForestRegressor(labelCol=train.label, **{**FOREST_SETTINGS, **params})
     drawn = train.rows if "draw" in train.rows.columns else with_draw(train.rows)
     rows = drawn.select("draw", train.label, *map(categories.coded, features))
     n_cells = train.n_rows * (len(features) + sum(categories.sizes.values()))
-    pipeline = Pipeline(stages=stages).fit(_in_forest_tasks(rows, n_cells))
+    if n_cells <= _MOST_EXPANDED_CELLS:
+        pipeline = Pipeline(stages=[*coding, forest]).fit(_in_forest_tasks(rows, n_cells))
+    else:
+        sizes = {categories.coded(name): categories.sizes.get(name, 0) for name in features}
+        pipeline = PipelineModel([*coding, grow_forest(forest, rows, sizes, train.n_rows)])
     return Model(list(features), categories, train.n_rows, pipeline)
 
 
@@ -199,13 +205,10 @@ def forest_importances(spark: SparkSession, model: Model) -> DataFrame:
 def _in_forest_tasks(rows: DataFrame, n_cells: int) -> DataFrame:
     """Partition training rows by the size they grow to, which can be 100 times their stored size.
 
-    Tasks grow in number and size alike until they are full. Dealing and sorting the rows by their
-    draws makes the bootstrap sample the same on any cluster, and after the loss of a partition.
+    Tasks grow in number and size alike. Dealing and sorting the rows by their draws makes the
+    bootstrap sample the same on any cluster, and after the loss of a partition.
     """
-    n_tasks = max(
-        math.isqrt(n_cells // _FEWEST_FOREST_CELLS_PER_TASK),
-        math.ceil(n_cells / _MOST_FOREST_CELLS_PER_TASK),
-    )
+    n_tasks = max(math.isqrt(n_cells // _FEWEST_FOREST_CELLS_PER_TASK), 1)
     return rows.repartition(n_tasks, "draw").sortWithinPartitions(*rows.columns)
 
 
