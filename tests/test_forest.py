@@ -124,3 +124,10 @@ def test_the_enriched_study_writes_out_no_indicators(spark, many_airports_dir, m
     found = delay_models.delay_models_enriched(spark, many_airports_dir).toPandas()
     assert list(found.n_train + found.n_test) == [N_FLIGHTS] * 4
     assert (found.r2 > 0.8).all()
+
+
+def test_the_clock_comparison_writes_out_no_indicators(spark, many_airports_dir, monkeypatch):
+    forbid_written_out_indicators(monkeypatch)
+    found = delay_models.delay_models_clock_comparison(spark, many_airports_dir).toPandas()
+    assert list(found.n_train + found.n_test) == list(found.n_usable) == [N_FLIGHTS] * 4
+    assert (found.r2 > 0.8).all()
