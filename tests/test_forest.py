@@ -131,3 +131,11 @@ def test_the_clock_comparison_writes_out_no_indicators(spark, many_airports_dir,
     found = delay_models.delay_models_clock_comparison(spark, many_airports_dir).toPandas()
     assert list(found.n_train + found.n_test) == list(found.n_usable) == [N_FLIGHTS] * 4
     assert (found.r2 > 0.8).all()
+
+
+def test_importances_need_no_written_out_indicators(spark, many_airports_dir, monkeypatch):
+    forbid_written_out_indicators(monkeypatch)
+    found = dict(rows(delay_models.delay_forest_importances(spark, many_airports_dir)))
+    assert found.keys() == set(delay_models.BASIC_FEATURES)
+    assert sum(found.values()) == pytest.approx(1)
+    assert found["dep_delay"] > 0.8
