@@ -25,11 +25,15 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Start a session or join the running one. Without `master`, ``spark-submit`` decides."""
+    """Start a session or join the running one. Without `master`, ``spark-submit`` decides.
+
+    A running session keeps its own settings, except for those in `settings`.
+    """
+    defaults = {} if SparkSession.getActiveSession() else DEFAULT_SETTINGS
     builder = SparkSession.builder.appName(app_name)
     if master is not None:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
 def with_settings(df: DataFrame, settings: Mapping[str, str]) -> DataFrame:
