@@ -2,7 +2,9 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import functions as F
 
 from tests.support import rows
 from waypost.operators import forest, regression
@@ -21,6 +23,19 @@ def forbid_written_out_indicators(monkeypatch):
     monkeypatch.setattr(RandomForestRegressor, "fit", fit)
 
 
+def count_evaluations(spark, monkeypatch, module, name, data_type):
+    """Return an accumulator of the rows on which a function's expressions are evaluated."""
+    expression, evaluations = getattr(module, name), spark.sparkContext.accumulator(0)
+
+    @F.udf(data_type)
+    def counted(value):
+        evaluations.add(1)
+        return value
+
+    monkeypatch.setattr(module, name, lambda *arguments: counted(expression(*arguments)))
+    return evaluations
+
+
 def fitted(table, **params):
     train = regression.TrainingSet.of(table, "label", INPUTS, CATEGORIES)
     return regression.fit_forest(train, INPUTS, **params)
@@ -119,6 +134,20 @@ def test_a_forest_on_many_indicators_is_saved_and_scores(spark, monkeypatch, tmp
     assert (metrics.n_rows, metrics.rmse) == (60_000, 0)
 
 
+@pytest.mark.parametrize("fit", [regression.fit_linear, regression.fit_forest])
+def test_a_large_fit_scores_like_its_pipeline_without_vectors(table, monkeypatch, fit):
+    monkeypatch.setattr(regression, "_MOST_EXPANDED_CELLS", 0)
+    model = fit(regression.TrainingSet.of(table, "label", INPUTS, CATEGORIES), INPUTS)
+    gaps = "CASE id % 50 WHEN 0 THEN NULL WHEN 1 THEN double('NaN') ELSE size * 2 END"
+    # Every other level lies exactly on a threshold.
+    later = table.withColumns({"size": F.expr(gaps), "level": F.expr("level + id % 2 / 2")})
+    expected = rows(model.pipeline.transform(model.categories.index(later)), "id", "prediction")
+    assert len(expected) == 3001 - 121
+
+    monkeypatch.setattr(VectorAssembler, "transform", lambda *_: pytest.fail("built vectors"))
+    assert predictions(model, later) == pytest.approx(np.array(expected), abs=1e-9)
+
+
 def test_the_enriched_study_writes_out_no_indicators(spark, many_airports_dir, monkeypatch):
     forbid_written_out_indicators(monkeypatch)
     found = delay_models.delay_models_enriched(spark, many_airports_dir).toPandas()
@@ -133,6 +162,17 @@ def test_the_clock_comparison_writes_out_no_indicators(spark, many_airports_dir,
     assert (found.r2 > 0.8).all()
 
 
+def test_the_clock_comparison_reads_each_clock_once(spark, many_airports_dir, monkeypatch):
+    readings = count_evaluations(spark, monkeypatch, delay_models, "hhmm_to_minutes", "int")
+    flights = spark.read.parquet(f"{many_airports_dir}/flights.parquet")
+    # Twenty origins have 16 flights each. Eighty have one, so training lacks some of those.
+    few = flights.where("int(origin) < 20 OR int(flight_num) < 100")
+    found = delay_models.compare_clock_readings(few)[0].toPandas()
+    assert list(found.n_usable) == [400] * 4
+    assert (found.n_train + found.n_test < 400).all()
+    assert readings.value == 2 * 400
+
+
 def test_importances_need_no_written_out_indicators(spark, many_airports_dir, monkeypatch):
     forbid_written_out_indicators(monkeypatch)
     found = dict(rows(delay_models.delay_forest_importances(spark, many_airports_dir)))

@@ -1,6 +1,6 @@
 """Preparing rows for a model: splits, category numbers, indicator vectors and scaling."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import OneHotEncoder, OneHotEncoderModel, StandardScaler, VectorAssembler
@@ -89,26 +89,37 @@ def with_draw(df: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
 
 
 def assign_split(
-    df: DataFrame, train: float = 0.7, seed: int = DEFAULT_SEED, key: Sequence[str] | None = None
+    df: DataFrame,
+    train: float = 0.7,
+    seed: int = DEFAULT_SEED,
+    key: Sequence[str] | None = None,
+    derived: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add ``side``, which is ``train`` for a random share of the rows and ``test`` for the rest.
 
     With `key`, the side follows from a hash of those columns: rows that agree in them stay
     together. Without, each row gets a ``draw`` of its own, and is stored with it. Either way, a
     seed gives the same split on every run, however the rows are ordered and stored.
+
+    `derived` columns have no say in the sides. They are added before the rows are stored.
     """
     if not 0 < train < 1:
         raise ValueError(f"the training share must be between 0 and 1, not {train}")
     drawn = with_draw(df, seed) if key is None else df.withColumn("draw", uniform(seed, key))
-    split = drawn.withColumn("side", F.when(F.col("draw") < train, TRAIN).otherwise(TEST))
+    side = F.when(F.col("draw") < train, TRAIN).otherwise(TEST)
+    split = drawn.withColumns({**(derived or {}), "side": side})
     return materialize(split) if key is None else split.drop("draw")
 
 
 def train_test_split(
-    df: DataFrame, train: float = 0.7, seed: int = DEFAULT_SEED, key: Sequence[str] | None = None
+    df: DataFrame,
+    train: float = 0.7,
+    seed: int = DEFAULT_SEED,
+    key: Sequence[str] | None = None,
+    derived: Mapping[str, Column] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Return the training rows and the test rows of `assign_split`."""
-    split = assign_split(df, train, seed, key)
+    split = assign_split(df, train, seed, key, derived)
     is_training = F.col("side") == TRAIN
     return split.where(is_training).drop("side"), split.where(~is_training).drop("side")
 

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 import waypost
@@ -34,7 +34,8 @@ _MOST_CELLS_PER_PASS = 4_000_000
 _MOST_DRAWS = 20
 # Handing single rows to NumPy costs several times more than summing them, so they travel packed.
 _ROWS_PER_BLOCK = 128
-_BLOCKS_AT_ONCE = 256
+# Enough rows that even the deepest nodes get many each.
+_BLOCKS_AT_ONCE = 4096
 
 _SUMS = ("n", "total", "squares")
 _CELLS = "node long, feature long, slot long, n double, total double, squares double"
@@ -74,12 +75,13 @@ class _Node:
 
 def grow_forest(
     settings: RandomForestRegressor, rows: DataFrame, sizes: Mapping[str, int], n_rows: int
-) -> RandomForestRegressionModel:
+) -> tuple[RandomForestRegressionModel, Column]:
     """Fit the forest that `settings` describes, by MLlib's rules but with its own random draws.
 
     `rows` hold the label, a ``draw`` and the columns in `sizes`. One of size 2 or more is the index
     of a category with that many values, and any other a number. The model scores vectors of these
-    columns in the same order, with each category one-hot and its last value all zeros.
+    columns in the same order, with each category one-hot and its last value all zeros. The
+    expression returned with it gives the same predictions from the columns themselves.
     """
     numbers = [name for name, size in sizes.items() if size < 2]
     edges = _bin_edges(settings, rows, numbers, n_rows)
@@ -97,6 +99,7 @@ def grow_forest(
         _tally,
         record=record,
         features=features,
+        columns=np.array([slot.column for slot in slots]),
         n_candidates=_n_candidates(settings, n_features),
         seed=settings.getSeed(),
     )
@@ -110,7 +113,7 @@ def grow_forest(
                 wanted = level[first : first + per_pass]
                 trees = {nodes[number].tree for number in wanted}
                 cells = bagged.mapInArrow(
-                    partial(tally, routes=routes, depth=depth, trees=trees, wanted=wanted), _CELLS
+                    partial(tally, routes=routes, trees=trees, wanted=wanted), _CELLS
                 )
                 for number, best in sorted(_best_splits(settings, cells, n_rows).collect()):
                     node = nodes[number]
@@ -120,7 +123,8 @@ def grow_forest(
                         part, rest = _Node(node.tree, best.part), _Node(node.tree, best.rest)
                         nodes += [rest, part] if best.slot in node.split.right else [part, rest]
             level = range(level.stop, len(nodes))
-    return _as_model(rows.sparkSession, settings, nodes, n_features)
+    model = _as_model(rows.sparkSession, settings, nodes, n_features)
+    return model, _prediction(nodes, settings.getNumTrees(), starts, numbers)
 
 
 def _bin_edges(
@@ -225,15 +229,28 @@ def _unpacked(batches: Iterable[pa.RecordBatch], record: np.dtype) -> Iterator[t
             yield packed["label"].astype(float), packed["slots"].T.copy(), packed["draws"].T.copy()
 
 
-def _routes(nodes: Sequence[_Node]) -> np.ndarray:
-    """Per node: its left child, its column and the slots that go right. A leaf leads to itself."""
-    routes = [
-        (node.left, node.split.column, node.split.right.start, node.split.right.stop)
-        if node.split
-        else (number, 0, 0, 0)
+def _routes(nodes: Sequence[_Node]) -> dict[int, tuple[int, int, range]]:
+    """Per node that is split: its left child, its column and the slots that go right."""
+    return {
+        number: (node.left, node.split.column, node.split.right)
         for number, node in enumerate(nodes)
-    ]
-    return np.array(routes).T.copy()
+        if node.split
+    }
+
+
+def _rows_by_leaf(
+    routes: Mapping[int, tuple], slots: np.ndarray, node: int, rows: np.ndarray
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Send a node's rows down its tree, and yield each leaf that gets some, with those rows."""
+    if node not in routes:
+        yield node, rows
+        return
+    left, column, right = routes[node]
+    slot = slots[column].take(rows)
+    goes_right = (right.start <= slot) & (slot < right.stop)
+    for child, part in enumerate((rows.compress(~goes_right), rows.compress(goes_right)), left):
+        if len(part):
+            yield from _rows_by_leaf(routes, slots, child, part)
 
 
 def _tally(
@@ -241,40 +258,40 @@ def _tally(
     *,
     record: np.dtype,
     features: np.ndarray,
+    columns: np.ndarray,
     n_candidates: int,
     seed: int,
-    routes: np.ndarray,
-    depth: int,
+    routes: Mapping[int, tuple],
     trees: Iterable[int],
     wanted: range,
 ) -> Iterator[pa.RecordBatch]:
     """Sum a task's rows per wanted node and slot, for the features that each node may choose."""
-    left, column, start, stop = routes
-    sums = np.zeros((len(_SUMS), len(wanted) * len(features)))
+    allowed = np.zeros((len(wanted), len(features)), bool)
+    for choices, number in zip(allowed, wanted):
+        order = np.random.default_rng([seed % 2**64, number]).permutation(features.max() + 1)
+        choices[:] = (features >= 0) & (order.take(features, mode="clip") < n_candidates)
+    needed = [np.unique(columns[choices]).tolist() for choices in allowed]
+    allowed[:, 0] = True
+
+    sums = np.zeros((len(_SUMS), *allowed.shape))
     for labels, slots, draws in _unpacked(batches, record):
-        offsets = column * len(labels)
         for tree in trees:
-            rows = np.flatnonzero(draws[tree] > 0)
-            node = np.full(len(rows), tree)
-            for _ in range(depth):
-                slot = slots.take(offsets[node] + rows)
-                node = left[node] + ((start[node] <= slot) & (slot < stop[node]))
-            reached = (wanted.start <= node) & (node < wanted.stop)
-            rows, first_cell = rows[reached], (node[reached] - wanted.start) * len(features)
-            n, label = draws[tree].take(rows).astype(float), labels[rows]
-            terms = (n, n * label, n * label * label)
-            for column_slots in slots:
-                cells = first_cell + column_slots.take(rows)
-                for running, term in zip(sums, terms):
-                    np.add.at(running, cells, term)
-
-    kept = sums[0].reshape(len(wanted), -1) > 0
-    for filled, number in zip(kept, wanted):
-        order = np.random.default_rng([seed % 2**64, number]).permutation(features.max() + 1)
-        filled[1:] &= ((features >= 0) & (order.take(features, mode="clip") < n_candidates))[1:]
+            for number, rows in _rows_by_leaf(routes, slots, tree, np.flatnonzero(draws[tree] > 0)):
+                if number not in wanted:
+                    continue
+                n, label = draws[tree].take(rows).astype(float), labels.take(rows)
+                total = n * label
+                terms, node_sums = (n, total, total * label), sums[:, number - wanted.start]
+                node_sums[:, 0] += [term.sum() for term in terms]
+                for column in needed[number - wanted.start]:
+                    cells = slots[column].take(rows).astype(np.intp)
+                    for running, term in zip(node_sums, terms):
+                        np.add.at(running, cells, term)
+
+    kept = allowed & (sums[0] > 0)
     node, slot = (np.ascontiguousarray(axis) for axis in np.nonzero(kept))
     yield pa.record_batch(
-        [node + wanted.start, features[slot], slot, *sums[:, kept.ravel()]],
+        [node + wanted.start, features[slot], slot, *(part[kept] for part in sums)],
         ["node", "feature", "slot", *_SUMS],
     )
 
@@ -306,6 +323,40 @@ def _best_splits(settings: RandomForestRegressor, cells: DataFrame, n_rows: int)
     )
 
 
+def _prediction(
+    nodes: Sequence[_Node], n_trees: int, starts: Mapping[str, int], numbers: Sequence[str]
+) -> Column:
+    """The mean of the trees' predictions, from numbers and category indexes."""
+    names, steps = list(starts), []
+    # A value above `low` and up to `high` goes right. A leaf leads to itself.
+    for number, node in enumerate(nodes):
+        if node.split is None:
+            steps.append((number, 0, math.inf, math.inf))
+            continue
+        position = node.split.column - 1
+        if names[position] in numbers:
+            steps.append((node.left, position, node.split.threshold, math.inf))
+        else:
+            index = node.split.right.start - starts[names[position]]
+            steps.append((node.left, position, index - 1, index))
+    left, column, low, high = map(np.array, zip(*steps))
+    means = np.array([total / n if n else 0.0 for n, total, _ in (node.sums for node in nodes)])
+
+    @F.arrow_udf("double")
+    def score(rows: pa.Array) -> pa.Array:
+        values, offsets = rows.flatten().to_numpy(), np.arange(len(rows)) * len(names)
+        total = np.zeros(len(rows))
+        for tree in range(n_trees):
+            node, before = np.full(len(rows), tree), None
+            while not np.array_equal(node, before):
+                value, before = values.take(offsets + column.take(node)), node
+                node = left.take(node) + ((low.take(node) < value) & (value <= high.take(node)))
+            total += means.take(node)
+        return pa.array(total / n_trees)
+
+    return score(F.array(*(F.col(name).cast("double") for name in names)))
+
+
 def _as_model(
     spark: SparkSession, settings: RandomForestRegressor, nodes: Sequence[_Node], n_features: int
 ) -> RandomForestRegressionModel:

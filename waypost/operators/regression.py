@@ -7,13 +7,14 @@ to those rows, so there may be any number of them.
 import json
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import islice
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import ElementwiseProduct, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waypost.functions.numeric import varies
@@ -60,18 +61,25 @@ class TrainingSet:
 
 @dataclass(frozen=True)
 class Model:
-    """An MLlib pipeline with the coding of its categories. No training rows give no pipeline."""
+    """An MLlib pipeline with the coding of its categories. No training rows give no pipeline.
+
+    A fit may add `prediction`, which gives the pipeline's result without building vectors per row.
+    """
 
     features: list[str]
     categories: Categories
     n_rows: int
     pipeline: PipelineModel | None
+    prediction: Column | None = field(default=None, compare=False)
 
     def score_coded(self, coded: DataFrame) -> DataFrame:
         """Add ``prediction`` to rows that already have their category indexes."""
         if self.pipeline is None:
             return coded.withColumn("prediction", F.lit(None).cast("double")).where(F.lit(False))
-        return self.pipeline.transform(coded).select(*coded.columns, "prediction")
+        if self.prediction is None:
+            return self.pipeline.transform(coded).select(*coded.columns, "prediction")
+        complete = coded.dropna(subset=[self.categories.coded(name) for name in self.features])
+        return complete.select("*", self.prediction.alias("prediction"))
 
 
 def fit_linear(train: TrainingSet, features: Sequence[str], **params: float | str) -> Model:
@@ -79,19 +87,28 @@ def fit_linear(train: TrainingSet, features: Sequence[str], **params: float | st
 
     Categories enter as their frequency rank. `params` override `LINEAR_SETTINGS`.
     """
+    categories = train.categories.among(features)
+    if not train.n_rows:
+        return Model(list(features), categories, 0, None)
+    inputs = [categories.coded(name) for name in features]
     factors = [_reciprocal(train.deviations[name]) for name in features]
+    scaled = [F.col(name).cast("double") * factor for name, factor in zip(inputs, factors)]
+    size = {"ml_attr": {"num_attrs": len(inputs)}}
+    vector = array_to_vector(F.array(*scaled)).alias("scaled_features", metadata=size)
+    linear = LinearRegression(
+        featuresCol="scaled_features",
+        labelCol=train.label,
+        standardization=False,
+        **{**LINEAR_SETTINGS, **params},
+    ).fit(train.rows.select("*", vector))
     stages = [
-        _assembler([train.categories.coded(name) for name in features]),
+        _assembler(inputs),
         ElementwiseProduct(scalingVec=factors, inputCol="features", outputCol="scaled_features"),
-        LinearRegression(
-            featuresCol="scaled_features",
-            labelCol=train.label,
-            standardization=False,
-            **{**LINEAR_SETTINGS, **params},
-        ),
+        linear,
     ]
-    pipeline = Pipeline(stages=stages).fit(train.rows) if train.n_rows else None
-    return Model(list(features), train.categories.among(features), train.n_rows, pipeline)
+    weights = linear.coefficients.toArray().tolist()
+    prediction = sum(value * weight for value, weight in zip(scaled, weights)) + linear.intercept
+    return Model(list(features), categories, train.n_rows, PipelineModel(stages), prediction)
 
 
 def fit_forest(train: TrainingSet, features: Sequence[str], **params: float | str) -> Model:
@@ -113,10 +130,11 @@ def fit_forest(train: TrainingSet, features: Sequence[str], **params: float | st
     n_cells = train.n_rows * (len(features) + sum(categories.sizes.values()))
     if n_cells <= _MOST_EXPANDED_CELLS:
         pipeline = Pipeline(stages=[*coding, forest]).fit(_in_forest_tasks(rows, n_cells))
-    else:
-        sizes = {categories.coded(name): categories.sizes.get(name, 0) for name in features}
-        pipeline = PipelineModel([*coding, grow_forest(forest, rows, sizes, train.n_rows)])
-    return Model(list(features), categories, train.n_rows, pipeline)
+        return Model(list(features), categories, train.n_rows, pipeline)
+    sizes = {categories.coded(name): categories.sizes.get(name, 0) for name in features}
+    grown, prediction = grow_forest(forest, rows, sizes, train.n_rows)
+    pipeline = PipelineModel([*coding, grown])
+    return Model(list(features), categories, train.n_rows, pipeline, prediction)
 
 
 def predict(model: Model, df: DataFrame) -> DataFrame:

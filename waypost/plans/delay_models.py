@@ -168,27 +168,28 @@ def compare_clock_readings(
     spark = flights.sparkSession
     common = [name for name in BASIC_FEATURES if not name.startswith("dep_time")]
     features = derive_features(labelled(flights).withColumn("clock_text", F.col("dep_time")))
+    modes = ("clock", "overlap")
+    readings = {f"{mode}_minutes": hhmm_to_minutes("clock_text", mode) for mode in modes}
 
     def study(mode: ClockMode, sides: Sequence[DataFrame]) -> tuple[DataFrame, DataFrame]:
-        point = cyclic_encode("minutes", MINUTES_PER_DAY)
+        point = cyclic_encode(f"{mode}_minutes", MINUTES_PER_DAY)
+        clock = {"dep_time_sin": point["sin"], "dep_time_cos": point["cos"]}
         train, test = (
-            side.withColumn("minutes", evaluated_once(hhmm_to_minutes("clock_text", mode)))
-            .withColumns({"dep_time_sin": point["sin"], "dep_time_cos": point["cos"]})
-            .dropna()
-            for side in sides
+            drop_nulls(side, [*common, f"{mode}_minutes"]).withColumns(clock) for side in sides
         )
         comparison = compare_delay_models(train, test, {"basic": BASIC_FEATURES})
-        name = F.lit(mode).alias("clock_mode")
-        n_usable = F.lit(append_rows(train, test).count()).cast("bigint").alias("n_usable")
+        linear, name = comparison.models["linear", "basic"], F.lit(mode).alias("clock_mode")
+        # Every usable training row was fitted, but test rows with an unseen origin weren't scored.
+        n_usable = F.lit(linear.n_rows + test.count()).cast("bigint").alias("n_usable")
         metrics = comparison.metrics.select(
             name, "model", n_usable, "n_train", "n_test", "r2", "mse", "rmse"
         )
-        weights = linear_coefficients(spark, comparison.models["linear", "basic"])
-        return metrics, weights.select(name, "*")
+        return metrics, linear_coefficients(spark, linear).select(name, "*")
 
     with Workspace():
-        sides = train_test_split(features.select(LABEL, *common, "clock_text"), seed=seed)
-        studies = {mode: partial(study, mode, sides) for mode in ("clock", "overlap")}
+        inputs = features.select(LABEL, *common, "clock_text")
+        sides = train_test_split(inputs, seed=seed, derived=readings)
+        studies = {mode: partial(study, mode, sides) for mode in modes}
         metrics, coefficients = zip(*run_side_by_side(spark, studies).values())
     return append_rows(*metrics), append_rows(*coefficients)
 
