@@ -7,7 +7,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from tests.support import rows
-from waypost.operators import forest, regression
+from waypost.operators import features, forest, regression
 from waypost.plans import delay_models
 from waypost.sources.scratch import materialize
 
@@ -105,6 +105,18 @@ def test_without_random_draws_the_trees_are_those_of_mllib(table, monkeypatch, p
     assert found.pipeline.stages[-1].totalNumNodes == expected.pipeline.stages[-1].totalNumNodes
 
 
+def test_every_node_holds_the_sums_that_mllib_finds(spark, table, monkeypatch, tmp_path):
+    def node_sums(folder):
+        model = fitted(table, numTrees=1, bootstrap=False, maxDepth=3)
+        model.pipeline.stages[-1].save(str(folder))
+        saved = spark.read.parquet(str(folder / "data")).collect()
+        return np.array(sorted(row.nodeData.impurityStats for row in saved))
+
+    expected = node_sums(tmp_path / "expanded")
+    monkeypatch.setattr(regression, "_MOST_EXPANDED_CELLS", 0)
+    assert node_sums(tmp_path / "grouped") == pytest.approx(expected)
+
+
 def test_a_seed_fixes_the_forest_in_any_layout_and_number_of_passes(table, monkeypatch):
     monkeypatch.setattr(regression, "_MOST_EXPANDED_CELLS", 0)
     expected = predictions(fitted(table.coalesce(1), maxDepth=2), table)
@@ -179,3 +191,20 @@ def test_importances_need_no_written_out_indicators(spark, many_airports_dir, mo
     assert found.keys() == set(delay_models.BASIC_FEATURES)
     assert sum(found.values()) == pytest.approx(1)
     assert found["dep_delay"] > 0.8
+
+
+def test_importances_draw_each_flight_once(spark, many_airports_dir, monkeypatch):
+    draws = count_evaluations(spark, monkeypatch, features, "uniform", "double")
+    delay_models.delay_forest_importances(spark, many_airports_dir)
+    assert draws.value == N_FLIGHTS
+
+
+def test_draws_are_made_once_and_alike_by_the_forest_or_its_training_set(spark, table, monkeypatch):
+    monkeypatch.setattr(regression, "_MOST_EXPANDED_CELLS", 0)
+    draws = count_evaluations(spark, monkeypatch, features, "uniform", "double")
+    expected = predictions(fitted(table, maxDepth=1), table)
+    assert draws.value == 3001
+    train = regression.TrainingSet.of(table, "label", INPUTS, CATEGORIES, drawn=True)
+    found = predictions(regression.fit_forest(train, INPUTS, maxDepth=1), table)
+    assert draws.value == 2 * 3001
+    assert found == pytest.approx(expected)

@@ -35,7 +35,7 @@ _MOST_DRAWS = 20
 # Handing single rows to NumPy costs several times more than summing them, so they travel packed.
 _ROWS_PER_BLOCK = 128
 # Enough rows that even the deepest nodes get many each.
-_BLOCKS_AT_ONCE = 4096
+_BLOCKS_AT_ONCE = 2048
 
 _SUMS = ("n", "total", "squares")
 _CELLS = "node long, feature long, slot long, n double, total double, squares double"
@@ -108,12 +108,12 @@ def grow_forest(
     with Workspace():
         bagged = materialize(_bagged(settings, rows, starts, edges, record))
         for depth in range(max(settings.getMaxDepth(), 1)):
-            routes = _routes(nodes)
+            routes, last = _routes(nodes), depth + 1 >= settings.getMaxDepth()
             for first in range(0, len(level), per_pass):
                 wanted = level[first : first + per_pass]
                 trees = {nodes[number].tree for number in wanted}
                 cells = bagged.mapInArrow(
-                    partial(tally, routes=routes, trees=trees, wanted=wanted), _CELLS
+                    partial(tally, routes=routes, trees=trees, wanted=wanted, last=last), _CELLS
                 )
                 for number, best in sorted(_best_splits(settings, cells, n_rows).collect()):
                     node = nodes[number]
@@ -203,15 +203,20 @@ def _bagged(
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            label, *values = batch["row"].flatten().to_numpy().reshape(len(batch), -1).T
+            table = batch["row"].flatten().to_numpy().reshape(len(batch), -1).T.copy()
+            (label,), values, chances = np.split(table, [1, 1 + len(starts)])
             packed = np.zeros(len(batch), record)
             packed["label"] = label
             for column, ((name, start), value) in enumerate(zip(starts.items(), values), 1):
                 bins = edges[name].searchsorted(value) if name in edges else value
                 packed["slots"][:, column] = start + bins
-            packed["draws"] = at_most.searchsorted(values[len(starts) :], "right").T
-            blocks = np.split(packed, range(_ROWS_PER_BLOCK, len(batch), _ROWS_PER_BLOCK))
-            yield pa.record_batch({"block": [block.tobytes() for block in blocks]})
+            draws = np.zeros(chances.shape, np.uint8)
+            for bound in at_most[at_most <= chances.max()]:
+                draws += chances >= bound
+            packed["draws"] = draws.T
+            data, size = packed.tobytes(), _ROWS_PER_BLOCK * record.itemsize
+            blocks = [data[first : first + size] for first in range(0, len(data), size)]
+            yield pa.record_batch({"block": blocks})
 
     row = F.array(
         *(F.col(name).cast("double") for name in (settings.getLabelCol(), *starts)),
@@ -264,8 +269,13 @@ def _tally(
     routes: Mapping[int, tuple],
     trees: Iterable[int],
     wanted: range,
+    last: bool,
 ) -> Iterator[pa.RecordBatch]:
-    """Sum a task's rows per wanted node and slot, for the features that each node may choose."""
+    """Sum a task's rows per wanted node and slot, for the features that each node may choose.
+
+    A gain needs no squares, so they are summed for whole nodes only. The `last` depth sums them per
+    slot too, since its children get no pass of their own.
+    """
     allowed = np.zeros((len(wanted), len(features)), bool)
     for choices, number in zip(allowed, wanted):
         order = np.random.default_rng([seed % 2**64, number]).permutation(features.max() + 1)
@@ -273,26 +283,30 @@ def _tally(
     needed = [np.unique(columns[choices]).tolist() for choices in allowed]
     allowed[:, 0] = True
 
-    sums = np.zeros((len(_SUMS), *allowed.shape))
+    # With `n` as the real part and `total` as the imaginary one, a single addition serves both.
+    pairs, squares = np.zeros(allowed.shape, complex), np.zeros(allowed.shape)
     for labels, slots, draws in _unpacked(batches, record):
         for tree in trees:
             for number, rows in _rows_by_leaf(routes, slots, tree, np.flatnonzero(draws[tree] > 0)):
                 if number not in wanted:
                     continue
-                n, label = draws[tree].take(rows).astype(float), labels.take(rows)
-                total = n * label
-                terms, node_sums = (n, total, total * label), sums[:, number - wanted.start]
-                node_sums[:, 0] += [term.sum() for term in terms]
-                for column in needed[number - wanted.start]:
+                place, label = number - wanted.start, labels.take(rows)
+                pair = draws[tree].take(rows).astype(complex)
+                pair.imag = total = pair.real * label
+                square = total * label
+                pairs[place, 0] += pair.sum()
+                squares[place, 0] += square.sum()
+                for column in needed[place]:
                     cells = slots[column].take(rows).astype(np.intp)
-                    for running, term in zip(node_sums, terms):
-                        np.add.at(running, cells, term)
+                    np.add.at(pairs[place], cells, pair)
+                    if last:
+                        np.add.at(squares[place], cells, square)
 
-    kept = allowed & (sums[0] > 0)
+    kept = allowed & (pairs.real > 0)
     node, slot = (np.ascontiguousarray(axis) for axis in np.nonzero(kept))
+    sums = [part[kept] for part in (pairs.real, pairs.imag, squares)]
     yield pa.record_batch(
-        [node + wanted.start, features[slot], slot, *(part[kept] for part in sums)],
-        ["node", "feature", "slot", *_SUMS],
+        [node + wanted.start, features[slot], slot, *sums], ["node", "feature", "slot", *_SUMS]
     )
 
 

@@ -21,7 +21,7 @@ from waypost.functions.numeric import varies
 from waypost.operators.features import DEFAULT_SEED, Categories, with_draw
 from waypost.operators.forest import grow_forest
 from waypost.sources.filesystem import Folder
-from waypost.sources.scratch import materialize_observing
+from waypost.sources.scratch import Workspace, materialize, materialize_observing
 from waypost.sources.tables import literal_table
 from waypost.sources.versions import VersionedFolder
 
@@ -45,15 +45,24 @@ class TrainingSet:
 
     @classmethod
     def of(
-        cls, train: DataFrame, label: str, features: Sequence[str], categorical: Sequence[str] = ()
+        cls,
+        train: DataFrame,
+        label: str,
+        features: Sequence[str],
+        categorical: Sequence[str] = (),
+        *,
+        drawn: bool = False,
     ) -> "TrainingSet":
         """Rank those of the `features` that are `categorical`, then skip rows with a null.
 
         Rows that come from a split keep their ``draw``, which spares the forest making its own.
+        Ask for `drawn` rows to store any others with the draws that the forest would make.
         """
         categories = Categories.learn(train, categorical)
         complete = train.select(label, *features, *{"draw"} & {*train.columns}).dropna()
         coded = categories.index(complete).drop(*categorical)
+        if drawn and "draw" not in coded.columns:
+            coded = with_draw(coded)
         spreads = [F.zeroifnull(F.stddev(categories.coded(name))) for name in features]
         rows, (n_rows, *deviations) = materialize_observing(coded, F.count("*"), *spreads)
         return cls(rows, label, categories, dict(zip(features, deviations)), n_rows)
@@ -132,7 +141,10 @@ def fit_forest(train: TrainingSet, features: Sequence[str], **params: float | st
         pipeline = Pipeline(stages=[*coding, forest]).fit(_in_forest_tasks(rows, n_cells))
         return Model(list(features), categories, train.n_rows, pipeline)
     sizes = {categories.coded(name): categories.sizes.get(name, 0) for name in features}
-    grown, prediction = grow_forest(forest, rows, sizes, train.n_rows)
+    with Workspace():
+        # The rows are read twice, and making their draws takes a shuffle each time.
+        stored = rows if drawn is train.rows else materialize(rows)
+        grown, prediction = grow_forest(forest, stored, sizes, train.n_rows)
     pipeline = PipelineModel([*coding, grown])
     return Model(list(features), categories, train.n_rows, pipeline, prediction)
 

@@ -86,14 +86,17 @@ class DelayStudy:
             table.show()
 
 
-def training_set(train: DataFrame, features: Sequence[str] = BASIC_FEATURES) -> TrainingSet:
+def training_set(
+    train: DataFrame, features: Sequence[str] = BASIC_FEATURES, *, drawn: bool = False
+) -> TrainingSet:
     """Code and store prepared flights for fits on these features, or on some of them."""
-    return TrainingSet.of(train, LABEL, features, [name for name in features if name in CATEGORIES])
+    categorical = [name for name in features if name in CATEGORIES]
+    return TrainingSet.of(train, LABEL, features, categorical, drawn=drawn)
 
 
 def fit_delay_model(kind: str, train: DataFrame, **params: float) -> Model:
     """Fit the ``linear`` or the ``forest`` model on the basic features. It reads `train` twice."""
-    return MODEL_KINDS[kind](training_set(train), BASIC_FEATURES, **params)
+    return MODEL_KINDS[kind](training_set(train, drawn=kind == "forest"), BASIC_FEATURES, **params)
 
 
 def compare_delay_models(
