@@ -1,15 +1,17 @@
 """Benchmark leaks, against a brute-force search. The benchmark items are made up for the tests."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_ROWS, documents, prose, stored, with_clashes
-from tests.support import rows
+from tests.support import plan_of, rows, setting
 from waypost.llm.decontamination import decontaminate, find_contamination
 from waypost.llm.reports import benchmark_leaks
 from waypost.llm.window_hashes import FINGERPRINT_BITS, STRIDES, WindowHasher
+from waypost.sources import scratch
 from waypost.sources.tables import literal_table
 
 
@@ -87,6 +89,59 @@ def test_shingles_that_many_items_share_weigh_less(spark):
     assert rows(found, "doc_id", "item_id") == [(2, 5)]
 
 
+def test_texts_are_read_once_and_verified_where_they_are_read(spark, tmp_path, monkeypatch):
+    item = prose(1, 30)
+    documents(spark, [(1, item), (2, prose(2, 30))]).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    plans, store = [], scratch._store
+
+    def store_noting_plan(df, owner):
+        plans.append(plan_of(df))
+        return store(df, owner)
+
+    monkeypatch.setattr(scratch, "_store", store_noting_plan)
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        assert rows(find_contamination(docs, benchmark_of(spark, [(7, item)])), "doc_id") == [(1,)]
+
+    [search] = [plan for plan in plans if "struct<doc_id:bigint,text:string>" in plan]
+    assert "hashpartitioning" not in search
+    # Between two generated stages, every window would get its own copy of the document's words.
+    steps = (r"Generate inline\(arrays_zip", r"BroadcastHashJoin \[key")
+    assert len({re.search(rf"\*\((\d+)\) {step}", search)[1] for step in steps}) == 1
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_places_and_scores_with_repeats_and_nulls(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("waypost.llm.tables.BROADCAST_ROWS", broadcast_rows)
+    item, chant = prose(1, 44), "la " * 12
+    words = item.split()
+    texts = [
+        (1, " ".join([prose(2, 10), *words[-5:], *words, *words[:5], prose(3, 10)])),
+        (2, " ".join(words[:-1])),
+        (2, None),
+        (3, f"{prose(4, 3)} {item} {prose(5, 20)} {item}"),
+        *[(4, chant)] * 2,
+        (None, item),
+    ]
+    benchmark = benchmark_of(spark, [(None, item), (None, item), (1, chant), (2, None)])
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        found = find_contamination(documents(spark, texts + ODD_ROWS), benchmark)
+    # The chant matches at several places, and the one that ends first wins.
+    assert rows(found) == [
+        (1, None, 1, 10, 64, 0),
+        (2, None, 39 / 40, 0, 43, 0),
+        (3, None, 1, 3, 47, 0),
+        (4, 1, 1, 0, 11, 0),
+    ]
+
+
+def test_a_close_window_without_a_shared_shingle_is_no_leak_at_any_threshold(spark):
+    # Both texts start with the same four pairs of words, in another order.
+    docs = documents(spark, [(1, "a c a b a")])
+    benchmark = benchmark_of(spark, [(1, "a b a c a d e f")])
+    assert rows(find_contamination(docs, benchmark, threshold=0)) == []
+
+
 def test_odd_rows_in_either_table(spark):
     item, long_item = prose(1, 20), prose(2, 900)
     items = [(None, item), (None, item), (1, None), (2, ""), (3, "said twice"), (4, long_item)]

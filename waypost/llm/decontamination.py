benchmark_leaks: verify each place where it is found

Symptom: Shuffle grew faster than the corpus: 23 MB for 0.10 GB of documents, 169 MB for 0.51 GB (power 1.20). CPU grew in proportion (0.94).
Evidence: 162 of the 169 MB came from verification, which read the texts a second time and sent 2.8 million rows, one per shingle of each candidate place, through two groupings.
Fix: Cut a place's words out in the pass that probes the index, and score it within its row against its passage's weights. The second scan and the join of candidates to the corpus are gone; results are the same.
Effect: at 0.6 GB of input CPU 702 -> 560 s, shuffle 0.28 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.61 GB, longest task 43 -> 38 s, peak JVM execution memory of a task 125 -> 68 MB; at 6 GB of input CPU 4199 -> 3410 s, shuffle 6.91 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 12.13 -> 6.08 GB, longest task 107 -> 83 s, peak JVM execution memory of a task 405 -> 68 MB; with hot keys, at 0.6 GB of input CPU 324 -> 284 s, shuffle 0.19 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.19 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 80 -> 68 MB.

@@ -4,13 +4,15 @@ Every document is covered with windows of the items' sizes, and each window gets
 fingerprint of its pairs of neighbouring words. (Single words would let "the" and "of" make
 unrelated windows alike.) A multi-index finds all item fingerprints within a Hamming radius: of four
 blocks of bits, one must differ in at most a quarter of the radius, and the index lists every such
-variant of every block. The places that this proposes are verified on the words themselves.
+variant of every block. The places that this proposes are verified on the words themselves, by the
+task that has read them.
 
 To spare fingerprinting every length at every word, windows start a stride apart, and an item's size
 less that stride is rounded down to a ladder of sizes. The item is indexed at each alignment of its
 window, so a verbatim copy always yields a document window at distance 0.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 from itertools import combinations
 
@@ -68,12 +70,16 @@ def find_contamination(
         sizes = sorted(row.tiles for row in passages.select("tiles").distinct().collect())
         hasher = WindowHasher(tile, max(sizes, default=1))
         index = materialize(_multi_index(passages, hasher, radius))
-        candidates = _candidates(_document_windows(texts, hasher, sizes), index, radius, index_rows)
-        verified = _verify(candidates, texts, passages, shingle_words)
+        weights = _weights_by_passage(passages, shingle_words)
+        windows = _document_windows(texts, hasher, sizes)
+        verified = (
+            materialize(_verify(candidates, weights, shingle_words, threshold))
+            for candidates in _candidates(windows, index, radius, index_rows)
+        )
         place = F.struct("similarity", "start", "end", "distance")
         best = F.min_by(place, F.struct(-F.col("similarity"), "distance", "start", "end"))
         return work.keep(
-            verified.where(F.col("similarity") >= threshold)
+            reduce(DataFrame.union, verified)
             .groupBy("doc_id", "item_id")
             .agg(best.alias("best"))
             .select("doc_id", "item_id", "best.*")
@@ -119,12 +125,16 @@ def _passages(benchmark: DataFrame, tile: int, min_words: int) -> DataFrame:
     )
 
 
+def _blocks(bits: Column) -> list[Column]:
+    mask = (1 << _BLOCK_BITS) - 1
+    return [F.shiftright(bits, n * _BLOCK_BITS).bitwiseAND(mask) for n in range(_BLOCKS)]
+
+
 def _block_keys() -> Column:
     """One key per block, which holds the window's size, the block's number and its bits."""
     keys = [
-        F.shiftleft(F.col("size") * _BLOCKS + block, _BLOCK_BITS)
-        + F.shiftright("fingerprint", block * _BLOCK_BITS).bitwiseAND((1 << _BLOCK_BITS) - 1)
-        for block in range(_BLOCKS)
+        F.shiftleft(F.col("size") * _BLOCKS + number, _BLOCK_BITS) + block
+        for number, block in enumerate(_blocks(F.col("fingerprint")))
     ]
     return F.explode(F.array(*keys))
 
@@ -155,73 +165,85 @@ def _multi_index(passages: DataFrame, hasher: WindowHasher, radius: int) -> Data
 
 
 def _document_windows(texts: DataFrame, hasher: WindowHasher, sizes: list[int]) -> DataFrame:
-    features = _with_pair_hashes(texts, _words()).select("doc_id", "hashes")
+    features = _with_pair_hashes(texts.select("doc_id", _words().alias("words")), F.col("words"))
     return hasher.fingerprints(features, F.lit(sizes).cast("array<int>"))
 
 
-def _candidates(windows: DataFrame, index: DataFrame, radius: int, index_rows: int) -> DataFrame:
-    """Store the places at which a passage would start, given a close window of a document.
+def _candidates(
+    windows: DataFrame, index: DataFrame, radius: int, index_rows: int
+) -> Iterator[DataFrame]:
+    """Yield, for each slice of the index, the places at which a close window suggests a passage.
 
-    There are several probes per word of the corpus, so they must never be shuffled.
+    A place has the ``words`` from number ``first`` on, with a margin for insertions.
+
+    There are several probes per word of the corpus, and all of a document's share its one array of
+    words within Spark's generated code, so they must never be shuffled or stored.
     """
-    distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
+    differing = F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))
+    distance = F.bit_count(differing)
+    # Two windows meet under the key of each close block, and count under the first alone.
+    close = F.array(*[F.bit_count(block) <= radius // _BLOCKS for block in _blocks(differing)])
+    is_first = F.array_position(close, True) - 1 == F.shiftright("key", _BLOCK_BITS) % _BLOCKS
+    origin = F.col("at") - F.col("item_at")
+    margin = F.ceil(F.col("length") / 8).cast("int")
+    first = F.greatest(origin - margin, F.lit(0))
+    nearby = F.slice("words", first + 1, origin + F.col("length") + margin - first)
     n_slices = index.count() // index_rows + 1
-    found = (
-        windows.withColumn("key", _block_keys())
-        .join(F.broadcast(index.where(F.pmod("passage", n_slices) == number)), "key")
-        .where(distance <= radius + _NEAR_MISS_BITS)
-        .groupBy("doc_id", "passage", "length", F.expr("at - item_at").alias("origin"))
-        .agg(F.min(distance).alias("distance"))
-        for number in range(n_slices)
-    )
-    return reduce(DataFrame.union, map(materialize, found))
+    for number in range(n_slices):
+        yield (
+            windows.withColumn("key", _block_keys())
+            .join(F.broadcast(index.where(F.pmod("passage", n_slices) == number)), "key")
+            .where((distance <= radius + _NEAR_MISS_BITS) & is_first)
+            .withColumns({"distance": distance, "first": first, "words": nearby})
+            .select("doc_id", "passage", "distance", "first", "words")
+        )
 
 
 def _with_shingles(texts: DataFrame, width: int) -> DataFrame:
-    """Replace ``words`` by a row per ``shingle``, with its ``position`` among them."""
+    """Replace ``words`` by their ``shingles``, in order."""
     runs = word_runs("words", width, F.greatest(F.size("words") - width + 1, F.lit(0)))
-    return (
-        texts.select("*", F.posexplode(runs).alias("position", "run"))
-        .withColumn("shingle", F.concat_ws(" ", *run_words(F.col("run"), width)))
-        .drop("words", "run")
-    )
+    shingles = F.transform(runs, lambda run: F.concat_ws(" ", *run_words(run, width)))
+    return texts.withColumn("shingles", shingles).drop("words")
 
 
 def _shingle_weights(passages: DataFrame, width: int) -> DataFrame:
     """Weigh shingles by inverse frequency among the passages, so that each passage's sum to 1."""
-    shingles = _with_shingles(passages, width).select(*_PASSAGE, "shingle").distinct()
+    shingle = F.explode("shingles").alias("shingle")
+    shingles = _with_shingles(passages, width).select(*_PASSAGE, shingle).distinct()
     rarity = F.log1p(passages.count() / F.count("*")).alias("rarity")
     weight = F.col("rarity") / F.sum("rarity").over(Window.partitionBy("passage"))
     rated = shingles.join(shingles.groupBy("shingle").agg(rarity), "shingle")
     return rated.select(*_PASSAGE, "shingle", weight.alias("weight"))
 
 
-def _verify(candidates: DataFrame, texts: DataFrame, passages: DataFrame, width: int) -> DataFrame:
-    """Add up the weights of the passage's shingles at each place, with a margin for insertions."""
-    weights = materialize(_shingle_weights(passages, width))
-    per_document = candidates.groupBy("doc_id").agg(
-        F.collect_list(F.struct("passage", "length", "origin", "distance")).alias("places")
-    )
-    margin = F.ceil(F.col("length") / 8).cast("int")
-    first = F.greatest(F.col("origin") - margin, F.lit(0))
-    nearby = F.slice("words", first + 1, F.col("origin") + F.col("length") + margin - first)
-    place = ["doc_id", "passage", "origin", "distance"]
-    surroundings = (
-        texts.join(broadcast_if_small(per_document, candidates.count()), "doc_id")
-        .select("doc_id", "places", _words().alias("words"))
-        .select("doc_id", "words", F.inline_outer("places"))
-        .select(*place, first.alias("first"), nearby.alias("words"))
-    )
-    at = F.col("first") + F.col("position")
+def _weights_by_passage(passages: DataFrame, width: int) -> DataFrame:
+    """Store a row per passage, with the ``weights`` of its shingles as a map, ready for a join."""
+    weights = F.map_from_entries(F.collect_list(F.struct("shingle", "weight"))).alias("weights")
+    stored = materialize(_shingle_weights(passages, width).groupBy(*_PASSAGE).agg(weights))
+    return broadcast_if_small(stored, stored.select(F.explode("weights")).count())
+
+
+def _verify(candidates: DataFrame, weights: DataFrame, width: int, threshold: float) -> DataFrame:
+    """Keep the places at which the weights of the passage's shingles add up to `threshold`.
+
+    A place is hardly longer than a passage, so it is scored within its row, without a shuffle.
+    """
+    weight_of = F.col("weights")
+    shared = F.array_intersect("shingles", F.map_keys("weights"))
+    total = F.aggregate("shared", F.lit(0.0), lambda so_far, shingle: so_far + weight_of[shingle])
+
+    def n_unshared_at_head(shingles: Column) -> Column:
+        return F.array_position(shingles, F.array_intersect(shingles, "shared")[0]).cast("int") - 1
+
+    place_end = F.col("first") + F.size("shingles") + width - 1
     return (
-        _with_shingles(surroundings, width)
-        .join(broadcast_if_small(weights, weights.count()), ["passage", "shingle"])
-        .groupBy(*place, "item_id", "shingle", "weight")
-        .agg(F.min(at).alias("start"), F.max(at + width).alias("end"))
-        .groupBy(*place, "item_id")
-        .agg(
-            F.round(F.sum("weight"), 9).alias("similarity"),
-            F.min("start").alias("start"),
-            F.max("end").alias("end"),
-        )
+        _with_shingles(candidates, width)
+        .join(weights, "passage")
+        .withColumn("shared", evaluated_once(shared))
+        .where(F.size("shared") > 0)
+        .withColumn("similarity", evaluated_once(F.round(total, 9)))
+        .where(F.col("similarity") >= threshold)
+        .withColumn("start", F.col("first") + n_unshared_at_head(F.col("shingles")))
+        .withColumn("end", place_end - n_unshared_at_head(F.reverse("shingles")))
+        .select("doc_id", "item_id", "similarity", "start", "end", "distance")
     )
