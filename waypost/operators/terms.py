clean_term_document_matrix: shuffle texts once instead of terms twice

Symptom: 21 MB of posts caused 86 MB of shuffle, written and read.
Evidence: 33 MB went to the sort-merge join of every word with its stem, and 53 MB to counting 3.6 million matrix rows that partial sums hardly shrink.
Fix: Shuffle the cleaned texts by post id and count their terms where they arrive. Stop words and stems form one lookup, broadcast only up to a counted 500,000 rows. An id with a task's share of the rows is counted apart, across tasks.
Effect: at 1 GB of input CPU 266 -> 310 s, shuffle 0.77 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.15 GB, longest task 15 -> 4 s, peak JVM execution memory of a task 438 -> 108 MB; at 6 GB of input CPU 1009 -> 690 s, shuffle 4.31 -> 1.04 GB, spill 3.76 -> 0.00 GB, read 0.76 -> 0.88 GB, longest task 35 -> 8 s, peak JVM execution memory of a task 937 -> 220 MB; with hot keys, at 1 GB of input CPU 238 -> 290 s, shuffle 0.77 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.15 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 438 -> 108 MB.

@@ -5,6 +5,7 @@ Counts are summed within each task before they are shuffled, so a common word is
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,12 @@ from waypost.operators.word_lists import drop_listed
 # What is left of links once their punctuation is gone.
 LINK_REMNANTS = ("https", "tco", "com")
 
+# Stop words and stems are broadcast while they have at most this many rows between them.
+BROADCAST_ENTRIES = 500_000
+
+# No id with a smaller share of the rows is looked for, which bounds the size of the sketch.
+_LEAST_CROWDED_SHARE = 0.0001
+
 # A frequent-items sketch that tracks m items misses a count by at most 3.5 / m of the total.
 _SKETCH_ERROR_FACTOR = 3.5
 
@@ -82,19 +89,30 @@ def clean_term_counts(
 
     ``is_stemmed`` tells the matrix of words from that of their `stems`, and `stemmed` asks for one
     alone. A word that `stems` lacks is its own stem, and terms that are too short are left out.
+
+    A text is far smaller than its rows of the matrix, so the texts are shuffled, by id, and their
+    terms are counted where they arrive. Word lists that are too long to broadcast need a shuffle
+    of the terms instead.
     """
-    words = split_words(delete_digits_and_punctuation(F.lower(text)))
-    content = drop_listed(df.select(id_col, F.explode(words).alias("term")), "term", stopwords)
-    forms = {False: F.col("term"), True: F.coalesce("stem", "term")}
-    if stemmed is not False:
-        content = content.join(stems.select("term", "stem"), "term", "left")
-    wanted = [
-        F.struct(F.lit(is_stemmed).alias("is_stemmed"), form.alias("term"))
-        for is_stemmed, form in forms.items()
-        if stemmed in (None, is_stemmed)
-    ]
-    uses = content.select(id_col, F.inline(F.array(*wanted))).select("is_stemmed", id_col, "term")
-    return count_uses(uses.where(F.length("term") >= MIN_TERM_LENGTH))
+
+    def words_of(texts: DataFrame) -> DataFrame:
+        return texts.select(id_col, F.explode(split_words("_text")).alias("term"))
+
+    cleaned = df.select(id_col, delete_digits_and_punctuation(F.lower(text)).alias("_text"))
+    stems = stems.select("term", "stem").where(F.lit(stemmed is not False))
+    if stopwords.count() + stems.count() > BROADCAST_ENTRIES:
+        content = drop_listed(words_of(cleaned), "term", stopwords).join(stems, "term", "left")
+        return _count_forms(content, id_col, stemmed)
+
+    # With both lists in one table, each word is looked up once.
+    marked = stopwords.select(F.col("word").alias("term"), F.lit(True).alias("_is_stop_word"))
+    others = drop_listed(stems, "term", F.broadcast(stopwords))
+    entries = others.unionByName(marked, allowMissingColumns=True)
+    contents = (
+        words_of(texts).join(F.broadcast(entries), "term", "left").where(F.isnull("_is_stop_word"))
+        for texts in _gather_documents(cleaned, id_col)
+    )
+    return reduce(DataFrame.union, (_count_forms(content, id_col, stemmed) for content in contents))
 
 
 def stemmed_vocabulary(df: DataFrame, text: ColumnOrName, lang_col: str | None = None) -> DataFrame:
@@ -209,3 +227,31 @@ def frequent_items(df: DataFrame, col: str, support: float, error: float) -> Dat
 def count_uses(occurrences: DataFrame) -> DataFrame:
     """Collapse equal rows into one, with their number as ``n_uses``."""
     return occurrences.groupBy(*occurrences.columns).agg(F.count("*").alias("n_uses"))
+
+
+def _count_forms(words: DataFrame, id_col: str, stemmed: bool | None) -> DataFrame:
+    """Count each document's words by ``term``, by ``stem``, or both ways."""
+    forms = {False: F.col("term"), True: F.coalesce("stem", "term")}
+    wanted = [
+        F.struct(F.lit(is_stemmed).alias("is_stemmed"), form.alias("term"))
+        for is_stemmed, form in forms.items()
+        if stemmed in (None, is_stemmed)
+    ]
+    uses = words.select(id_col, F.inline(F.array(*wanted))).select("is_stemmed", id_col, "term")
+    return count_uses(uses.where(F.length("term") >= MIN_TERM_LENGTH))
+
+
+def _gather_documents(texts: DataFrame, id_col: str) -> list[DataFrame]:
+    """Split texts into those of ordinary ids, partitioned by id, and those of crowded ids, if any.
+
+    A crowded id has about a task's share of the rows, or more. Its texts stay where they are.
+    """
+    # A task holds its counts twice, as partial and as final sums, so it gets half the usual share.
+    n_tasks = 2 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = max(1 / n_tasks, _LEAST_CROWDED_SHARE)
+    # Unlike the id, its hash is never null.
+    key = F.xxhash64(id_col)
+    frequent = frequent_items(texts.select(key.alias("key")), "key", share, share / 2)
+    crowded = [row.key for row in frequent.collect()]
+    gathered = texts.where(~key.isin(crowded)).repartition(n_tasks, id_col)
+    return [gathered, texts.where(key.isin(crowded))] if crowded else [gathered]
